@@ -17,36 +17,39 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """An inner join for keys that are frequent on both sides.
+    """An inner join for keys that are frequent on both sides. Each side is read twice.
 
     Adaptive execution splits a partition by the size of its input, and so misses a key whose few
-    megabytes multiply into billions of matches. Here each side of a key is dealt into blocks of
-    about ``block_rows``, and every meeting of two blocks is a join key of its own.
+    megabytes multiply into billions of matches. Here each side of such a key is dealt into blocks
+    of about ``block_rows``, and every meeting of two blocks is a join key of its own.
     """
-    left, right = stage(left), stage(right)
-    sides = left.select(key, F.lit(True).alias("_is_left")).unionByName(
-        right.select(key, F.lit(False).alias("_is_left"))
-    )
-    blocks = stage(
-        sides.groupBy(key)
+    is_left = F.col("_is_left")
+    crowded_keys = stage(
+        left.select(key, F.lit(True).alias("_is_left"))
+        .union(right.select(key, F.lit(False)))
+        .groupBy(key)
         .agg(
-            F.ceil(F.count_if(F.col("_is_left")) / block_rows).alias("_left_blocks"),
-            F.ceil(F.count_if(~F.col("_is_left")) / block_rows).alias("_right_blocks"),
+            F.ceil(F.count_if(is_left) / block_rows).alias("_left_blocks"),
+            F.ceil(F.count_if(~is_left) / block_rows).alias("_right_blocks"),
         )
-        .where((F.col("_left_blocks") > 0) & (F.col("_right_blocks") > 0))
+        .where(F.greatest("_left_blocks", "_right_blocks") > 1)
     )
     tile = [key, "_left", "_right"]
     # A fixed count keeps adaptive execution from merging small inputs that have a large output.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        own_block: Column = F.pmod(F.xxhash64(*side.columns), F.col(f"{own}_blocks"))
-        other_blocks = F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)
+    def block_count(side: str) -> Column:
+        return F.greatest(f"{side}_blocks", F.lit(1))
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_block = F.pmod(F.xxhash64(*rows.columns), block_count(own))
+        other_blocks = F.sequence(F.lit(0), block_count(other) - 1)
         return (
-            side.join(blocks, key)
-            .select(*side.columns, own_block.alias(own), F.explode(other_blocks).alias(other))
+            rows.join(crowded_keys, key, "left")
+            .select(*rows.columns, own_block.alias(own), F.explode(other_blocks).alias(other))
             .repartition(partitions, *tile)
+            .hint("merge")
         )
 
-    matches = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left").hint("merge"), tile)
+    matches = tiled(left, "_left", "_right").join(tiled(right, "_right", "_left"), tile)
     return matches.drop("_left", "_right")

@@ -103,6 +103,12 @@ class CrossSell:
             .select(*ACCOUNT, "category_id", "category_name", "avg_margin")
         )
 
+    def coverage(self) -> DataFrame:
+        """One row per account and offered category, telling whether it ``is_gap``."""
+        offers = self._with_missing().withColumn("category_id", F.explode("offered"))
+        is_gap = F.array_contains("missing", F.col("category_id"))
+        return offers.select(*ACCOUNT, "category_id", is_gap.alias("is_gap"))
+
     def value(self, by: str = "territory", accounts: DataFrame | None = None) -> DataFrame:
         """The gaps (``targets``) and their ``potential_revenue`` per category and value of ``by``.
 
