@@ -20,12 +20,13 @@ class SchemaError(ValueError):
     """A source table lacks a declared column, or holds it with another type."""
 
 
-def _table(**columns: DataType) -> StructType:
+def table_schema(**columns: DataType) -> StructType:
+    """A schema of nullable columns, in the order given."""
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
 SCHEMAS = {
-    "territories": _table(
+    "territories": table_schema(
         territory_id=ID,
         territory_name=TEXT,
         country_code=TEXT,
@@ -34,17 +35,17 @@ SCHEMAS = {
         cost_ytd=MONEY,
         cost_last_year=MONEY,
     ),
-    "customers": _table(customer_id=ID, store_id=ID),
-    "sales_orders": _table(
+    "customers": table_schema(customer_id=ID, store_id=ID),
+    "sales_orders": table_schema(
         order_id=ID, customer_id=ID, territory_id=ID, order_date=TIME, total_due=MONEY
     ),
-    "order_lines": _table(order_id=ID, product_id=ID, line_total=MONEY),
-    "products": _table(
+    "order_lines": table_schema(order_id=ID, product_id=ID, line_total=MONEY),
+    "products": table_schema(
         product_id=ID, product_name=TEXT, subcategory_id=ID, list_price=MONEY, standard_cost=MONEY
     ),
-    "subcategories": _table(subcategory_id=ID, category_id=ID),
-    "categories": _table(category_id=ID, category_name=TEXT),
-    "order_changes": _table(
+    "subcategories": table_schema(subcategory_id=ID, category_id=ID),
+    "categories": table_schema(category_id=ID, category_name=TEXT),
+    "order_changes": table_schema(
         change_id=ID,
         order_id=ID,
         change_type=TEXT,
@@ -56,6 +57,9 @@ SCHEMAS = {
     ),
 }
 
+# The tables that the reports read. The change feed is needed only by the jobs that follow it.
+SALES_TABLES = tuple(name for name in SCHEMAS if name != "order_changes")
+
 
 def check_schema(table: str, found: StructType) -> None:
     """Raise ``SchemaError`` naming every declared column that is missing or has a wrong type.

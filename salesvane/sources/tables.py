@@ -4,9 +4,10 @@ from collections.abc import Callable
 from functools import cached_property
 from typing import Self
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from salesvane.sources.schemas import SCHEMAS, check_schema
+from salesvane.sources.schemas import SALES_TABLES, SCHEMAS, check_schema
 
 
 class SalesTables:
@@ -37,6 +38,11 @@ class SalesTables:
             self.spark, lambda name: frames[name] if name in frames else getattr(self, name)
         )
 
+    def check(self) -> None:
+        """Open all seven sales tables now, so that a long job stops before it writes anything."""
+        for name in SALES_TABLES:
+            getattr(self, name)
+
     def _checked(self, name: str) -> DataFrame:
         table = self._open_table(name)
         check_schema(name, table.schema)
@@ -82,3 +88,19 @@ class SalesTables:
     def order_changes(self) -> DataFrame:
         """One row per delivery of an insert, update or delete of an order."""
         return self._checked("order_changes")
+
+
+def read_table_stream(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """``<folder>/<name>.parquet`` as a stream with its declared schema. It may still be empty."""
+    try:
+        check_schema(name, spark.read.parquet(f"{folder}/{name}.parquet").schema)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
+    return reader.parquet(f"{folder}/{{{name}.parquet}}")
