@@ -23,7 +23,7 @@ HISTORY_YEARS = 3
 
 
 def fit_territory_forecast(
-    tables: SalesTables, first_month: date, months: int, output: str
+    tables: SalesTables, first_month: date, output: str, months: int = 12
 ) -> ModelRun:
     """Forecast ``months`` months from ``first_month``, using only the orders before it.
 

@@ -73,7 +73,7 @@ class RangeSorter:
         def keep_wanted(spans: DataFrame, size: Column) -> DataFrame:
             end = F.col("_end")
             bounds = {"_first": end - size, "_last": end - 1, "_total": F.col("_end_total")}
-            return spans.withColumns(bounds).where(wanted(*map(F.col, bounds))).drop("_end_size")
+            return spans.withColumns(bounds).where(wanted(*map(F.col, bounds)))
 
         def wanted_ranges(ranges: DataFrame) -> DataFrame:
             kept = keep_wanted(ranges, F.col("_end_size"))
@@ -119,33 +119,26 @@ class RangeSorter:
         amounts: Mapping[str, Column],
         choose_ranges: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
-        def so_far(*partition: str):
+        def sum_so_far(amount: Column, *partition: str) -> Column:
             window = Window.partitionBy(*partition).orderBy(*order)
-            return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
+        sums = {}
         if self.fits_one_range:
-            group, rows_so_far = Window.partitionBy(*self.by), so_far(*self.by)
-            columns = {}
             for name, amount in amounts.items():
-                columns[name] = F.sum(amount).over(rows_so_far)
-                columns[f"{name}_total"] = F.sum(amount).over(group)
-            return self.rows.withColumns(columns)
+                sums[name] = sum_so_far(amount, *self.by)
+                sums[f"{name}_total"] = F.sum(amount).over(Window.partitionBy(*self.by))
+            return self.rows.withColumns(sums)
 
         key = sort_key([*self.by, *order])
         cell = self._cell(_points_reached(self._split_points(key), key))
         placed = self.rows.withColumn("_cell", cell)
         ranges = choose_ranges(self._range_totals(placed, amounts))
-        offsets = [f"{name}_offset" for name in amounts]
-        totals = [f"{name}_total" for name in amounts]
-        running = {
-            name: F.col(f"{name}_offset") + F.sum(amount).over(so_far("_cell"))
-            for name, amount in amounts.items()
-        }
-        return (
-            placed.join(ranges.select("_cell", *offsets, *totals), "_cell")
-            .withColumns(running)
-            .drop("_cell", *offsets)
-        )
+        for name, amount in amounts.items():
+            sums[name] = F.col(f"{name}_offset") + sum_so_far(amount, "_cell")
+            sums[f"{name}_total"] = F.col(f"{name}_total")
+        named = (column.alias(name) for name, column in sums.items())
+        return placed.join(ranges, "_cell").select(*self.rows.columns, *named)
 
     def _cell(self, range_number: Column) -> Column:
         """The part of one group in one range. As a struct, it joins even when the group is null."""

@@ -49,7 +49,7 @@ def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
 def territory_revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """This year's months in each territory as forecast last December, beside the outcome."""
     tables, output = SalesTables.from_folder(spark, folder), fresh_folder(spark, "forecast")
-    return fit_territory_forecast(tables, date(AS_OF.year, 1, 1), AS_OF.month, output).predictions()
+    return fit_territory_forecast(tables, date(AS_OF.year, 1, 1), output, AS_OF.month).predictions()
 
 
 def budget_response_optimization(spark: SparkSession, folder: str) -> DataFrame:
