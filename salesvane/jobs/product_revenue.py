@@ -7,7 +7,7 @@ from salesvane.functions.dates import calendar_year
 from salesvane.functions.numbers import money, or_zero
 from salesvane.jobs.order_ledger import OrderLedger
 from salesvane.plans.products import product_annual_revenue
-from salesvane.plans.relations import with_catalogue
+from salesvane.plans.relations import with_catalogue, with_orders
 from salesvane.sources.keyed_table import REMOVED, KeyedTable
 from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
@@ -51,7 +51,7 @@ def restate_product_revenue(tables: SalesTables, ledger: OrderLedger, output: st
             .where(F.col("sign") != 0)
         )
         increments = (
-            tables.order_lines.join(shifts, "order_id")
+            with_orders(tables.order_lines, tables, shifts)
             .groupBy(*PRODUCT_YEAR)
             .agg(
                 F.sum("sign").alias("line_count"),

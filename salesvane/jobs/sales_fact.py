@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesvane.functions import labels
 from salesvane.functions.dates import calendar_year
-from salesvane.plans.relations import with_territory
+from salesvane.plans.relations import customer_orders, join_lines, with_territory
 from salesvane.sources import folders
 from salesvane.sources.schemas import ID, MONEY, TEXT, TIME, table_schema
 from salesvane.sources.tables import SalesTables
@@ -32,11 +32,12 @@ ACCEPTED, QUARANTINED = "accepted", "quarantined"
 def resolve_lines(tables: SalesTables) -> DataFrame:
     """Every line with all that can be found for it, and the first thing that is ``missing``."""
     customers = tables.customers.select("customer_id", labels.customer_type().alias("customer_type"))
-    orders = tables.sales_orders.join(customers, "customer_id", "left")
+    orders = _marked(customer_orders(tables, "left", customers), "has_order")
+    products = _marked(tables.products, "has_product")
     # The wide text columns come from lookup tables, so they are added after the large joins.
     lines = (
-        tables.order_lines.join(_marked(tables.products, "has_product"), "product_id", "left")
-        .join(_marked(orders, "has_order"), "order_id", "left")
+        tables.order_lines.transform(join_lines, tables, products, "product_id", "left")
+        .transform(join_lines, tables, orders, "order_id", "left")
         .transform(with_territory, tables, "left")
         .join(_marked(tables.subcategories, "has_subcategory"), "subcategory_id", "left")
         .join(_marked(tables.categories, "has_category"), "category_id", "left")

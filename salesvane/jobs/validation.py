@@ -1,6 +1,6 @@
 """Find the source rows that the reports would silently drop or leave without a ratio."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from salesvane.functions.numbers import or_zero
 from salesvane.sources import folders
 from salesvane.sources.schemas import SALES_TABLES, SCHEMAS
+from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
 
 # The table that each key identifies a row of. Order lines have no key.
@@ -23,35 +24,63 @@ _JSON_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'
 
 
 class Check(NamedTuple):
-    """One rule on one column, and the rows that break it."""
+    """One rule on one column. A row breaks it by meeting the condition, or by a listed value."""
 
     table: str
     column: str
     rule: str
-    offenders: DataFrame
+    condition: Column | None = None
+    bad_values: DataFrame | None = None
 
 
 def checks(tables: SalesTables) -> Iterator[Check]:
     """Every check of the seven tables. They are independent, so a row may fail several."""
+
+    def values(table: str, column: str) -> DataFrame:
+        return getattr(tables, table).select(column).where(F.isnotnull(column))
+
     for table in SALES_TABLES:
-        rows = getattr(tables, table)
-        for column in filter(KEYS.__contains__, rows.columns):
+        for column in (name for name in SCHEMAS[table].names if name in KEYS):
+            used = values(table, column)
             if KEYS[column] == table:
-                repeated = rows.groupBy(column).count().where(F.col("count") > 1)
-                sharing = rows.join(repeated, column, "left_semi")
-                keyless = rows.where(F.isnull(column))
-                yield Check(table, column, "duplicate_key", sharing.unionByName(keyless))
+                repeated = used.groupBy(column).count().where(F.col("count") > 1)
+                yield Check(table, column, "duplicate_key", F.isnull(column), repeated)
             else:
-                parents = getattr(tables, KEYS[column])
-                orphans = rows.where(F.isnotnull(column)).join(parents, column, "left_anti")
-                yield Check(table, column, "null_reference", rows.where(F.isnull(column)))
-                yield Check(table, column, "unknown_reference", orphans)
-    with_lines = tables.order_lines.select("order_id").distinct()
-    bare_orders = tables.sales_orders.join(with_lines, "order_id", "left_anti")
-    yield Check("sales_orders", "order_id", "no_lines", bare_orders)
+                unknown = used.distinct().join(values(KEYS[column], column), column, "left_anti")
+                yield Check(table, column, "null_reference", F.isnull(column))
+                yield Check(table, column, "unknown_reference", bad_values=unknown)
+    with_lines = values("order_lines", "order_id").distinct()
+    bare = values("sales_orders", "order_id").join(with_lines, "order_id", "left_anti")
+    yield Check("sales_orders", "order_id", "no_lines", bad_values=bare)
     for column in DIVISORS:
-        zeros = tables.territories.where(F.col(column) == 0)
-        yield Check("territories", column, "zero_divisor", zeros)
+        yield Check("territories", column, "zero_divisor", F.col(column) == 0)
+
+
+def _labels(check: Check) -> list[Column]:
+    return [F.lit(text).alias(name) for name, text in zip(_RULE, check)]
+
+
+def _findings(tables: SalesTables, all_checks: Sequence[Check]) -> Iterator[DataFrame]:
+    """The offending rows of each check.
+
+    Only distinct key values are shuffled to find the bad ones. Those are normally few, so once they
+    are staged Spark broadcasts them, and the rows themselves are picked out in a scan.
+    """
+    listed = (
+        check.bad_values.select(F.lit(number).alias("check"), F.col(check.column).alias("bad"))
+        for number, check in enumerate(all_checks)
+        if check.bad_values is not None
+    )
+    bad_values = stage(reduce(DataFrame.union, listed).hint("rebalance"))
+    for number, check in enumerate(all_checks):
+        rows, value = getattr(tables, check.table), F.col(check.column)
+        row = F.to_json(F.struct(*rows.columns), _JSON_OPTIONS)
+        finding = [*_labels(check), value.cast("string").alias("value"), row.alias("row")]
+        if check.condition is not None:
+            yield rows.where(check.condition).select(*finding)
+        if check.bad_values is not None:
+            own_values = bad_values.where(F.col("check") == number)
+            yield rows.join(own_values, value == F.col("bad"), "left_semi").select(*finding)
 
 
 def validate_sources(tables: SalesTables, output: str) -> DataFrame:
@@ -62,21 +91,13 @@ def validate_sources(tables: SalesTables, output: str) -> DataFrame:
     tables.check()
     all_checks = list(checks(tables))
 
-    def labels(check: Check) -> list[Column]:
-        return [F.lit(text).alias(name) for name, text in zip(_RULE, check)]
-
-    def findings(check: Check) -> DataFrame:
-        row = F.to_json(F.struct(*SCHEMAS[check.table].names), _JSON_OPTIONS)
-        value = F.col(check.column).cast("string")
-        return check.offenders.select(*labels(check), value.alias("value"), row.alias("row"))
-
     def checks_of(table: str) -> DataFrame:
-        rules = F.array(*(F.struct(*labels(check)) for check in all_checks if check.table == table))
+        rules = F.array(*(F.struct(*_labels(check)) for check in all_checks if check.table == table))
         size = getattr(tables, table).agg(F.count("*").alias("rows_checked"))
         return size.select(F.inline(rules), "rows_checked")
 
     with folders.publish_version(tables.spark, output) as draft:
-        reduce(DataFrame.union, map(findings, all_checks)).write.parquet(draft)
+        reduce(DataFrame.union, _findings(tables, all_checks)).hint("rebalance").write.parquet(draft)
 
     shared_keys = F.count_distinct(F.when(F.col("rule") == "duplicate_key", F.col("value")))
     violations = (

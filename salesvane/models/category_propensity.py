@@ -15,7 +15,7 @@ from salesvane.models.store import ModelRun, publish_run
 from salesvane.operators.joins import with_scalars
 from salesvane.plans.cross_sell import MIN_MARGIN
 from salesvane.plans.products import unit_margin
-from salesvane.plans.relations import with_catalogue
+from salesvane.plans.relations import categorised_lines, with_orders
 from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
 
@@ -53,13 +53,13 @@ def _open_offers(tables: SalesTables, days: Sequence[date], min_margin: Number)
     """
     is_past = before("order_date", max(days))
     first_purchases = stage(
-        with_catalogue(tables.order_lines, tables)
-        .select("order_id", "category_id", unit_margin().alias("margin"))
-        .join(tables.sales_orders, "order_id")
+        categorised_lines(tables)
+        .withColumn("above_cut", unit_margin() - exact(min_margin))
+        .transform(with_orders, tables)
         .groupBy("customer_id", "category_id")
         .agg(
             F.min("order_date").alias("first_bought"),
-            F.sum(F.when(is_past, F.col("margin") - exact(min_margin))).alias("above_cut"),
+            F.sum(F.when(is_past, F.col("above_cut"))).alias("above_cut"),
         )
     )
     offered = (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from salesvane.functions.dates import before, days_crossed
 from salesvane.models.store import ModelRun, publish_run
 from salesvane.operators.ranking import numbered
-from salesvane.plans.relations import known_customers
+from salesvane.plans.relations import customer_orders, product_lines, with_orders
 from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
 
@@ -85,8 +85,7 @@ def _purchases(tables: SalesTables, day: date) -> DataFrame:
     lines = tables.subcategories.select("subcategory_id", number.alias("line"))
     is_past = before("order_date", day)
     return (
-        tables.order_lines.join(tables.products, "product_id")
-        .join(known_customers(tables.sales_orders, tables), "order_id")
+        with_orders(product_lines(tables), tables, customer_orders(tables))
         .join(lines, "subcategory_id", "left")
         .groupBy(*_PURCHASE, F.coalesce("line", F.lit(0)).alias("line"))
         .agg(

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesvane.operators.ranges import rows_per_range
+from salesvane.session import rows_per_task
 from salesvane.sources.staging import stage
 
 # How many Arrow batches of edges a task holds in memory at once.
@@ -78,5 +78,5 @@ def _flatten_within_tasks(links: DataFrame) -> DataFrame:
             yield pa.record_batch({"node": nodes[is_child], "parent": nodes[root][is_child]})
 
     links = stage(links)
-    tasks = max(1, math.ceil(links.count() / rows_per_range(links.sparkSession)))
+    tasks = max(1, math.ceil(links.count() / rows_per_task(links.sparkSession)))
     return stage(links.coalesce(tasks).mapInArrow(flatten, "node long, parent long"))

@@ -1,12 +1,24 @@
 """Joins that a plain equi-join would do badly."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesvane.session import rows_per_task, shuffle_partitions
 from salesvane.sources.staging import stage
 
 BLOCK_ROWS = 512
 
+# A key is salted from this share of its table up, so a column has at most 200 such keys. They are
+# found in a sample of this many rows. Milder skew is left to adaptive execution.
+HOT_KEY_SHARE = 0.005
+HOT_KEY_SAMPLE = 50_000
+
+# The number of lanes into which each hot key is dealt.
+HotKeys = dict[int, int]
+
 
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row, through a scalar subquery."""
@@ -14,6 +26,56 @@ def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return df.withColumn("_scalars", packed).select(*df.columns, "_scalars.*")
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's measure of the table is within its threshold for broadcasting unasked."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(size)) <= threshold
+
+
+def find_hot_keys(df: DataFrame, columns: Sequence[str]) -> dict[str, HotKeys]:
+    """Per integer column, the values too common for one task, and how many tasks each needs."""
+    hot = {column: {} for column in columns}
+    row_count, limit = df.count(), rows_per_task(df.sparkSession)
+    if row_count <= limit:
+        return hot
+    fraction = min(1.0, HOT_KEY_SAMPLE / row_count)
+    common = (
+        df.sample(fraction=fraction, seed=0)
+        .select(F.posexplode(F.array(*columns)).alias("column", "key"))
+        .where(F.isnotnull("key"))
+        .groupBy("column", "key")
+        .agg((F.count("*") / fraction).alias("rows"))
+        .where(F.col("rows") > max(limit, row_count * HOT_KEY_SHARE))
+    )
+    most_lanes = 4 * shuffle_partitions(df.sparkSession)
+    for column, key, rows in common.collect():
+        hot[columns[column]][key] = min(4 * math.ceil(rows / limit), most_lanes)
+    return hot
+
+
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str,
+    hot_keys: HotKeys,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    """An inner, left, semi or anti join that deals each hot key's facts over several tasks.
+
+    Only the dimension rows of the hot keys are copied. A fact's lane is a hash of its ``spread_by``
+    columns and not random, so a retried task sends every row where it went before.
+    """
+    if not hot_keys:
+        return facts.join(dimension, key, how)
+    lanes_by_key = F.map_from_arrays(F.lit(list(hot_keys)), F.lit(list(hot_keys.values())))
+    lanes = F.coalesce(F.try_element_at(lanes_by_key.cast("map<long,int>"), key), F.lit(1))
+    dealt = facts.withColumn("_lane", F.pmod(F.hash(*spread_by), lanes))
+    copied = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -36,7 +98,7 @@ def tiled_join(
     )
     tile = [key, "_left", "_right"]
     # A fixed count keeps adaptive execution from merging small inputs that have a large output.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
 
     def block_count(side: str) -> Column:
         return F.greatest(f"{side}_blocks", F.lit(1))

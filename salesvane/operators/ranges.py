@@ -9,28 +9,25 @@ decides only how even the ranges are, never the answer.
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from salesvane.functions.numbers import ColumnOrName, as_column, or_zero
+from salesvane.session import rows_per_task
 from salesvane.sources.staging import stage
 
-ROWS_PER_RANGE_SETTING = "spark.salesvane.rowsPerRange"
-ROWS_PER_RANGE = 200_000
+# Ranges are hashed to tasks, which comes out even only if each task gets several.
+RANGES_PER_TASK = 8
 
 # Together these bound the sample, the list of split points and the table of range sizes.
-MAX_RANGES = 65_536
+MAX_RANGES = 32_768
 SAMPLES_PER_RANGE = 16
 
 # A test on the zero-based positions ``first`` to ``last`` among ``total`` positions.
 SpanTest = Callable[[Column, Column, Column], Column]
 
 
-def rows_per_range(spark: SparkSession) -> int:
-    """How many rows one task may be asked to sort."""
-    return int(spark.conf.get(ROWS_PER_RANGE_SETTING, str(ROWS_PER_RANGE)))
-
-
 def sort_key(columns: Sequence[ColumnOrName]) -> Column:
     """One value that compares as the columns do in ascending order, nulls first."""
     return F.struct(*(as_column(part).alias(f"part{i}") for i, part in enumerate(columns)))
@@ -48,13 +45,14 @@ class RangeSorter:
         self.by = list(by)
         if self.by:
             sizes = self.rows.groupBy(*self.by).agg(F.count("*").alias("_size"))
-            totals = sizes.agg(or_zero(F.sum("_size")), or_zero(F.max("_size")))
-            self.row_count, largest_group = totals.first()
+            totals = sizes.agg(F.count("*"), or_zero(F.sum("_size")), or_zero(F.max("_size")))
+            self._group_count, self.row_count, largest_group = totals.first()
         else:
+            self._group_count = 1
             self.row_count = largest_group = self.rows.count()
-        limit = rows_per_range(df.sparkSession)
-        self.fits_one_range = largest_group <= limit
-        self._range_count = min(math.ceil(self.row_count / limit), MAX_RANGES)
+        limit = rows_per_task(df.sparkSession)
+        self.fits_one_task = largest_group <= limit
+        self._range_count = min(math.ceil(self.row_count / limit) * RANGES_PER_TASK, MAX_RANGES)
 
     def running_totals(
         self, order: Sequence[ColumnOrName], amounts: Mapping[str, Column]
@@ -76,9 +74,7 @@ class RangeSorter:
             return spans.withColumns(bounds).where(wanted(*map(F.col, bounds)))
 
         def wanted_ranges(ranges: DataFrame) -> DataFrame:
-            kept = keep_wanted(ranges, F.col("_end_size"))
-            # Without groups there are about MAX_RANGES rows at most, however large the table is.
-            return kept if self.by else F.broadcast(kept)
+            return keep_wanted(ranges, F.col("_end_size"))
 
         size = F.lit(1) if weight is None else weight
         return keep_wanted(self._accumulate(order, {"_end": size}, wanted_ranges), size)
@@ -87,29 +83,23 @@ class RangeSorter:
         """Add, per metric, the number of rows in the group with a strictly lower value."""
         result = self.rows
         for name, metric in metrics.items():
-            if self.fits_one_range:
+            if self.fits_one_task:
                 rank = F.rank().over(Window.partitionBy(*self.by).orderBy(metric))
                 result = result.withColumn(name, rank.cast("long") - 1)
                 continue
             # A value too common for one task is all but sure to be a split point. Its rows tie,
             # so they need not meet: they get a cell of their own, dealt out over many tasks.
-            key = sort_key([*self.by, metric])
-            points = self._split_points(key)
-            number = _points_reached(points, key)
-            on_point = key.eqNullSafe(F.get(points, number - 1))
-            cell = self._cell(number * 2 - on_point.cast("int"))
-            offsets = self._range_totals(self.rows.withColumn("_cell", cell), {"_rows": F.lit(1)})
-            offsets = offsets.select("_cell", "_rows_offset")
+            place = self._placer([metric], isolate_points=True)
+            offsets = self._range_totals(place(self.rows), {"_rows": F.lit(1)})
             lane = F.when(
                 F.col("_cell._range") % 2 == 1,
                 F.pmod(F.xxhash64(*self.rows.columns), self._range_count),
             )
             rank = F.rank().over(Window.partitionBy("_cell", lane).orderBy(metric))
             result = (
-                result.withColumn("_cell", cell)
-                .join(offsets if self.by else F.broadcast(offsets), "_cell")
-                .withColumn(name, F.col("_rows_offset") + rank - 1)
-                .drop("_cell", "_rows_offset")
+                place(result)
+                .join(self._small_side(offsets), "_cell")
+                .select(*result.columns, (F.col("_rows_offset") + rank - 1).alias(name))
             )
         return result
 
@@ -124,25 +114,23 @@ class RangeSorter:
             return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
         sums = {}
-        if self.fits_one_range:
+        if self.fits_one_task:
             for name, amount in amounts.items():
                 sums[name] = sum_so_far(amount, *self.by)
                 sums[f"{name}_total"] = F.sum(amount).over(Window.partitionBy(*self.by))
             return self.rows.withColumns(sums)
 
-        key = sort_key([*self.by, *order])
-        cell = self._cell(_points_reached(self._split_points(key), key))
-        placed = self.rows.withColumn("_cell", cell)
-        ranges = choose_ranges(self._range_totals(placed, amounts))
+        placed = self._placer(order)(self.rows)
+        ranges = self._small_side(choose_ranges(self._range_totals(placed, amounts)))
         for name, amount in amounts.items():
             sums[name] = F.col(f"{name}_offset") + sum_so_far(amount, "_cell")
             sums[f"{name}_total"] = F.col(f"{name}_total")
         named = (column.alias(name) for name, column in sums.items())
         return placed.join(ranges, "_cell").select(*self.rows.columns, *named)
 
-    def _cell(self, range_number: Column) -> Column:
-        """The part of one group in one range. As a struct, it joins even when the group is null."""
-        return F.struct(*self.by, range_number.alias("_range"))
+    def _small_side(self, cells: DataFrame) -> DataFrame:
+        """Broadcast a table of cells if it is bounded: there is one per range plus one per group."""
+        return F.broadcast(cells) if self._group_count <= MAX_RANGES else cells
 
     def _range_totals(self, placed: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
         """Per cell and amount: its own sum, and the group's sum before it, through it and in all."""
@@ -158,24 +146,48 @@ class RangeSorter:
             columns[f"{name}_total"] = F.sum(size).over(group)
         return sizes.withColumns(columns)
 
-    def _split_points(self, key: Column) -> Column:
-        """Sampled keys in order, as a literal array, so every task and retry sees the same ones."""
+    def _placer(
+        self, order: Sequence[ColumnOrName], isolate_points: bool = False
+    ) -> Callable[[DataFrame], DataFrame]:
+        """Sample split points, and return a step that adds each row's ``_cell``: group and range.
+
+        The points become literals, so every task and every retry sees the same ones. With
+        ``isolate_points``, the rows equal to a point form a range of their own, with an odd number.
+        """
+        parts = [*self.by, *order]
+        key = sort_key([*parts, F.lit(0)])
+        edges = [sort_key([*parts, F.lit(side)]) for side in ((-1, 1) if isolate_points else (0,))]
         fraction = min(1.0, self._range_count * SAMPLES_PER_RANGE / self.row_count)
-        sample = self.rows.select(key.alias("key")).sample(fraction=fraction, seed=0)
-        in_order = F.sort_array(F.collect_list("key"))
+        sample = self.rows.sample(fraction=fraction, seed=0).select(F.array(*edges).alias("edges"))
+        in_order = F.sort_array(F.collect_list("edges"))
         evenly_spaced = F.filter(in_order, lambda _, i: (i + 1) % SAMPLES_PER_RANGE == 0)
-        points = sample.agg(evenly_spaced.alias("points"))
-        # As JSON, thousands of keys of any type reach the plan in a single call.
-        text = points.select(F.to_json("points")).first()[0]
-        return F.sort_array(F.from_json(F.lit(text), points.schema["points"].dataType))
+        points = (
+            sample.agg(evenly_spaced.alias("spaced"))
+            .select(F.filter("spaced", lambda x, i: ~x.eqNullSafe(F.get("spaced", i - 1))).alias("new"))
+            .select(F.transform(F.flatten("new"), lambda point: F.to_json(point)))
+            .first()[0]
+        )
+
+        def place(rows: DataFrame) -> DataFrame:
+            searched = _count_points_reached(rows.withColumn("_key", key), points)
+            # As a struct, the cell joins even when the group is null. Exploding it from a list of
+            # one keeps the optimizer from inlining the whole search into the join's conditions.
+            cell = F.explode(F.array(F.struct(*self.by, "_range")))
+            return searched.select(*rows.columns, cell.alias("_cell"))
 
+        return place
 
-def _points_reached(points: Column, key: Column) -> Column:
-    """How many of the sorted points are at or below the key, by binary search."""
-    top_bit = F.log2(F.greatest(F.size(points), F.lit(1))).cast("int") + 1
 
-    def step(reached: Column, bit: Column) -> Column:
-        further = reached + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(points, further - 1) <= key, further).otherwise(reached)
+def _count_points_reached(rows: DataFrame, points: Sequence[str]) -> DataFrame:
+    """Add ``_range``: how many of the sorted points, given as JSON, are at or below ``_key``.
 
-    return F.aggregate(F.sequence(top_bit, F.lit(0)), F.lit(0), step)
+    It is a binary search with one projection per halving, which Spark compiles. A loop written
+    with ``aggregate`` would be interpreted, and many times slower.
+    """
+    point_list = ArrayType(rows.schema["_key"].dataType)
+    rows = rows.withColumn("_range", F.lit(0))
+    for level in reversed(range(len(points).bit_length())):
+        middles = points[2**level - 1 :: 2 ** (level + 1)]
+        middle = F.get(F.from_json(F.lit(f"[{','.join(middles)}]"), point_list), "_range")
+        rows = rows.withColumn("_range", F.col("_range") * 2 + or_zero((middle <= F.col("_key")).cast("int")))
+    return rows

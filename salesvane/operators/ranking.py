@@ -54,7 +54,7 @@ def quantile_buckets(
     if n < 1:
         raise ValueError(f"there must be at least one bucket, not {n}")
     sorter = RangeSorter(df, by)
-    if sorter.fits_one_range:
+    if sorter.fits_one_task:
         return window_buckets(sorter.rows, metrics, n, tiebreak, by)
 
     def opens_a_bucket(first: Column, last: Column, total: Column) -> Column:

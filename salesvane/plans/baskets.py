@@ -14,14 +14,14 @@ from salesvane.operators.components import connected_components
 from salesvane.operators.itemsets import frequent_itemsets
 from salesvane.operators.pairs import frequent_pairs
 from salesvane.operators.similarity import similar_sets
-from salesvane.plans.relations import known_customers, known_products
+from salesvane.plans.relations import customer_orders, product_lines, with_orders
 from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
 
 
 def product_pairs(tables: SalesTables, min_orders: int = 5) -> DataFrame:
     """The pairs of products in at least ``min_orders`` baskets, and their lift over chance."""
-    members = known_products(tables.order_lines, tables).select(
+    members = product_lines(tables).select(
         F.col("order_id").alias("basket"), F.col("product_id").alias("item")
     )
     by_chance = F.col("baskets") / F.col("all_baskets") * F.col("other_baskets")
@@ -66,7 +66,7 @@ def frequent_subcategory_sets(
 ) -> DataFrame:
     """Every set of product lines in at least ``min_orders`` baskets and ``min_support`` of all."""
     baskets = stage(
-        tables.order_lines.join(tables.products, "product_id")
+        product_lines(tables)
         .join(tables.subcategories, "subcategory_id", "left_semi")
         .groupBy("order_id")
         .agg(F.collect_set("subcategory_id").alias("items"))
@@ -86,10 +86,8 @@ def similar_customers(
     tables: SalesTables, threshold: Number = 0.5, min_products: int = 10
 ) -> DataFrame:
     """All pairs of customers whose sets of products have a Jaccard similarity of ``threshold``."""
-    purchases = (
-        known_products(tables.order_lines, tables)
-        .join(known_customers(tables.sales_orders, tables), "order_id")
-        .select(F.col("customer_id").alias("owner"), F.col("product_id").alias("item"))
+    purchases = with_orders(product_lines(tables), tables, customer_orders(tables)).select(
+        F.col("customer_id").alias("owner"), F.col("product_id").alias("item")
     )
     return similar_sets(purchases, threshold, min_products).toDF(
         "customer_id", "other_customer_id", "shared_products", "similarity"

@@ -17,7 +17,7 @@ from salesvane.functions.numbers import Number, exact, ratio
 from salesvane.operators.joins import with_scalars
 from salesvane.plans.customers import ACCOUNT
 from salesvane.plans.products import unit_margin
-from salesvane.plans.relations import known_customers, with_catalogue, with_territory
+from salesvane.plans.relations import categorised_lines, known_customers, with_orders, with_territory
 from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
 
@@ -44,12 +44,9 @@ class CrossSell:
     @cached_property
     def _purchases(self) -> DataFrame:
         """Per customer id and category: lines, their margins, and whether any had a territory."""
-        lines = with_catalogue(self.tables.order_lines, self.tables).select(
-            "order_id", "category_id", unit_margin().alias("margin")
-        )
-        orders = self.tables.sales_orders
+        lines = categorised_lines(self.tables).withColumn("margin", unit_margin())
         return stage(
-            with_territory(lines.join(orders, "order_id"), self.tables, "left")
+            with_territory(with_orders(lines, self.tables), self.tables, "left")
             .groupBy("customer_id", "category_id")
             .agg(
                 F.count("*").alias("line_count"),
@@ -252,8 +249,7 @@ def category_affinity(baskets: DataFrame) -> DataFrame:
 def purchase_history(tables: SalesTables) -> DataFrame:
     """The distinct categories that each customer has bought in each territory."""
     bought = (
-        with_catalogue(tables.order_lines, tables)
-        .join(tables.sales_orders, "order_id")
+        with_orders(categorised_lines(tables), tables)
         .select("customer_id", "territory_id", "category_id")
         .distinct()
     )

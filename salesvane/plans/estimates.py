@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from salesvane.functions.dates import calendar_year
 from salesvane.operators.joins import with_scalars
 from salesvane.plans.customers import ACCOUNT, account_metrics
-from salesvane.plans.relations import known_customers, known_products, known_territories
+from salesvane.plans.relations import customer_orders, known_territories, product_lines, with_orders
 from salesvane.plans.segments import SEGMENT_TERTILES
 from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
@@ -25,10 +25,9 @@ MERGE_LANES = 256
 
 def reach_sketches(tables: SalesTables) -> DataFrame:
     """Per territory and year: the exact line count, and sketches of the customers and products."""
-    orders = known_customers(known_territories(tables.sales_orders, tables), tables)
+    orders = known_territories(customer_orders(tables), tables)
     return (
-        known_products(tables.order_lines, tables)
-        .join(orders, "order_id")
+        with_orders(product_lines(tables), tables, orders)
         .groupBy("territory_id", calendar_year("order_date").alias("order_year"))
         .agg(
             F.count("*").alias("line_count"),

@@ -7,7 +7,7 @@ from salesvane.functions.numbers import or_zero
 from salesvane.operators.joins import with_scalars
 from salesvane.operators.percentiles import exact_percentiles
 from salesvane.operators.ranking import quantile_buckets, quartile_labels
-from salesvane.plans.relations import with_catalogue
+from salesvane.plans.relations import categorised_lines, with_orders
 from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
 
@@ -26,10 +26,9 @@ def order_value_quartiles(tables: SalesTables) -> DataFrame:
 
 def line_total_percentiles(tables: SalesTables) -> DataFrame:
     """The lower and upper quartile of line value in each category and over all categories."""
-    sold = tables.order_lines.join(tables.sales_orders, "order_id", "left_semi")
     # Prices repeat, so counting each distinct amount shrinks the table before anything is sorted.
     amounts = stage(
-        with_catalogue(sold, tables)
+        with_orders(categorised_lines(tables), tables)
         .groupBy("category_id", "line_total")
         .agg(F.count("*").alias("lines"))
     )

@@ -19,12 +19,7 @@ from salesvane.functions.numbers import (
 from salesvane.functions.text import PERCENT_PLACES, parse_percent, percent_text
 from salesvane.operators.growth import growth_quadrants, growth_summary, growth_years
 from salesvane.operators.ranking import numbered
-from salesvane.plans.relations import (
-    known_products,
-    known_territories,
-    ordered_lines,
-    with_catalogue,
-)
+from salesvane.plans.relations import known_territories, with_catalogue, with_category, with_orders
 from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
 
@@ -54,7 +49,7 @@ def printed_returns(tables: SalesTables) -> DataFrame:
 def product_annual_revenue(tables: SalesTables) -> DataFrame:
     """Lines and line revenue per categorised product and order year, with catalogue columns."""
     annual = (
-        ordered_lines(tables)
+        with_orders(tables.order_lines, tables)
         .groupBy("product_id", calendar_year("order_date").alias("order_year"))
         .agg(F.count("*").alias("line_count"), money_sum("line_total").alias("annual_revenue"))
     )
@@ -92,7 +87,7 @@ def subcategory_quadrants(tables: SalesTables, p: Number = 0.75) -> DataFrame:
         .agg(money_sum("annual_revenue").alias("annual_revenue"))
     )
     quadrants = growth_quadrants(growth_summary(growth_years(annual, key), key), key, p)
-    return quadrants.join(tables.subcategories, key).join(tables.categories, "category_id")
+    return with_category(quadrants, tables)
 
 
 def territory_product_mix(tables: SalesTables, p: Number = 0.75) -> DataFrame:
@@ -100,7 +95,7 @@ def territory_product_mix(tables: SalesTables, p: Number = 0.75) -> DataFrame:
     # One pass over the lines gives both totals: by year to classify, by territory to report.
     product, year, territory = map(F.col, ["product_id", "order_year", "territory_id"])
     totals = (
-        ordered_lines(tables)
+        with_orders(tables.order_lines, tables)
         .withColumn("order_year", calendar_year("order_date"))
         .groupingSets([[product, year], [product, territory]], product, year, territory)
         .agg(money_sum("line_total").alias("amount"))
@@ -125,7 +120,7 @@ def territory_product_mix(tables: SalesTables, p: Number = 0.75) -> DataFrame:
 def product_revenue(tables: SalesTables) -> DataFrame:
     """All line revenue of each product that has lines, whether or not their orders are on file."""
     totals = tables.order_lines.groupBy("product_id").agg(money_sum("line_total").alias("revenue"))
-    return known_products(totals, tables)
+    return totals.join(tables.products, "product_id", "left_semi")
 
 
 def product_revenue_share(tables: SalesTables) -> DataFrame:
@@ -143,7 +138,7 @@ def product_revenue_share(tables: SalesTables) -> DataFrame:
 def product_monthly_revenue(tables: SalesTables) -> DataFrame:
     """Line revenue per categorised product and month in which it sold, with catalogue columns."""
     monthly = (
-        ordered_lines(tables)
+        with_orders(tables.order_lines, tables)
         .groupBy("product_id", month_start("order_date").alias("order_month"))
         .agg(F.sum("line_total").alias("revenue"))
     )

@@ -1,20 +1,22 @@
 """The joins that the analyses share. A row whose foreign key is null or unknown drops out.
 
 No join here carries a broadcast hint. Spark broadcasts a table whose measured size is under its
-threshold, which the three lookup tables always are, and shuffles it otherwise. Customers and
-products grow with the business, so callers aggregate before joining them wherever they can. That
-reduces a marketplace account or a best seller to a few rows before any shuffle on its id.
+threshold, which the three lookup tables always are, and shuffles it otherwise.
+
+Customers, orders and products grow with the business, and one of them can account for a third of
+the rows. Callers therefore aggregate before joining wherever they can. Where unaggregated lines or
+orders must be joined, the functions for that salt the hot keys.
 """
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 
 from salesvane.functions.text import territory_label
+from salesvane.operators.joins import HotKeys, find_hot_keys, fits_broadcast, salted_join
 from salesvane.sources.tables import SalesTables
 
-
-def known_customers(df: DataFrame, tables: SalesTables) -> DataFrame:
-    """The rows whose customer exists."""
-    return df.join(tables.customers, "customer_id", "left_semi")
+_hot_keys_of_lines: WeakKeyDictionary[DataFrame, dict[str, HotKeys]] = WeakKeyDictionary()
 
 
 def known_territories(df: DataFrame, tables: SalesTables) -> DataFrame:
@@ -22,26 +24,62 @@ def known_territories(df: DataFrame, tables: SalesTables) -> DataFrame:
     return df.join(tables.territories, "territory_id", "left_semi")
 
 
-def known_products(df: DataFrame, tables: SalesTables) -> DataFrame:
-    """The rows whose product exists, with or without a subcategory."""
-    return df.join(tables.products, "product_id", "left_semi")
-
-
 def with_territory(df: DataFrame, tables: SalesTables, how: str = "inner") -> DataFrame:
     """Add the ``territory`` label."""
     labels = tables.territories.select("territory_id", territory_label().alias("territory"))
     return df.join(labels, "territory_id", how)
 
 
-def with_catalogue(df: DataFrame, tables: SalesTables) -> DataFrame:
-    """Add the columns of the product, its subcategory and its category."""
-    return (
-        df.join(tables.products, "product_id")
-        .join(tables.subcategories, "subcategory_id")
-        .join(tables.categories, "category_id")
-    )
+def with_category(df: DataFrame, tables: SalesTables) -> DataFrame:
+    """Add the category of the row's subcategory."""
+    return df.join(tables.subcategories, "subcategory_id").join(tables.categories, "category_id")
+
+
+def known_customers(aggregates: DataFrame, tables: SalesTables) -> DataFrame:
+    """The aggregated rows whose customer exists."""
+    return aggregates.join(tables.customers, "customer_id", "left_semi")
+
+
+def with_catalogue(aggregates: DataFrame, tables: SalesTables) -> DataFrame:
+    """Add the columns of the product, its subcategory and its category to aggregated rows."""
+    return with_category(aggregates.join(tables.products, "product_id"), tables)
+
+
+def join_lines(
+    lines: DataFrame, tables: SalesTables, dimension: DataFrame, key: str, how: str = "inner"
+) -> DataFrame:
+    """Join rows of ``tables.order_lines`` on ``order_id`` or ``product_id``."""
+    if fits_broadcast(dimension):
+        return lines.join(dimension, key, how)
+    source, keys = tables.order_lines, ["order_id", "product_id"]
+    if source not in _hot_keys_of_lines:
+        _hot_keys_of_lines[source] = find_hot_keys(source, keys)
+    hot = _hot_keys_of_lines[source]
+    # Within a hot order, only the amount tells the lines of a hot product apart.
+    spread_by = source.columns if hot["order_id"] else keys
+    return salted_join(lines, dimension, key, how, hot[key], spread_by)
+
+
+def with_orders(lines: DataFrame, tables: SalesTables, orders: DataFrame | None = None) -> DataFrame:
+    """Add to each line the columns of its order, looked up in all orders or in the given ones."""
+    return join_lines(lines, tables, tables.sales_orders if orders is None else orders, "order_id")
+
+
+def product_lines(tables: SalesTables) -> DataFrame:
+    """The lines whose product exists, with or without a subcategory, and that product's columns."""
+    return join_lines(tables.order_lines, tables, tables.products, "product_id")
+
+
+def categorised_lines(tables: SalesTables) -> DataFrame:
+    """The lines with the columns of their product, subcategory and category."""
+    return with_category(product_lines(tables), tables)
 
 
-def ordered_lines(tables: SalesTables) -> DataFrame:
-    """Every line with the columns of its order."""
-    return tables.order_lines.join(tables.sales_orders, "order_id")
+def customer_orders(
+    tables: SalesTables, how: str = "left_semi", customers: DataFrame | None = None
+) -> DataFrame:
+    """The orders joined to their customers; by default, just those whose customer exists."""
+    orders, key = tables.sales_orders, "customer_id"
+    customers = tables.customers if customers is None else customers
+    hot_keys = {} if fits_broadcast(customers) else find_hot_keys(orders, [key])[key]
+    return salted_join(orders, customers, key, how, hot_keys, ["order_id"])

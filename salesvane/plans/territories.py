@@ -17,7 +17,13 @@ from salesvane.functions.numbers import Number, growth, money, money_sum, or_zer
 from salesvane.functions.text import territory_label
 from salesvane.operators.ranking import numbered, window_buckets, window_rank_scores
 from salesvane.operators.shares import weighted_score
-from salesvane.plans.relations import known_customers, known_products, known_territories
+from salesvane.plans.relations import (
+    customer_orders,
+    known_customers,
+    known_territories,
+    product_lines,
+    with_orders,
+)
 from salesvane.sources.tables import SalesTables
 
 RevenueGrain = Literal["line", "order"]
@@ -77,7 +83,7 @@ def territory_metrics(tables: SalesTables, revenue_grain: RevenueGrain = "line")
     """
     if revenue_grain not in ("line", "order"):
         raise ValueError(f"revenue_grain is 'line' or 'order', not {revenue_grain!r}")
-    lines = known_products(tables.order_lines, tables)
+    lines = product_lines(tables)
     basket_sizes = lines.groupBy("order_id").agg(F.count("*").alias("line_count"))
     times_counted = F.col("line_count") if revenue_grain == "line" else F.lit(1)
     per_customer = (
@@ -92,7 +98,7 @@ def territory_metrics(tables: SalesTables, revenue_grain: RevenueGrain = "line")
     )
     # A branch of its own, outer-joined: Spark drops it whole for callers that ignore diversity.
     diversity = (
-        lines.join(known_customers(tables.sales_orders, tables), "order_id")
+        with_orders(lines, tables, customer_orders(tables))
         .groupBy("territory_id")
         .agg(F.count_distinct("product_id").alias("product_diversity"))
     )

@@ -10,9 +10,10 @@ from salesvane.functions.text import currency_text
 from salesvane.operators.growth import period_growth
 from salesvane.operators.percentiles import percentile_thresholds
 from salesvane.plans.relations import (
-    known_customers,
+    categorised_lines,
+    customer_orders,
     known_territories,
-    with_catalogue,
+    with_orders,
     with_territory,
 )
 from salesvane.queries.period import AS_OF
@@ -69,8 +70,7 @@ SELECT order_id, {LABEL} AS territory FROM sales_orders LEFT JOIN territories US
 
 def orders_with_store(spark: SparkSession, folder: str) -> DataFrame:
     """The orders of known customers, each with the store that placed it, if any."""
-    tables = SalesTables.from_folder(spark, folder)
-    orders = tables.sales_orders.join(tables.customers, "customer_id")
+    orders = customer_orders(SalesTables.from_folder(spark, folder), "inner")
     return orders.select("order_id", "customer_id", "store_id", "total_due")
 
 
@@ -226,10 +226,9 @@ FROM {_PLACED} JOIN customers USING (customer_id) GROUP BY ALL"""
 def territory_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Line revenue per territory and category, over the lines that resolve in all seven tables."""
     tables = SalesTables.from_folder(spark, folder)
-    orders = known_customers(known_territories(tables.sales_orders, tables), tables)
+    orders = known_territories(customer_orders(tables), tables)
     return (
-        with_catalogue(tables.order_lines, tables)
-        .join(orders, "order_id")
+        with_orders(categorised_lines(tables), tables, orders)
         .groupBy("territory_id", "category_id")
         .agg(F.count("*").alias("line_count"), money_sum("line_total").alias("revenue"))
     )

@@ -9,7 +9,7 @@ from salesvane.functions.text import PERCENT_PLACES, percent_digits, percent_tex
 from salesvane.operators.ranking import percent_rank_scores, quantile_buckets, quartile_labels
 from salesvane.plans.cross_sell import MIN_MARGIN
 from salesvane.plans.products import product_revenue, unit_margin
-from salesvane.plans.relations import with_catalogue
+from salesvane.plans.relations import categorised_lines, with_category, with_orders
 from salesvane.queries.shared_sql import (
     SOLD_LINES,
     name_of,
@@ -104,8 +104,7 @@ def price_list(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue by category, dearest product first."""
     tables = SalesTables.from_folder(spark, folder)
     return (
-        tables.products.join(tables.subcategories, "subcategory_id")
-        .join(tables.categories, "category_id")
+        with_category(tables.products, tables)
         .select("category_name", "product_id", "product_name", "list_price")
         .orderBy("category_name", F.desc("list_price"), "product_id")
     )
@@ -188,8 +187,7 @@ def category_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's exact numbers of distinct buyers and distinct sold products."""
     tables = SalesTables.from_folder(spark, folder)
     return (
-        with_catalogue(tables.order_lines, tables)
-        .join(tables.sales_orders, "order_id")
+        with_orders(categorised_lines(tables), tables)
         .groupBy("category_id")
         .agg(
             F.count_distinct("customer_id").alias("customer_count"),

@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The most rows that one sort, or one join key, may bring to a task before it is split up.
+ROWS_PER_TASK_SETTING = "spark.salesvane.rowsPerTask"
+ROWS_PER_TASK = 200_000
+
 # These affect speed only. Every result is the same in a session built elsewhere.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -26,3 +30,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def rows_per_task(spark: SparkSession) -> int:
+    """The session's value of ``spark.salesvane.rowsPerTask``."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions with which a shuffle starts."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))

@@ -5,7 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesvane.plans.relations import known_customers, known_territories, with_catalogue
+from salesvane.plans.relations import categorised_lines, known_customers, known_territories
 from salesvane.sources.keyed_table import REMOVED, KeyedTable
 from salesvane.sources.tables import SalesTables
 from salesvane.streaming.job import StreamJob, cached
@@ -40,13 +40,13 @@ class FirstPurchaseStream(StreamJob):
 
     def updates(self) -> DataFrame:
         orders = self.stream("sales_orders").drop("total_due").withColumn("is_order", F.lit(True))
-        lines = self.stream("order_lines").drop("line_total").withColumn("is_order", F.lit(False))
+        lines = self.stream("order_lines").withColumn("is_order", F.lit(False))
         return orders.unionByName(lines, allowMissingColumns=True)
 
     def write(self, batch: DataFrame, version: int) -> None:
         tables = self.static_tables()
         self.orders_seen.upsert(batch.where("is_order"), version)
-        arrived = with_catalogue(batch.where(~F.col("is_order")), tables)
+        arrived = categorised_lines(tables.replacing(order_lines=batch.where(~F.col("is_order"))))
         lines = (
             self.waiting.read(at=version - 1)
             .withColumn("was_waiting", F.lit(True))

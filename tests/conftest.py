@@ -4,8 +4,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from salesvane.operators.ranges import ROWS_PER_RANGE_SETTING
-from salesvane.session import build_session
+from salesvane.session import ROWS_PER_TASK_SETTING, build_session
 from salesvane.sources.tables import SalesTables
 from tests import small_tables
 
@@ -54,10 +53,10 @@ def settings(spark):
     return changed
 
 
-@pytest.fixture(params=[1_000_000, 7], ids=["one range", "many ranges"])
-def any_range_size(request, settings):
-    """Run a test once as small inputs are ranked, and once as large ones are."""
-    with settings({ROWS_PER_RANGE_SETTING: request.param}):
+@pytest.fixture(params=[1_000_000, 60, 7], ids=["one task", "few tasks", "many tasks"])
+def any_task_size(request, settings):
+    """Run a test as small inputs are ranked, and as large ones are."""
+    with settings({ROWS_PER_TASK_SETTING: request.param}):
         yield
 
 

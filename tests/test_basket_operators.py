@@ -13,8 +13,8 @@ from salesvane.operators.components import connected_components
 from salesvane.operators.itemsets import frequent_itemsets
 from salesvane.operators.joins import tiled_join
 from salesvane.operators.pairs import frequent_pairs
-from salesvane.operators.ranges import ROWS_PER_RANGE_SETTING
 from salesvane.operators.similarity import similar_sets
+from salesvane.session import ROWS_PER_TASK_SETTING
 from tests.support import assert_same_rows, rows
 
 
@@ -71,7 +71,7 @@ def test_connected_components(spark, settings, edges_per_task):
     edges += [(star[0], node) for node in star] + edges[:5] + [(7, 7)]
     draw.shuffle(edges)
     many_tasks = {
-        ROWS_PER_RANGE_SETTING: edges_per_task,
+        ROWS_PER_TASK_SETTING: edges_per_task,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(many_tasks):

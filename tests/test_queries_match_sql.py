@@ -2,8 +2,8 @@
 
 import pytest
 
-from salesvane.operators.ranges import ROWS_PER_RANGE_SETTING
 from salesvane.queries import all_queries, sql_of
+from salesvane.session import ROWS_PER_TASK_SETTING
 from tests.support import assert_matches_sql, sample_folder
 
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
@@ -18,6 +18,6 @@ def test_on_the_sample_tables(spark, query):
 
 
 @each_query
-def test_on_awkward_tables_ranked_as_if_large(spark, settings, awkward_folder, query):
-    with settings({ROWS_PER_RANGE_SETTING: 12}):
+def test_on_awkward_tables_treated_as_large(spark, settings, awkward_folder, query):
+    with settings({ROWS_PER_TASK_SETTING: 16, "spark.sql.autoBroadcastJoinThreshold": -1}):
         assert_matches_sql(query(spark, awkward_folder), awkward_folder, sql_of(query))

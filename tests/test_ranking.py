@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesvane.operators.percentiles import exact_percentiles
-from salesvane.operators.ranges import ROWS_PER_RANGE_SETTING, RangeSorter
+from salesvane.operators.ranges import RangeSorter
 from salesvane.operators.ranking import (
     numbered,
     percent_rank_scores,
@@ -20,9 +20,10 @@ from salesvane.operators.ranking import (
 )
 from salesvane.operators.rendering import currency, render_report
 from salesvane.operators.shares import capped_split
+from salesvane.session import ROWS_PER_TASK_SETTING
 from tests.support import assert_same_rows, rows
 
-either_way = pytest.mark.usefixtures("any_range_size")
+either_way = pytest.mark.usefixtures("any_task_size")
 
 
 def values(spark, numbers: list):
@@ -154,7 +155,7 @@ def test_capped_split_equals_passing_the_excess_on(spark):
 def test_one_value_in_one_group_is_spread_over_tasks(spark, settings, ranked):
     all_alike = spark.range(20_000).withColumns({"team": F.lit(1), "x": F.lit(5)})
     spread_out = {
-        ROWS_PER_RANGE_SETTING: 200,
+        ROWS_PER_TASK_SETTING: 200,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     with settings(spread_out):
