@@ -47,7 +47,8 @@ ACQUIRE_CUSTOMERS = "Focus on Customer Acquisition"
 BALANCED = "Balanced Growth Strategy"
 WEAK_SCORE, MIDDLE_SCORE, STRONG_SCORE = 25, 50, 75
 
-# Investment tiers, highest first, and the opportunity scores at which the first three begin.
+# Investment tiers, highest first; the opportunity scores at which the first three begin; and the
+# percentages of the budget that their names announce.
 TIERS = (
     "Tier 1: Aggressive Growth (35% of budget)",
     "Tier 2: Steady Growth (40% of budget)",
@@ -55,6 +56,7 @@ TIERS = (
     "Tier 4: Monitor Only (5% of budget)",
 )
 TIER_CUTS = (14, 11, 8)
+TIER_PERCENTAGES = (35, 40, 20, 5)
 
 
 def first_match(rules: Iterable[tuple[str, Column]], otherwise: str) -> Column:

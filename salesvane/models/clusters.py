@@ -1,11 +1,12 @@
 """Customer segments learned by k-means from recency, frequency and revenue."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesvane.functions.dates import months_crossed
@@ -21,12 +22,17 @@ _FEATURES = ["months_since_last_order", "log_orders", "log_revenue"]
 def fit_customer_clusters(
     tables: SalesTables, as_of: date, output: str, clusters: int = 6, seed: int = 1
 ) -> ModelRun:
-    """Learn the clusters, numbered from 1 by rising mean revenue, and save scaling and centres."""
+    """Learn the clusters, numbered from 1 by rising mean revenue, and save scaling and centres.
+
+    If no two customers differ there is nothing to learn: all get cluster 1, and no model is saved.
+    """
     customers = stage(_features(tables, as_of))
-    customer_count = customers.count()
-    if customer_count == 0:
-        nobody = customers.select("customer_id", *_FIGURES, F.lit(None).cast("long").alias("cluster"))
-        return publish_run(output, nobody, lambda rows: _quality(rows, F.lit(None)))
+    customer_count, *varies = customers.agg(
+        F.count("*"), *(F.min(feature) < F.max(feature) for feature in _FEATURES)
+    ).first()
+    if not any(varies):
+        alike = customers.select("customer_id", *_FIGURES, F.lit(1).cast("long").alias("cluster"))
+        return publish_run(output, alike, partial(_quality, unexplained=0.0))
 
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="raw")
     raw = assembler.transform(customers)
@@ -41,15 +47,10 @@ def fit_customer_clusters(
         .agg(F.avg("total_revenue").alias("mean_revenue"))
         .withColumn("cluster", F.row_number().over(Window.orderBy("mean_revenue", "centre")))
     )
-    total_spread = (customer_count - 1) * sum(bool(deviation) for deviation in scaler.std.toArray())
-    unexplained = F.try_divide(F.lit(centres.summary.trainingCost), F.lit(total_spread))
-    return publish_run(
-        output,
-        _numbered(assigned, numbering),
-        lambda rows: _quality(rows, unexplained),
-        model,
-        numbering=numbering,
-    )
+    # Scaling gives each varying feature a sample variance of 1.
+    total_spread = (customer_count - 1) * sum(varies)
+    quality = partial(_quality, unexplained=centres.summary.trainingCost / total_spread)
+    return publish_run(output, _numbered(assigned, numbering), quality, model, numbering=numbering)
 
 
 def score_customer_clusters(tables: SalesTables, run: ModelRun, as_of: date) -> DataFrame:
@@ -74,9 +75,9 @@ def _numbered(assigned: DataFrame, numbering: DataFrame) -> DataFrame:
     return assigned.join(numbering, "centre").select("customer_id", *_FIGURES, cluster)
 
 
-def _quality(assigned: DataFrame, unexplained: Column) -> DataFrame:
+def _quality(assigned: DataFrame, unexplained: float) -> DataFrame:
     return assigned.agg(
         F.count("*").alias("rows"),
         F.max("cluster").alias("clusters"),
-        unexplained.cast("double").alias("unexplained_variance"),
+        F.lit(unexplained).alias("unexplained_variance"),
     )

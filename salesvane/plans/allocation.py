@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesvane.functions import labels
-from salesvane.functions.numbers import Number, exact, money_sum, ratio, rounded_ratio
+from salesvane.functions.numbers import Number, exact, money, money_sum, ratio, rounded_ratio
 from salesvane.functions.text import PERCENT_PLACES
 from salesvane.operators.shares import capped_split
 from salesvane.plans.customers import customer_totals
@@ -94,6 +94,36 @@ def tier_summary(allocation: DataFrame) -> DataFrame:
     )
 
 
+def allocation_by_tier_shares(tables: SalesTables, budget: Number = BUDGET) -> DataFrame:
+    """A split that gives each tier the share its name announces, and adds up to the cent.
+
+    Within a tier, money follows score times sales. Territories without positive sales get no row,
+    and the share of a tier without territories goes to the others in proportion.
+    """
+    claim, tier = F.col("opportunity_score") * F.col("sales_ytd"), F.col("investment_tier")
+    percentage = F.element_at(
+        F.map_from_arrays(F.lit(list(labels.TIERS)), F.lit(list(labels.TIER_PERCENTAGES))), tier
+    )
+    points = percentage * rounded_ratio(claim, F.sum(claim).over(Window.partitionBy(tier)), 12)
+    # Rounding the running total and then taking differences lets no cent go missing.
+    by_id = Window.orderBy("territory_id")
+    spent_so_far = rounded_ratio(
+        F.sum("points").over(by_id) * exact(budget), F.sum("points").over(Window.partitionBy()), 2
+    )
+    return (
+        territory_allocation(tables, budget)
+        .where(claim > 0)
+        .withColumn("points", points)
+        .withColumn("spent", spent_so_far)
+        .select(
+            "territory_id",
+            "region",
+            tier,
+            money(F.col("spent") - F.lag("spent", 1, 0).over(by_id)).alias("dollar_allocation"),
+        )
+    )
+
+
 def capped_customer_budget(
     tables: SalesTables, budget: Number = BUDGET, cap: Number = 5
 ) -> DataFrame:

@@ -79,26 +79,30 @@ class CrossSell:
 
     @cached_property
     def _offers(self) -> DataFrame:
-        return stage(self.high_margin_categories().drop("customer_count"))
+        """One row: the ids of the ``offered`` categories, and a map from id to their ``terms``."""
+        terms = F.struct("category_name", "margin_total", "line_count", "avg_margin")
+        by_id = F.map_from_entries(F.collect_list(F.struct("category_id", terms)))
+        offers = self.high_margin_categories().agg(by_id.alias("terms"))
+        return offers.withColumn("offered", F.map_keys("terms"))
+
+    def _with_terms(self, df: DataFrame) -> DataFrame:
+        """Add the name and margin of each row's offered category."""
+        offer = F.try_element_at("terms", "category_id")
+        return with_scalars(df, self._offers).withColumn("offer", offer).select(*df.columns, "offer.*")
 
     def _with_missing(self, accounts: DataFrame | None = None) -> DataFrame:
         """Add the ``offered`` categories, and those of them that the customer is ``missing``."""
         if accounts is None:
             ordering = with_territory(self.tables.sales_orders, self.tables).select(*ACCOUNT)
             accounts = known_customers(ordering.distinct(), self.tables)
-        offered = self._offers.agg(F.collect_list("category_id").alias("offered"))
-        return with_scalars(accounts.join(self._baskets, "customer_id", "left"), offered).withColumn(
-            "missing", F.coalesce(F.array_except("offered", "bought"), "offered")
-        )
+        holdings = accounts.join(self._baskets, "customer_id", "left")
+        missing = F.coalesce(F.array_except("offered", "bought"), "offered")
+        return with_scalars(holdings, self._offers).withColumn("missing", missing)
 
     def gaps(self) -> DataFrame:
         """One row per gap, with the category's name and mean margin."""
-        return (
-            self._with_missing()
-            .select(*ACCOUNT, F.explode("missing").alias("category_id"))
-            .join(self._offers, "category_id")
-            .select(*ACCOUNT, "category_id", "category_name", "avg_margin")
-        )
+        gaps = self._with_missing().select(*ACCOUNT, F.explode("missing").alias("category_id"))
+        return self._with_terms(gaps).select(*gaps.columns, "category_name", "avg_margin")
 
     def coverage(self) -> DataFrame:
         """One row per account and offered category, telling whether it ``is_gap``."""
@@ -117,7 +121,7 @@ class CrossSell:
             .groupBy(by, "category_id")
             .agg(F.count("*").alias("targets"))
         )
-        return targets.join(self._offers, "category_id").withColumn(
+        return self._with_terms(targets).withColumn(
             "potential_revenue", F.col("targets") * F.col("avg_margin") * float(self.multiplier)
         )
 
@@ -180,18 +184,17 @@ class CrossSell:
         An offer that no buyer of their categories ever took has a confidence of zero.
         """
         baskets = stage(known_customers(self._baskets, self.tables))
+        offered = stage(self._offers.select("offered"))
 
         def rule(doubt: Column, offer: Column, because: Column) -> Column:
             return F.struct(doubt.alias("doubt"), offer.alias("offer"), because.alias("because"))
 
         learned = rule(-F.col("confidence"), F.col("other_category_id"), F.col("category_id"))
-        offers = self._offers.select(F.col("category_id").alias("other_category_id"))
         rules = (
-            category_affinity(baskets)
-            .join(offers, "other_category_id")
+            with_scalars(category_affinity(baskets), offered)
+            .where(F.array_contains("offered", F.col("other_category_id")))
             .agg(F.sort_array(F.collect_list(learned)).alias("rules"))
         )
-        offered = self._offers.agg(F.collect_list("category_id").alias("offered"))
         applicable = F.filter(
             "rules",
             lambda r: F.array_contains("bought", r.because) & F.array_contains("missing", r.offer),

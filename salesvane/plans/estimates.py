@@ -101,12 +101,11 @@ def best_sellers(tables: SalesTables, min_share: float = 0.001) -> DataFrame:
         F.count("*").alias("lines"),
         F.call_function("approx_top_k_accumulate", "product_id", F.lit(tracked)).alias("sketch"),
     )
-    merged = lanes.agg(
+    # Grouping by a constant gives no row, instead of an unreadable sketch, when there are no lines.
+    merged = lanes.groupBy(F.lit(True)).agg(
         F.sum("lines").alias("total_lines"),
         F.call_function("approx_top_k_combine", "sketch", F.lit(tracked)).alias("sketch"),
     )
     leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(most_reported))
-    return (
-        merged.select(F.inline(leaders).alias("product_id", "line_estimate"), "total_lines")
-        .where(F.col("line_estimate") >= F.col("total_lines") * min_share * 0.75)
-    )
+    found = merged.select(F.inline(leaders).alias("product_id", "line_estimate"), "total_lines")
+    return found.where(F.col("line_estimate") >= F.col("total_lines") * min_share * 0.75)

@@ -57,6 +57,17 @@ def account_segments(
     return _with_segment(accounts, as_of or date.today(), lapse_months)
 
 
+def _figures_through(day: date) -> Column:
+    """The aggregate of an account's figures from its orders through that day, as a struct."""
+    counted = through("order_date", day)
+    return F.struct(
+        F.lit(day).alias("cut_off"),
+        F.count_if(counted).alias("order_count"),
+        money_sum(F.when(counted, F.col("total_due"))).alias("total_revenue"),
+        F.max(F.when(counted, F.col("order_date"))).alias("last_order_date"),
+    )
+
+
 def segments_at(
     tables: SalesTables, cut_offs: Sequence[date], lapse_months: int = LAPSE_MONTHS
 ) -> DataFrame:
@@ -64,18 +75,8 @@ def segments_at(
 
     The orders are read and shuffled once, however many cut-offs there are.
     """
-
-    def figures_through(day: date) -> Column:
-        counted = through("order_date", day)
-        return F.struct(
-            F.lit(day).alias("cut_off"),
-            F.count_if(counted).alias("order_count"),
-            money_sum(F.when(counted, F.col("total_due"))).alias("total_revenue"),
-            F.max(F.when(counted, F.col("order_date"))).alias("last_order_date"),
-        )
-
     orders = tables.sales_orders.where(through("order_date", max(cut_offs)))
-    figures = F.array(*map(figures_through, sorted(set(cut_offs)))).alias("figures")
+    figures = F.array(*map(_figures_through, sorted(set(cut_offs)))).alias("figures")
     accounts = (
         per_account(tables.replacing(sales_orders=orders), figures)
         .select(*ACCOUNT, F.inline("figures"))
@@ -129,6 +130,41 @@ def win_back_list(segments: DataFrame, calls_per_territory: int = 100) -> DataFr
     )
 
 
+def lapsed_value(segments: DataFrame, as_of: date, lapse_months: int = LAPSE_MONTHS) -> DataFrame:
+    """Lapsed accounts and their revenue per territory and segment.
+
+    Only low-value accounts are ever labelled at risk, so most of this revenue hides in the others.
+    """
+    return (
+        segments.where(months_crossed("last_order_date", as_of) > lapse_months)
+        .groupBy("territory", "customer_segment")
+        .agg(F.count("*").alias("account_count"), money_sum("total_revenue").alias("revenue"))
+    )
+
+
+def segment_outcomes(
+    tables: SalesTables, start: date, end: date, lapse_months: int = LAPSE_MONTHS
+) -> DataFrame:
+    """Per segment as of ``start``: how many accounts ordered again by ``end``, and for how much."""
+    is_later = ~through("order_date", start) & through("order_date", end)
+    accounts = per_account(
+        tables,
+        _figures_through(start).alias("figures"),
+        F.bool_or(is_later).alias("returned"),
+        or_zero(F.sum(F.when(is_later, F.col("total_due")))).alias("spent"),
+    )
+    existing = accounts.select(*ACCOUNT, "figures.*", "returned", "spent").where("order_count > 0")
+    return (
+        _with_segment(existing, start, lapse_months)
+        .groupBy("customer_segment")
+        .agg(
+            F.count("*").alias("account_count"),
+            ratio(F.count_if("returned"), F.count("*")).alias("return_rate"),
+            ratio(F.sum("spent"), F.count("*")).alias("revenue_per_account"),
+        )
+    )
+
+
 def segment_migration(
     tables: SalesTables, start: date, end: date, lapse_months: int = LAPSE_MONTHS
 ) -> DataFrame:

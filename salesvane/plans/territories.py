@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salesvane.functions import labels
 from salesvane.functions.dates import calendar_year, during, shift_months
-from salesvane.functions.numbers import Number, growth, money, money_sum, or_zero, ratio
+from salesvane.functions.numbers import Number, exact, growth, money, money_sum, or_zero, ratio
 from salesvane.functions.text import territory_label
 from salesvane.operators.ranking import numbered, window_buckets, window_rank_scores
 from salesvane.operators.shares import weighted_score
@@ -127,24 +127,70 @@ def territory_scores(
     return weighted_score(scores, weights).withColumn("strategic_recommendation", strategy)
 
 
-def like_for_like_growth(tables: SalesTables, as_of: date) -> DataFrame:
-    """Growth of billed revenue for the year to ``as_of`` over the same days a year before.
+def weight_sensitivity(
+    tables: SalesTables, weights: Mapping[str, Number] = SCORECARD_WEIGHTS
+) -> DataFrame:
+    """Each territory's scorecard rank, and its best and worst when one weight is dropped or doubled."""
+    parts = [F.col(score) * exact(weight) for score, weight in weights.items()]
+    total = sum(parts)
+    scenarios = F.array(total, *(total + part * sign for part in parts for sign in (-1, 1)))
+    rank = F.rank().over(Window.partitionBy("scenario").orderBy(F.desc("score"))).cast("long")
+    return (
+        territory_scores(tables, weights)
+        .select("territory_id", "region", F.posexplode(scenarios).alias("scenario", "score"))
+        .withColumn("rank", rank)
+        .groupBy("territory_id", "region")
+        .agg(
+            F.min_by("rank", "scenario").alias("scorecard_rank"),
+            F.min("rank").alias("best_rank"),
+            F.max("rank").alias("worst_rank"),
+        )
+    )
 
-    The stored totals set part of a year against a whole one, so both rankings are given.
-    """
+
+def _years_to_date(tables: SalesTables, as_of: date, *keys: str) -> DataFrame:
+    """Billed ``revenue_ytd`` up to ``as_of``, and ``revenue_prior`` for those days a year before."""
 
     def year_to(day: date) -> Column:
         return during("order_date", day.replace(month=1, day=1), day)
 
-    this_year, last_year = year_to(as_of), year_to(shift_months(as_of, -12))
-    billed = (
-        tables.sales_orders.where(this_year | last_year)
+    periods = {"revenue_ytd": year_to(as_of), "revenue_prior": year_to(shift_months(as_of, -12))}
+    sums = (
+        or_zero(F.sum(F.when(period, F.col("total_due")))).alias(name)
+        for name, period in periods.items()
+    )
+    orders = tables.sales_orders.where(periods["revenue_ytd"] | periods["revenue_prior"])
+    return orders.groupBy(*keys).agg(*sums)
+
+
+def revenue_bridge(tables: SalesTables, as_of: date) -> DataFrame:
+    """From last year's revenue to date to this year's, by customers gained, lost, grown and shrunk.
+
+    A customer without net revenue in a period counts as absent from it.
+    """
+    now, before = F.col("revenue_ytd"), F.col("revenue_prior")
+    stayed = (now != 0) & (before != 0)
+    causes = {
+        "gained": before == 0,
+        "lost": now == 0,
+        "grown": stayed & (now > before),
+        "shrunk": stayed & (now < before),
+    }
+    steps = (money_sum(F.when(c, now - before).otherwise(0)).alias(n) for n, c in causes.items())
+    return (
+        _years_to_date(tables, as_of, "territory_id", "customer_id")
+        .transform(known_territories, tables)
         .groupBy("territory_id")
-        .agg(
-            F.sum(F.when(this_year, F.col("total_due"))).alias("revenue_ytd"),
-            F.sum(F.when(last_year, F.col("total_due"))).alias("revenue_prior"),
-        )
+        .agg(money_sum(before).alias("revenue_prior"), *steps, money_sum(now).alias("revenue_ytd"))
     )
+
+
+def like_for_like_growth(tables: SalesTables, as_of: date) -> DataFrame:
+    """Growth of billed revenue for the year to ``as_of`` over the same days a year before.
+
+    The stored totals set part of a year against a whole one, so both rankings are given.
+    """
+    billed = _years_to_date(tables, as_of, "territory_id")
     compared = (
         tables.territories.join(billed, "territory_id", "left")
         .select(

@@ -163,6 +163,27 @@ SELECT investment_tier, count(*) AS territory_count, sum(weight)::DOUBLE AS budg
 FROM funding GROUP BY ALL"""
 
 
+def budget_allocation_tier_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """The budget split so that each tier gets the share it announces, and no cent is left over."""
+    return allocation.allocation_by_tier_shares(SalesTables.from_folder(spark, folder))
+
+
+BUDGET_ALLOCATION_TIER_SHARES_SQL = f"""
+WITH {_funding_steps()},
+shared_out AS (
+    SELECT territory_id, region, investment_tier,
+           regexp_extract(investment_tier, '([0-9]+)%', 1)::INT
+           * {rounded("claim", "sum(claim) OVER (PARTITION BY investment_tier)", 12)}
+           * 1000000 AS points
+    FROM funding WHERE claim > 0),
+running AS (
+    SELECT *, {rounded("10000000 * sum(points) OVER by_id", "sum(points) OVER ()", 2)} AS spent
+    FROM shared_out WINDOW by_id AS (ORDER BY territory_id))
+SELECT territory_id, region, investment_tier,
+       (spent - lag(spent, 1, 0) OVER (ORDER BY territory_id))::DECIMAL(38,4) AS dollar_allocation
+FROM running"""
+
+
 def territory_expansion_brief(spark: SparkSession, folder: str) -> DataFrame:
     """One page for the investment decision: what five reports say about each territory."""
     return reports.expansion_brief(SalesTables.from_folder(spark, folder), AS_OF)

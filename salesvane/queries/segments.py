@@ -91,6 +91,32 @@ SELECT territory,
 FROM segments WHERE customer_segment = '{labels.AT_RISK}' QUALIFY call_rank <= 100"""
 
 
+def lapsed_value_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """The revenue of all lapsed accounts, including the champions that no report calls at risk."""
+    return segments.lapsed_value(_segmented(spark, folder), AS_OF)
+
+
+LAPSED_VALUE_BY_SEGMENT_SQL = f"""
+WITH {SEGMENTS}
+SELECT territory, customer_segment, count(*) AS account_count, sum(total_revenue) AS revenue
+FROM segments WHERE datediff('month', last_order_date, cut_off) > 12 GROUP BY ALL"""
+
+
+def segment_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """A back-test of the segments: what last year's members of each went on to do."""
+    return segments.segment_outcomes(SalesTables.from_folder(spark, folder), YEAR_BEFORE, AS_OF)
+
+
+SEGMENT_OUTCOMES_SQL = f"""
+WITH {segments_on([YEAR_BEFORE], counted="order_date::DATE <= cut_off")},
+since AS (
+    SELECT customer_id, territory, sum(total_due) AS spent FROM account_orders
+    WHERE order_date::DATE > '{YEAR_BEFORE}' AND order_date::DATE <= '{AS_OF}' GROUP BY ALL)
+SELECT customer_segment, count(*) AS account_count, count(spent) / count(*) AS return_rate,
+       avg(coalesce(spent, 0)) AS revenue_per_account
+FROM segments LEFT JOIN since USING (customer_id, territory) GROUP BY ALL"""
+
+
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     """How accounts moved between segments over the last twelve months."""
     return segments.segment_migration(SalesTables.from_folder(spark, folder), YEAR_BEFORE, AS_OF)

@@ -186,6 +186,45 @@ TERRITORY_SCORECARD_ORDER_REVENUE_SQL = (
 )
 
 
+def scorecard_weight_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each territory's scorecard rank depends on the choice of weights."""
+    return territories.weight_sensitivity(SalesTables.from_folder(spark, folder))
+
+
+SCORECARD_WEIGHT_SENSITIVITY_SQL = f"""
+WITH {FIGURES}, {scorecard_steps()},
+varied AS (
+    SELECT territory_id, region, unnest(range(-5, 6)) AS change,
+           [{", ".join(f"{w} * {score}" for score, w in territories.SCORECARD_WEIGHTS.items())}] AS parts
+    FROM scores),
+ranked AS (
+    SELECT *, rank() OVER (PARTITION BY change
+        ORDER BY list_sum(parts) + coalesce(sign(change) * parts[abs(change)], 0) DESC) AS place
+    FROM varied)
+SELECT territory_id, region, min(place) FILTER (change = 0) AS scorecard_rank,
+       min(place) AS best_rank, max(place) AS worst_rank
+FROM ranked GROUP BY ALL"""
+
+
+def territory_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each territory's growth came from: customers gained, lost, grown and shrunk."""
+    return territories.revenue_bridge(SalesTables.from_folder(spark, folder), AS_OF)
+
+
+TERRITORY_REVENUE_BRIDGE_SQL = f"""
+WITH spending AS (
+    SELECT territory_id, customer_id, sum(if(year(order_date) = {AS_OF.year}, total_due, 0)) AS b,
+           sum(if(year(order_date) = {YEAR_BEFORE.year}, total_due, 0)) AS a
+    FROM sales_orders JOIN territories USING (territory_id)
+    WHERE year(order_date) IN ({YEAR_BEFORE.year}, {AS_OF.year})
+      AND strftime(order_date, '%m-%d') <= '{AS_OF:%m-%d}'
+    GROUP BY ALL)
+SELECT territory_id, sum(a) AS revenue_prior, sum(if(a = 0, b, 0)) AS gained,
+       sum(if(b = 0, -a, 0)) AS lost, sum(if(0 IN (a, b), 0, greatest(b - a, 0))) AS grown,
+       sum(if(0 IN (a, b), 0, least(b - a, 0))) AS shrunk, sum(b) AS revenue_ytd
+FROM spending GROUP BY ALL"""
+
+
 def territory_like_for_like_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Territory growth over the same days of both years, beside growth of the stored totals."""
     return territories.like_for_like_growth(SalesTables.from_folder(spark, folder), AS_OF)

@@ -17,6 +17,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One sketch per territory and year should stay in the hash table, not fall back to a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # The reports share many steps; the default of 100 would evict their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

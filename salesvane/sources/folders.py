@@ -33,6 +33,15 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """A file's length and time of last change; ``None`` if the path is not a single file."""
+    file_system, location = hadoop_path(spark, path)
+    if not file_system.isFile(location):
+        return None
+    status = file_system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file."""
     file_system, location = hadoop_path(spark, path)

@@ -6,9 +6,24 @@ from typing import Self
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from salesvane.sources.folders import file_stamp
 from salesvane.sources.schemas import SALES_TABLES, SCHEMAS, check_schema
 
+_file_schemas: dict[tuple[str, tuple[int, int]], StructType] = {}
+
+
+def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Open a table. Finding a schema costs a Spark job, so an unchanged file's is remembered."""
+    stamp = file_stamp(spark, path)
+    if (path, stamp) in _file_schemas:
+        return spark.read.schema(_file_schemas[path, stamp]).parquet(path)
+    table = spark.read.parquet(path)
+    if stamp:
+        _file_schemas[path, stamp] = table.schema
+    return table
+
 
 class SalesTables:
     """The source tables. Each is opened, and checked against its schema, when first used."""
@@ -20,7 +35,7 @@ class SalesTables:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
         """Read ``<folder>/<table>.parquet``, which may be one file or a folder of files."""
-        return cls(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+        return cls(spark, lambda name: _read_parquet(spark, f"{folder}/{name}.parquet"))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Self:
@@ -95,7 +110,7 @@ def read_table_stream(
 ) -> DataFrame:
     """``<folder>/<name>.parquet`` as a stream with its declared schema. It may still be empty."""
     try:
-        check_schema(name, spark.read.parquet(f"{folder}/{name}.parquet").schema)
+        check_schema(name, _read_parquet(spark, f"{folder}/{name}.parquet").schema)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

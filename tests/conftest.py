@@ -21,10 +21,7 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # An unusual zone and locale show up any result that depends on them.
             "spark.sql.session.timeZone": "Pacific/Chatham",
-            "spark.driver.extraJavaOptions": (
-                "-Duser.language=de -Duser.country=DE "
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
+            "spark.driver.extraJavaOptions": "-Duser.language=de -Duser.country=DE",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -37,6 +37,11 @@ def rows(df: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (df.select(*columns) if columns else df).collect()]
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark runs, or has run, as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(1, v) if v is not None and not isinstance(v, float) else (0, 0) for v in row]
     return exact, [float(f"{v:.6g}") for v in row if isinstance(v, float)]

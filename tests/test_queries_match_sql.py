@@ -1,23 +1,46 @@
 """Every query that has a SQL statement returns what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from salesvane.queries import all_queries, sql_of
 from salesvane.session import ROWS_PER_TASK_SETTING
-from tests.support import assert_matches_sql, sample_folder
+from tests.support import assert_matches_sql, physical_plan, sample_folder
 
 STATED = {name: query for name, query in all_queries().items() if sql_of(query)}
 
-each_query = pytest.mark.parametrize("query", STATED.values(), ids=STATED)
-
-
-@each_query
-def test_on_the_sample_tables(spark, query):
-    folder = sample_folder("sf0.001")
-    assert_matches_sql(query(spark, folder), folder, sql_of(query))
-
-
-@each_query
-def test_on_awkward_tables_treated_as_large(spark, settings, awkward_folder, query):
-    with settings({ROWS_PER_TASK_SETTING: 16, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert_matches_sql(query(spark, awkward_folder), awkward_folder, sql_of(query))
+# Plan steps that would not survive large tables: products of two inputs, and row-wise Python.
+UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+
+
+def compare(spark, folder: str, query) -> None:
+    result = query(spark, folder)
+    assert_matches_sql(result, folder, sql_of(query))
+    plan = physical_plan(result)
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_folder):
+    """The selected comparisons, started a few at a time, since one alone leaves most cores idle."""
+    # This session takes every path meant for large tables: key ranges, salting and shuffled joins.
+    as_if_large = spark.newSession()
+    as_if_large.conf.set(ROWS_PER_TASK_SETTING, 16)
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    inputs = {"sample": (spark, sample_folder("sf0.001")), "awkward": (as_if_large, awkward_folder)}
+    selected = (item.callspec.params for item in request.session.items if item.path == request.path)
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["tables"], case["name"]): pool.submit(
+                compare, *inputs[case["tables"]], STATED[case["name"]]
+            )
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(comparisons, tables, name):
+    comparisons[tables, name].result()
