@@ -65,7 +65,7 @@ def write_report_pack(
             F.lit(len(written.columns)).cast("long").alias("column_count"),
         )
 
-    # Run side by side, one report's scans fill the cluster while another is in its small last steps.
+    # Side by side, one report's scans fill the cluster while another is in its small last steps.
     with ThreadPoolExecutor(len(builders)) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(deliver), name) for name in builders]
     return reduce(DataFrame.union, (run.result() for run in runs))

@@ -31,7 +31,7 @@ ACCEPTED, QUARANTINED = "accepted", "quarantined"
 
 def resolve_lines(tables: SalesTables) -> DataFrame:
     """Every line with all that can be found for it, and the first thing that is ``missing``."""
-    customers = tables.customers.select("customer_id", labels.customer_type().alias("customer_type"))
+    customers = tables.customers.withColumn("customer_type", labels.customer_type())
     orders = _marked(customer_orders(tables, "left", customers), "has_order")
     products = _marked(tables.products, "has_product")
     # The wide text columns come from lookup tables, so they are added after the large joins.

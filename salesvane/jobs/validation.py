@@ -92,12 +92,13 @@ def validate_sources(tables: SalesTables, output: str) -> DataFrame:
     all_checks = list(checks(tables))
 
     def checks_of(table: str) -> DataFrame:
-        rules = F.array(*(F.struct(*_labels(check)) for check in all_checks if check.table == table))
+        rules = (F.struct(*_labels(check)) for check in all_checks if check.table == table)
         size = getattr(tables, table).agg(F.count("*").alias("rows_checked"))
-        return size.select(F.inline(rules), "rows_checked")
+        return size.select(F.inline(F.array(*rules)), "rows_checked")
 
+    findings = reduce(DataFrame.union, _findings(tables, all_checks))
     with folders.publish_version(tables.spark, output) as draft:
-        reduce(DataFrame.union, _findings(tables, all_checks)).hint("rebalance").write.parquet(draft)
+        findings.hint("rebalance").write.parquet(draft)
 
     shared_keys = F.count_distinct(F.when(F.col("rule") == "duplicate_key", F.col("value")))
     violations = (
@@ -113,5 +114,5 @@ def validate_sources(tables: SalesTables, output: str) -> DataFrame:
 
 
 def offending_rows(spark: SparkSession, output: str) -> DataFrame:
-    """The last run's findings: table, column, rule, the offending ``value`` and its JSON ``row``."""
+    """The last run's findings: the check, the offending ``value`` and its ``row`` as JSON."""
     return spark.read.parquet(folders.latest_version(spark, output))

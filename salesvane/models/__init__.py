@@ -1 +1 @@
-"""Fitted models, each judged on orders that were held out from it."""
+"""Fitted models, each tested on orders that were held out from it."""

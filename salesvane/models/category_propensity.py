@@ -4,16 +4,15 @@ from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesvane.functions.dates import before
+from salesvane.functions.dates import before, calendar_day
 from salesvane.functions.numbers import Number, exact, or_zero
 from salesvane.models import snapshots
 from salesvane.models.regression import classification_quality, fit_regression
 from salesvane.models.store import ModelRun, publish_run
-from salesvane.operators.joins import with_scalars
-from salesvane.plans.cross_sell import MIN_MARGIN
+from salesvane.plans.cross_sell import MIN_MARGIN, with_missing
 from salesvane.plans.products import unit_margin
 from salesvane.plans.relations import categorised_lines, with_orders
 from salesvane.sources.staging import stage
@@ -62,47 +61,44 @@ def _open_offers(tables: SalesTables, days: Sequence[date], min_margin: Number)
             F.sum(F.when(is_past, F.col("above_cut"))).alias("above_cut"),
         )
     )
-    offered = (
-        first_purchases.groupBy("category_id")
-        .agg(F.sum("above_cut").alias("above_cut"))
-        .where(F.col("above_cut") > 0)
-        .agg(F.collect_list("category_id").alias("offered"))
-    )
-    standings = (
-        F.struct(
+    margins = first_purchases.groupBy("category_id").agg(F.sum("above_cut").alias("above_cut"))
+    offers = margins.where(F.col("above_cut") > 0)
+
+    def categories_first_bought(when: Column) -> Column:
+        return F.collect_list(F.when(when, F.col("category_id")))
+
+    def standing(day: date) -> Column:
+        return F.struct(
             F.lit(day).alias("day"),
-            before("first_bought", day).alias("has"),
-            snapshots.within_horizon("first_bought", day).alias("starts"),
+            categories_first_bought(before("first_bought", day)).alias("bought"),
+            categories_first_bought(snapshots.within_horizon("first_bought", day)).alias("started"),
         )
-        for day in days
-    )
-    by_day = first_purchases.select("customer_id", "category_id", F.inline(F.array(*standings)))
-    holdings = by_day.groupBy("customer_id", "day").agg(
-        F.collect_list(F.when(F.col("has"), F.col("category_id"))).alias("bought"),
-        F.collect_list(F.when(F.col("starts"), F.col("category_id"))).alias("started"),
-    )
-    share = F.col("buyers") / F.sum("buyers").over(Window.partitionBy("day"))
-    popularity = stage(
-        by_day.where("has")
-        .groupBy("day", "category_id")
-        .agg(F.count("*").alias("buyers"))
-        .select("day", "category_id", share.alias("category_share"))
+
+    holdings = (
+        first_purchases.groupBy("customer_id")
+        .agg(F.array(*map(standing, days)).alias("standings"))
+        .select("customer_id", F.inline("standings"))
+        .where(F.size("bought") > 0)
     )
-    customers = snapshots.customer_snapshots(tables, days).join(
-        holdings.where(F.size("bought") > 0), ["customer_id", "day"]
+    customers = snapshots.customer_snapshots(tables, days).join(holdings, ["customer_id", "day"])
+    return (
+        with_missing(customers, offers)
+        .withColumn("log_categories", F.log1p(F.size("bought")))
+        .withColumn("log_offers_taken", F.log1p(F.size("offered") - F.size("missing")))
+        .withColumn("category_id", F.explode("missing"))
+        .join(stage(_category_shares(first_purchases, days)), ["day", "category_id"], "left")
+        .withColumn("log_category_share", F.log1p(or_zero("share") * 100))
+        .withColumn("converted", F.array_contains("started", F.col("category_id")))
+        .select("day", "customer_id", "category_id", "converted", *FEATURES)
     )
+
+
+def _category_shares(first_purchases: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Per day, each category's ``share`` of the first purchases made by then."""
     return (
-        with_scalars(customers, offered)
-        .withColumn("category_id", F.explode(F.array_except("offered", "bought")))
-        .join(popularity, ["day", "category_id"], "left")
-        .select(
-            "day",
-            "customer_id",
-            "category_id",
-            F.array_contains("started", F.col("category_id")).alias("converted"),
-            *snapshots.FEATURES,
-            F.log1p(F.size("bought")).alias("log_categories"),
-            F.log1p(F.size(F.array_intersect("bought", "offered"))).alias("log_offers_taken"),
-            F.log1p(or_zero("category_share") * 100).alias("log_category_share"),
-        )
+        first_purchases.withColumn("day", F.explode(F.lit(list(days))))
+        .where(calendar_day("first_bought") < F.col("day"))
+        .groupBy("day", "category_id")
+        .count()
+        .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy("day")))
     )

@@ -111,16 +111,14 @@ def _ranked(products: DataFrame, measure: str) -> DataFrame:
 
 
 def _profiles(history: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Each customer's ``taste`` as products per line, and the shortlist places already ``owned``."""
+    """Each customer's ``taste`` as products per line, and the shortlist places ``owned``."""
+    per_line = history.groupBy("customer_id", "line").agg(F.count("*").alias("products"))
+    tastes = per_line.select("customer_id", F.struct("line", "products").alias("taste"))
+    owned = history.join(F.broadcast(leaders), "product_id").select("customer_id", "place")
     return (
-        history.join(F.broadcast(leaders.select("product_id", "place")), "product_id", "left")
-        .groupBy("customer_id", "line")
-        .agg(F.count("*").alias("products"), F.collect_list("place").alias("owned"))
+        tastes.unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_id")
-        .agg(
-            F.collect_list(F.struct("line", "products")).alias("taste"),
-            F.flatten(F.collect_list("owned")).alias("owned"),
-        )
+        .agg(F.collect_list("taste").alias("taste"), F.collect_list("place").alias("owned"))
     )
 
 

@@ -9,6 +9,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesvane.sources.staging import cached
+
 RIDGE_PENALTY = 1e-4
 
 # The area under the curve is worked out from a histogram of the scores with this many steps.
@@ -35,7 +37,8 @@ def fit_regression(
     regression = GeneralizedLinearRegression(
         family=family, regParam=RIDGE_PENALTY, tol=1e-3, predictionCol=prediction
     )
-    return PipelineModel([assembler, regression.fit(assembler.transform(training))])
+    with cached(assembler.transform(training).select("label", "features")) as vectors:
+        return PipelineModel([assembler, regression.fit(vectors)])
 
 
 def classification_quality(predictions: DataFrame, outcome: str, probability: str) -> DataFrame:

@@ -23,7 +23,7 @@ from salesvane.plans.relations import known_customers
 from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
 
-# Returns must be positive and must diminish. The middle value is assumed when nothing can be fitted.
+# Returns must be positive and must diminish. The middle value holds when nothing can be fitted.
 MIN_ELASTICITY, DEFAULT_ELASTICITY, MAX_ELASTICITY = 0.05, 0.5, 0.95
 
 # A territory whose cost changed by this fraction trusts its own evidence as much as the common fit.

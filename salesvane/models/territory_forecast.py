@@ -36,7 +36,8 @@ def fit_territory_forecast(
     monthly = stage(
         known_territories(tables.sales_orders, tables)
         .where(before("order_date", shift_months(first_month, months)))
-        .groupBy("territory_id", months_crossed(first_month, "order_date").cast("int").alias("month"))
+        .withColumn("month", months_crossed(first_month, "order_date").cast("int"))
+        .groupBy("territory_id", "month")
         .agg(F.count("*").alias("orders"), F.sum("total_due").alias("revenue"))
     )
     recent = monthly.where(month.between(-12 * HISTORY_YEARS, -1))
@@ -69,7 +70,7 @@ def fit_territory_forecast(
 
 
 def _expected_orders(orders: Mapping[int, int]) -> list[float]:
-    """The company's orders in months -12 to 11: a straight trend times a factor per calendar month."""
+    """The company's orders in months -12 to 11: a straight trend times a seasonal factor."""
     oldest = min(orders, default=-1)
     years = -oldest // 12
     if years == 0:

@@ -14,7 +14,7 @@ GROWTH_PLACES = 8
 
 
 def period_growth(df: DataFrame, keys: Sequence[str], period: str, value: str) -> DataFrame:
-    """Add ``previous_period``, ``previous_value`` and ``growth_rate`` to one row per key and period.
+    """Add ``previous_period``, ``previous_value`` and ``growth_rate`` to rows of key and period.
 
     The previous period is the key's latest earlier row, however long ago that was.
     """
@@ -44,7 +44,7 @@ def growth_years(annual: DataFrame, key: str) -> DataFrame:
 
 
 def growth_summary(years: DataFrame, key: str) -> DataFrame:
-    """Mean revenue and growth per key over its ``growth_years``, with the exact sums behind them."""
+    """Mean revenue and growth per key over its ``growth_years``, with their exact sums."""
     sums = years.groupBy(key).agg(
         F.count("*").alias("growth_years"),
         F.sum("annual_revenue").alias("revenue_sum"),

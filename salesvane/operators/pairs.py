@@ -59,7 +59,8 @@ def frequent_pairs(
     )
     if wide_count > len(widest):
         rest = stage(wide_members.where(~in_widest).join(items, "item", "left_semi"))
-        tiles = tiled_join(rest, rest.withColumnRenamed("item", "other_item"), "basket", max_ordinary)
+        others = rest.withColumnRenamed("item", "other_item")
+        tiles = tiled_join(rest, others, "basket", max_ordinary)
         meetings = meetings.unionByName(tiles.where("item < other_item").drop("basket"))
 
     other_items = items.toDF(*(f"other_{name}" for name in items.columns))

@@ -129,11 +129,11 @@ class RangeSorter:
         return placed.join(ranges, "_cell").select(*self.rows.columns, *named)
 
     def _small_side(self, cells: DataFrame) -> DataFrame:
-        """Broadcast a table of cells if it is bounded: there is one per range plus one per group."""
+        """Broadcast the cells if they are few: there is one per range plus one per group."""
         return F.broadcast(cells) if self._group_count <= MAX_RANGES else cells
 
     def _range_totals(self, placed: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
-        """Per cell and amount: its own sum, and the group's sum before it, through it and in all."""
+        """Per cell and amount: its own sum, and the group's before it, through it and in all."""
         sizes = placed.groupBy("_cell").agg(
             *(F.sum(amount).alias(f"{name}_size") for name, amount in amounts.items())
         )
@@ -161,10 +161,10 @@ class RangeSorter:
         sample = self.rows.sample(fraction=fraction, seed=0).select(F.array(*edges).alias("edges"))
         in_order = F.sort_array(F.collect_list("edges"))
         evenly_spaced = F.filter(in_order, lambda _, i: (i + 1) % SAMPLES_PER_RANGE == 0)
+        distinct = F.filter("spaced", lambda point, i: ~point.eqNullSafe(F.get("spaced", i - 1)))
         points = (
             sample.agg(evenly_spaced.alias("spaced"))
-            .select(F.filter("spaced", lambda x, i: ~x.eqNullSafe(F.get("spaced", i - 1))).alias("new"))
-            .select(F.transform(F.flatten("new"), lambda point: F.to_json(point)))
+            .select(F.transform(F.flatten(distinct), lambda point: F.to_json(point)))
             .first()[0]
         )
 
@@ -189,5 +189,6 @@ def _count_points_reached(rows: DataFrame, points: Sequence[str]) -> DataFrame:
     for level in reversed(range(len(points).bit_length())):
         middles = points[2**level - 1 :: 2 ** (level + 1)]
         middle = F.get(F.from_json(F.lit(f"[{','.join(middles)}]"), point_list), "_range")
-        rows = rows.withColumn("_range", F.col("_range") * 2 + or_zero((middle <= F.col("_key")).cast("int")))
+        in_upper_half = or_zero((middle <= F.col("_key")).cast("int"))
+        rows = rows.withColumn("_range", F.col("_range") * 2 + in_upper_half)
     return rows

@@ -1,15 +1,14 @@
 """Which high-margin categories customers have never bought, and what that is worth.
 
 A *gap* is an account and a high-margin category that its customer has bought in no territory.
-The lines are read once, into one row per customer and category. After that a customer's categories
-are a short array, no longer than the category lookup table, and gaps are a difference of two
-arrays. Accounts are never joined against categories.
+A customer's categories are a short array, no longer than the category lookup table, and gaps are
+the difference of two such arrays. Accounts are never joined against categories.
 """
 
 from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesvane.functions import labels
@@ -17,7 +16,14 @@ from salesvane.functions.numbers import Number, exact, ratio
 from salesvane.operators.joins import with_scalars
 from salesvane.plans.customers import ACCOUNT
 from salesvane.plans.products import unit_margin
-from salesvane.plans.relations import categorised_lines, known_customers, with_orders, with_territory
+from salesvane.plans.relations import (
+    categorised_lines,
+    known_customers,
+    known_territories,
+    with_catalogue,
+    with_orders,
+    with_territory,
+)
 from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
 
@@ -28,8 +34,60 @@ MIN_MARGIN = 100
 REVENUE_MULTIPLIER = 2.5
 
 
+def offered_categories(tables: SalesTables, min_margin: Number = MIN_MARGIN) -> DataFrame:
+    """The categories whose mean unit margin per sold line is strictly above the cut.
+
+    Lines are only counted per product. The margins are applied to those counts, so that no amount
+    travels with the lines through their shuffle.
+    """
+    sold = with_orders(tables.order_lines, tables).groupBy("product_id").count()
+    return (
+        with_catalogue(sold, tables)
+        .groupBy("category_id", "category_name")
+        .agg(
+            F.sum(unit_margin() * F.col("count")).alias("margin_total"),
+            F.sum("count").alias("line_count"),
+        )
+        .where(F.col("margin_total") > F.col("line_count") * exact(min_margin))
+        .withColumn("avg_margin", ratio("margin_total", "line_count"))
+    )
+
+
+def categories_bought(tables: SalesTables) -> DataFrame:
+    """The ascending categories ``bought`` under each customer id, in any known territory."""
+    orders = known_territories(tables.sales_orders, tables)
+    return (
+        with_orders(categorised_lines(tables), tables, orders)
+        .groupBy("customer_id")
+        .agg(F.sort_array(F.collect_set("category_id")).alias("bought"))
+    )
+
+
+def with_missing(df: DataFrame, offers: DataFrame) -> DataFrame:
+    """Add the ``offered`` ids, and those ``missing`` from ``bought``, which may be null."""
+    offered = offers.agg(F.collect_list("category_id").alias("offered"))
+    missing = F.coalesce(F.array_except("offered", "bought"), "offered")
+    return with_scalars(df, offered).withColumn("missing", missing)
+
+
+def purchase_history(tables: SalesTables) -> DataFrame:
+    """The distinct categories that each customer has bought in each territory."""
+    bought = (
+        with_orders(categorised_lines(tables), tables)
+        .select("customer_id", "territory_id", "category_id")
+        .distinct()
+    )
+    return (
+        with_territory(bought.join(tables.customers, "customer_id"), tables)
+        .join(tables.categories, "category_id")
+        .select(
+            "customer_id", "store_id", "territory_id", "territory", "category_id", "category_name"
+        )
+    )
+
+
 class CrossSell:
-    """The cross-sell analyses of one set of tables, which share a single pass over the lines."""
+    """The views of the gaps in one set of tables, under one margin cut and multiplier."""
 
     def __init__(
         self,
@@ -38,75 +96,47 @@ class CrossSell:
         multiplier: Number = REVENUE_MULTIPLIER,
     ):
         self.tables = tables
-        self.min_margin = exact(min_margin)
+        self.min_margin = min_margin
         self.multiplier = exact(multiplier)
 
     @cached_property
-    def _purchases(self) -> DataFrame:
-        """Per customer id and category: lines, their margins, and whether any had a territory."""
-        lines = categorised_lines(self.tables).withColumn("margin", unit_margin())
-        return stage(
-            with_territory(with_orders(lines, self.tables), self.tables, "left")
-            .groupBy("customer_id", "category_id")
-            .agg(
-                F.count("*").alias("line_count"),
-                F.sum("margin").alias("margin_total"),
-                F.bool_or(F.isnotnull("territory")).alias("in_a_territory"),
-            )
-        )
-
-    @cached_property
-    def _baskets(self) -> DataFrame:
-        """The categories ``bought`` under each customer id, in any known territory."""
-        return (
-            self._purchases.where("in_a_territory")
-            .groupBy("customer_id")
-            .agg(F.sort_array(F.collect_list("category_id")).alias("bought"))
-        )
+    def offers(self) -> DataFrame:
+        """The offered categories, worked out once."""
+        return stage(offered_categories(self.tables, self.min_margin))
 
-    def high_margin_categories(self) -> DataFrame:
-        """The categories whose mean unit margin per sold line is strictly above the cut."""
-        margins = self._purchases.groupBy("category_id").agg(
-            F.sum("margin_total").alias("margin_total"),
-            F.sum("line_count").alias("line_count"),
-            F.count("customer_id").alias("customer_count"),
-        )
-        return (
-            margins.where(F.col("margin_total") > F.col("line_count") * self.min_margin)
-            .join(self.tables.categories, "category_id")
-            .withColumn("avg_margin", ratio("margin_total", "line_count"))
-        )
-
-    @cached_property
-    def _offers(self) -> DataFrame:
-        """One row: the ids of the ``offered`` categories, and a map from id to their ``terms``."""
-        terms = F.struct("category_name", "margin_total", "line_count", "avg_margin")
-        by_id = F.map_from_entries(F.collect_list(F.struct("category_id", terms)))
-        offers = self.high_margin_categories().agg(by_id.alias("terms"))
-        return offers.withColumn("offered", F.map_keys("terms"))
+    @property
+    def _offers_only(self) -> SalesTables:
+        """The tables without other categories, whose lines then drop out before the order join."""
+        return self.tables.replacing(categories=self.offers)
 
-    def _with_terms(self, df: DataFrame) -> DataFrame:
-        """Add the name and margin of each row's offered category."""
-        offer = F.try_element_at("terms", "category_id")
-        return with_scalars(df, self._offers).withColumn("offer", offer).select(*df.columns, "offer.*")
-
-    def _with_missing(self, accounts: DataFrame | None = None) -> DataFrame:
-        """Add the ``offered`` categories, and those of them that the customer is ``missing``."""
+    def _accounts_missing(self, accounts: DataFrame | None = None) -> DataFrame:
         if accounts is None:
             ordering = with_territory(self.tables.sales_orders, self.tables).select(*ACCOUNT)
             accounts = known_customers(ordering.distinct(), self.tables)
-        holdings = accounts.join(self._baskets, "customer_id", "left")
-        missing = F.coalesce(F.array_except("offered", "bought"), "offered")
-        return with_scalars(holdings, self._offers).withColumn("missing", missing)
+        holdings = accounts.join(categories_bought(self._offers_only), "customer_id", "left")
+        return with_missing(holdings, self.offers)
+
+    def offers_with_buyers(self) -> DataFrame:
+        """The offered categories, each with its ``customer_count`` of distinct buyers."""
+        buyers = (
+            with_orders(categorised_lines(self._offers_only), self.tables)
+            .groupBy("category_id")
+            .agg(F.count_distinct("customer_id").alias("customer_count"))
+        )
+        return buyers.join(self.offers, "category_id")
 
     def gaps(self) -> DataFrame:
         """One row per gap, with the category's name and mean margin."""
-        gaps = self._with_missing().select(*ACCOUNT, F.explode("missing").alias("category_id"))
-        return self._with_terms(gaps).select(*gaps.columns, "category_name", "avg_margin")
+        return (
+            self._accounts_missing()
+            .select(*ACCOUNT, F.explode("missing").alias("category_id"))
+            .join(self.offers, "category_id")
+            .select(*ACCOUNT, "category_id", "category_name", "avg_margin")
+        )
 
     def coverage(self) -> DataFrame:
         """One row per account and offered category, telling whether it ``is_gap``."""
-        offers = self._with_missing().withColumn("category_id", F.explode("offered"))
+        offers = self._accounts_missing().withColumn("category_id", F.explode("offered"))
         is_gap = F.array_contains("missing", F.col("category_id"))
         return offers.select(*ACCOUNT, "category_id", is_gap.alias("is_gap"))
 
@@ -116,12 +146,12 @@ class CrossSell:
         To group by anything but the territory, pass ``accounts`` that carry that column.
         """
         targets = (
-            self._with_missing(accounts)
+            self._accounts_missing(accounts)
             .select(by, F.explode("missing").alias("category_id"))
             .groupBy(by, "category_id")
             .agg(F.count("*").alias("targets"))
         )
-        return self._with_terms(targets).withColumn(
+        return targets.join(self.offers, "category_id").withColumn(
             "potential_revenue", F.col("targets") * F.col("avg_margin") * float(self.multiplier)
         )
 
@@ -163,7 +193,7 @@ class CrossSell:
         """Per territory, the people behind the gaps: those with any gap, and those with all."""
         gaps = F.size("missing")
         counts = (
-            self._with_missing()
+            self._accounts_missing()
             .groupBy("territory")
             .agg(
                 F.count("*").alias("customer_count"),
@@ -173,93 +203,3 @@ class CrossSell:
             )
         )
         return counts.withColumn("target_share", ratio("target_customers", "customer_count"))
-
-    def affinity(self) -> DataFrame:
-        """Confidence and lift for each ordered pair of categories that share a buyer."""
-        return category_affinity(known_customers(self._baskets, self.tables))
-
-    def next_best_category(self) -> DataFrame:
-        """For each customer, the offer they lack that follows best from a category they have.
-
-        An offer that no buyer of their categories ever took has a confidence of zero.
-        """
-        baskets = stage(known_customers(self._baskets, self.tables))
-        offered = stage(self._offers.select("offered"))
-
-        def rule(doubt: Column, offer: Column, because: Column) -> Column:
-            return F.struct(doubt.alias("doubt"), offer.alias("offer"), because.alias("because"))
-
-        learned = rule(-F.col("confidence"), F.col("other_category_id"), F.col("category_id"))
-        rules = (
-            with_scalars(category_affinity(baskets), offered)
-            .where(F.array_contains("offered", F.col("other_category_id")))
-            .agg(F.sort_array(F.collect_list(learned)).alias("rules"))
-        )
-        applicable = F.filter(
-            "rules",
-            lambda r: F.array_contains("bought", r.because) & F.array_contains("missing", r.offer),
-        )
-        fallback = rule(F.lit(0.0), F.array_min("missing"), F.array_min("bought"))
-        lacking = (
-            with_scalars(baskets, offered)
-            .withColumn("missing", F.array_except("offered", "bought"))
-            .where(F.size("missing") > 0)
-        )
-        return (
-            with_scalars(lacking, rules)
-            .withColumn("best", F.coalesce(F.get(applicable, 0), fallback))
-            .select(
-                "customer_id",
-                F.col("best.offer").alias("category_id"),
-                F.col("best.because").alias("because_category_id"),
-                F.abs("best.doubt").alias("confidence"),
-            )
-        )
-
-
-def category_affinity(baskets: DataFrame) -> DataFrame:
-    """Confidence and lift between categories, from one ``bought`` array per customer.
-
-    Customers with the same categories are counted together first, so pairs are formed once per
-    distinct combination, and their number does not grow with the customers.
-    """
-    combinations = stage(baskets.groupBy("bought").agg(F.count("*").alias("customers")))
-    together = (
-        combinations.withColumn("category_id", F.explode("bought"))
-        .withColumn("other_category_id", F.explode("bought"))
-        .groupBy("category_id", "other_category_id")
-        .agg(F.sum("customers").alias("both_customers"))
-    )
-
-    def buyers_of(category: str) -> Column:
-        # A category's pair with itself is its largest, and counts all of its buyers.
-        return F.max("both_customers").over(Window.partitionBy(category))
-
-    pairs = together.withColumns(
-        {
-            "customer_count": buyers_of("category_id"),
-            "other_customer_count": buyers_of("other_category_id"),
-        }
-    ).where(F.col("category_id") != F.col("other_category_id"))
-    confidence = F.col("both_customers") / F.col("customer_count")
-    return with_scalars(pairs, combinations.agg(F.sum("customers").alias("buyers"))).select(
-        *pairs.columns,
-        confidence.alias("confidence"),
-        (confidence * F.col("buyers") / F.col("other_customer_count")).alias("lift"),
-    )
-
-
-def purchase_history(tables: SalesTables) -> DataFrame:
-    """The distinct categories that each customer has bought in each territory."""
-    bought = (
-        with_orders(categorised_lines(tables), tables)
-        .select("customer_id", "territory_id", "category_id")
-        .distinct()
-    )
-    return (
-        with_territory(bought.join(tables.customers, "customer_id"), tables)
-        .join(tables.categories, "category_id")
-        .select(
-            "customer_id", "store_id", "territory_id", "territory", "category_id", "category_name"
-        )
-    )

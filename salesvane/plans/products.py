@@ -104,13 +104,11 @@ def territory_product_mix(tables: SalesTables, p: Number = 0.75) -> DataFrame:
     annual = totals.where(year.isNotNull()).withColumnRenamed("amount", "annual_revenue")
     summary = growth_summary(growth_years(annual, "product_id"), "product_id")
     classes = growth_quadrants(summary, "product_id", p).select("product_id", "classification")
+    cell = F.coalesce("classification", F.lit(labels.UNCLASSIFIED))
     mix = (
         known_territories(totals, tables)
         .join(classes, "product_id", "left")
-        .groupBy(
-            "territory_id",
-            F.coalesce("classification", F.lit(labels.UNCLASSIFIED)).alias("product_classification"),
-        )
+        .groupBy("territory_id", cell.alias("product_classification"))
         .agg(F.count("*").alias("product_count"), money_sum("amount").alias("revenue"))
     )
     territory_revenue = F.sum("revenue").over(Window.partitionBy("territory_id"))

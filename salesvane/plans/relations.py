@@ -60,7 +60,9 @@ def join_lines(
     return salted_join(lines, dimension, key, how, hot[key], spread_by)
 
 
-def with_orders(lines: DataFrame, tables: SalesTables, orders: DataFrame | None = None) -> DataFrame:
+def with_orders(
+    lines: DataFrame, tables: SalesTables, orders: DataFrame | None = None
+) -> DataFrame:
     """Add to each line the columns of its order, looked up in all orders or in the given ones."""
     return join_lines(lines, tables, tables.sales_orders if orders is None else orders, "order_id")
 

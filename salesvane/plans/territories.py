@@ -130,7 +130,7 @@ def territory_scores(
 def weight_sensitivity(
     tables: SalesTables, weights: Mapping[str, Number] = SCORECARD_WEIGHTS
 ) -> DataFrame:
-    """Each territory's scorecard rank, and its best and worst when one weight is dropped or doubled."""
+    """Each territory's rank, and its best and worst when one weight is dropped or doubled."""
     parts = [F.col(score) * exact(weight) for score, weight in weights.items()]
     total = sum(parts)
     scenarios = F.array(total, *(total + part * sign for part in parts for sign in (-1, 1)))
@@ -149,7 +149,7 @@ def weight_sensitivity(
 
 
 def _years_to_date(tables: SalesTables, as_of: date, *keys: str) -> DataFrame:
-    """Billed ``revenue_ytd`` up to ``as_of``, and ``revenue_prior`` for those days a year before."""
+    """Billed ``revenue_ytd`` up to ``as_of``, and ``revenue_prior`` for the same days last year."""
 
     def year_to(day: date) -> Column:
         return during("order_date", day.replace(month=1, day=1), day)

@@ -47,9 +47,9 @@ def _allocated(spark: SparkSession, folder: str) -> DataFrame:
 
 def territory_unit_economics(spark: SparkSession, folder: str) -> DataFrame:
     """What a customer costs and earns in each territory, and the return on its costs."""
-    return allocation.unit_economics(SalesTables.from_folder(spark, folder)).select(
-        "territory_id", "region", "profit_ytd", "customer_count", "cac", "profit_per_customer", "roi"
-    )
+    economics = allocation.unit_economics(SalesTables.from_folder(spark, folder))
+    figures = ["profit_ytd", "customer_count", "cac", "profit_per_customer", "roi"]
+    return economics.select("territory_id", "region", *figures)
 
 
 TERRITORY_UNIT_ECONOMICS_SQL = f"""
@@ -191,11 +191,13 @@ def territory_expansion_brief(spark: SparkSession, folder: str) -> DataFrame:
 
 TERRITORY_EXPANSION_BRIEF_SQL = f"""
 WITH {_funding_steps()}, {scorecard_steps()}, {GAPS}, {priority_steps()}
-SELECT t.territory_id, t.region, {name_of("growth_quartile", labels.QUARTILES)} AS yoy_growth_ranking,
+SELECT t.territory_id, t.region,
+       {name_of("growth_quartile", labels.QUARTILES)} AS yoy_growth_ranking,
        composite_score AS opportunity_score_0to100, strategic_recommendation, investment_tier,
        {dollars("funds")} AS dollar_allocation, opportunity_priority,
        (SELECT count(*) FROM segments
-        WHERE segments.territory = t.region AND customer_segment = '{labels.CHAMPIONS}') AS champions
+        WHERE segments.territory = t.region AND customer_segment = '{labels.CHAMPIONS}')
+           AS champions
 FROM stored_quartiles AS t LEFT JOIN scorecard USING (territory_id)
 LEFT JOIN funding USING (territory_id) LEFT JOIN priorities ON priorities.territory = t.region"""
 

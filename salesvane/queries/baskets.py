@@ -51,7 +51,8 @@ FREQUENT_SUBCATEGORY_SETS_SQL = """
 WITH RECURSIVE held AS (
     SELECT *, count(DISTINCT order_id) OVER () AS n FROM (
         SELECT DISTINCT order_id, subcategory_id
-        FROM order_lines JOIN products USING (product_id) JOIN subcategories USING (subcategory_id))),
+        FROM order_lines JOIN products USING (product_id)
+        JOIN subcategories USING (subcategory_id))),
 grown(order_id, n, ids) AS (
     SELECT DISTINCT order_id, n, []::BIGINT[] FROM held
     UNION ALL

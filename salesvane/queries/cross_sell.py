@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesvane.functions import labels
-from salesvane.plans import cross_sell, reports, segments
+from salesvane.plans import affinity, cross_sell, reports, segments
 from salesvane.queries.period import AS_OF
 from salesvane.queries.shared_sql import SEGMENTS, SOLD_LINES, dollars, name_of, quotient, rounded
 from salesvane.sources.tables import SalesTables
@@ -31,8 +31,8 @@ def priority_steps(cut_grain: str = "territory") -> str:
 totals AS (
     SELECT territory, count(*) AS targets, count(DISTINCT category_name) AS opportunities,
            sum({rounded("2.5 * margins", "line_count", 14)}) AS revenue,
-           (SELECT quantile_cont(n, 0.75) FROM (SELECT count(*) AS n FROM gaps GROUP BY {cut_grain}))
-               AS cut
+           (SELECT quantile_cont(n, 0.75)
+            FROM (SELECT count(*) AS n FROM gaps GROUP BY {cut_grain})) AS cut
     FROM gaps GROUP BY territory),
 priorities AS (
     SELECT *, {name_of("1 + (targets < cut)::INT + (targets < cut / 2)::INT", labels.PRIORITIES)}
@@ -59,7 +59,7 @@ def high_margin_categories(spark: SparkSession, folder: str) -> DataFrame:
     """The categories worth cross-selling: those that earn over 100 per sold line."""
     return (
         _analysis(spark, folder)
-        .high_margin_categories()
+        .offers_with_buyers()
         .select("category_id", "category_name", "avg_margin", "line_count", "customer_count")
     )
 
@@ -127,7 +127,7 @@ CROSS_SELL_PRIORITY_SQL = f"WITH {GAPS}, {priority_steps()} {_PRIORITY_REPORT}"
 
 
 def cross_sell_priority_category_cuts(spark: SparkSession, folder: str) -> DataFrame:
-    """The cross-sell report, judged against single categories instead of territory totals."""
+    """The cross-sell report, measured against single categories instead of territory totals."""
     tables = SalesTables.from_folder(spark, folder)
     return reports.cross_sell_priority(tables, threshold_grain="territory_category")
 
@@ -164,13 +164,14 @@ def cross_sell_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 CROSS_SELL_BY_SEGMENT_SQL = f"""
 WITH {GAPS}
-SELECT customer_segment, category_id, count(*) AS targets, sum(2.5 * avg_margin) AS potential_revenue
+SELECT customer_segment, category_id, count(*) AS targets,
+       sum(2.5 * avg_margin) AS potential_revenue
 FROM gaps JOIN segments USING (customer_id, territory) GROUP BY ALL"""
 
 
 def category_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """How much more often the buyers of one category buy another than customers at large do."""
-    return _analysis(spark, folder).affinity()
+    return affinity.category_affinity(SalesTables.from_folder(spark, folder))
 
 
 _SHARED_BUYERS = """
@@ -190,7 +191,7 @@ FROM shared"""
 
 def next_best_category(spark: SparkSession, folder: str) -> DataFrame:
     """The one high-margin category to offer each customer, and the purchase that suggests it."""
-    return _analysis(spark, folder).next_best_category()
+    return affinity.next_best_category(SalesTables.from_folder(spark, folder))
 
 
 NEXT_BEST_CATEGORY_SQL = f"""

@@ -68,7 +68,8 @@ def customer_lifespans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CUSTOMER_LIFESPANS_SQL = f"""
-SELECT customer_id, max(order_date)::DATE - min(order_date)::DATE AS lifespan_days {_PER_CUSTOMER}"""
+SELECT customer_id, max(order_date)::DATE - min(order_date)::DATE AS lifespan_days
+{_PER_CUSTOMER}"""
 
 
 def customer_idle_months(spark: SparkSession, folder: str) -> DataFrame:

@@ -49,13 +49,14 @@ _FOREIGN_KEYS = [
     ("products", "subcategory_id", "subcategories"),
     ("subcategories", "category_id", "categories"),
 ]
+_SURPLUS = "count(*) - count(DISTINCT {0})"
 _ABSENT = "count({0}) FILTER ({0} NOT IN (SELECT {0} FROM {1} WHERE {0} IS NOT NULL))"
 
 SOURCE_VALIDATION_SQL = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, "
     f"count(*) AS rows_checked, {violations} AS violations FROM {table}"
     for table, column, rule, violations in [
-        *((t, c, "duplicate_key", f"count(*) - count(DISTINCT {c})") for c, t in validation.KEYS.items()),
+        *((t, c, "duplicate_key", _SURPLUS.format(c)) for c, t in validation.KEYS.items()),
         *((t, c, "null_reference", f"count(*) - count({c})") for t, c, _ in _FOREIGN_KEYS),
         *((t, c, "unknown_reference", _ABSENT.format(c, parent)) for t, c, parent in _FOREIGN_KEYS),
         ("sales_orders", "order_id", "no_lines", _ABSENT.format("order_id", "order_lines")),
@@ -79,7 +80,8 @@ SELECT l.order_id, l.product_id, line_total, o.customer_id,
        p.subcategory_id, s.category_id, category_name,
        ['order', 'customer', 'territory', 'product', 'subcategory', 'category'][list_position(
            [o.order_id IS NULL, c.customer_id IS NULL, t.territory_id IS NULL,
-            p.product_id IS NULL, s.subcategory_id IS NULL, g.category_id IS NULL], true)] AS missing
+            p.product_id IS NULL, s.subcategory_id IS NULL, g.category_id IS NULL], true)
+       ] AS missing
 FROM order_lines AS l
 LEFT JOIN sales_orders AS o ON o.order_id = l.order_id
 LEFT JOIN customers AS c ON c.customer_id = o.customer_id

@@ -65,7 +65,8 @@ def order_regions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ORDER_REGIONS_SQL = f"""
-SELECT order_id, {LABEL} AS territory FROM sales_orders LEFT JOIN territories USING (territory_id)"""
+SELECT order_id, {LABEL} AS territory
+FROM sales_orders LEFT JOIN territories USING (territory_id)"""
 
 
 def orders_with_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +76,8 @@ def orders_with_store(spark: SparkSession, folder: str) -> DataFrame:
 
 
 ORDERS_WITH_STORE_SQL = """
-SELECT order_id, customer_id, store_id, total_due FROM sales_orders JOIN customers USING (customer_id)"""
+SELECT order_id, customer_id, store_id, total_due
+FROM sales_orders JOIN customers USING (customer_id)"""
 
 
 def unplaced_business_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,8 +209,8 @@ def territory_revenue_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 TERRITORY_REVENUE_BY_TYPE_SQL = f"""
-SELECT territory_id, {CUSTOMER_TYPE} AS customer_type, count(DISTINCT customer_id) AS customer_count,
-       sum(total_due) AS revenue
+SELECT territory_id, {CUSTOMER_TYPE} AS customer_type,
+       count(DISTINCT customer_id) AS customer_count, sum(total_due) AS revenue
 FROM {_PLACED} JOIN customers USING (customer_id) GROUP BY ALL"""
 
 

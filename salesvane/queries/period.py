@@ -9,5 +9,5 @@ YEAR_BEFORE = date(2024, 9, 30)
 # The earlier year ends at which customers were segmented.
 YEAR_ENDS = tuple(date(year, 12, 31) for year in range(2020, AS_OF.year))
 
-# Customer models learn from orders before this day, and are judged on the twelve months from it.
+# Customer models learn from orders before this day, and are tested on the twelve months from it.
 HOLDOUT_START = date(2024, 10, 1)

@@ -46,7 +46,8 @@ def product_margin_bands(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PRODUCT_MARGIN_BANDS_SQL = f"""
-SELECT product_id, if({_MARGIN} <= 0, 'none', if({_MARGIN} <= 100, 'ordinary', 'high')) AS margin_band
+SELECT product_id,
+       if({_MARGIN} <= 0, 'none', if({_MARGIN} <= 100, 'ordinary', 'high')) AS margin_band
 FROM products"""
 
 

@@ -91,9 +91,8 @@ FROM ({PRODUCT_GROWTH_SUMMARY_SQL})"""
 
 def growth_quadrants(spark: SparkSession, folder: str) -> DataFrame:
     """The product matrix by id and in numbers, with the two thresholds that divide it."""
-    return products.product_quadrants(SalesTables.from_folder(spark, folder)).select(
-        "product_id", "avg_revenue", "avg_growth_rate", "revenue_cut", "growth_cut", "classification"
-    )
+    quadrants = products.product_quadrants(SalesTables.from_folder(spark, folder))
+    return quadrants.drop("growth_years", "revenue_sum", "growth_sum")
 
 
 GROWTH_QUADRANTS_SQL = f"""
@@ -122,7 +121,7 @@ PRODUCT_GROWTH_MATRIX_SQL = f"WITH {SOLD_LINES}, {growth_matrix(_ANNUAL)} {_MATR
 
 
 def product_growth_matrix_yearly_cuts(spark: SparkSession, folder: str) -> DataFrame:
-    """The product matrix, judged against single years instead of other products' means."""
+    """The product matrix, measured against single years instead of other products' means."""
     tables = SalesTables.from_folder(spark, folder)
     return reports.product_growth_matrix(tables, threshold_grain="product_year")
 
@@ -154,7 +153,8 @@ def territory_product_mix(spark: SparkSession, folder: str) -> DataFrame:
 TERRITORY_PRODUCT_MIX_SQL = f"""
 WITH {SOLD_LINES}, {growth_matrix(_ANNUAL)},
 mix AS (
-    SELECT territory_id, coalesce(classification, '{labels.UNCLASSIFIED}') AS product_classification,
+    SELECT territory_id,
+           coalesce(classification, '{labels.UNCLASSIFIED}') AS product_classification,
            count(DISTINCT product_id) AS product_count, sum(line_total) AS revenue
     FROM sold_lines JOIN territories USING (territory_id) LEFT JOIN matrix ON id = product_id
     GROUP BY ALL)

@@ -93,7 +93,8 @@ segments AS (
                 '{labels.AT_RISK}', '{labels.REQUIRES_ATTENTION}')) AS customer_segment
     FROM tertiles LEFT JOIN (VALUES
         (3, 3, '{labels.CHAMPIONS}'), (3, 2, '{labels.CHAMPIONS}'), (3, 1, '{labels.BIG_SPENDERS}'),
-        (2, 3, '{labels.LOYAL}'), (1, 3, '{labels.PROMISING}')) AS cells(r, f, earned) USING (r, f))"""
+        (2, 3, '{labels.LOYAL}'), (1, 3, '{labels.PROMISING}')
+    ) AS cells(r, f, earned) USING (r, f))"""
 
 
 SEGMENTS = segments_on([AS_OF], counted="true")

@@ -80,7 +80,8 @@ WITH {SOLD_LINES}
 SELECT customer_id, category_id, order_id AS first_order_id, order_date AS first_order_date,
        territory_id
 FROM sold_lines JOIN customers USING (customer_id) JOIN territories USING (territory_id)
-QUALIFY row_number() OVER (PARTITION BY customer_id, category_id ORDER BY order_date, order_id) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY customer_id, category_id ORDER BY order_date, order_id) = 1"""
 
 
 def stream_customer_lapses(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,8 @@ from salesvane.queries.shared_sql import (
 )
 from salesvane.sources.tables import SalesTables
 
+_WEIGHTED_SCORES = [f"{w} * {score}" for score, w in territories.SCORECARD_WEIGHTS.items()]
+
 FIGURES = f"""
 stored AS (
     SELECT *, {LABEL} AS region, sales_ytd - sales_last_year AS gain,
@@ -56,8 +58,7 @@ scores AS (
     FROM measures),
 scorecard AS (
     SELECT *,
-        ({" + ".join(f"{w} * {score}" for score, w in territories.SCORECARD_WEIGHTS.items())}
-        )::DECIMAL(5,2) AS composite_score,
+        ({" + ".join(_WEIGHTED_SCORES)})::DECIMAL(5,2) AS composite_score,
         CASE WHEN least(growth_score, profit_score) > 75 THEN '{labels.ACCELERATE}'
              WHEN growth_score > 75 AND profit_score < 50 THEN '{labels.IMPROVE_EFFICIENCY}'
              WHEN growth_score < 25 AND revenue_score > 75 THEN '{labels.DIVERSIFY}'
@@ -178,7 +179,8 @@ TERRITORY_SCORECARD_SQL = f"WITH {FIGURES}, {scorecard_steps()} {_SCORECARD_REPO
 
 def territory_scorecard_order_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard on billed revenue: an order counts once, however many lines it has."""
-    return reports.territory_scorecard(SalesTables.from_folder(spark, folder), revenue_grain="order")
+    tables = SalesTables.from_folder(spark, folder)
+    return reports.territory_scorecard(tables, revenue_grain="order")
 
 
 TERRITORY_SCORECARD_ORDER_REVENUE_SQL = (
@@ -195,7 +197,7 @@ SCORECARD_WEIGHT_SENSITIVITY_SQL = f"""
 WITH {FIGURES}, {scorecard_steps()},
 varied AS (
     SELECT territory_id, region, unnest(range(-5, 6)) AS change,
-           [{", ".join(f"{w} * {score}" for score, w in territories.SCORECARD_WEIGHTS.items())}] AS parts
+           [{", ".join(_WEIGHTED_SCORES)}] AS parts
     FROM scores),
 ranked AS (
     SELECT *, rank() OVER (PARTITION BY change

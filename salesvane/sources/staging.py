@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +36,9 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet table, and return a scan of that table.
 
-    Use it for a result that is read more than once. Unlike a cache it survives lost executors,
-    and it gives Spark the true size, from which Spark decides whether to broadcast it. The table
-    is removed when the application ends. Staging a staged table does nothing.
+    Use it for a result that a lazy plan reads more than once. It survives lost executors, and it
+    gives Spark the true size, from which Spark decides whether to broadcast it. The table is
+    removed when the application ends. Staging a staged table does nothing.
     """
     if df in _staged:
         return df
@@ -48,3 +50,17 @@ def stage(df: DataFrame) -> DataFrame:
     staged = spark.read.schema(df.schema).parquet(path)
     _staged.add(staged)
     return staged
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``df`` once for the length of a block, such as a micro-batch or a model fit.
+
+    Its lineage is kept, so a lost executor costs only a recomputation, and nothing is left behind.
+    """
+    df.persist()
+    try:
+        df.count()
+        yield df
+    finally:
+        df.unpersist()

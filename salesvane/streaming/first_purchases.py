@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from salesvane.plans.relations import categorised_lines, known_customers, known_territories
 from salesvane.sources.keyed_table import REMOVED, KeyedTable
+from salesvane.sources.staging import cached
 from salesvane.sources.tables import SalesTables
-from salesvane.streaming.job import StreamJob, cached
+from salesvane.streaming.job import StreamJob
 
 _ORDER_CATEGORY = ["order_id", "category_id"]
 

@@ -10,28 +10,16 @@ is replayed after a stop therefore computes the same rows, and skips what it had
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from salesvane.sources.keyed_table import KeyedTable
+from salesvane.sources.staging import cached
 from salesvane.sources.tables import SalesTables, read_table_stream
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Compute ``df`` once for the length of a block, which also tells Spark its true size."""
-    df.persist()
-    try:
-        df.count()
-        yield df
-    finally:
-        df.unpersist()
-
-
 class StreamJob(ABC):
     """Follows the tables in ``source`` as files are added, and keeps ``table`` current.
 

@@ -10,7 +10,8 @@ from salesvane.functions.labels import LAPSE_MONTHS
 from salesvane.plans.customers import order_figures
 from salesvane.plans.relations import known_customers
 from salesvane.sources.keyed_table import REMOVED
-from salesvane.streaming.job import StreamJob, cached
+from salesvane.sources.staging import cached
+from salesvane.streaming.job import StreamJob
 
 
 class SpellStream(StreamJob):

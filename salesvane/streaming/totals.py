@@ -9,7 +9,8 @@ from salesvane.jobs import product_revenue
 from salesvane.plans.customers import ACCOUNT, order_figures
 from salesvane.plans.products import product_annual_revenue
 from salesvane.plans.relations import known_customers, known_territories, with_territory
-from salesvane.streaming.job import StreamJob, cached
+from salesvane.sources.staging import cached
+from salesvane.streaming.job import StreamJob
 
 
 class ProductRevenueStream(StreamJob):

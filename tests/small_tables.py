@@ -101,7 +101,9 @@ def awkward(seed: int = 0) -> dict[str, list[tuple]]:
     changes = [change(change_id) for change_id in draw.sample(range(900), 120)]
     figures = ["0", "0.1", "0.3", "0.9", "-5", "150", "3000.5"]
     return {
-        "territories": [(n, name, "XA", *draw.choices(figures, k=4)) for n, name in enumerate(names)],
+        "territories": [
+            (n, name, "XA", *draw.choices(figures, k=4)) for n, name in enumerate(names)
+        ],
         "customers": [(n, draw.choice([None, None, 70, 71])) for n in range(3, 70)],
         "sales_orders": [(order_id, *order()) for order_id in order_ids[:400]],
         "order_lines": [
@@ -118,7 +120,7 @@ def awkward(seed: int = 0) -> dict[str, list[tuple]]:
             for n in range(1, 31)
         ],
         "subcategories": [(1, 1), (2, 1), (3, 2), (4, 3), (5, 4), (6, 10), (7, 99), (8, 2)],
-        "categories": [(1, "Camp"), (2, "Camp"), (3, "camp"), (4, "Éclat"), (10, "Z"), (11, "Bare")],
+        "categories": [(1, "Camp"), (2, "Camp"), (3, "camp"), (4, "Éclat"), (10, "Z"), (11, "B")],
         "order_changes": draw.sample(changes + changes[:25], 145),
     }
 

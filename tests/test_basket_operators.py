@@ -1,4 +1,4 @@
-"""Pairs, components, frequent sets and similar sets, against brute force."""
+"""Skew-proof joins, pairs, components, frequent sets and similar sets, against brute force."""
 
 import itertools
 import random
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesvane.operators.components import connected_components
 from salesvane.operators.itemsets import frequent_itemsets
-from salesvane.operators.joins import tiled_join
+from salesvane.operators.joins import find_hot_keys, salted_join, tiled_join
 from salesvane.operators.pairs import frequent_pairs
 from salesvane.operators.similarity import similar_sets
 from salesvane.session import ROWS_PER_TASK_SETTING
@@ -27,6 +27,31 @@ def members(spark, groups: list, group: str):
     return two_columns(spark, listed, group, "item")
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_join_equals_a_join(spark, how):
+    keys = [1, 1, 2**40, 2**40, 3, 9, 9, None]
+    facts = two_columns(spark, list(zip(keys * 9, itertools.count())), "key", "n")
+    dimension = two_columns(spark, [(1, "a"), (2**40, "b"), (2**40, "c"), (3, "d")], "key", "name")
+    found = salted_join(facts, dimension, "key", how, {1: 4, 2**40: 3, 9: 5}, ["n"])
+    assert_same_rows(rows(found), rows(facts.join(dimension, "key", how)))
+
+
+def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, settings):
+    facts = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
+    dimension = spark.range(90_000).toDF("key")
+    shuffled = {
+        ROWS_PER_TASK_SETTING: 1_000,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(shuffled):
+        hot = find_hot_keys(facts, ["id", "key"])
+        joined = salted_join(facts, dimension, "key", "inner", hot["key"], ["id"])
+        loads = rows(joined.groupBy(F.spark_partition_id().alias("task")).count())
+    assert hot["id"] == {} and list(hot["key"]) == [7]
+    assert max(load for _, load in loads) < 90_000 / 5
+
+
 def test_tiled_join_equals_a_join(spark):
     draw = random.Random(2)
     left, right = (
@@ -82,7 +107,8 @@ def test_connected_components(spark, settings, edges_per_task):
 @pytest.mark.parametrize("max_counters", [1_000_000, 300])
 def test_frequent_itemsets(spark, max_counters):
     draw = random.Random(5)
-    baskets = [draw.sample([2, 3, 5, 10, 11, 100, -4, 2**40], draw.randint(1, 5)) for _ in range(200)]
+    items = [2, 3, 5, 10, 11, 100, -4, 2**40]
+    baskets = [draw.sample(items, draw.randint(1, 5)) for _ in range(200)]
     baskets += [[77, 2], []]
     counts = Counter(
         subset

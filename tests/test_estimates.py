@@ -41,7 +41,7 @@ def test_order_value_percentiles(spark, folder):
     for row, (*group, amounts) in zip(found, sql_rows(folder, groups), strict=True):
         n, quartiles = len(amounts), list(row[3:])
         assert row[:3] == (*group, n)
-        assert [amounts[0], *quartiles, amounts[-1]] == sorted([amounts[0], *quartiles, amounts[-1]])
+        assert amounts[0] <= quartiles[0] <= quartiles[1] <= quartiles[2] <= amounts[-1]
         for p, estimate in zip((0.25, 0.5, 0.75), quartiles):
             assert bisect_left(amounts, estimate) <= (p + 0.005) * n + 1
             assert bisect_right(amounts, estimate) >= (p - 0.005) * n - 1
@@ -49,7 +49,8 @@ def test_order_value_percentiles(spark, folder):
 
 def test_customer_tertiles(spark, folder):
     found = rows(estimates.approx_customer_tertiles(spark, folder))
-    figures = f"WITH {ACCOUNTS} FROM accounts SELECT customer_id, territory, total_revenue, order_count"
+    figures = f"""
+        WITH {ACCOUNTS} SELECT customer_id, territory, total_revenue, order_count FROM accounts"""
     assert_same_rows([row[:4] for row in found], sql_rows(folder, figures))
     for measure, tertile in ((2, 4), (3, 5)):
         values = sorted(row[measure] for row in found)

@@ -17,7 +17,7 @@ from tests.support import rows
 
 def evaluate(spark, expression, cases: list[tuple], kind: str) -> list:
     """The expression on each case, whose values are the columns a, b, c and d of one type."""
-    as_text = [[None if value is None else str(value) for value in column] for column in zip(*cases)]
+    as_text = [[None if v is None else str(v) for v in column] for column in zip(*cases)]
     table = pa.table({name: pa.array(column, pa.string()) for name, column in zip("abcd", as_text)})
     typed = spark.createDataFrame(table).select(*(F.col(n).cast(kind) for n in table.column_names))
     return [value for (value,) in rows(typed.select(expression))]
@@ -32,7 +32,8 @@ def rounded_exactly(top: Decimal, bottom: Decimal, places: int) -> Fraction | No
     if bottom == 0:
         return None
     scaled = Fraction(top) / Fraction(bottom) * 10**places
-    return Fraction(math.floor(abs(scaled) + Fraction(1, 2)) * (-1 if scaled < 0 else 1), 10**places)
+    size = math.floor(abs(scaled) + Fraction(1, 2))
+    return Fraction(-size if scaled < 0 else size, 10**places)
 
 
 amounts = st.decimals(-(10**14), 10**14, places=4)

@@ -27,8 +27,8 @@ either_way = pytest.mark.usefixtures("any_task_size")
 
 
 def values(spark, numbers: list):
-    table = pa.table({"id": pa.array(range(len(numbers)), "int64"), "x": pa.array(numbers, "int64")})
-    return spark.createDataFrame(table, "id long, x long")
+    ids = pa.array(range(len(numbers)), "int64")
+    return spark.createDataFrame(pa.table({"id": ids, "x": pa.array(numbers, "int64")}))
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +89,8 @@ def test_numbers_and_running_sums_equal_a_window(tied, by):
 @either_way
 def test_rank_scores_equal_a_window(tied):
     metrics = {"x_score": "x", "y_score": "y", "team_score": "team"}
-    assert_same_rows(rows(percent_rank_scores(tied, metrics)), rows(window_rank_scores(tied, metrics)))
+    expected = rows(window_rank_scores(tied, metrics))
+    assert_same_rows(rows(percent_rank_scores(tied, metrics)), expected)
 
 
 @either_way

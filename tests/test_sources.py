@@ -3,6 +3,8 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,20 @@ def test_a_missing_column_or_wrong_type_stops_a_report(spark, shop, tmp_path):
         read_table_stream(spark, str(tmp_path), "territories")
 
 
+def test_a_file_that_is_replaced_is_checked_again(spark, tmp_path):
+    path = tmp_path / "customers.parquet"
+    pq.write_table(pa.table({"customer_id": [1], "store_id": [2]}), path)
+    assert rows(SalesTables.from_folder(spark, str(tmp_path)).customers) == [(1, 2)]
+    pq.write_table(pa.table({"customer_id": [1]}), path)
+    with pytest.raises(SchemaError, match="store_id is missing"):
+        rows(SalesTables.from_folder(spark, str(tmp_path)).customers)
+
+
+def test_a_report_needs_only_the_tables_it_reads(spark, shop):
+    tables = SalesTables.from_frames(spark, territories=shop.territories)
+    assert reports.territory_quartiles(tables).count() == 5
+
+
 def test_catalog_tables_may_have_extra_columns(spark, shop):
     shop.customers.select(F.lit("x").alias("note"), "*").createOrReplaceGlobalTempView("customers")
     assert rows(SalesTables.from_catalog(spark, "global_temp").customers) == rows(shop.customers)
