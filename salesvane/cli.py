@@ -162,8 +162,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in sorted(all_queries().items()):
-            print(f"{name:36} {inspect.getdoc(query)}")
+        queries = sorted(all_queries().items())
+        print("\n".join(f"{name:36} {inspect.getdoc(query)}" for name, query in queries))
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("salesvane").setLevel(logging.INFO)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesvane.jobs.order_ledger import OrderLedger
 from salesvane.plans.customers import ACCOUNT, order_figures, per_account
-from salesvane.plans.relations import with_territory
+from salesvane.plans.relations import join_orders, with_territory
 from salesvane.sources.keyed_table import REMOVED, KeyedTable
 from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
@@ -34,7 +34,7 @@ def refresh_account_figures(tables: SalesTables, ledger: OrderLedger, output: st
     elif reached < target:
         moves = with_territory(ledger.moves(reached, target), tables)
         touched = stage(moves.select(*ACCOUNT).distinct())
-        recomputed = figures(ledger.orders(target).join(touched, "customer_id", "left_semi"))
+        recomputed = figures(join_orders(ledger.orders(target), tables, touched, "left_semi"))
         rows = touched.join(recomputed, ACCOUNT, "left")
         table.upsert(rows.withColumn(REMOVED, F.isnull("order_count")), target)
     return table

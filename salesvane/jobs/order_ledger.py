@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from salesvane.plans import changes as feed
 from salesvane.sources.keyed_table import KeyedTable
 from salesvane.sources.schemas import SCHEMAS
+from salesvane.sources.staging import stage
 
 ORDER_STATE_COLUMNS = (
     "order_id long, last_change_id long, deleted boolean, "
@@ -50,22 +51,26 @@ class OrderLedger:
             invalid.join(self.quarantine.read(), "change_id", "left_anti"),
             (self.quarantine.version() or 0) + 1,
         )
-        applied = self.table.read().select(
+        states = stage(feed.order_states(changes))
+        applied = self.table.read(matching=states.select("order_id")).select(
             F.col("order_id").alias("stored_order"), F.col("last_change_id").alias("stored_change")
         )
         is_known = (F.col("order_id") == F.col("stored_order")) & (
             F.col("last_change_id") <= F.col("stored_change")
         )
-        self.table.upsert(feed.order_states(changes).join(applied, is_known, "left_anti"), version)
+        self.table.upsert(states.join(applied, is_known, "left_anti"), version)
 
     def orders(self, at: int | None = None) -> DataFrame:
         """The orders that exist now, or that did at an earlier version."""
-        existing = self.table.read(at).where(~F.col("deleted"))
-        return existing.select("order_id", *feed.ORDER_FIELDS, "last_change_id")
+        return _existing(self.table.read(at))
 
     def moves(self, start: int, end: int) -> DataFrame:
         """The orders changed between two versions: as they were (``sign`` -1) and became (+1)."""
-        changed = self.table.changed_keys(after=start, through=end)
-        images = self.orders(start).withColumn("sign", F.lit(-1))
-        images = images.union(self.orders(end).withColumn("sign", F.lit(1)))
-        return images.join(changed, "order_id", "left_semi")
+        changed = self.table.changes(after=start, through=end)
+        were = _existing(self.table.read(start, matching=changed.select("order_id")))
+        became = _existing(changed)
+        return were.withColumn("sign", F.lit(-1)).union(became.withColumn("sign", F.lit(1)))
+
+
+def _existing(states: DataFrame) -> DataFrame:
+    return states.where(~F.col("deleted")).select("order_id", *feed.ORDER_FIELDS, "last_change_id")

@@ -23,7 +23,7 @@ def revenue_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 def add_revenue(table: KeyedTable, increments: DataFrame, version: int) -> None:
     """Add signed lines and revenue to the stored rows, and remove those left without lines."""
-    stored = table.read(at=version - 1).join(increments, PRODUCT_YEAR, "left_semi")
+    stored = table.read(version - 1, matching=increments.select(*PRODUCT_YEAR))
     totals = (
         stored.unionByName(increments.select(*stored.columns))
         .groupBy(*PRODUCT_YEAR)
@@ -65,15 +65,12 @@ def restate_product_revenue(tables: SalesTables, ledger: OrderLedger, output: st
 
 def restatements(table: KeyedTable, since: int) -> DataFrame:
     """The product-years whose revenue differs from version ``since``; null means no lines."""
-    changed = table.changed_keys(after=since)
-
-    def revenue(at: int | None, name: str) -> DataFrame:
-        rows = table.read(at).join(changed, PRODUCT_YEAR, "left_semi")
-        return rows.select(*PRODUCT_YEAR, F.col("annual_revenue").alias(name))
-
+    changed, revenue = table.changes(after=since), F.col("annual_revenue")
+    after = changed.select(*PRODUCT_YEAR, F.when(~F.col(REMOVED), revenue).alias("revenue_after"))
     return (
-        revenue(since, "revenue_before")
-        .join(revenue(None, "revenue_after"), PRODUCT_YEAR, "full")
+        table.read(since, matching=changed.select(*PRODUCT_YEAR))
+        .select(*PRODUCT_YEAR, revenue.alias("revenue_before"))
+        .join(after, PRODUCT_YEAR, "right")
         .where(~F.equal_null("revenue_before", "revenue_after"))
         .withColumn("difference", money(or_zero("revenue_after") - or_zero("revenue_before")))
     )

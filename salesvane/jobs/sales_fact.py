@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from salesvane.functions import labels
 from salesvane.functions.dates import calendar_year
-from salesvane.plans.relations import customer_orders, join_lines, with_territory
+from salesvane.plans.relations import join_lines, join_orders, with_territory
 from salesvane.sources import folders
 from salesvane.sources.schemas import ID, MONEY, TEXT, TIME, table_schema
 from salesvane.sources.tables import SalesTables
@@ -32,7 +32,7 @@ ACCEPTED, QUARANTINED = "accepted", "quarantined"
 def resolve_lines(tables: SalesTables) -> DataFrame:
     """Every line with all that can be found for it, and the first thing that is ``missing``."""
     customers = tables.customers.withColumn("customer_type", labels.customer_type())
-    orders = _marked(customer_orders(tables, "left", customers), "has_order")
+    orders = _marked(join_orders(tables.sales_orders, tables, customers, "left"), "has_order")
     products = _marked(tables.products, "has_product")
     # The wide text columns come from lookup tables, so they are added after the large joins.
     lines = (

@@ -7,6 +7,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from salesvane.sources import folders
+from salesvane.sources.staging import already_stored
 
 logger = logging.getLogger(__name__)
 
@@ -52,7 +53,7 @@ def publish_run(
         for name, table in {"predictions": predictions, **parameters}.items():
             table.write.parquet(f"{draft}/{name}")
         written = spark.read.schema(predictions.schema).parquet(f"{draft}/predictions")
-        assess(written).write.parquet(f"{draft}/quality")
+        assess(already_stored(written)).write.parquet(f"{draft}/quality")
         if model is not None:
             model.save(f"{draft}/model")
     run = ModelRun(spark, output)

@@ -8,14 +8,15 @@ from salesvane.operators.joins import with_scalars
 from salesvane.operators.percentiles import exact_percentiles
 from salesvane.operators.ranking import quantile_buckets, quartile_labels
 from salesvane.plans.relations import categorised_lines, with_orders
-from salesvane.sources.staging import stage
+from salesvane.sources.staging import already_stored, stage
 from salesvane.sources.tables import SalesTables
 
 
 def order_value_quartiles(tables: SalesTables) -> DataFrame:
     """Every order's quartile of value among all orders, and among those of its territory."""
-    orders = tables.sales_orders.select("order_id", "territory_id", "total_due")
-    overall = quantile_buckets(orders, {"quartile": "total_due"}, 4, ["order_id"])
+    orders = already_stored(tables.sales_orders.select("order_id", "territory_id", "total_due"))
+    # The second ranking's passes do not read the first one's column, so they too are plain scans.
+    overall = already_stored(quantile_buckets(orders, {"quartile": "total_due"}, 4, ["order_id"]))
     both = quantile_buckets(overall, {"local": "total_due"}, 4, ["order_id"], by=["territory_id"])
     return quartile_labels(both, {"quartile_label": "quartile"}).select(
         *overall.columns,

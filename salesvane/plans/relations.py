@@ -37,7 +37,8 @@ def with_category(df: DataFrame, tables: SalesTables) -> DataFrame:
 
 def known_customers(aggregates: DataFrame, tables: SalesTables) -> DataFrame:
     """The aggregated rows whose customer exists."""
-    return aggregates.join(tables.customers, "customer_id", "left_semi")
+    # Unlike a semi join, an inner join lets Spark broadcast a small left side, such as a batch.
+    return aggregates.join(tables.customers.select("customer_id"), "customer_id")
 
 
 def with_catalogue(aggregates: DataFrame, tables: SalesTables) -> DataFrame:
@@ -77,11 +78,15 @@ def categorised_lines(tables: SalesTables) -> DataFrame:
     return with_category(product_lines(tables), tables)
 
 
-def customer_orders(
-    tables: SalesTables, how: str = "left_semi", customers: DataFrame | None = None
+def join_orders(
+    orders: DataFrame, tables: SalesTables, customers: DataFrame, how: str = "inner"
 ) -> DataFrame:
-    """The orders joined to their customers; by default, just those whose customer exists."""
-    orders, key = tables.sales_orders, "customer_id"
-    customers = tables.customers if customers is None else customers
-    hot_keys = {} if fits_broadcast(customers) else find_hot_keys(orders, [key])[key]
+    """Join unaggregated orders on ``customer_id``, salting the hot customers of ``tables``."""
+    key = "customer_id"
+    hot_keys = {} if fits_broadcast(customers) else find_hot_keys(tables.sales_orders, [key])[key]
     return salted_join(orders, customers, key, how, hot_keys, ["order_id"])
+
+
+def customer_orders(tables: SalesTables) -> DataFrame:
+    """The orders whose customer exists."""
+    return join_orders(tables.sales_orders, tables, tables.customers, "left_semi")

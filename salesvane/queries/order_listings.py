@@ -12,12 +12,14 @@ from salesvane.operators.percentiles import percentile_thresholds
 from salesvane.plans.relations import (
     categorised_lines,
     customer_orders,
+    join_orders,
     known_territories,
     with_orders,
     with_territory,
 )
 from salesvane.queries.period import AS_OF
 from salesvane.queries.shared_sql import CUSTOMER_TYPE, LABEL, SOLD_LINES, dollars, quotient
+from salesvane.sources.staging import already_stored
 from salesvane.sources.tables import SalesTables
 
 _PLACED = "sales_orders JOIN territories USING (territory_id)"
@@ -71,7 +73,8 @@ FROM sales_orders LEFT JOIN territories USING (territory_id)"""
 
 def orders_with_store(spark: SparkSession, folder: str) -> DataFrame:
     """The orders of known customers, each with the store that placed it, if any."""
-    orders = customer_orders(SalesTables.from_folder(spark, folder), "inner")
+    tables = SalesTables.from_folder(spark, folder)
+    orders = join_orders(tables.sales_orders, tables, tables.customers)
     return orders.select("order_id", "customer_id", "store_id", "total_due")
 
 
@@ -84,7 +87,7 @@ def unplaced_business_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Business orders without a territory: large amounts that no territory gets credit for."""
     tables = SalesTables.from_folder(spark, folder)
     businesses = tables.customers.where(F.isnotnull("store_id"))
-    orders = tables.sales_orders.where(F.isnull("territory_id")).join(businesses, "customer_id")
+    orders = join_orders(tables.sales_orders.where(F.isnull("territory_id")), tables, businesses)
     return orders.select("order_id", "customer_id", "store_id", "total_due")
 
 
@@ -114,7 +117,7 @@ SELECT order_id, DATE '{AS_OF}' AS as_of, as_of - order_date::DATE AS age_days F
 
 def orders_against_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's amount beside the exact lower and upper quartile of all orders."""
-    amounts = order_extract(spark, folder).select("order_id", "total_due")
+    amounts = already_stored(order_extract(spark, folder).select("order_id", "total_due"))
     return percentile_thresholds(amounts, {"total_due": {"p25": 0.25, "p75": 0.75}}, ["order_id"])
 
 

@@ -18,6 +18,7 @@ from salesvane.queries.shared_sql import (
     rank_score,
     rounded,
 )
+from salesvane.sources.staging import already_stored
 from salesvane.sources.tables import SalesTables
 
 _MARGIN = "list_price - standard_cost"
@@ -161,9 +162,9 @@ PRODUCT_REVENUE_SCORES_SQL = (
 
 def product_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's quartile of price and, independently, of unit margin."""
-    measures = _products(spark, folder).select("product_id", "list_price", "standard_cost")
+    products = already_stored(_products(spark, folder))
     quartiles = {"price_quartile": "list_price", "margin_quartile": unit_margin()}
-    return quantile_buckets(measures, quartiles, 4, ["product_id"]).select("product_id", *quartiles)
+    return quantile_buckets(products, quartiles, 4, ["product_id"]).select("product_id", *quartiles)
 
 
 PRODUCT_QUARTILES_SQL = f"""

@@ -37,26 +37,33 @@ class KeyedTable:
         """The newest version; ``None`` before the first write."""
         return max(self._versions(self._snapshots) + self._versions(self._changes), default=None)
 
-    def read(self, at: int | None = None) -> DataFrame:
-        """The rows now, or as they stood at an earlier version."""
+    def read(self, at: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows now, or as they stood at an earlier version.
+
+        ``matching`` holds some of the key columns, and limits the rows to those values. It applies
+        before the changes are merged in, so a lookup of few keys scans the table but never
+        shuffles it.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+
         base = max(self._versions(self._snapshots, through=at), default=None)
         paths = [] if base is None else [folders.version_path(self._snapshots, base)]
-        snapshot = self.spark.read.schema(self.schema).parquet(*paths)
+        snapshot = wanted(self.spark.read.schema(self.schema).parquet(*paths))
         since = self._versions(self._changes, after=base, through=at)
         if not since:
-            return snapshot
-        newest = changes = self._read_changes(since)
-        if len(since) > 1:
-            by_age = Window.partitionBy(*self.key).orderBy(F.desc(folders.VERSION))
-            newest = changes.withColumn("_age", F.row_number().over(by_age)).where("_age = 1")
-        upserted = newest.where(~F.col(REMOVED)).select(*self.schema.names)
+            return snapshot.select(*self.schema.names)
+        changes = wanted(self._read_changes(since))
+        upserted = self._newest(changes, since).where(~F.col(REMOVED)).select(*self.schema.names)
         if base is None:
             return upserted
         return upserted.unionByName(snapshot.join(changes, self.key, "left_anti"))
 
-    def changed_keys(self, after: int, through: int | None = None) -> DataFrame:
-        """The keys upserted or removed in a span of versions, once for each time."""
-        return self._read_changes(self._versions(self._changes, after, through)).select(*self.key)
+    def changes(self, after: int, through: int | None = None) -> DataFrame:
+        """The last row written for each key in a span of versions, with its ``removed`` mark."""
+        versions = self._versions(self._changes, after, through)
+        return self._newest(self._read_changes(versions), versions)
 
     def create(self, rows: DataFrame, version: int = 0) -> None:
         """Write the first rows, unless the table has been written to before."""
@@ -102,6 +109,12 @@ class KeyedTable:
             reader = reader.option("basePath", self._changes)
         return reader.parquet(*(folders.version_path(self._changes, v) for v in versions))
 
+    def _newest(self, changes: DataFrame, versions: Sequence[int]) -> DataFrame:
+        if len(versions) > 1:
+            by_age = Window.partitionBy(*self.key).orderBy(F.desc(folders.VERSION))
+            changes = changes.withColumn("_age", F.row_number().over(by_age)).where("_age = 1")
+        return changes.select(*self.schema.names, REMOVED)
+
     def _publish(self, rows: DataFrame, folder: str, version: int) -> None:
         with folders.publish(self.spark, folders.version_path(folder, version)) as draft:
             rows.write.parquet(draft)

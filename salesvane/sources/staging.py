@@ -13,7 +13,7 @@ from salesvane.sources.folders import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_staged: WeakSet[DataFrame] = WeakSet()
+_stored: WeakSet[DataFrame] = WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,16 +40,20 @@ def stage(df: DataFrame) -> DataFrame:
     gives Spark the true size, from which Spark decides whether to broadcast it. The table is
     removed when the application ends. Staging a staged table does nothing.
     """
-    if df in _staged:
+    if df in _stored:
         return df
     spark = df.sparkSession
     path = fresh_folder(spark, "staged")
     df.write.parquet(path)
     file_system, location = hadoop_path(spark, path)
     file_system.deleteOnExit(location)
-    staged = spark.read.schema(df.schema).parquet(path)
-    _staged.add(staged)
-    return staged
+    return already_stored(spark.read.schema(df.schema).parquet(path))
+
+
+def already_stored(df: DataFrame) -> DataFrame:
+    """Declare that ``df`` is little more than a scan, so that ``stage`` does not copy it."""
+    _stored.add(df)
+    return df
 
 
 @contextmanager

@@ -46,21 +46,25 @@ class FirstPurchaseStream(StreamJob):
 
     def write(self, batch: DataFrame, version: int) -> None:
         tables = self.static_tables()
-        self.orders_seen.upsert(batch.where("is_order"), version)
-        arrived = categorised_lines(tables.replacing(order_lines=batch.where(~F.col("is_order"))))
-        lines = (
-            self.waiting.read(at=version - 1)
-            .withColumn("was_waiting", F.lit(True))
+        new_orders, new_lines = batch.where("is_order"), batch.where(~F.col("is_order"))
+        self.orders_seen.upsert(new_orders, version)
+        released = self.waiting.read(version - 1, matching=new_orders.select("order_id"))
+        arrived = categorised_lines(tables.replacing(order_lines=new_lines))
+        due = (
+            released.withColumn("was_waiting", F.lit(True))
             .union(arrived.select(*_ORDER_CATEGORY, F.lit(False)))
             .groupBy(*_ORDER_CATEGORY)
             .agg(F.max("was_waiting").alias("was_waiting"))
         )
-        orders = self.orders_seen.read(at=version).withColumn("found", F.lit(True))
+        earlier_orders = self.orders_seen.read(
+            version - 1, matching=new_lines.select("order_id").distinct()
+        )
+        orders = earlier_orders.union(new_orders.select(*earlier_orders.columns))
         has_order = F.isnotnull("found")
-        with cached(lines.join(orders, "order_id", "left")) as matched:
-            starts_or_stops_waiting = matched.where(has_order == F.col("was_waiting"))
+        with cached(due.join(orders.withColumn("found", F.lit(True)), "order_id", "left")) as lines:
+            starts_or_stops_waiting = lines.where(has_order == F.col("was_waiting"))
             self.waiting.upsert(starts_or_stops_waiting.withColumn(REMOVED, has_order), version)
-            self._record(matched.where(has_order), tables, version)
+            self._record(lines.where(has_order), tables, version)
 
     def _record(self, purchases: DataFrame, tables: SalesTables, version: int) -> None:
         """Upsert the purchases that are earlier than what is on record."""
@@ -72,11 +76,8 @@ class FirstPurchaseStream(StreamJob):
             .agg(F.min(purchase).alias("purchase"))
         )
         with cached(known_customers(earliest, tables)) as candidates:
-            on_record = (
-                self.table.read(at=version - 1)
-                .join(candidates, self.key, "left_semi")
-                .select(*self.key, purchase.alias("on_record"))
-            )
+            stored = self.table.read(version - 1, matching=candidates.select(*self.key))
+            on_record = stored.select(*self.key, purchase.alias("on_record"))
             earlier = candidates.join(on_record, self.key, "left").where(
                 F.isnull("on_record") | (F.col("purchase") < F.col("on_record"))
             )

@@ -50,7 +50,7 @@ class SpellStream(StreamJob):
             .drop("month")
         )
         with cached(known_customers(monthly, self.static_tables())) as arrived:
-            stored = self.table.read(at=version - 1).join(arrived, "customer_id", "left_semi")
+            stored = self.table.read(version - 1, matching=arrived.select("customer_id"))
             pieces = stored.drop("won_back").withColumn("is_stored", F.lit(True))
             pieces = pieces.unionByName(arrived.withColumn("is_stored", F.lit(False)))
             self.table.upsert(self._unite(pieces), version)

@@ -96,7 +96,7 @@ def test_a_late_older_change_does_not_revive_a_deleted_order(spark, shop, tmp_pa
         (8, 60, None),
         (9, 15, 14),
     ]
-    assert ledger.table.changed_keys(after=2).isEmpty()
+    assert ledger.table.changes(after=2).isEmpty()
     assert sorted(rows(ledger.quarantine.read(), "change_id", "fault")) == [
         (16, "unknown change_type"),
         (17, "missing order_date"),
@@ -112,7 +112,7 @@ def test_a_refresh_rewrites_only_what_the_changes_touch(spark, shop, tmp_path):
     accounts = refresh_account_figures(shop, ledger, f"{tmp_path}/accounts")
     revenue = restate_product_revenue(shop, ledger, f"{tmp_path}/revenue")
 
-    assert sorted(rows(accounts.changed_keys(after=0))) == [
+    assert sorted(rows(accounts.changes(after=0), "customer_id", "territory")) == [
         (1, "South US"),
         (2, "North US"),
         (3, "East CA"),
@@ -142,7 +142,7 @@ def test_how_the_feed_is_cut_and_repeated_does_not_matter(spark, awkward_folder,
     assert_matches_sql(accounts.read(), awkward_folder, jobs.CUSTOMER_METRICS_REFRESH_SQL)
     restated = restatements(revenue, since=0)
     assert_matches_sql(restated, awkward_folder, jobs.PRODUCT_REVENUE_RESTATEMENT_SQL)
-    assert accounts.changed_keys(after=3).isEmpty() and revenue.changed_keys(after=3).isEmpty()
+    assert accounts.changes(after=3).isEmpty() and revenue.changes(after=3).isEmpty()
 
 
 def test_segment_history_built_in_steps_equals_a_backfill(spark, awkward_folder, tmp_path):

@@ -91,7 +91,8 @@ def test_upserts_deletes_and_earlier_versions(spark, table):
     table.upsert(changes(spark, "(2, 'back', false), (1, null, false)"), 5)
     assert sorted(rows(table.read())) == [(1, None), (2, "back"), (3, "c")]
     assert sorted(rows(table.read(at=4))) == [(1, "x"), (3, "c")]
-    assert sorted(rows(table.changed_keys(after=1))) == [(1,), (2,)]
+    assert sorted(rows(table.changes(after=0), "id", "removed")) == [(1, 0), (2, 0), (9, 1)]
+    assert sorted(rows(table.read(matching=spark.range(2, 9)))) == [(2, "back"), (3, "c")]
 
 
 def test_a_repeated_version_is_ignored_and_an_older_one_refused(spark, table):

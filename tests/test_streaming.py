@@ -106,7 +106,8 @@ def test_invalid_changes_are_quarantined_once(spark, tmp_path):
     for _ in range(2):
         add_file(source, "order_changes", SHOP["order_changes"])
     job = OrderStateStream(spark, source, f"{tmp_path}/out", files_per_batch=1).catch_up()
-    assert sorted(rows(job.quarantine.changed_keys(after=-1))) == [(16,), (17,)]
+    assert sorted(rows(job.quarantine.read(), "change_id")) == [(16,), (17,)]
+    assert job.quarantine.version() == 1 and job.quarantine.changes(after=0).isEmpty()
     assert sorted(rows(job.result(), "order_id", "deleted", "change_count")) == [
         (3, False, 1),
         (6, False, 1),
