@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesvane.functions.dates import before, days_crossed
+from salesvane.functions.numbers import or_zero, ratio
 from salesvane.models.store import ModelRun, publish_run
 from salesvane.operators.ranking import numbered
 from salesvane.plans.relations import customer_orders, product_lines, with_orders
@@ -59,7 +60,7 @@ def fit_recommendations(
     beyond_shortlist = _first_unowned(
         history.join(own_nearly_all, "customer_id", "left_semi"), by_demand, offers
     ).where(F.col("place") > shortlist)
-    recommendations = _best_of_shortlist(profiles, leaders, offers).unionByName(
+    recommendations = _best_of_shortlist(profiles, products, leaders, offers).unionByName(
         beyond_shortlist.drop("place")
     )
 
@@ -100,7 +101,7 @@ def _demand(history: DataFrame) -> DataFrame:
     # Summed as decimals, so that equal demand ties however the rows are partitioned.
     weight = F.pow(0.5, F.col("age_days") / HALF_LIFE_DAYS).cast("decimal(13,12)")
     return history.groupBy("product_id", "line").agg(
-        F.count("*").alias("buyers"), F.sum(weight).cast("double").alias("demand")
+        F.count("*").alias("buyers"), F.sum(weight).alias("demand")
     )
 
 
@@ -154,12 +155,17 @@ def _line_transitions(profiles: DataFrame) -> np.ndarray:
     return together / together.sum(axis=1, keepdims=True)
 
 
-def _best_of_shortlist(profiles: DataFrame, leaders: DataFrame, offers: int) -> DataFrame:
+def _best_of_shortlist(
+    profiles: DataFrame, products: DataFrame, leaders: DataFrame, offers: int
+) -> DataFrame:
     """Each customer's best-scoring shortlisted products among those they do not own."""
-    shortlist = leaders.select("place", "product_id", "line", "demand").toArrow().sort_by("place")
-    _, product_ids, lines, demand = (column.to_numpy() for column in shortlist.columns)
+    line_totals = products.groupBy("line").agg(F.sum("demand").alias("line_demand"))
+    share = or_zero(ratio("demand", "line_demand"))
+    shortlist = leaders.join(line_totals, "line").select("place", "product_id", "line", share)
+    _, product_ids, lines, share_of_line = (
+        column.to_numpy() for column in shortlist.toArrow().sort_by("place").columns
+    )
     transitions = _line_transitions(profiles)
-    share_of_line = demand / np.maximum(np.bincount(lines, demand)[lines], 1e-300)
     appeal = transitions[:, lines] * share_of_line
     read_tastes = _taste_reader(len(transitions))
 

@@ -159,6 +159,11 @@ def test_recommendations_beat_the_most_bought_products(tables, folder, tmp_path)
     assert hits["hits"] > 1.2 * hits["most_bought_hits"]
 
 
+def test_a_shortlist_far_smaller_than_the_catalogue_still_beats_them(tables, tmp_path):
+    quality = fit_recommendations(tables, HOLDOUT_START, str(tmp_path), shortlist=60).quality()
+    assert quality["hits"] > 1.2 * quality["most_bought_hits"]
+
+
 def test_customers_who_own_the_shortlist_are_served_from_beyond_it(spark, awkward_folder, tmp_path):
     tables = SalesTables.from_folder(spark, awkward_folder)
     run = fit_recommendations(tables, HOLDOUT_START, str(tmp_path), shortlist=13)
