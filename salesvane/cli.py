@@ -28,6 +28,7 @@ from salesvane.session import build_session
 from salesvane.sources import folders
 from salesvane.sources.tables import SalesTables
 from salesvane.streaming.first_purchases import FirstPurchaseStream
+from salesvane.streaming.job import FILES_PER_BATCH
 from salesvane.streaming.order_state import OrderStateStream
 from salesvane.streaming.spells import SpellStream
 from salesvane.streaming.totals import (
@@ -154,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", metavar="INTERVAL", help='such as "1 minute"')
-    stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
     return parser
 
 

@@ -59,28 +59,39 @@ def opportunity_scores(economics: DataFrame, reward_low_cac: bool = False) -> Da
     )
 
 
+def allocation_weights(scored: DataFrame, places: int = WEIGHT_PLACES) -> DataFrame:
+    """Add the ``allocation_weight``: each territory's rounded share of score times sales."""
+    claim = F.col("opportunity_score") * F.col("sales_ytd")
+    all_claims = F.sum(claim).over(Window.partitionBy())
+    return scored.withColumn("allocation_weight", rounded_ratio(claim, all_claims, places))
+
+
+def projected_returns(weighted: DataFrame, budget: Number = BUDGET) -> DataFrame:
+    """Add each territory's ``dollar_allocation``, and its ``projected_return`` at today's ROI.
+
+    Both are worked out from the weight and the ROI as a report prints them, so a reader can redo
+    the sum. The dollars may therefore miss the budget by a rounding difference.
+    """
+    dollars = F.col("allocation_weight") * exact(budget)
+    printed_roi = rounded_ratio("profit_ytd", "cost_ytd", PERCENT_PLACES)
+    return weighted.withColumns(
+        {"dollar_allocation": dollars, "projected_return": dollars * printed_roi}
+    )
+
+
 def territory_allocation(
     tables: SalesTables,
     budget: Number = BUDGET,
     reward_low_cac: bool = False,
     tier_cuts: Sequence[int] = labels.TIER_CUTS,
 ) -> DataFrame:
-    """Each territory's tier, share of the budget, dollars and projected return, as numbers.
-
-    The share follows score times sales. Dollars and return are worked out from the share and the
-    ROI as a report prints them, so a reader can redo the sum; the dollars may therefore miss the
-    budget by a rounding difference.
-    """
-    claim = F.col("opportunity_score") * F.col("sales_ytd")
-    scored = opportunity_scores(unit_economics(tables), reward_low_cac)
-    printed_roi = rounded_ratio("profit_ytd", "cost_ytd", PERCENT_PLACES)
+    """Each territory's tier, share of the budget, dollars and projected return, as numbers."""
     return (
-        scored.withColumn("all_claims", F.sum(claim).over(Window.partitionBy()))
+        unit_economics(tables)
+        .transform(opportunity_scores, reward_low_cac)
         .withColumn("investment_tier", labels.investment_tier("opportunity_score", tier_cuts))
-        .withColumn("allocation_weight", rounded_ratio(claim, "all_claims", WEIGHT_PLACES))
-        .withColumn("dollar_allocation", F.col("allocation_weight") * exact(budget))
-        .withColumn("projected_return", F.col("dollar_allocation") * printed_roi)
-        .drop("all_claims")
+        .transform(allocation_weights)
+        .transform(projected_returns, budget)
     )
 
 

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesvane.functions.dates import calendar_year
+from salesvane.functions.numbers import money
 from salesvane.operators.joins import with_scalars
 from salesvane.plans.customers import ACCOUNT, account_metrics
 from salesvane.plans.relations import customer_orders, known_territories, product_lines, with_orders
 from salesvane.plans.segments import SEGMENT_TERTILES
+from salesvane.sources.schemas import MONEY
 from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
 
@@ -54,6 +56,7 @@ def reach_estimates(sketches: DataFrame) -> DataFrame:
 def order_value_percentiles(tables: SalesTables) -> DataFrame:
     """The three quartiles of order value per territory and year, without sorting the orders."""
     points = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+    amount = money("total_due")
     groups = (
         known_territories(tables.sales_orders, tables)
         .groupBy("territory_id", calendar_year("order_date").alias("order_year"))
@@ -61,12 +64,12 @@ def order_value_percentiles(tables: SalesTables) -> DataFrame:
             F.count("*").alias("order_count"),
             F.min("total_due").alias("lowest"),
             F.max("total_due").alias("highest"),
-            F.percentile_approx("total_due", list(points.values()), RANK_ACCURACY).alias("found"),
+            F.percentile_approx(amount, list(points.values()), RANK_ACCURACY).alias("found"),
         )
     )
     # The sketch holds doubles, which can push a very large amount just outside the group's range.
     quartiles = (
-        F.least(F.greatest(F.col("found")[i], "lowest"), "highest").alias(name)
+        F.least(F.greatest(F.col("found")[i], "lowest"), "highest").cast(MONEY).alias(name)
         for i, name in enumerate(points)
     )
     return groups.select("territory_id", "order_year", "order_count", *quartiles)

@@ -10,6 +10,7 @@ is replayed after a stop therefore computes the same rows, and skips what it had
 """
 
 from abc import ABC, abstractmethod
+from contextlib import nullcontext
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from salesvane.sources.keyed_table import KeyedTable
 from salesvane.sources.staging import cached
 from salesvane.sources.tables import SalesTables, read_table_stream
 
+FILES_PER_BATCH = 2_000
+
 
 class StreamJob(ABC):
     """Follows the tables in ``source`` as files are added, and keeps ``table`` current.
@@ -29,8 +32,12 @@ class StreamJob(ABC):
     columns: str
     key: list[str]
 
+    # A job with Spark state must cache its batches: even one that is already written has to be
+    # computed in full, or its state is not saved. Other jobs gain only if they read a batch often.
+    cache_batches = True
+
     def __init__(
-        self, spark: SparkSession, source: str, output: str, files_per_batch: int | None = None
+        self, spark: SparkSession, source: str, output: str, files_per_batch: int = FILES_PER_BATCH
     ):
         self.spark = spark
         self.source = source
@@ -62,8 +69,7 @@ class StreamJob(ABC):
         """Run at an interval such as ``"1 minute"``, or without one until no files are left."""
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
-            # Even a batch that is already written must be read in full, or its state is not saved.
-            with cached(batch):
+            with cached(batch) if self.cache_batches else nullcontext():
                 self.write(batch, batch_id)
 
         trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -11,7 +11,7 @@ from salesvane.plans.customers import order_figures
 from salesvane.plans.relations import known_customers
 from salesvane.sources.keyed_table import REMOVED
 from salesvane.sources.staging import cached
-from salesvane.streaming.job import StreamJob
+from salesvane.streaming.job import FILES_PER_BATCH, StreamJob
 
 
 class SpellStream(StreamJob):
@@ -26,13 +26,14 @@ class SpellStream(StreamJob):
         "order_count long, revenue decimal(38,4), won_back boolean"
     )
     key = ["customer_id", "first_order_date"]
+    cache_batches = False
 
     def __init__(
         self,
         spark: SparkSession,
         source: str,
         output: str,
-        files_per_batch: int | None = None,
+        files_per_batch: int = FILES_PER_BATCH,
         lapse_months: int = LAPSE_MONTHS,
     ):
         super().__init__(spark, source, output, files_per_batch)

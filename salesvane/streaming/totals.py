@@ -18,6 +18,7 @@ class ProductRevenueStream(StreamJob):
 
     columns = product_revenue.COLUMNS
     key = product_revenue.PRODUCT_YEAR
+    cache_batches = False
 
     def updates(self) -> DataFrame:
         return self.stream("order_lines")

@@ -1,11 +1,14 @@
 """Every estimate stays within its stated error of the exact answer."""
 
 from bisect import bisect_left, bisect_right
+from decimal import Decimal
 
 import pytest
 
+from salesvane.plans.estimates import order_value_percentiles
 from salesvane.queries import estimates
 from salesvane.queries.shared_sql import ACCOUNTS
+from tests.small_tables import frame
 from tests.support import assert_same_rows, rows, sample_folder, sql_rows
 
 
@@ -47,6 +50,13 @@ def test_order_value_percentiles(spark, folder):
             assert bisect_right(amounts, estimate) >= (p - 0.005) * n - 1
 
 
+def test_percentiles_of_the_largest_possible_amount(spark, shop):
+    largest = Decimal("999999999999999.9999")
+    orders = frame(spark, "sales_orders", [(1, 1, 1, "2024-01-01", largest)])
+    found = order_value_percentiles(shop.replacing(sales_orders=orders))
+    assert rows(found) == [(1, 2024, 1, largest, largest, largest)]
+
+
 def test_customer_tertiles(spark, folder):
     found = rows(estimates.approx_customer_tertiles(spark, folder))
     figures = f"""
