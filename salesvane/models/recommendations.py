@@ -1,14 +1,15 @@
 """Product recommendations from what customers of similar taste bought.
 
 A customer's taste is how their products spread over the product lines. From all tastes the model
-learns how strongly buyers of one line go on to another, and within each line which products have
-lately won the most buyers. A product's score for a customer multiplies the two.
+learns how strongly buyers of one line go on to another, which gives each customer an *interest* in
+every line. A product's score is that interest times its share of its line's recent demand.
 
-Going through the few product lines makes training two sums and scoring a fixed amount of work per
-customer. Nothing compares customers with each other, or with the whole catalogue.
+Within a line everybody ranks the products alike, so a customer's best products over the whole
+catalogue are among the first few they do not own in each line. Finding them takes a fixed amount of
+work per customer; nothing compares customers with each other, or with every product.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from salesvane.functions.dates import before, days_crossed
 from salesvane.functions.numbers import or_zero, ratio
 from salesvane.models.store import ModelRun, publish_run
+from salesvane.operators.joins import with_scalars
 from salesvane.operators.ranking import numbered
 from salesvane.plans.relations import customer_orders, product_lines, with_orders
 from salesvane.sources.staging import stage
@@ -29,11 +31,10 @@ OFFERS = 10
 # A buyer counts half as much towards a product's demand after this many days.
 HALF_LIFE_DAYS = 180
 
-# These two bound the model that every task receives. The shortlist holds the products in most
-# demand; a customer who owns nearly all of them is served from the rest of the catalogue, in order
-# of demand. Product lines beyond the limit share a slot with another line.
-SHORTLIST = 1_000
-MAX_LINES = 500
+# These two bound what every task receives: the leading products of each line. A customer whose
+# offers reach deeper is served by joins instead. Lines beyond the limit are merged with others.
+LEADERS_PER_LINE = 64
+MAX_LINES = 255
 
 _PURCHASE = ["customer_id", "product_id"]
 
@@ -43,38 +44,32 @@ def fit_recommendations(
     holdout_start: date,
     output: str,
     offers: int = OFFERS,
-    shortlist: int = SHORTLIST,
+    depth: int = LEADERS_PER_LINE,
 ) -> ModelRun:
     """Recommend unbought products from the orders before ``holdout_start``, and count later hits.
 
     The run's quality sets those hits beside the hits of simply offering the most-bought products.
+    ``depth`` changes how the offers are found, not what they are.
     """
     purchases = stage(_purchases(tables, holdout_start))
     history, later = purchases.where(F.isnotnull("age_days")), purchases.where("bought_later")
-    products = stage(_demand(history))
-    by_demand = _ranked(products, "demand")
-    leaders = by_demand.where(F.col("place") <= shortlist)
+    catalogue = stage(_ranked_within_lines(history))
+    leaders = catalogue.where(F.col("place") <= depth)
     profiles = stage(_profiles(history, leaders))
 
-    own_nearly_all = profiles.where(F.size("owned") > shortlist - offers)
-    beyond_shortlist = _first_unowned(
-        history.join(own_nearly_all, "customer_id", "left_semi"), by_demand, offers
-    ).where(F.col("place") > shortlist)
-    recommendations = _best_of_shortlist(profiles, products, leaders, offers).unionByName(
-        beyond_shortlist.drop("place")
+    chosen = stage(_choose_among_leaders(profiles, leaders, offers, depth))
+    recommendations = chosen.select("customer_id", F.posexplode("offers")).select(
+        "customer_id",
+        (F.col("pos") + 1).cast("long").alias("offer_rank"),
+        F.col("col").alias("product_id"),
+    )
+    deferred = chosen.where(F.size("interests") > 0)
+    if not deferred.isEmpty():
+        from_deeper = _choose_by_joins(deferred, history, catalogue, offers)
+        recommendations = recommendations.union(from_deeper)
+    return publish_run(
+        output, recommendations, lambda written: _hits(written, history, later, catalogue, offers)
     )
-
-    def hits(written: DataFrame) -> DataFrame:
-        came_back = history.join(later.select("customer_id").distinct(), "customer_id", "left_semi")
-        most_bought = _first_unowned(came_back, _ranked(products, "buyers"), offers)
-        offered = written.select(*_PURCHASE, F.lit(True).alias("by_model"))
-        offered = offered.union(most_bought.select(*_PURCHASE, F.lit(False)))
-        return offered.join(later, _PURCHASE).agg(
-            F.count_if("by_model").alias("hits"),
-            F.count_if(~F.col("by_model")).alias("most_bought_hits"),
-        )
-
-    return publish_run(output, recommendations, hits)
 
 
 def _purchases(tables: SalesTables, day: date) -> DataFrame:
@@ -88,7 +83,7 @@ def _purchases(tables: SalesTables, day: date) -> DataFrame:
     return (
         with_orders(product_lines(tables), tables, customer_orders(tables))
         .join(lines, "subcategory_id", "left")
-        .groupBy(*_PURCHASE, F.coalesce("line", F.lit(0)).alias("line"))
+        .groupBy(*_PURCHASE, or_zero("line").alias("line"))
         .agg(
             F.max(F.when(is_past, days_crossed("order_date", F.lit(day)))).alias("age_days"),
             F.bool_or(~is_past).alias("bought_later"),
@@ -96,30 +91,33 @@ def _purchases(tables: SalesTables, day: date) -> DataFrame:
     )
 
 
-def _demand(history: DataFrame) -> DataFrame:
-    """Each product's buyers, counted plainly and with recent ones weighing more."""
+def _ranked_within_lines(history: DataFrame) -> DataFrame:
+    """Each bought product's ``buyers``, and its ``place`` and ``share`` of demand in its line."""
     # Summed as decimals, so that equal demand ties however the rows are partitioned.
     weight = F.pow(0.5, F.col("age_days") / HALF_LIFE_DAYS).cast("decimal(13,12)")
-    return history.groupBy("product_id", "line").agg(
+    products = history.groupBy("product_id", "line").agg(
         F.count("*").alias("buyers"), F.sum(weight).alias("demand")
     )
-
-
-def _ranked(products: DataFrame, measure: str) -> DataFrame:
-    """The products with their ``place`` from the highest measure down."""
-    in_order = numbered(products, [-F.col(measure), "product_id"])
-    return stage(in_order.select(*products.columns, F.col("position").alias("place")))
+    return numbered(products, [-F.col("demand"), "product_id"], ["line"], running="demand").select(
+        "product_id",
+        "line",
+        "buyers",
+        F.col("position").alias("place"),
+        or_zero(ratio("demand", "running_total")).alias("share"),
+    )
 
 
 def _profiles(history: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Each customer's ``taste`` as products per line, and the shortlist places ``owned``."""
+    """Each customer's ``taste`` as products per line, and the places of the leaders ``owned``."""
     per_line = history.groupBy("customer_id", "line").agg(F.count("*").alias("products"))
     tastes = per_line.select("customer_id", F.struct("line", "products").alias("taste"))
-    owned = history.join(F.broadcast(leaders), "product_id").select("customer_id", "place")
+    owned = history.join(F.broadcast(leaders.drop("line")), "product_id").select(
+        "customer_id", F.struct("line", "place").alias("owned")
+    )
     return (
         tastes.unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_id")
-        .agg(F.collect_list("taste").alias("taste"), F.collect_list("place").alias("owned"))
+        .agg(F.collect_list("taste").alias("taste"), F.collect_list("owned").alias("owned"))
     )
 
 
@@ -135,9 +133,8 @@ def _taste_reader(line_count: int) -> Callable[[pa.RecordBatch], np.ndarray]:
     return read
 
 
-def _line_transitions(profiles: DataFrame) -> np.ndarray:
+def _line_transitions(profiles: DataFrame, line_count: int) -> np.ndarray:
     """Row ``a`` tells how the other purchases of those who bought from line ``a`` are spread."""
-    line_count = 1 + (profiles.agg(F.max(F.array_max("taste.line"))).first()[0] or 0)
     read_tastes = _taste_reader(line_count)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,65 +146,103 @@ def _line_transitions(profiles: DataFrame) -> np.ndarray:
 
     tallies = profiles.select("taste").mapInArrow(tally, "cell long, weight double")
     cells = tallies.groupBy("cell").agg(F.sum("weight").alias("weight")).toArrow()
-    # A trace of weight everywhere gives a line that was only ever bought alone a defined row.
+    # A trace of weight everywhere gives every customer some interest in every line.
     together = np.full((line_count, line_count), 1e-6)
     together.flat[cells["cell"].to_numpy()] += cells["weight"].to_numpy().round(6)
     return together / together.sum(axis=1, keepdims=True)
 
 
-def _best_of_shortlist(
-    profiles: DataFrame, products: DataFrame, leaders: DataFrame, offers: int
+def _choose_among_leaders(
+    profiles: DataFrame, leaders: DataFrame, offers: int, depth: int
 ) -> DataFrame:
-    """Each customer's best-scoring shortlisted products among those they do not own."""
-    line_totals = products.groupBy("line").agg(F.sum("demand").alias("line_demand"))
-    share = or_zero(ratio("demand", "line_demand"))
-    shortlist = leaders.join(line_totals, "line").select("place", "product_id", "line", share)
-    _, product_ids, lines, share_of_line = (
-        column.to_numpy() for column in shortlist.toArrow().sort_by("place").columns
+    """Per customer their best ``offers``, or where the leaders run out, their ``interests``."""
+    listed = leaders.select("line", F.col("place") - 1, "product_id", "share").toArrow()
+    lines, slots, leading_ids, leading_shares = (column.to_numpy() for column in listed.columns)
+    shape = (lines.max(initial=0) + 1, depth)
+    product_ids, shares = np.zeros(shape, dtype=np.int64), np.full(shape, -1.0)
+    product_ids[lines, slots], shares[lines, slots] = leading_ids, leading_shares
+    transitions, read_tastes = _line_transitions(profiles, len(shares)), _taste_reader(len(shares))
+
+    def as_lists(matrix: np.ndarray, kept: np.ndarray) -> pa.ListArray:
+        kept = np.broadcast_to(kept, matrix.shape)
+        return pa.ListArray.from_arrays(np.append(0, kept.sum(axis=1).cumsum()), matrix[kept])
+
+    def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
+        interests, everyone = read_tastes(batch) @ transitions, np.arange(batch.num_rows)
+        owned_lines, places = (field.to_numpy() for field in batch["owned"].flatten().flatten())
+        is_open = np.ones((batch.num_rows, *shape), dtype=bool)
+        is_open[batch["owned"].value_parent_indices().to_numpy(), owned_lines, places - 1] = False
+        # A line's last slot stands for all the rest of it: always open, and choosing it defers.
+        is_open[:, :, -1] = True
+        heads, picks = is_open.argmax(axis=2), []
+        for _ in range(offers):
+            line = (interests * shares[np.arange(len(shares)), heads]).argmax(axis=1)
+            slot = heads[everyone, line]
+            picks.append((line, slot))
+            is_open[everyone, line, slot] = slot == depth - 1
+            heads[everyone, line] = is_open[everyone, line].argmax(axis=1)
+        line, slot = np.stack(picks, axis=2)
+        exists = shares[line, slot] >= 0
+        deferred = (exists & (slot == depth - 1)).any(axis=1, keepdims=True)
+        return pa.record_batch(
+            {
+                "customer_id": batch["customer_id"],
+                "offers": as_lists(product_ids[line, slot], exists & ~deferred),
+                "interests": as_lists(interests, deferred),
+            }
+        )
+
+    return profiles.mapInArrow(
+        lambda batches: map(choose, batches),
+        "customer_id long, offers array<long>, interests array<double>",
     )
-    transitions = _line_transitions(profiles)
-    appeal = transitions[:, lines] * share_of_line
-    read_tastes = _taste_reader(len(transitions))
-
-    def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owned, customers = batch["owned"], batch["customer_id"].to_numpy()
-            scores, everyone = read_tastes(batch) @ appeal, np.arange(len(customers))
-            scores[owned.value_parent_indices().to_numpy(), owned.flatten().to_numpy() - 1] = -1
-            for rank in range(1, min(offers, len(product_ids)) + 1):
-                best = scores.argmax(axis=1)
-                served = scores[everyone, best] >= 0
-                scores[everyone, best] = -1
-                yield pa.record_batch(
-                    {
-                        "customer_id": customers[served],
-                        "offer_rank": np.full(served.sum(), rank),
-                        "product_id": product_ids[best[served]],
-                    }
-                )
-
-    return profiles.mapInArrow(recommend, "customer_id long, offer_rank long, product_id long")
-
-
-def _first_unowned(history: DataFrame, ranking: DataFrame, offers: int) -> DataFrame:
-    """Each customer's first products in a ranking that they do not own, however many they own.
-
-    The ``n``-th lies at place ``n``, pushed down by one for every owned product that has fewer than
+
+
+def _first_unowned_places(owned: DataFrame, by: Sequence[str], count: int) -> DataFrame:
+    """Per group, the first ``places`` of a ranking that it does not own, however many it does.
+
+    The ``n``-th lies at place ``n``, pushed down by one for every owned place that has fewer than
     ``n`` unowned ones above it.
     """
-    owned = history.join(ranking, "product_id").select("customer_id", "place")
     unowned_above = F.col("place") - F.col("position")
-    places = F.array(*(F.count_if(unowned_above < n) + n for n in range(1, offers + 1)))
+    places = F.array(*(F.count_if(unowned_above < n) + n for n in range(1, count + 1)))
+    in_order = numbered(owned.select(*by, "place"), ["place"], by)
+    return in_order.groupBy(*by).agg(places.alias("places"))
+
+
+def _choose_by_joins(
+    deferred: DataFrame, history: DataFrame, catalogue: DataFrame, offers: int
+) -> DataFrame:
+    """The same choice as among the leaders, from however deep in a line it has to come."""
+    key = ["customer_id", "line"]
+    owned = history.join(deferred, "customer_id", "left_semi")
+    owned = owned.join(catalogue, ["product_id", "line"])
+    top_places = F.sequence(F.lit(1), F.lit(offers)).cast("array<long>")
+    score = F.col("interest") * F.col("share")
+    best_first = Window.partitionBy("customer_id").orderBy(score.desc(), "line", "place")
     return (
-        numbered(owned, ["place"], by=["customer_id"])
-        .groupBy("customer_id")
-        .agg(places.alias("places"))
-        .select("customer_id", F.posexplode("places").alias("index", "place"))
-        .join(ranking, "place")
-        .select(
-            "customer_id",
-            (F.col("index") + 1).cast("long").alias("offer_rank"),
-            "product_id",
-            "place",
-        )
+        deferred.select("customer_id", F.posexplode("interests").alias("line", "interest"))
+        .join(_first_unowned_places(owned, key, offers), key, "left")
+        .withColumn("place", F.explode(F.coalesce("places", top_places)))
+        .join(catalogue, ["line", "place"])
+        .withColumn("offer_rank", F.row_number().over(best_first))
+        .where(F.col("offer_rank") <= offers)
+        .select("customer_id", F.col("offer_rank").cast("long"), "product_id")
+    )
+
+
+def _hits(
+    offered: DataFrame, history: DataFrame, later: DataFrame, catalogue: DataFrame, offers: int
+) -> DataFrame:
+    """One row: the offers that were later bought, and as many for the most-bought products."""
+    by_buyers = numbered(catalogue, [-F.col("buyers"), "product_id"])
+    ranking = stage(by_buyers.select("product_id", F.col("position").alias("place")))
+    came_back = history.join(later.select("customer_id").distinct(), "customer_id", "left_semi")
+    most_bought_hits = (
+        _first_unowned_places(came_back.join(ranking, "product_id"), ["customer_id"], offers)
+        .withColumn("place", F.explode("places"))
+        .join(later.join(ranking, "product_id"), ["customer_id", "place"])
+        .agg(F.count("*").alias("most_bought_hits"))
     )
+    hits = offered.join(later, _PURCHASE).agg(F.count("*").alias("hits"))
+    return with_scalars(hits, most_bought_hits)

@@ -84,7 +84,10 @@ class KeyedTable:
             self._publish(self.read(), self._snapshots, version)
 
     def expired_folders(self, keep_from: int) -> list[str]:
-        """The folders that no read at ``keep_from`` or later needs, for a retention job."""
+        """The folders that no read at ``keep_from`` or later needs, for a retention job.
+
+        Where other tables follow this one, keep from the oldest version that any of them is at.
+        """
         base = max(self._versions(self._snapshots, through=keep_from), default=None)
         if base is None:
             return []

@@ -30,6 +30,7 @@ class OrderStateStream(StreamJob):
             .dropDuplicates(["change_id"])
             .groupBy("order_id", rejected)
             .agg(feed.latest_change(), F.count("*").alias("change_count"))
+            # With its sort key still among the columns, Spark 4.1 fails to cache the batch.
             .select("latest", "change_count")
         )
 

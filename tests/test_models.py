@@ -11,7 +11,7 @@ from salesvane.models.category_propensity import fit_category_propensity, score_
 from salesvane.models.clusters import fit_customer_clusters, score_customer_clusters
 from salesvane.models.customer_value import fit_customer_value, score_customer_value
 from salesvane.models.lapse_risk import fit_lapse_risk, score_lapse_risk
-from salesvane.models.recommendations import fit_recommendations
+from salesvane.models.recommendations import HALF_LIFE_DAYS, fit_recommendations
 from salesvane.models.spend_response import optimal_spend
 from salesvane.models.territory_forecast import fit_territory_forecast
 from salesvane.queries.period import AS_OF, HOLDOUT_START
@@ -159,15 +159,33 @@ def test_recommendations_beat_the_most_bought_products(tables, folder, tmp_path)
     assert hits["hits"] > 1.2 * hits["most_bought_hits"]
 
 
-def test_a_shortlist_far_smaller_than_the_catalogue_still_beats_them(tables, tmp_path):
-    quality = fit_recommendations(tables, HOLDOUT_START, str(tmp_path), shortlist=60).quality()
-    assert quality["hits"] > 1.2 * quality["most_bought_hits"]
-
-
-def test_customers_who_own_the_shortlist_are_served_from_beyond_it(spark, awkward_folder, tmp_path):
+def scores_by_brute_force(folder: str) -> pd.DataFrame:
+    """The model's score of every product for every customer; missing where they own it."""
+    bought = f"""
+        SELECT customer_id, product_id, coalesce(s.subcategory_id, -1),
+               pow(0.5, (DATE '{HOLDOUT_START}' - min(order_date)::DATE) / {HALF_LIFE_DAYS})
+        FROM order_lines JOIN products USING (product_id)
+        LEFT JOIN subcategories AS s USING (subcategory_id)
+        JOIN sales_orders USING (order_id) JOIN customers USING (customer_id)
+        WHERE {EARLIER} GROUP BY ALL"""
+    history = pd.DataFrame(sql_rows(folder, bought), columns=["who", "what", "line", "weight"])
+    tastes = pd.crosstab(history.who, history.line)
+    mix = tastes.div(tastes.sum(axis=1), axis=0)
+    together = mix.T @ tastes - np.diag(mix.sum()) + 1e-6
+    interests = tastes @ together.div(together.sum(axis=1), axis=0)
+    demand = history.pivot_table("weight", "line", "what", "sum", fill_value=0)
+    scores = interests @ demand.div(demand.sum(axis=1), axis=0)
+    return scores.mask(pd.crosstab(history.who, history.what) > 0)
+
+
+@pytest.mark.parametrize("depth", [64, 3])
+def test_offers_are_the_best_of_the_whole_catalogue(spark, awkward_folder, tmp_path, depth):
     tables = SalesTables.from_folder(spark, awkward_folder)
-    run = fit_recommendations(tables, HOLDOUT_START, str(tmp_path), shortlist=13)
-    checked_offers(run, purchases(awkward_folder, EARLIER))
+    run = fit_recommendations(tables, HOLDOUT_START, str(tmp_path), depth=depth)
+    scores = scores_by_brute_force(awkward_folder)
+    for customer, offers in checked_offers(run, purchases(awkward_folder, EARLIER)).items():
+        best = scores.loc[customer].dropna().nlargest(10)
+        assert list(scores.loc[customer, offers]) == pytest.approx(list(best), rel=1e-5)
 
 
 def test_territory_forecast_beats_repeating_last_year(tables, folder, tmp_path):
