@@ -65,13 +65,14 @@ def salted_join(
     """An inner, left, semi or anti join that deals each hot key's facts over several tasks.
 
     Only the dimension rows of the hot keys are copied. A fact's lane is a hash of its ``spread_by``
-    columns and not random, so a retried task sends every row where it went before.
+    columns and of the partition it comes from, which parts even exact copies. Neither depends on
+    chance or on row order, so a retried task sends every row where it went before.
     """
     if not hot_keys:
         return facts.join(dimension, key, how)
     lanes_by_key = F.map_from_arrays(F.lit(list(hot_keys)), F.lit(list(hot_keys.values())))
     lanes = F.coalesce(F.try_element_at(lanes_by_key.cast("map<long,int>"), key), F.lit(1))
-    dealt = facts.withColumn("_lane", F.pmod(F.hash(*spread_by), lanes))
+    dealt = facts.withColumn("_lane", F.pmod(F.hash(*spread_by, F.spark_partition_id()), lanes))
     copied = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
     return dealt.join(copied, [key, "_lane"], how).drop("_lane")
 

@@ -55,10 +55,7 @@ def join_lines(
     source, keys = tables.order_lines, ["order_id", "product_id"]
     if source not in _hot_keys_of_lines:
         _hot_keys_of_lines[source] = find_hot_keys(source, keys)
-    hot = _hot_keys_of_lines[source]
-    # Within a hot order, only the amount tells the lines of a hot product apart.
-    spread_by = source.columns if hot["order_id"] else keys
-    return salted_join(lines, dimension, key, how, hot[key], spread_by)
+    return salted_join(lines, dimension, key, how, _hot_keys_of_lines[source][key], keys)
 
 
 def with_orders(

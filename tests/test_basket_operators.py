@@ -36,8 +36,9 @@ def test_a_salted_join_equals_a_join(spark, how):
     assert_same_rows(rows(found), rows(facts.join(dimension, "key", how)))
 
 
-def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, settings):
-    facts = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
+@pytest.mark.parametrize("spread_by", [["id"], ["key"]], ids=["distinct rows", "exact copies"])
+def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, settings, spread_by):
+    facts = spark.range(0, 90_000, 1, 60).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
     dimension = spark.range(90_000).toDF("key")
     shuffled = {
         ROWS_PER_TASK_SETTING: 1_000,
@@ -46,7 +47,7 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, settings):
     }
     with settings(shuffled):
         hot = find_hot_keys(facts, ["id", "key"])
-        joined = salted_join(facts, dimension, "key", "inner", hot["key"], ["id"])
+        joined = salted_join(facts, dimension, "key", "inner", hot["key"], spread_by)
         loads = rows(joined.groupBy(F.spark_partition_id().alias("task")).count())
     assert hot["id"] == {} and list(hot["key"]) == [7]
     assert max(load for _, load in loads) < 90_000 / 5

@@ -7,6 +7,7 @@ from salesvane.jobs.bucketing import store_bucketed
 from salesvane.operators.ranking import quantile_buckets
 from salesvane.plans import allocation, cross_sell, products, reports, segments, territories
 from salesvane.session import ROWS_PER_TASK_SETTING
+from salesvane.sources.tables import SalesTables
 from tests.support import assert_same_rows, physical_plan, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -20,8 +21,14 @@ def columns_read(df) -> list[set[str]]:
 
 def test_only_the_needed_columns_are_read(shop):
     assert {"customer_id", "territory_id"} in columns_read(allocation.unit_economics(shop))
-    margins = columns_read(cross_sell.offered_categories(shop))
-    assert {"order_id", "product_id"} in margins and {"order_id"} in margins
+
+
+def test_salting_a_hot_order_reads_no_more_columns(spark, settings, awkward_folder):
+    with settings({**NO_BROADCAST, ROWS_PER_TASK_SETTING: 100}):
+        margins = cross_sell.offered_categories(SalesTables.from_folder(spark, awkward_folder))
+        assert re.search(r"hashpartitioning\(order_id#\w+, _lane", physical_plan(margins))
+    assert {"order_id", "product_id"} in columns_read(margins)
+    assert {"order_id"} in columns_read(margins)
 
 
 def test_a_period_reaches_the_scan(shop):
