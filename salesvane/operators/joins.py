@@ -68,13 +68,55 @@ def salted_join(
     columns and of the partition it comes from, which parts even exact copies. Neither depends on
     chance or on row order, so a retried task sends every row where it went before.
     """
-    if not hot_keys:
-        return facts.join(dimension, key, how)
-    lanes_by_key = F.map_from_arrays(F.lit(list(hot_keys)), F.lit(list(hot_keys.values())))
-    lanes = F.coalesce(F.try_element_at(lanes_by_key.cast("map<long,int>"), key), F.lit(1))
-    dealt = facts.withColumn("_lane", F.pmod(F.hash(*spread_by, F.spark_partition_id()), lanes))
-    copied = dimension.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+    return _join_in_lanes(facts, dimension, [key], how, F.col(key), hot_keys, spread_by)
+
+
+def skew_safe_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """A ``salted_join`` on keys of any type, which finds the hot keys itself.
+
+    The dimension is staged, so that its true size is known. If it is too large to broadcast, the
+    keys of ``facts`` are counted and sampled, so they should be cheap to read. Both sides must
+    give a key the same type.
+    """
+    dimension = stage(dimension)
+    slot, hot_slots = F.xxhash64(*keys), {}
+    if not fits_broadcast(dimension):
+        hot_slots = find_hot_keys(facts.select(slot.alias("slot")), ["slot"])["slot"]
+    return _join_in_lanes(facts, dimension, keys, how, slot, hot_slots, spread_by)
+
+
+def _join_in_lanes(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    slot: Column,
+    hot_slots: HotKeys,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    """Join on the keys and a lane. ``slot`` is the integer under which a key's lanes are listed."""
+    if not hot_slots:
+        return facts.join(dimension, list(keys), how)
+    lane = unused_name("_lane", facts, dimension)
+    lanes_by_slot = F.map_from_arrays(F.lit(list(hot_slots)), F.lit(list(hot_slots.values())))
+    lanes = F.coalesce(F.try_element_at(lanes_by_slot.cast("map<long,int>"), slot), F.lit(1))
+    dealt = facts.withColumn(lane, F.pmod(F.hash(*spread_by, F.spark_partition_id()), lanes))
+    copied = dimension.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [*keys, lane], how).drop(lane)
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """``name``, lengthened until none of the tables has a column that it would clash with."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
 
 def tiled_join(

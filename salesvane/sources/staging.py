@@ -1,10 +1,12 @@
 """Intermediate tables, kept in the shared folder that ``spark.checkpoint.dir`` names."""
 
+import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from salesvane.sources.folders import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _stored: WeakSet[DataFrame] = WeakSet()
 
+# The folders that the innermost running ``self_contained`` step has staged so far.
+_staged_by_step: ContextVar[list[str]] = ContextVar("staged_by_step")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -47,9 +53,46 @@ def stage(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     file_system, location = hadoop_path(spark, path)
     file_system.deleteOnExit(location)
+    _staged_by_step.get([]).append(path)
     return already_stored(spark.read.schema(df.schema).parquet(path))
 
 
+def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step on a DataFrame stage its result, and free the disk that it used on the way.
+
+    The result has no lineage, so nothing can need the step's own staged tables or shuffle files.
+    """
+
+    @functools.wraps(step)
+    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+        spark, intermediates = df.sparkSession, []
+        with _prompt_shuffle_cleanup(spark):
+            outer = _staged_by_step.set(intermediates)
+            try:
+                result = step(df, *args, **kwargs)
+            finally:
+                _staged_by_step.reset(outer)
+            result = stage(result.select("*"))
+        for path in intermediates:
+            file_system, location = hadoop_path(spark, path)
+            file_system.delete(location, True)
+        return result
+
+    return run
+
+
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, False)
+
+
 def already_stored(df: DataFrame) -> DataFrame:
     """Declare that ``df`` is little more than a scan, so that ``stage`` does not copy it."""
     _stored.add(df)
