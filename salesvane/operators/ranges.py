@@ -169,7 +169,7 @@ class RangeSorter:
         )
 
         def place(rows: DataFrame) -> DataFrame:
-            searched = _count_points_reached(rows.withColumn("_key", key), points)
+            searched = count_points_reached(rows.withColumn("_key", key), points)
             # As a struct, the cell joins even when the group is null. Exploding it from a list of
             # one keeps the optimizer from inlining the whole search into the join's conditions.
             cell = F.explode(F.array(F.struct(*self.by, "_range")))
@@ -178,7 +178,7 @@ class RangeSorter:
         return place
 
 
-def _count_points_reached(rows: DataFrame, points: Sequence[str]) -> DataFrame:
+def count_points_reached(rows: DataFrame, points: Sequence[str]) -> DataFrame:
     """Add ``_range``: how many of the sorted points, given as JSON, are at or below ``_key``.
 
     It is a binary search with one projection per halving, which Spark compiles. A loop written
