@@ -136,7 +136,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 def _candidate_texts(texts: DataFrame, nodes: DataFrame, hasher: MinMaxHasher) -> DataFrame:
     """One text and its bitmap for each of the nodes, so that the corpus is read no further."""
     wanted = stage(nodes.select("node", "size", F.col("claim.key").alias("key")))
-    found = texts.join(wanted, "key").drop("key").dropDuplicates(["node"])
+    found = texts.join(wanted.hint("merge"), "key").drop("key").dropDuplicates(["node"])
     return found.withColumn("bitmap", text_udf(hasher.bitmaps, "binary")("text"))
 
 
