@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _stored: WeakSet[DataFrame] = WeakSet()
+_staged_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 # The folders that the innermost running ``self_contained`` step has staged so far.
 _staged_by_step: ContextVar[list[str]] = ContextVar("staged_by_step")
@@ -54,7 +55,20 @@ def stage(df: DataFrame) -> DataFrame:
     file_system, location = hadoop_path(spark, path)
     file_system.deleteOnExit(location)
     _staged_by_step.get([]).append(path)
-    return already_stored(spark.read.schema(df.schema).parquet(path))
+    staged = already_stored(spark.read.schema(df.schema).parquet(path))
+    _staged_at[staged] = path
+    return staged
+
+
+def discard(staged: DataFrame) -> None:
+    """Free a table that ``stage`` wrote, once nothing reads it any more. Others are left alone."""
+    if staged in _staged_at:
+        _remove(staged.sparkSession, _staged_at.pop(staged))
+
+
+def _remove(spark: SparkSession, staged_path: str) -> None:
+    file_system, location = hadoop_path(spark, staged_path)
+    file_system.delete(location, True)
 
 
 def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
@@ -74,8 +88,7 @@ def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
                 _staged_by_step.reset(outer)
             result = stage(result.select("*"))
         for path in intermediates:
-            file_system, location = hadoop_path(spark, path)
-            file_system.delete(location, True)
+            _remove(spark, path)
         return result
 
     return run
