@@ -21,15 +21,15 @@ from salesvane.llm.batches import chunks, find_sorted, hash_strings, split_words
 FILTER_WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 6
 DIMENSIONS = 8
-STEM_LETTERS = (4, 5)
+STEM_LETTERS = (4, 6)
 
 # A hash gets a vector if this many training texts have it. Any other embeds as zero.
 MIN_TEXTS = 2
 
-STEPS = 600
-BATCH_TEXTS = 32
+STEPS = 350
+BATCH_TEXTS = 24
 
-_LEARNING_RATE = 0.01
+_LEARNING_RATE = 0.02
 _EMBEDDING_RATE = 0.02
 _PRIOR_TEXTS = 10
 _WINDOWS_AT_ONCE = 1 << 15

@@ -18,7 +18,7 @@ from salesvane.sources.staging import stage
 
 # The training sample holds at most this many texts, and bytes of text, of each label.
 SAMPLE_TEXTS = 10_000
-SAMPLE_BYTES = 24 << 20
+SAMPLE_BYTES = 16 << 20
 
 # The thresholds that a language can be given.
 THRESHOLDS = [step / 20 for step in range(1, 20)]
