@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from salesvane.functions.dates import before, days_crossed
 from salesvane.functions.numbers import or_zero, ratio
 from salesvane.models.store import ModelRun, publish_run
-from salesvane.operators.joins import with_scalars
+from salesvane.operators.joins import skew_safe_join, with_scalars
 from salesvane.operators.ranking import numbered
 from salesvane.plans.relations import customer_orders, product_lines, with_orders
 from salesvane.sources.staging import stage
@@ -31,10 +31,12 @@ OFFERS = 10
 # A buyer counts half as much towards a product's demand after this many days.
 HALF_LIFE_DAYS = 180
 
-# These two bound what every task receives: the leading products of each line. A customer whose
-# offers reach deeper is served by joins instead. Lines beyond the limit are merged with others.
+# Every task receives this many leading products of each line. A customer whose offers reach deeper
+# is served by joins instead.
 LEADERS_PER_LINE = 64
-MAX_LINES = 255
+
+# A task takes as many customers at once as make this many cells of customer, line and leader.
+_CELLS_AT_ONCE = 1 << 25
 
 _PURCHASE = ["customer_id", "product_id"]
 
@@ -77,7 +79,7 @@ def _purchases(tables: SalesTables, day: date) -> DataFrame:
 
     Product lines are numbered from 1. Products outside any line share line 0.
     """
-    number = (F.row_number().over(Window.orderBy("subcategory_id")) - 1) % MAX_LINES + 1
+    number = F.row_number().over(Window.orderBy("subcategory_id"))
     lines = tables.subcategories.select("subcategory_id", number.alias("line"))
     is_past = before("order_date", day)
     return (
@@ -91,6 +93,11 @@ def _purchases(tables: SalesTables, day: date) -> DataFrame:
     )
 
 
+def _look_up(purchases: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join purchases on their customer or product, either of which may hold a third of them."""
+    return skew_safe_join(purchases, table, [key], how, spread_by=_PURCHASE)
+
+
 def _ranked_within_lines(history: DataFrame) -> DataFrame:
     """Each bought product's ``buyers``, and its ``place`` and ``share`` of demand in its line."""
     # Summed as decimals, so that equal demand ties however the rows are partitioned.
@@ -111,7 +118,7 @@ def _profiles(history: DataFrame, leaders: DataFrame) -> DataFrame:
     """Each customer's ``taste`` as products per line, and the places of the leaders ``owned``."""
     per_line = history.groupBy("customer_id", "line").agg(F.count("*").alias("products"))
     tastes = per_line.select("customer_id", F.struct("line", "products").alias("taste"))
-    owned = history.join(F.broadcast(leaders.drop("line")), "product_id").select(
+    owned = _look_up(history, leaders.drop("line"), "product_id").select(
         "customer_id", F.struct("line", "place").alias("owned")
     )
     return (
@@ -192,9 +199,13 @@ def _choose_among_leaders(
             }
         )
 
+    def choose_in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, _CELLS_AT_ONCE // shares.size)
+        for batch in batches:
+            yield from (choose(batch.slice(first, step)) for first in range(0, len(batch), step))
+
     return profiles.mapInArrow(
-        lambda batches: map(choose, batches),
-        "customer_id long, offers array<long>, interests array<double>",
+        choose_in_slices, "customer_id long, offers array<long>, interests array<double>"
     )
 
 
@@ -215,16 +226,19 @@ def _choose_by_joins(
 ) -> DataFrame:
     """The same choice as among the leaders, from however deep in a line it has to come."""
     key = ["customer_id", "line"]
-    owned = history.join(deferred, "customer_id", "left_semi")
-    owned = owned.join(catalogue, ["product_id", "line"])
+    owned = stage(_look_up(history, deferred.select("customer_id"), "customer_id", "left_semi"))
+    owned = _look_up(owned, catalogue.drop("line"), "product_id")
     top_places = F.sequence(F.lit(1), F.lit(offers)).cast("array<long>")
     score = F.col("interest") * F.col("share")
     best_first = Window.partitionBy("customer_id").orderBy(score.desc(), "line", "place")
-    return (
+    wanted = stage(
         deferred.select("customer_id", F.posexplode("interests").alias("line", "interest"))
         .join(_first_unowned_places(owned, key, offers), key, "left")
         .withColumn("place", F.explode(F.coalesce("places", top_places)))
-        .join(catalogue, ["line", "place"])
+        .drop("places")
+    )
+    return (
+        skew_safe_join(wanted, catalogue, ["line", "place"], spread_by=["customer_id"])
         .withColumn("offer_rank", F.row_number().over(best_first))
         .where(F.col("offer_rank") <= offers)
         .select("customer_id", F.col("offer_rank").cast("long"), "product_id")
@@ -237,11 +251,12 @@ def _hits(
     """One row: the offers that were later bought, and as many for the most-bought products."""
     by_buyers = numbered(catalogue, [-F.col("buyers"), "product_id"])
     ranking = stage(by_buyers.select("product_id", F.col("position").alias("place")))
-    came_back = history.join(later.select("customer_id").distinct(), "customer_id", "left_semi")
+    returning = later.select("customer_id").distinct()
+    came_back = stage(_look_up(history, returning, "customer_id", "left_semi"))
     most_bought_hits = (
-        _first_unowned_places(came_back.join(ranking, "product_id"), ["customer_id"], offers)
+        _first_unowned_places(_look_up(came_back, ranking, "product_id"), ["customer_id"], offers)
         .withColumn("place", F.explode("places"))
-        .join(later.join(ranking, "product_id"), ["customer_id", "place"])
+        .join(_look_up(later, ranking, "product_id"), ["customer_id", "place"])
         .agg(F.count("*").alias("most_bought_hits"))
     )
     hits = offered.join(later, _PURCHASE).agg(F.count("*").alias("hits"))

@@ -6,16 +6,14 @@ from typing import Literal
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesvane.operators.ranges import RangeSorter
 from salesvane.sources.staging import cached
 
 RIDGE_PENALTY = 1e-4
 
-# The area under the curve is worked out from a histogram of the scores with this many steps.
-_SCORE_STEPS = 100_000
-
 
 def fit_regression(
     examples: DataFrame,
@@ -43,14 +41,15 @@ def fit_regression(
 
 def classification_quality(predictions: DataFrame, outcome: str, probability: str) -> DataFrame:
     """One row: the area under the ROC curve, and the predicted and actual rate of the outcome."""
-    steps = predictions.groupBy(F.floor(F.col(probability) * _SCORE_STEPS).alias("step")).agg(
+    steps = predictions.groupBy(probability).agg(
         F.count_if(outcome).alias("yes"),
         F.count_if(~F.col(outcome)).alias("no"),
         F.sum(probability).alias("expected"),
     )
-    outranked = F.sum("no").over(Window.orderBy("step")) - F.col("no") / 2
+    ranked = RangeSorter(steps).running_totals([probability], {"no_so_far": F.col("no")})
+    outranked = F.col("no_so_far") - F.col("no") / 2
     yes, no = F.sum("yes").cast("double"), F.sum("no").cast("double")
-    return steps.withColumn("outranked", outranked).agg(
+    return ranked.withColumn("outranked", outranked).agg(
         (yes + no).cast("long").alias("rows"),
         F.try_divide(F.sum(F.col("yes") * F.col("outranked")), yes * no).alias("area_under_roc"),
         (F.sum("expected") / (yes + no)).alias("predicted_rate"),

@@ -9,6 +9,7 @@ Two observed years cannot show that spending causes sales, so treat the result a
 After the customer counts, every step works on one or two rows per territory.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,21 +30,22 @@ MIN_ELASTICITY, DEFAULT_ELASTICITY, MAX_ELASTICITY = 0.05, 0.5, 0.95
 # A territory whose cost changed by this fraction trusts its own evidence as much as the common fit.
 TELLING_COST_CHANGE = 0.5
 
-# The curves are learned near today's costs, and are not trusted far beyond them.
-MAX_INCREASE = 0.5
-
 _BISECTION_STEPS = 100
 
 
 def optimal_spend(
-    tables: SalesTables, as_of: date, budget: Number = BUDGET, max_increase: float = MAX_INCREASE
+    tables: SalesTables, as_of: date, budget: Number = BUDGET, max_increase: float = math.inf
 ) -> DataFrame:
     """Each territory's elasticity, part of the budget, and the sales and profit expected of it.
 
-    The whole budget is placed. No territory's cost grows by more than ``max_increase``, unless the
-    budget is too large to fit otherwise. Where a funded territory's ``marginal_return`` is below 1,
-    its last dollar loses money and a smaller budget would do better. A territory without positive
+    The whole budget is placed where it earns most, unless a ``max_increase`` is given, by which no
+    territory's cost may then grow. Where a funded territory's ``marginal_return`` is below 1, its
+    last dollar loses money and a smaller budget would do better. A territory without positive
     sales, cost and customers this year has no curve, and gets nothing.
+
+    Two columns tell how far to trust a row. ``cost_multiple`` is the new cost over today's, near
+    which the curve was learned. ``fitted_elasticity`` is what the figures gave, which differs from
+    the ``elasticity`` used only where it would not mean positive, diminishing returns.
     """
     if budget <= 0:
         raise ValueError(f"the budget must be positive, not {budget}")
@@ -60,6 +62,8 @@ def optimal_spend(
         extra_sales.alias("expected_sales"),
         (extra_sales - or_zero("allocation")).alias("expected_profit"),
         (elasticity * sales / cost * F.pow(stretch, elasticity - 1)).alias("marginal_return"),
+        stretch.alias("cost_multiple"),
+        "fitted_elasticity",
     )
 
 
@@ -117,9 +121,9 @@ def _response_curves(observations: DataFrame, year: int) -> DataFrame:
     blended = (common * trust + own_evidence) / (trust + change("c") ** 2)
     elasticity = F.least(F.greatest(blended, F.lit(MIN_ELASTICITY)), F.lit(MAX_ELASTICITY))
     return (
-        centred.withColumn("elasticity", elasticity)
+        centred.withColumns({"elasticity": elasticity, "fitted_elasticity": blended})
         .where(F.col("year") == year)
-        .select("territory_id", "sales", "cost", "elasticity")
+        .select("territory_id", "sales", "cost", "elasticity", "fitted_elasticity")
     )
 
 
@@ -132,18 +136,16 @@ def equalise_returns(curves: DataFrame, budget: Number, max_increase: float) ->
     def spend_down_to(log_return: Column, curve: Column) -> Column:
         headroom = F.log(curve.elasticity * curve.sales / curve.cost) - log_return
         increase = F.expm1(F.greatest(headroom, F.lit(0.0)) / (1 - curve.elasticity))
-        return curve.cost * F.least(increase, curve.limit)
+        return curve.cost * F.least(increase, F.lit(float(max_increase)))
 
     def narrow(log_return: Column, step: Column) -> Column:
         spent = F.aggregate("curves", F.lit(0.0), lambda s, c: s + spend_down_to(log_return, c))
         return log_return + F.signum(spent - float(budget)) * F.pow(2, 6 - step)
 
-    even_increase = float(budget) / F.sum("cost").over(Window.partitionBy())
-    limited = curves.withColumn("limit", F.greatest(F.lit(float(max_increase)), even_increase))
-    curve = F.struct("sales", "cost", "elasticity", "limit")
+    curve = F.struct("sales", "cost", "elasticity")
     steps = F.sequence(F.lit(0), F.lit(_BISECTION_STEPS))
-    level = limited.agg(F.sort_array(F.collect_list(curve)).alias("curves")).select(
+    level = curves.agg(F.sort_array(F.collect_list(curve)).alias("curves")).select(
         F.aggregate(steps, F.lit(0.0), narrow).alias("log_return")
     )
     allocation = spend_down_to(F.col("log_return"), curve)
-    return with_scalars(limited, level).select(*curves.columns, allocation.alias("allocation"))
+    return with_scalars(curves, level).select(*curves.columns, allocation.alias("allocation"))

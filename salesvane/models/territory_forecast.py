@@ -2,7 +2,8 @@
 
 One territory's months are too noisy to show a season: a single large order can double them. So
 trend and season are learned once from the order counts of all territories together, and only the
-level, revenue per expected company order, is learned per territory.
+level, revenue per expected company order, is learned per territory. Both use every earlier month,
+and give older ones less weight.
 """
 
 from collections.abc import Mapping
@@ -19,7 +20,9 @@ from salesvane.plans.relations import known_territories
 from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
 
-HISTORY_YEARS = 3
+# A month counts half as much after this many more: for the calendar, and for a level.
+CALENDAR_HALF_LIFE = 24
+LEVEL_HALF_LIFE = 9
 
 
 def fit_territory_forecast(
@@ -40,25 +43,30 @@ def fit_territory_forecast(
         .groupBy("territory_id", "month")
         .agg(F.count("*").alias("orders"), F.sum("total_due").alias("revenue"))
     )
-    recent = monthly.where(month.between(-12 * HISTORY_YEARS, -1))
-    calendar = _expected_orders(dict(recent.groupBy("month").agg(F.sum("orders")).collect()))
+    history = monthly.where(month < 0)
+    company_orders = dict(history.groupBy("month").agg(F.sum("orders")).collect())
+    oldest = min([-12, *company_orders])
+    calendar = _expected_orders(company_orders, np.arange(oldest, months))
 
+    territory, opened = Window.partitionBy("territory_id"), F.col("opened")
+    revenue, expected, weight = F.col("revenue").cast("double"), F.col("expected"), F.col("weight")
     series = (
-        monthly.where(month < 0)
-        .select("territory_id")
-        .distinct()
-        .withColumn("month", F.explode(F.sequence(F.lit(-12), F.lit(months - 1))))
+        history.groupBy("territory_id")
+        .agg(F.min(month).alias("opened"))
+        .withColumn("month", F.explode(F.sequence(F.least(opened, F.lit(-12)), F.lit(months - 1))))
         .join(monthly, ["territory_id", "month"], "left")
         .withColumn("revenue", money(or_zero("revenue")))
-        .withColumn("expected", F.get(F.lit(calendar), month + 12))
+        .withColumn("expected", F.get(F.lit(calendar), month - oldest))
+        .withColumn("weight", F.when(month.between(opened, -1), F.pow(2, month / LEVEL_HALF_LIFE)))
+        .withColumn("level", F.try_divide(revenue, expected))
+        .withColumn("weight_so_far", F.sum(weight).over(territory.orderBy("level")))
     )
-    territory = Window.partitionBy("territory_id")
-    past_revenue = F.when(month < 0, F.col("revenue").cast("double"))
-    past_expected = F.when(month < 0, F.col("expected"))
     # The mean is right on average and the median ignores freak months; the level is halfway.
-    mean = F.try_divide(F.sum(past_revenue).over(territory), F.sum(past_expected).over(territory))
-    median = F.percentile(F.try_divide(past_revenue, past_expected), 0.5).over(territory)
-    forecast = F.greatest((mean + median) / 2 * F.col("expected"), F.lit(0.0))
+    mean = F.try_divide(*(F.sum(weight * each).over(territory) for each in (revenue, expected)))
+    is_past_middle = F.col("weight_so_far") >= F.sum(weight).over(territory) / 2
+    series = series.withColumn("upper_level", F.when(is_past_middle, F.col("level")))
+    median = F.min("upper_level").over(territory)
+    forecast = F.greatest((mean + median) / 2 * expected, F.lit(0.0))
     predictions = series.select(
         "territory_id",
         F.add_months(F.lit(first_month), month).alias("order_month"),
@@ -69,21 +77,29 @@ def fit_territory_forecast(
     return publish_run(output, predictions, _quality)
 
 
-def _expected_orders(orders: Mapping[int, int]) -> list[float]:
-    """The company's orders in months -12 to 11: a straight trend times a seasonal factor."""
-    oldest = min(orders, default=-1)
-    years = -oldest // 12
-    if years == 0:
-        return [float(month >= oldest) for month in range(-12, 12)]
-    past = np.arange(-12 * years, 0).reshape(years, 12)
-    counts = np.vectorize(lambda month: orders.get(month, 0))(past)
-    slope = (counts[-1].mean() - counts[0].mean()) / max(12 * (years - 1), 1)
+def _expected_orders(orders: Mapping[int, int], months: np.ndarray) -> list[float]:
+    """The company's orders in the given months: a straight trend times a seasonal factor.
 
-    def trend(months: np.ndarray) -> np.ndarray:
-        return np.maximum(counts.mean() + slope * (months - past.mean()), counts.mean() / 10 + 1e-9)
+    The slope compares only like months of different years, so a part of a year cannot tilt it.
+    """
+    past = np.arange(min(orders, default=-1), 0)
+    counts = np.array([orders.get(month, 0) for month in past])
+    weights = 2.0 ** (past / CALENDAR_HALF_LIFE)
+    seen, season = np.unique(past % 12, return_inverse=True)
+
+    def seasonal_means(values: np.ndarray) -> np.ndarray:
+        return np.bincount(season, weights * values) / np.bincount(season, weights)
+
+    offsets = past - seasonal_means(past)[season]
+    slope = np.sum(weights * offsets * counts) / np.sum(weights * offsets**2) if len(past) > 12 else 0
+    level = seasonal_means(counts - slope * past).mean()
+
+    def trend(at: np.ndarray) -> np.ndarray:
+        return np.maximum(level + slope * at, np.average(counts, weights=weights) / 10 + 1e-9)
 
-    season = counts.sum(axis=0) / trend(past).sum(axis=0)
-    return (trend(np.arange(-12, 12)) * np.tile(season, 2)).tolist()
+    factors = np.ones(12)
+    factors[seen] = seasonal_means(counts) / seasonal_means(trend(past))
+    return (trend(months) * factors[months % 12]).tolist()
 
 
 def _quality(predictions: DataFrame) -> DataFrame:

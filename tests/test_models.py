@@ -6,6 +6,7 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from salesvane.models.category_propensity import fit_category_propensity, score_category_propensity
 from salesvane.models.clusters import fit_customer_clusters, score_customer_clusters
@@ -188,6 +189,30 @@ def test_offers_are_the_best_of_the_whole_catalogue(spark, awkward_folder, tmp_p
         assert list(scores.loc[customer, offers]) == pytest.approx(list(best), rel=1e-5)
 
 
+def test_three_hundred_product_lines_stay_apart(spark, shop, tmp_path):
+    # Buyers of line 1 go on to line 2, and twice as many buyers of line 256 go on to line 300.
+    baskets = {1: [1, 2], 2: [256, 300], 3: [256, 300], 4: [1], 5: [256]}
+    tables = shop.replacing(
+        subcategories=frame(spark, "subcategories", [(n, 1) for n in range(1, 301)]),
+        products=frame(spark, "products", [(n, "P", n, 1, 1) for n in range(1, 301)]),
+        sales_orders=frame(spark, "sales_orders", [(n, n, 1, "2024-01-01", 1) for n in baskets]),
+        order_lines=frame(spark, "order_lines", [(n, p, 1) for n in baskets for p in baskets[n]]),
+    )
+    offers = fit_recommendations(tables, HOLDOUT_START, str(tmp_path)).predictions()
+    assert sorted(rows(offers.where("offer_rank = 1 AND customer_id > 3"))) == [(4, 1, 2), (5, 1, 300)]
+
+
+def test_the_oldest_orders_move_the_forecast(tables, tmp_path):
+    in_2020 = F.year("order_date") == 2020
+    raised = F.when(in_2020, F.col("total_due") * 9).otherwise(F.col("total_due"))
+    orders = tables.sales_orders.withColumn("total_due", raised.cast("decimal(19,4)"))
+    before, after = (
+        np.array(sorted(rows(fit_territory_forecast(t, NEW_YEAR, str(tmp_path)).predictions())))[:, -1]
+        for t in (tables, tables.replacing(sales_orders=orders))
+    )
+    assert np.mean(after > before * 1.001) > 0.5
+
+
 def test_territory_forecast_beats_repeating_last_year(tables, folder, tmp_path):
     run = fit_territory_forecast(tables, NEW_YEAR, str(tmp_path), months=9)
     facts = """
@@ -250,3 +275,17 @@ def test_spend_response_recovers_a_known_curve_and_its_optimum(spark, shop):
     assert plan.allocation[3] == pytest.approx(250 * 20) and plan.allocation[[4, 5]].sum() == 0
     returns = plan.marginal_return
     assert returns[3] > returns[1] == pytest.approx(returns[2]) and returns[2] > returns[4]
+
+
+@pytest.mark.parametrize("budget", [1e7, 1e9])
+def test_no_transfer_between_territories_raises_the_expected_profit(tables, budget):
+    plan = optimal_spend(tables, AS_OF, budget).join(tables.territories, "territory_id")
+    figures = rows(plan.where("elasticity > 0"), "sales_ytd", "cost_ytd", "elasticity", "allocation")
+    sales, cost, elasticity, allocation = np.array(figures, float).T
+    assert allocation.sum() == pytest.approx(budget)
+    for giver in np.flatnonzero(allocation):
+        for share in (0.01, 1):
+            moved = allocation + share * allocation[giver] * np.eye(len(allocation))
+            moved[:, giver] -= share * allocation[giver]
+            outcomes = (sales * (1 + moved / cost) ** elasticity).sum(axis=1)
+            assert outcomes.max() <= outcomes[giver] * (1 + 1e-12)
