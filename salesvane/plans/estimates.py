@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesvane.functions.dates import calendar_year
@@ -47,12 +47,20 @@ def reach_estimates(sketches: DataFrame) -> DataFrame:
         "territory_id",
         "order_year",
         "line_count",
-        F.hll_sketch_estimate("customers").alias("customer_estimate"),
-        F.hll_sketch_estimate("products").alias("product_estimate"),
-        F.hll_sketch_estimate(customers_to_date).alias("customer_estimate_to_date"),
+        _distinct_estimate(F.col("customers")).alias("customer_estimate"),
+        _distinct_estimate(F.col("products")).alias("product_estimate"),
+        _distinct_estimate(customers_to_date).alias("customer_estimate_to_date"),
     )
 
 
+def _distinct_estimate(sketch: Column) -> Column:
+    """The estimate that follows from the sketch's registers, and so from the set of values alone.
+
+    A sketch also keeps a running estimate, which depends on their order. A union discards that.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def order_value_percentiles(tables: SalesTables) -> DataFrame:
     """The three quartiles of order value per territory and year, without sorting the orders."""
     points = {"p25": 0.25, "p50": 0.5, "p75": 0.75}

@@ -5,9 +5,10 @@ from decimal import Decimal
 
 import pytest
 
-from salesvane.plans.estimates import order_value_percentiles
+from salesvane.plans.estimates import order_value_percentiles, reach_estimates, reach_sketches
 from salesvane.queries import estimates
 from salesvane.queries.shared_sql import ACCOUNTS
+from salesvane.sources.tables import SalesTables
 from tests.small_tables import frame
 from tests.support import assert_same_rows, rows, sample_folder, sql_rows
 
@@ -36,6 +37,18 @@ def test_reach(spark, folder):
         assert estimated[3:] == pytest.approx(counted[3:], rel=0.05, abs=2)
 
 
+def test_repeating_lines_changes_no_reach_estimate(spark):
+    tables = SalesTables.from_folder(spark, sample_folder("sf0.1"))
+    lines = tables.order_lines
+    some = lines.where("product_id % 7 = 0")
+
+    def estimated(order_lines):
+        sketches = reach_sketches(tables.replacing(order_lines=order_lines))
+        return sorted(rows(reach_estimates(sketches).drop("line_count")))
+
+    assert estimated(lines) == estimated(lines.union(lines)) == estimated(some.union(lines))
+
+
 def test_order_value_percentiles(spark, folder):
     groups = """
         SELECT territory_id, year(order_date), list(total_due ORDER BY total_due)
