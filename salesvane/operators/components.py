@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesvane.operators.joins import skew_safe_join
 from salesvane.session import rows_per_task
 from salesvane.sources.staging import stage
 
@@ -42,14 +43,14 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its parent to the parent's own lowest parent."""
     grandparents = _lowest_parents(links).withColumnRenamed("node", "parent")
-    moved = links.join(grandparents, "parent", "left")
+    moved = skew_safe_join(links, grandparents, ["parent"], "left", spread_by=["node"])
     return moved.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its other parents, to its lowest parent."""
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    relinked = links.join(_lowest_parents(links), "node")
+    relinked = skew_safe_join(links, _lowest_parents(links), ["node"], spread_by=["parent"])
     return relinked.select(child.alias("node"), F.col("lowest").alias("parent")).distinct()
 
 

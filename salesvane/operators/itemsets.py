@@ -1,87 +1,70 @@
-"""Frequent sets of any size, over a small vocabulary of items and any number of baskets.
+"""Frequent sets of any size, over any number of baskets.
 
-Sets grow by one item per scan. Each task counts the extensions of the last scan's frequent sets in
-its own baskets, and only those counts are shuffled. MLlib's FP-growth would instead gather all the
-baskets of an item into one task's memory, which fails when there are a few dozen items.
+Sets grow by one item per level, and every level stays a table. A *holder* is a set together with
+the higher items, its ``tail``, of a basket that contains it. Equal holders are one weighted row, and
+a tail keeps only the items that extended the set's parent frequently, so the holders soon dwindle.
+MLlib's FP-growth would instead gather all the baskets of an item into one task's memory.
 """
 
-import itertools
-from collections.abc import Iterator, Sequence
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesvane.sources.staging import stage
+from salesvane.operators.joins import skew_safe_join
+from salesvane.sources.staging import self_contained, stage
 
-# The largest vocabulary, and the most counters that one scan gives a task. More take further scans.
-MAX_ITEMS = 10_000
-MAX_COUNTERS = 4_000_000
+# A set's frequent extensions are remembered as hashes in this range, however many there are.
+_SLOTS = 1024
 
 
-def frequent_itemsets(
-    baskets: DataFrame, min_baskets: int, max_counters: int = MAX_COUNTERS
-) -> DataFrame:
+@self_contained
+def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     """Every ascending ``itemset`` that at least ``min_baskets`` ``baskets`` contain.
 
-    The input has one row per basket, with its distinct integer ``items`` as an array.
+    The input has one row per basket, with its distinct ``items`` as an array.
     """
-
-    def frequent(counts: DataFrame) -> DataFrame:
-        totals = counts.groupBy("itemset").agg(F.sum("baskets").alias("baskets"))
-        return stage(totals.where(F.col("baskets") >= min_baskets))
-
-    baskets = stage(baskets).select("items")
-    singles = baskets.select(F.explode("items").alias("item"))
-    levels = [frequent(singles.select(F.array("item").alias("itemset"), F.lit(1).alias("baskets")))]
-    vocabulary = np.sort([row.itemset[0] for row in levels[0].take(MAX_ITEMS + 1)])
-    if len(vocabulary) > MAX_ITEMS:
-        raise ValueError(f"over {MAX_ITEMS} items are frequent; raise min_baskets")
-
-    prefixes_per_scan = max(1, max_counters // max(1, len(vocabulary)))
+    holders = baskets.select(
+        F.slice("items", 1, 0).alias("itemset"),
+        F.sort_array("items").alias("tail"),
+        F.lit(1).alias("baskets"),
+    )
+    weight, levels = F.sum("baskets").alias("baskets"), []
     while True:
-        prefixes = (row.itemset for row in levels[-1].toLocalIterator())
-        scans = [
-            _count_extensions(baskets, vocabulary, some)
-            for some in itertools.batched(prefixes, prefixes_per_scan)
-        ]
-        if not scans:
-            return reduce(DataFrame.union, levels)
-        levels.append(frequent(reduce(DataFrame.union, scans)))
+        holders = stage(holders.groupBy("itemset", "tail").agg(weight))
+        level = stage(
+            holders.select("itemset", F.explode("tail").alias("item"), "baskets")
+            .groupBy("itemset", "item")
+            .agg(weight)
+            .where(F.col("baskets") >= min_baskets)
+        )
+        levels.append(level)
+        if level.isEmpty():
+            break
+        holders = _holders_of_extensions(holders, level)
+    extended = F.array_append("itemset", F.col("item")).alias("itemset")
+    return reduce(DataFrame.union, levels).select(extended, "baskets")
 
 
-def _count_extensions(
-    baskets: DataFrame, vocabulary: np.ndarray, prefixes: Sequence[list[int]]
-) -> DataFrame:
-    """Per task, how many baskets hold each prefix together with each higher item."""
-    places = np.searchsorted(vocabulary, prefixes)
+def _holders_of_extensions(holders: DataFrame, level: DataFrame) -> DataFrame:
+    """Move each frequent item of a tail into the set, leaving the frequent ones above it.
 
-    def basket_bits(items: pa.ListArray) -> np.ndarray:
-        """One row per vocabulary item, with one bit per basket."""
-        values, owners = items.flatten().to_numpy(), items.value_parent_indices().to_numpy()
-        known = np.isin(values, vocabulary)
-        holds = np.zeros((len(vocabulary), (len(items) // 64 + 1) * 64), dtype=bool)
-        holds[np.searchsorted(vocabulary, values[known]), owners[known]] = True
-        return np.packbits(holds, axis=1).view(np.uint64)
+    A rare item that shares a slot with a frequent one is carried along, and counted out in its turn.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(places), len(vocabulary)), dtype=np.int64)
-        for batch in batches:
-            bits = basket_bits(batch["items"])
-            for counters, prefix in zip(counts, places):
-                higher = slice(prefix[-1] + 1, None)
-                with_prefix = bits[higher] & np.bitwise_and.reduce(bits[prefix])
-                counters[higher] += np.bitwise_count(with_prefix).sum(axis=1, dtype=np.int64)
-        prefix, item = np.nonzero(counts)
-        itemsets = vocabulary[np.column_stack([places[prefix], item])]
-        offsets = np.arange(len(itemsets) + 1, dtype=np.int32) * itemsets.shape[1]
-        yield pa.record_batch(
-            {
-                "itemset": pa.ListArray.from_arrays(offsets, itemsets.ravel()),
-                "baskets": counts[prefix, item],
-            }
+    def slot(item: Column) -> Column:
+        return F.hash(item).bitwiseAND(_SLOTS - 1)
+
+    extensions = level.groupBy("itemset").agg(F.collect_set(slot(F.col("item"))).alias("slots"))
+    promising = F.filter("tail", lambda item: F.array_contains("slots", slot(item)))
+    return (
+        skew_safe_join(holders, extensions, ["itemset"], spread_by=["tail"])
+        .select("itemset", promising.alias("tail"), "baskets")
+        .select("*", F.posexplode_outer("tail").alias("place", "item"))
+        .where(F.col("place") + 1 < F.size("tail"))
+        .select(
+            F.array_append("itemset", F.col("item")).alias("itemset"),
+            F.slice("tail", F.col("place") + 2, F.size("tail")).alias("tail"),
+            "baskets",
         )
-
-    return baskets.mapInArrow(count, "itemset array<long>, baskets long")
+    )

@@ -1,22 +1,28 @@
 """Exact counts of the item pairs that share many baskets.
 
-Forming the pairs of every basket is quadratic in the largest one, so baskets go three ways:
+Forming the pairs of every basket is quadratic in the largest one. So rare items are dropped first,
+and what is left of the baskets goes three ways:
 
 * An ordinary basket is a short array. Its pairs are counted in the task that holds it.
-* The ``min_baskets - 1`` largest wide baskets form no pairs at all. A pair that reaches the
-  minimum must also meet in some other basket, so these only add to the counts of pairs found there.
-* Any further wide basket is cut down to its frequent items and matched in tiles across tasks.
+* An item is *exempt* from pairing in the ``min_baskets - 1`` largest of its wide baskets. A pair
+  that reaches the minimum still meets in the smallest basket it shares, and the meetings that it was
+  spared are then looked up.
+* The items that remain in a wide basket are matched in tiles across tasks.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesvane.operators.joins import tiled_join
-from salesvane.sources.staging import stage
+from salesvane.functions.numbers import or_zero
+from salesvane.operators.joins import find_hot_keys, salted_join, skew_safe_join, tiled_join
+from salesvane.sources.staging import self_contained, stage
 
 MAX_ORDINARY_BASKET = 256
 
+_PAIR = ["item", "other_item"]
 
+
+@self_contained
 def frequent_pairs(
     members: DataFrame, min_baskets: int, max_ordinary: int = MAX_ORDINARY_BASKET
 ) -> DataFrame:
@@ -27,57 +33,78 @@ def frequent_pairs(
     """
     if min_baskets < 1:
         raise ValueError(f"min_baskets must be at least 1, not {min_baskets}")
+    members = stage(members.select("basket", "item").distinct())
+    all_baskets = members.select("basket").distinct().count()
+    counts = members.groupBy("item").agg(F.count("*").alias("baskets"))
+    items = stage(counts.where(F.col("baskets") >= min_baskets))
+    members = stage(skew_safe_join(members, items, ["item"], "left_semi", spread_by=["basket"]))
+
     wide = stage(members.groupBy("basket").count().where(F.col("count") > max_ordinary))
-    wide_count = wide.count()
-    ordinary = stage(
-        members.join(wide, "basket", "left_anti")
-        .groupBy("basket")
-        .agg(F.sort_array(F.collect_set("item")).alias("items"))
-    )
-    held = ordinary.select("basket", F.explode("items").alias("item"))
-    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-    meetings = ordinary.select("items", F.posexplode("items").alias("place", "item")).select(
-        "item", F.explode(later_items).alias("other_item")
-    )
+    ordinary = skew_safe_join(members, wide, ["basket"], "left_anti", spread_by=["item"])
+    in_wide = stage(skew_safe_join(members, wide, ["basket"], spread_by=["item"]))
+    turn = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "basket"))
+    exempt = stage(in_wide.withColumn("turn", turn).where(F.col("turn") < min_baskets))
+    rest = stage(in_wide.drop("count").join(exempt, ["basket", "item"], "left_anti"))
 
-    widest = []
-    if wide_count:
-        by_size = wide.orderBy(F.desc("count"), "basket")
-        widest = [row.basket for row in by_size.take(min_baskets - 1)]
-        wide_members = stage(members.join(wide, "basket", "left_semi").distinct())
-        held = held.unionByName(wide_members)
-    in_widest = F.col("basket").isin(widest)
-    items = stage(
-        held.groupBy("item")
-        .agg(F.count("*").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-        .join(
-            held.where(in_widest).groupBy("item").agg(F.collect_list("basket").alias("widest")),
-            "item",
-            "left",
-        )
-    )
-    if wide_count > len(widest):
-        rest = stage(wide_members.where(~in_widest).join(items, "item", "left_semi"))
+    meetings = _pairs_within_baskets(ordinary)
+    if has_rest := not rest.isEmpty():
         others = rest.withColumnRenamed("item", "other_item")
         tiles = tiled_join(rest, others, "basket", max_ordinary)
         meetings = meetings.unionByName(tiles.where("item < other_item").drop("basket"))
 
+    spared = exempt.groupBy("item").agg(F.collect_list("basket").alias("exempt"))
+    paired_in_wide = rest.select("item", F.lit(True).alias("has_rest")).distinct()
+    items = stage(items.join(spared, "item", "left").join(paired_in_wide, "item", "left"))
     other_items = items.toDF(*(f"other_{name}" for name in items.columns))
-    in_both_widest = F.coalesce(F.array_size(F.array_intersect("widest", "other_widest")), F.lit(0))
-    return (
-        meetings.groupBy("item", "other_item")
+    hot_items = find_hot_keys(members, ["item"])["item"]
+    both_exempt = or_zero(F.array_size(F.array_intersect("exempt", "other_exempt")))
+    pairs = (
+        meetings.groupBy(*_PAIR)
         .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= min_baskets - len(widest))
-        .join(items, "item")
-        .join(other_items, "other_item")
-        .select(
-            "item",
-            "other_item",
-            (F.col("together") + in_both_widest).alias("together"),
-            "baskets",
-            "other_baskets",
-            F.lit(ordinary.count() + wide_count).cast("long").alias("all_baskets"),
-        )
-        .where(F.col("together") >= min_baskets)
+        .where(F.col("together") >= min_baskets - wide.count())
+        .transform(salted_join, items, "item", "inner", hot_items, _PAIR)
+        .transform(salted_join, other_items, "other_item", "inner", hot_items, _PAIR)
+        .withColumn("together", F.col("together") + both_exempt)
+    )
+    if has_rest:
+        pairs = _add_one_sided_meetings(pairs, rest, min_baskets)
+    return pairs.where(F.col("together") >= min_baskets).select(
+        *_PAIR,
+        "together",
+        "baskets",
+        "other_baskets",
+        F.lit(all_baskets).cast("long").alias("all_baskets"),
+    )
+
+
+def _pairs_within_baskets(members: DataFrame) -> DataFrame:
+    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
+    return (
+        members.groupBy("basket")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .select("items", F.posexplode("items").alias("place", "item"))
+        .select("item", F.explode(later_items).alias("other_item"))
+    )
+
+
+def _add_one_sided_meetings(pairs: DataFrame, rest: DataFrame, min_baskets: int) -> DataFrame:
+    """Count the baskets in which one item of a pair was exempt and the other is in ``rest``."""
+
+    def to_look_up(exempt: str, item: str, has_rest: str) -> Column:
+        members = F.transform(exempt, lambda b: F.struct(b.alias("basket"), F.col(item).alias("held")))
+        return F.coalesce(F.when(F.col(has_rest), members), F.array())
+
+    doubts = F.concat(
+        to_look_up("exempt", "other_item", "other_has_rest"),
+        to_look_up("other_exempt", "item", "has_rest"),
+    )
+    hopeful = pairs.withColumn("doubts", doubts).drop("exempt", "other_exempt")
+    hopeful = stage(hopeful.where(F.col("together") + F.size("doubts") >= min_baskets))
+    found = (
+        hopeful.select(*_PAIR, F.inline("doubts"))
+        .join(rest.withColumnRenamed("item", "held"), ["basket", "held"], "left_semi")
+        .groupBy(*_PAIR)
+        .count()
     )
+    together = F.col("together") + or_zero("count")
+    return hopeful.join(found, _PAIR, "left").withColumn("together", together)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesvane.functions.numbers import Number, exact
-from salesvane.operators.joins import tiled_join
+from salesvane.operators.joins import skew_safe_join, tiled_join
 from salesvane.operators.ranking import numbered
 from salesvane.sources.staging import stage
 
@@ -40,7 +40,8 @@ def similar_sets(
     members = stage(members.distinct())
     owners = stage(_identify_sets(members, min_size))
     sets = owners.where(F.col("owner") == F.col("set_id"))
-    entries = stage(members.join(sets, "owner").select("set_id", "size", *_BITMAP, "item"))
+    held = skew_safe_join(members, sets, ["owner"], spread_by=["item"])
+    entries = stage(held.select("set_id", "size", *_BITMAP, "item"))
 
     matches = _count_shared(_candidates(entries, wanted), entries, chunk_items).where(
         _is_enough(F.col("shared"), F.col("sizes"), wanted)
@@ -78,13 +79,14 @@ def _identify_sets(members: DataFrame, min_size: int) -> DataFrame:
     )
     identity = ["size", "high", "low"]
     lowest = described.groupBy(*identity).agg(F.min("owner").alias("set_id"))
-    return described.join(lowest, identity).drop("high", "low")
+    return skew_safe_join(described, lowest, identity, spread_by=["owner"]).drop("high", "low")
 
 
 def _candidates(entries: DataFrame, wanted: Fraction) -> DataFrame:
     """Pairs of sets that may be similar. The ``other_`` one is at least as large."""
     frequencies = entries.groupBy("item").agg(F.count("*").alias("frequency"))
-    rarest_first = numbered(entries.join(frequencies, "item"), ["frequency", "item"], ["set_id"])
+    counted = skew_safe_join(entries, frequencies, ["item"], spread_by=["set_id"])
+    rarest_first = numbered(counted, ["frequency", "item"], ["set_id"])
 
     # If this is the rarest item two sets share, they share at most the items from here on.
     size, remaining = F.col("size"), F.col("remaining")

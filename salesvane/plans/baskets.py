@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from salesvane.functions.numbers import Number, exact
 from salesvane.operators.components import connected_components
 from salesvane.operators.itemsets import frequent_itemsets
+from salesvane.operators.joins import skew_safe_join
 from salesvane.operators.pairs import frequent_pairs
 from salesvane.operators.similarity import similar_sets
 from salesvane.plans.relations import customer_orders, product_lines, with_orders
@@ -47,7 +48,7 @@ def bundle_groups(tables: SalesTables, min_orders: int = 5, min_share: Number =
         .where(F.col("both_orders") >= larger_count * exact(min_share))
         .select("product_id", "other_product_id")
     )
-    groups = connected_components(links, *links.columns).toDF("product_id", "group_id")
+    groups = stage(connected_components(links, *links.columns).toDF("product_id", "group_id"))
     group_sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
     link_counts = (
         links.select(F.explode(F.array(*links.columns)).alias("product_id"))
@@ -55,8 +56,8 @@ def bundle_groups(tables: SalesTables, min_orders: int = 5, min_share: Number =
         .agg(F.count("*").alias("link_count"))
     )
     return (
-        groups.join(link_counts, "product_id")
-        .join(stage(group_sizes), "group_id")
+        skew_safe_join(groups, group_sizes, ["group_id"], spread_by=["product_id"])
+        .join(link_counts, "product_id")
         .select("product_id", "group_id", "group_size", "link_count")
     )
 

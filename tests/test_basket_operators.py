@@ -9,14 +9,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from salesvane.operators import joins
 from salesvane.operators.components import connected_components
 from salesvane.operators.itemsets import frequent_itemsets
-from salesvane.operators.joins import find_hot_keys, salted_join, tiled_join
+from salesvane.operators.joins import find_hot_keys, salted_join, skew_safe_join, tiled_join
 from salesvane.operators.pairs import frequent_pairs
 from salesvane.operators.similarity import similar_sets
 from salesvane.session import ROWS_PER_TASK_SETTING
 from tests.support import assert_same_rows, rows
 
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
+
 
 def two_columns(spark, pairs: list[tuple], first: str, second: str):
     return spark.createDataFrame(pa.table(dict(zip((first, second), map(list, zip(*pairs))))))
@@ -40,12 +43,7 @@ def test_a_salted_join_equals_a_join(spark, how):
 def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, settings, spread_by):
     facts = spark.range(0, 90_000, 1, 60).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
     dimension = spark.range(90_000).toDF("key")
-    shuffled = {
-        ROWS_PER_TASK_SETTING: 1_000,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.enabled": "false",
-    }
-    with settings(shuffled):
+    with settings({**AS_IF_LARGE, ROWS_PER_TASK_SETTING: 1_000}):
         hot = find_hot_keys(facts, ["id", "key"])
         joined = salted_join(facts, dimension, "key", "inner", hot["key"], spread_by)
         loads = rows(joined.groupBy(F.spark_partition_id().alias("task")).count())
@@ -53,6 +51,33 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread(spark, settings, spr
     assert max(load for _, load in loads) < 90_000 / 5
 
 
+def test_a_hot_key_of_any_type_is_spread_without_being_named(spark, settings):
+    names = "if(id % 3 = 0, 'hot', string(id)) AS name"
+    facts = spark.range(0, 90_000, 1, 4).selectExpr("id AS _lane", names, "array(1) AS part")
+    dimension = facts.groupBy("name", "part").count()
+    with settings({**AS_IF_LARGE, ROWS_PER_TASK_SETTING: 1_000}):
+        joined = skew_safe_join(facts, dimension, ["name", "part"], spread_by=["_lane"])
+        loads = dict(rows(joined.groupBy(F.spark_partition_id().alias("task")).count()))
+    assert joined.columns == ["name", "part", "_lane", "count"]
+    assert sum(loads.values()) == 90_000 and max(loads.values()) < 90_000 / 5
+
+
+def test_an_item_that_everybody_holds_is_spread_when_sets_are_compared(spark, settings, monkeypatch):
+    def watched(facts, dimension, keys, *others):
+        joined = join_in_lanes(facts, dimension, keys, *others)
+        if keys == ["item"]:
+            placed = joined.select("item", F.spark_partition_id().alias("task"))
+            tasks.update(task for item, task in rows(placed) if item == -1)
+        return joined
+
+    join_in_lanes, tasks = joins._join_in_lanes, Counter()
+    monkeypatch.setattr(joins, "_join_in_lanes", watched)
+    with settings({**AS_IF_LARGE, ROWS_PER_TASK_SETTING: 100}):
+        found = similar_sets(members(spark, [[-1, n, n + 999] for n in range(900)], "owner"), 0.5)
+        assert found.isEmpty()
+    assert tasks.total() == 900 and max(tasks.values()) < 900 / 3
+
+
 def test_tiled_join_equals_a_join(spark):
     draw = random.Random(2)
     left, right = (
@@ -88,6 +113,15 @@ def test_a_basket_holding_the_whole_catalogue_counts_without_being_paired(spark)
     assert rows(found.groupBy("together").count()) == [(2, 100_000)]
 
 
+def test_many_giant_baskets_count_without_being_paired(spark):
+    # Twenty disjoint baskets of 100,000 frequent items hold a hundred billion pairs.
+    items = spark.range(2_000_000).toDF("item")
+    giants = items.selectExpr("-1 - item DIV 100000 AS basket", "item")
+    twos = items.selectExpr("item DIV 2 AS basket", "item")
+    found = frequent_pairs(giants.union(twos), min_baskets=2)
+    assert rows(found.groupBy("together").count()) == [(2, 1_000_000)]
+
+
 @pytest.mark.parametrize("edges_per_task", [1_000_000, 10])
 def test_connected_components(spark, settings, edges_per_task):
     draw = random.Random(4)
@@ -105,8 +139,8 @@ def test_connected_components(spark, settings, edges_per_task):
     assert_same_rows(found, [(n, min(part)) for part in (chain, star, ring) for n in part])
 
 
-@pytest.mark.parametrize("max_counters", [1_000_000, 300])
-def test_frequent_itemsets(spark, max_counters):
+@pytest.mark.parametrize("large", [{}, {**AS_IF_LARGE, ROWS_PER_TASK_SETTING: 10}], ids=bool)
+def test_frequent_itemsets(spark, settings, large):
     draw = random.Random(5)
     items = [2, 3, 5, 10, 11, 100, -4, 2**40]
     baskets = [draw.sample(items, draw.randint(1, 5)) for _ in range(200)]
@@ -117,12 +151,19 @@ def test_frequent_itemsets(spark, max_counters):
         for size in range(1, len(basket) + 1)
         for subset in itertools.combinations(sorted(basket), size)
     )
-    found = frequent_itemsets(spark.createDataFrame(pa.table({"items": baskets})), 5, max_counters)
+    with settings(large):
+        found = frequent_itemsets(spark.createDataFrame(pa.table({"items": baskets})), 5)
     assert sorted((tuple(s), n) for s, n in rows(found)) == sorted(
         (subset, n) for subset, n in counts.items() if n >= 5
     )
 
 
+def test_frequent_itemsets_over_a_large_vocabulary(spark):
+    baskets = spark.range(30_000).selectExpr("array(id DIV 2, -1 - id DIV 2) AS items")
+    sizes = frequent_itemsets(baskets, 2).groupBy(F.size("itemset")).count()
+    assert sorted(rows(sizes)) == [(1, 30_000), (2, 15_000)]
+
+
 @pytest.mark.parametrize(("threshold", "chunk_items"), [(0.5, 4096), (0.3, 5)])
 def test_similar_sets(spark, threshold, chunk_items):
     draw = random.Random(6)
