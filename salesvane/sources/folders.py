@@ -14,6 +14,9 @@ from pyspark.sql import SparkSession
 
 VERSION = "version"
 
+# This empty file marks a folder that ``republish`` wrote.
+_BUILD_MARK = "_republished"
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
@@ -33,13 +36,14 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def file_stamp(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """A file's length and time of last change; ``None`` if the path is not a single file."""
+def stamp(spark: SparkSession, path: str) -> tuple[int, int, int] | None:
+    """The bytes, files and time of last change of a file or folder; ``None`` if there is none."""
     file_system, location = hadoop_path(spark, path)
-    if not file_system.isFile(location):
+    if not file_system.exists(location):
         return None
-    status = file_system.getFileStatus(location)
-    return status.getLen(), status.getModificationTime()
+    content = file_system.getContentSummary(location)
+    changed_at = file_system.getFileStatus(location).getModificationTime()
+    return content.getLength(), content.getFileCount(), changed_at
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -73,6 +77,29 @@ def publish(spark: SparkSession, path: str) -> Iterator[str]:
         raise
 
 
+@contextmanager
+def republish(spark: SparkSession, path: str) -> Iterator[str]:
+    """Like ``publish``, for an output whose newest build must always lie under the same path.
+
+    The build before is set aside in the hidden folder ``.<name>.superseded`` beside it, for a
+    retention job to remove. A folder that holds anything but such a build is left alone.
+    """
+    file_system, target = hadoop_path(spark, path)
+    parent, name = posixpath.split(path.rstrip("/"))
+    is_there = file_system.exists(target)
+    if is_there and len(file_system.listStatus(target)) and not exists(spark, f"{path}/{_BUILD_MARK}"):
+        raise FileExistsError(f"{path} holds files that this job did not write")
+    with publish(spark, path) as draft:
+        yield draft
+        write_text(spark, f"{draft}/{_BUILD_MARK}", "")
+        if is_there:
+            shelf = posixpath.join(parent, f".{name}.superseded")
+            number = max(versions(spark, shelf), default=-1) + 1
+            _, aside = hadoop_path(spark, version_path(shelf, number))
+            if not (file_system.mkdirs(aside.getParent()) and file_system.rename(target, aside)):
+                raise OSError(f"could not set {path} aside")
+
+
 def version_path(folder: str, version: int) -> str:
     """Where one version of ``folder`` lies."""
     return f"{folder}/{VERSION}={version}"

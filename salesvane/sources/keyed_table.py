@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesvane.sources import folders
+from salesvane.sources.key_ranges import near_keys
 
 REMOVED = "removed"
 
+_NOTE_FILE = "_note.txt"
+
 # Changes are folded into a new snapshot once there are this many and they weigh this share of the
 # old one, which keeps the cost of rewriting in proportion to what changed; or once there are many.
 FOLD_AFTER_VERSIONS = 8
@@ -22,7 +25,7 @@ class KeyedTable:
 
     Each write is one folder with a rising version number, and costs only the rows it changes.
     Writing the current version again does nothing, which is what makes a replayed micro-batch or a
-    repeated job harmless.
+    repeated job harmless. Its files divide the range of the first key column, an integer.
     """
 
     def __init__(self, spark: SparkSession, folder: str, columns: str, key: Sequence[str]):
@@ -40,13 +43,15 @@ class KeyedTable:
     def read(self, at: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The rows now, or as they stood at an earlier version.
 
-        ``matching`` holds some of the key columns, and limits the rows to those values. It applies
-        before the changes are merged in, so a lookup of few keys scans the table but never
-        shuffles it.
+        ``matching`` holds the first key column or more, and limits the rows to those values. Only
+        the key ranges that it touches are read, so a lookup of few keys costs little.
         """
+        in_reach = None if matching is None else near_keys(matching, self.key[0])
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+            if matching is None:
+                return rows
+            return rows.where(in_reach).join(matching, matching.columns, "left_semi")
 
         base = max(self._versions(self._snapshots, through=at), default=None)
         paths = [] if base is None else [folders.version_path(self._snapshots, base)]
@@ -70,7 +75,12 @@ class KeyedTable:
         if self.version() is None:
             self._publish(rows.to(self.schema), self._snapshots, version)
 
-    def upsert(self, rows: DataFrame, version: int) -> None:
+    def note(self) -> str:
+        """The text that was written with the newest version, if any."""
+        path = f"{folders.version_path(self._changes, self.version())}/{_NOTE_FILE}"
+        return folders.read_text(self.spark, path) if folders.exists(self.spark, path) else ""
+
+    def upsert(self, rows: DataFrame, version: int, note: str = "") -> None:
         """Set the given rows, one per key. A row whose ``removed`` column is true is deleted."""
         current = self.version()
         if current is not None and version < current:
@@ -79,7 +89,7 @@ class KeyedTable:
             return
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
-        self._publish(rows.select(*typed, removed.alias(REMOVED)), self._changes, version)
+        self._publish(rows.select(*typed, removed.alias(REMOVED)), self._changes, version, note)
         if self._should_fold():
             self._publish(self.read(), self._snapshots, version)
 
@@ -118,9 +128,11 @@ class KeyedTable:
             changes = changes.withColumn("_age", F.row_number().over(by_age)).where("_age = 1")
         return changes.select(*self.schema.names, REMOVED)
 
-    def _publish(self, rows: DataFrame, folder: str, version: int) -> None:
+    def _publish(self, rows: DataFrame, folder: str, version: int, note: str = "") -> None:
         with folders.publish(self.spark, folders.version_path(folder, version)) as draft:
-            rows.write.parquet(draft)
+            rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key).write.parquet(draft)
+            if note:
+                folders.write_text(self.spark, f"{draft}/{_NOTE_FILE}", note)
 
     def _should_fold(self) -> bool:
         def size(folder: str, versions: Sequence[int]) -> int:

@@ -8,34 +8,47 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from salesvane.sources.folders import file_stamp
+from salesvane.sources import folders
+from salesvane.sources.footers import check_files
 from salesvane.sources.schemas import SALES_TABLES, SCHEMAS, check_schema
 
-_file_schemas: dict[tuple[str, tuple[int, int]], StructType] = {}
+# Per path, its stamp when its files were last checked, and the schema found.
+_checked_tables: dict[str, tuple[tuple, StructType]] = {}
 
 
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Open a table. Finding a schema costs a Spark job, so an unchanged file's is remembered."""
-    stamp = file_stamp(spark, path)
-    if (path, stamp) in _file_schemas:
-        return spark.read.schema(_file_schemas[path, stamp]).parquet(path)
+def _read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Open a table and check all its files. That costs Spark jobs, so it is redone only on change."""
+    path = f"{folder}/{name}.parquet"
+    stamp = folders.stamp(spark, path)
+    checked_at, schema = _checked_tables.get(path, (None, None))
+    if stamp and stamp == checked_at:
+        return spark.read.schema(schema).parquet(path)
     table = spark.read.parquet(path)
-    if stamp:
-        _file_schemas[path, stamp] = table.schema
+    check_schema(name, table.schema)
+    if len(files := table.inputFiles()) > 1:
+        check_files(spark, name, files)
+    _checked_tables[path] = stamp, table.schema
     return table
 
 
+def table_files(spark: SparkSession, folder: str, name: str) -> set[str]:
+    """The URIs of the files that ``<folder>/<name>.parquet`` has at this moment."""
+    return set(spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet").inputFiles())
+
+
 class SalesTables:
     """The source tables. Each is opened, and checked against its schema, when first used."""
 
     def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]):
         self.spark = spark
         self._open_table = open_table
+        # The lines joined to their orders, where a job has written that for several analyses.
+        self.sold_lines: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
         """Read ``<folder>/<table>.parquet``, which may be one file or a folder of files."""
-        return cls(spark, lambda name: _read_parquet(spark, f"{folder}/{name}.parquet"))
+        return cls(spark, lambda name: _read_parquet(spark, folder, name))
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, database: str) -> Self:
@@ -110,7 +123,7 @@ def read_table_stream(
 ) -> DataFrame:
     """``<folder>/<name>.parquet`` as a stream with its declared schema. It may still be empty."""
     try:
-        check_schema(name, _read_parquet(spark, f"{folder}/{name}.parquet").schema)
+        _read_parquet(spark, folder, name)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

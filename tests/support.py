@@ -42,6 +42,15 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """How many rows the Parquet reader delivers for a query. Adaptive execution must be off."""
+    fresh = df.select("*")
+    fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(n) for n in range(leaves.size()))
+    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(1, v) if v is not None and not isinstance(v, float) else (0, 0) for v in row]
     return exact, [float(f"{v:.6g}") for v in row if isinstance(v, float)]

@@ -12,9 +12,10 @@ from salesvane import SalesTables, SchemaError
 from salesvane.plans import reports
 from salesvane.sources import folders
 from salesvane.sources.keyed_table import FOLD_AFTER_VERSIONS, KeyedTable
-from salesvane.sources.staging import shared_folder, stage
+from salesvane.sources.staging import discard, self_contained, shared_folder, stage
 from salesvane.sources.tables import read_table_stream
-from tests.support import rows
+from tests.small_tables import add_file
+from tests.support import rows, rows_scanned
 
 
 def test_a_missing_column_or_wrong_type_stops_a_report(spark, shop, tmp_path):
@@ -36,6 +37,31 @@ def test_a_file_that_is_replaced_is_checked_again(spark, tmp_path):
         rows(SalesTables.from_folder(spark, str(tmp_path)).customers)
 
 
+@pytest.mark.parametrize(
+    ("second_file", "problem"),
+    [({}, "store_id is missing"), ({"store_id": ["7"]}, "store_id is string")],
+)
+def test_every_file_of_a_folder_is_checked(spark, tmp_path, second_file, problem):
+    folder = tmp_path / "with space"
+    add_file(folder, "customers", [(1, None)])
+    add_file(folder, "customers", [(2, 7)])
+    assert SalesTables.from_folder(spark, str(folder)).customers.count() == 2
+    broken = pa.table({"customer_id": [3], **second_file})
+    pq.write_table(broken, folder / "customers.parquet" / "part-9.parquet")
+    with pytest.raises(SchemaError, match=f"{problem}.*part-9"):
+        SalesTables.from_folder(spark, str(folder)).customers.count()
+    with pytest.raises(SchemaError, match=problem):
+        read_table_stream(spark, str(folder), "customers")
+
+
+def test_files_are_checked_on_a_file_system_that_only_spark_can_open(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./in", tmp_path.as_uri())
+    add_file(tmp_path, "customers", [(1, None)])
+    pq.write_table(pa.table({"customer_id": [3]}), tmp_path / "customers.parquet" / "part-9.parquet")
+    with pytest.raises(SchemaError, match="store_id is missing.*part-9"):
+        SalesTables.from_folder(spark.newSession(), "viewfs://test/in").customers.count()
+
+
 def test_a_report_needs_only_the_tables_it_reads(spark, shop):
     tables = SalesTables.from_frames(spark, territories=shop.territories)
     assert reports.territory_quartiles(tables).count() == 5
@@ -53,6 +79,24 @@ def test_staged_tables_lie_in_the_configured_folder(spark):
     assert sorted(rows(staged)) == [(n,) for n in range(5)]
 
 
+def test_a_self_contained_step_leaves_only_its_result(spark):
+    def is_on_disk(files: list[str]) -> bool:
+        return Path(files[0].removeprefix("file://")).exists()
+
+    @self_contained
+    def doubled(numbers):
+        inner = stage(numbers.selectExpr("id * 2 AS id"))
+        inner_files.extend(inner.inputFiles())
+        return inner
+
+    given, inner_files = stage(spark.range(3)), []
+    result = doubled(given)
+    assert sorted(rows(result)) == [(0,), (2,), (4,)]
+    assert is_on_disk(given.inputFiles()) and not is_on_disk(inner_files)
+    discard(result)
+    assert not is_on_disk(result.inputFiles())
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -95,6 +139,15 @@ def test_upserts_deletes_and_earlier_versions(spark, table):
     assert sorted(rows(table.read(matching=spark.range(2, 9)))) == [(2, "back"), (3, "c")]
 
 
+def test_a_lookup_reads_only_the_files_of_its_keys(spark, table, settings):
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        table.create(spark.range(8_000).selectExpr("id * 7919 % 8000 AS id", "'old' AS word"))
+        table.upsert(spark.range(0, 8_000, 2).selectExpr("id", "'new' AS word"), 1)
+        found = table.read(matching=spark.sql("VALUES (3L), (7000L) AS (id)"))
+        assert sorted(rows(found)) == [(3, "old"), (7_000, "new")]
+        assert 0 < rows_scanned(found) < rows_scanned(table.read()) / 3
+
+
 def test_a_repeated_version_is_ignored_and_an_older_one_refused(spark, table):
     table.upsert(changes(spark, "(1, 'first', false)"), 3)
     table.upsert(changes(spark, "(1, 'again', false)"), 3)
