@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from salesvane.plans.relations import categorised_lines, known_customers, known_territories
 from salesvane.sources.keyed_table import REMOVED, KeyedTable
 from salesvane.sources.staging import cached
-from salesvane.sources.tables import SalesTables
 from salesvane.streaming.job import StreamJob
 
 _ORDER_CATEGORY = ["order_id", "category_id"]
@@ -45,8 +44,8 @@ class FirstPurchaseStream(StreamJob):
         return orders.unionByName(lines, allowMissingColumns=True)
 
     def write(self, batch: DataFrame, version: int) -> None:
-        tables = self.static_tables()
         new_orders, new_lines = batch.where("is_order"), batch.where(~F.col("is_order"))
+        tables = self.tables_touched_by(new_lines, products="product_id")
         self.orders_seen.upsert(new_orders, version)
         released = self.waiting.read(version - 1, matching=new_orders.select("order_id"))
         arrived = categorised_lines(tables.replacing(order_lines=new_lines))
@@ -64,10 +63,11 @@ class FirstPurchaseStream(StreamJob):
         with cached(due.join(orders.withColumn("found", F.lit(True)), "order_id", "left")) as lines:
             starts_or_stops_waiting = lines.where(has_order == F.col("was_waiting"))
             self.waiting.upsert(starts_or_stops_waiting.withColumn(REMOVED, has_order), version)
-            self._record(lines.where(has_order), tables, version)
+            self._record(lines.where(has_order), version)
 
-    def _record(self, purchases: DataFrame, tables: SalesTables, version: int) -> None:
+    def _record(self, purchases: DataFrame, version: int) -> None:
         """Upsert the purchases that are earlier than what is on record."""
+        tables = self.tables_touched_by(purchases, customers="customer_id")
         purchase = F.struct("first_order_date", "first_order_id", "territory_id")
         earliest = (
             known_territories(purchases, tables)

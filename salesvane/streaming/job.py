@@ -16,9 +16,11 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from salesvane.sources.footers import check_files
+from salesvane.sources.key_ranges import near_keys
 from salesvane.sources.keyed_table import KeyedTable
 from salesvane.sources.staging import cached
-from salesvane.sources.tables import SalesTables, read_table_stream
+from salesvane.sources.tables import SalesTables, read_table_stream, table_files
 
 FILES_PER_BATCH = 2_000
 
@@ -44,6 +46,7 @@ class StreamJob(ABC):
         self.output = output
         self.files_per_batch = files_per_batch
         self.table = KeyedTable(spark, f"{output}/table", self.columns, self.key)
+        self._checked_files: dict[str, set[str]] = {}
 
     @abstractmethod
     def updates(self) -> DataFrame:
@@ -58,17 +61,31 @@ class StreamJob(ABC):
         return self.table.read()
 
     def stream(self, name: str) -> DataFrame:
-        """One source table as a stream."""
+        """One source table as a stream. Each of its files is checked before a batch is written."""
+        self._checked_files[name] = table_files(self.spark, self.source, name)
         return read_table_stream(self.spark, self.source, name, self.files_per_batch)
 
     def static_tables(self) -> SalesTables:
         """The source tables as they are at this moment."""
         return SalesTables.from_folder(self.spark, self.source)
 
+    def tables_touched_by(self, batch: DataFrame, **keys: str) -> SalesTables:
+        """The static tables, each named one cut to the ranges of its key that the batch has."""
+        tables = self.static_tables()
+        parts = {name: getattr(tables, name).where(near_keys(batch, k)) for name, k in keys.items()}
+        return tables.replacing(**parts)
+
+    def _check_new_files(self) -> None:
+        for name, checked in self._checked_files.items():
+            present = table_files(self.spark, self.source, name)
+            check_files(self.spark, name, sorted(present - checked))
+            self._checked_files[name] = present
+
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as ``"1 minute"``, or without one until no files are left."""
 
         def write_batch(batch: DataFrame, batch_id: int) -> None:
+            self._check_new_files()
             with cached(batch) if self.cache_batches else nullcontext():
                 self.write(batch, batch_id)
 

@@ -8,34 +8,54 @@ from pyspark.sql import functions as F
 from salesvane.jobs.order_ledger import ORDER_STATE_COLUMNS, quarantine_table
 from salesvane.plans import changes as feed
 from salesvane.sources.keyed_table import KeyedTable
+from salesvane.sources.staging import cached
 from salesvane.streaming.job import StreamJob
 
 
 class OrderStateStream(StreamJob):
-    """One row per changed order, deleted ones included, with its number of valid changes."""
+    """One row per changed order, deleted ones included, with its number of valid changes.
+
+    A change can be delivered again at any later time, so the ids seen are kept in a table on disk.
+    Copies within a batch are dropped in the task that reads them, before any shuffle.
+    """
 
     columns = f"{ORDER_STATE_COLUMNS}, change_count long"
     key = ["order_id"]
+    cache_batches = False
 
     @cached_property
     def quarantine(self) -> KeyedTable:
         """The invalid changes, each once, with their fault."""
         return quarantine_table(self.spark, self.output)
 
+    @cached_property
+    def seen(self) -> KeyedTable:
+        """The id of every change that has been delivered."""
+        return KeyedTable(self.spark, f"{self.output}/seen", "change_id long", ["change_id"])
+
     def updates(self) -> DataFrame:
-        # An invalid change forms a group of its own, so one query and one checkpoint serve both.
-        rejected = F.when(F.isnotnull("fault"), F.col("change_id")).alias("rejected_id")
-        return (
-            feed.with_fault(self.stream("order_changes"))
-            .dropDuplicates(["change_id"])
-            .groupBy("order_id", rejected)
-            .agg(feed.latest_change(), F.count("*").alias("change_count"))
-            # With its sort key still among the columns, Spark 4.1 fails to cache the batch.
-            .select("latest", "change_count")
-        )
+        return self.stream("order_changes")
 
     def write(self, batch: DataFrame, version: int) -> None:
-        is_valid = F.isnull("latest.fault")
-        self.quarantine.upsert(batch.where(~is_valid).select("latest.*"), version)
-        state = ["latest.order_id", *feed.state_after_latest(), "change_count"]
-        self.table.upsert(batch.where(is_valid).select(*state), version)
+        seen = self.seen.read(version - 1, matching=batch.select("change_id").distinct())
+        unseen = batch.distinct().join(seen, "change_id", "left_anti")
+        with cached(feed.with_fault(unseen)) as fresh:
+            self.seen.upsert(fresh, version)
+            self.quarantine.upsert(fresh.where(F.isnotnull("fault")), version)
+            self._apply(fresh.where(F.isnull("fault")), version)
+
+    def _apply(self, changes: DataFrame, version: int) -> None:
+        """Upsert each changed order with the later of its stored and its new state."""
+        arrived = (
+            changes.groupBy("order_id")
+            .agg(feed.latest_change(), F.count("*").alias("change_count"))
+            .select("order_id", *feed.state_after_latest(), "change_count")
+        )
+        stored = self.table.read(version - 1, matching=arrived.select("order_id"))
+        state = F.struct("last_change_id", "deleted", *feed.ORDER_FIELDS)
+        merged = (
+            stored.unionByName(arrived)
+            .groupBy("order_id")
+            .agg(F.max(state).alias("state"), F.sum("change_count").alias("change_count"))
+        )
+        self.table.upsert(merged.select("order_id", "state.*", "change_count"), version)

@@ -50,7 +50,8 @@ class SpellStream(StreamJob):
             .withColumnRenamed("total_revenue", "revenue")
             .drop("month")
         )
-        with cached(known_customers(monthly, self.static_tables())) as arrived:
+        tables = self.tables_touched_by(batch, customers="customer_id")
+        with cached(known_customers(monthly, tables)) as arrived:
             stored = self.table.read(version - 1, matching=arrived.select("customer_id"))
             pieces = stored.drop("won_back").withColumn("is_stored", F.lit(True))
             pieces = pieces.unionByName(arrived.withColumn("is_stored", F.lit(False)))

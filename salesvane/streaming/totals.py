@@ -24,7 +24,8 @@ class ProductRevenueStream(StreamJob):
         return self.stream("order_lines")
 
     def write(self, batch: DataFrame, version: int) -> None:
-        arrived = product_annual_revenue(self.static_tables().replacing(order_lines=batch))
+        tables = self.tables_touched_by(batch, sales_orders="order_id", products="product_id")
+        arrived = product_annual_revenue(tables.replacing(order_lines=batch))
         with cached(arrived.select(*self.table.schema.names)) as increments:
             product_revenue.add_revenue(self.table, increments, version)
 

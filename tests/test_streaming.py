@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,8 +17,8 @@ from salesvane.streaming.totals import (
     DailyRevenueStream,
     ProductRevenueStream,
 )
-from tests.small_tables import SHOP, add_file, awkward, write_tables
-from tests.support import assert_matches_sql, rows
+from tests.small_tables import SHOP, add_file, arrow_table, awkward, write_tables
+from tests.support import assert_matches_sql, rows, rows_scanned
 
 JOBS = {
     ProductRevenueStream: (["order_lines"], streams.STREAM_PRODUCT_ANNUAL_REVENUE_SQL),
@@ -114,3 +115,29 @@ def test_invalid_changes_are_quarantined_once(spark, tmp_path):
         (7, True, 2),
         (9, False, 1),
     ]
+
+
+def test_a_broken_file_stops_a_running_stream(spark, tmp_path):
+    source = write_tables(tmp_path / "in", SHOP)
+    job = DailyRevenueStream(spark, source, f"{tmp_path}/out")
+    query = job.start(every="0 seconds")
+    try:
+        query.processAllAvailable()
+        broken = arrow_table("sales_orders", SHOP["sales_orders"]).drop_columns("territory_id")
+        pq.write_table(broken, tmp_path / "late.parquet")
+        (tmp_path / "late.parquet").rename(f"{source}/sales_orders.parquet/part-9.parquet")
+        with pytest.raises(StreamingQueryException, match="SchemaError.*territory_id is missing"):
+            query.awaitTermination(120)
+    finally:
+        query.stop()
+    assert job.table.version() == 0
+
+
+def test_a_batch_reads_only_the_orders_near_its_own(spark, tmp_path, settings):
+    source = static_part(tmp_path / "in", SHOP, ["sales_orders"])
+    for first in range(0, 8, 2):
+        add_file(source, "sales_orders", SHOP["sales_orders"][first : first + 2])
+    job = ProductRevenueStream(spark, source, f"{tmp_path}/out")
+    with settings({"spark.sql.adaptive.enabled": "false"}):
+        touched = job.tables_touched_by(spark.sql("SELECT 5L AS order_id"), sales_orders="order_id")
+        assert rows_scanned(touched.sales_orders) == 2
