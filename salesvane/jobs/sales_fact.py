@@ -60,22 +60,23 @@ def _marked(table: DataFrame, marker: str) -> DataFrame:
 
 
 def build_sales_fact(tables: SalesTables, output: str) -> None:
-    """Publish the sales table and its quarantine together, as a new version of ``output``.
+    """Publish the sales table and its quarantine together, in place of any earlier build.
 
     They are the folders ``outcome=accepted`` and ``outcome=quarantined``, each divided by order
     year. One write fills both, so the joins run once and the two can never be out of step.
+    Any Parquet reader of ``output`` sees the last build and no other.
     """
     tables.check()
     outcome = F.when(F.isnull("missing"), ACCEPTED).otherwise(QUARANTINED)
     lines = resolve_lines(tables).withColumn("outcome", outcome)
-    with folders.publish_version(tables.spark, output) as draft:
+    with folders.republish(tables.spark, output) as draft:
         lines.write.partitionBy("outcome", "order_year").parquet(draft)
 
 
 def read_sales_fact(spark: SparkSession, output: str, outcome: str | None = ACCEPTED) -> DataFrame:
     """The accepted lines of the last build, the quarantined ones, or with ``None`` both."""
     stored = table_schema(**{field.name: field.dataType for field in FACT_SCHEMA}, outcome=TEXT)
-    lines = spark.read.schema(stored).parquet(folders.latest_version(spark, output))
+    lines = spark.read.schema(stored).parquet(output)
     if outcome is not None:
         lines = lines.where(F.col("outcome") == outcome)
     return lines.select(*FACT_SCHEMA.names)

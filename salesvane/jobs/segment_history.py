@@ -27,14 +27,17 @@ def record_segments(
     """Extend the history in ``output`` to the given cut-offs, and return it.
 
     A row is a stretch of time in one segment. Where the segment changed, the open row is closed and
-    a successor added; other rows are not rewritten. History only grows forward: cut-offs up to the
-    last recorded one are skipped. Several new cut-offs, as in a backfill, share one pass.
+    a successor added; other rows are not rewritten. Several new cut-offs, as in a backfill, share
+    one pass, and recorded ones are skipped. History only grows forward, so a new cut-off before the
+    last recorded one raises ``ValueError``.
     """
     table = KeyedTable(tables.spark, output, COLUMNS, [*ACCOUNT, "valid_from"])
-    recorded = table.version() or 0
-    pending = [day for day in cut_offs if _version(day) > recorded]
+    recorded = set(map(date.fromisoformat, table.note().split()))
+    pending = sorted(set(cut_offs) - recorded)
     if not pending:
         return table
+    if _version(pending[0]) <= (table.version() or 0):
+        raise ValueError(f"{output} is already past {pending[0]}; rebuild it in a new folder")
 
     open_rows = table.read().where(F.isnull("valid_to")).drop("valid_to")
     observed = segments_at(tables, pending, lapse_months).withColumnRenamed("cut_off", "valid_from")
@@ -46,5 +49,7 @@ def record_segments(
         .withColumn("valid_to", F.lead("valid_from").over(timeline))
     )
     is_new = F.col("valid_from") >= F.lit(min(pending))
-    table.upsert(stretches.where(is_new | F.isnotnull("valid_to")), _version(max(pending)))
+    all_cut_offs = " ".join(map(str, sorted(recorded) + pending))
+    changed = stretches.where(is_new | F.isnotnull("valid_to"))
+    table.upsert(changed, _version(max(pending)), all_cut_offs)
     return table

@@ -18,7 +18,7 @@ def run(spark, shop_folder, tmp_path):
     [
         (["query", "territory_growth"], "."),
         (["validate"], "version=0"),
-        (["fact"], "version=0/outcome=accepted/order_year=2020"),
+        (["fact"], "outcome=accepted/order_year=2020"),
         (["sketches"], "version=0"),
         (["merge"], "product_revenue/snapshots/version=1"),
         (["history", "--cut-offs", "2021-12-31", "2022-12-31"], "changes/version=20221231"),

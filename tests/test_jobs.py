@@ -1,6 +1,7 @@
 """What the batch jobs write, and how they behave when stopped or run again."""
 
 import json
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -69,13 +70,21 @@ def test_rebuilding_the_sales_fact_replaces_both_outputs(spark, shop, tmp_path):
     sales_fact.build_sales_fact(shop, output)
     quarantined = sales_fact.read_sales_fact(spark, output, sales_fact.QUARANTINED)
     assert rows(quarantined, "product_id", "missing") == [(400, "subcategory")]
-    years = sorted(path.name for path in tmp_path.glob("version=0/outcome=accepted/*"))
+    years = sorted(path.name for path in tmp_path.glob("outcome=accepted/*"))
     assert years == [f"order_year={year}" for year in range(2020, 2024)]
 
     without_spares = shop.order_lines.where("product_id <> 400")
     sales_fact.build_sales_fact(shop.replacing(order_lines=without_spares), output)
     assert sales_fact.read_sales_fact(spark, output).count() == 10
     assert sales_fact.read_sales_fact(spark, output, sales_fact.QUARANTINED).isEmpty()
+    assert spark.read.parquet(output).count() == without_spares.count()
+
+
+def test_the_sales_fact_does_not_displace_foreign_files(shop, tmp_path):
+    (tmp_path / "theirs.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="did not write"):
+        sales_fact.build_sales_fact(shop, str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["theirs.txt"]
 
 
 def test_a_late_older_change_does_not_revive_a_deleted_order(spark, shop, tmp_path):
@@ -151,6 +160,9 @@ def test_segment_history_built_in_steps_equals_a_backfill(spark, awkward_folder,
         history = record_segments(tables, str(tmp_path), cut_offs)
     written = files_in(tmp_path)
     record_segments(tables, str(tmp_path), [AS_OF])
+    record_segments(tables, str(tmp_path), YEAR_ENDS)
+    with pytest.raises(ValueError, match="already past 2022-06-30"):
+        record_segments(tables, str(tmp_path), [date(2022, 6, 30)])
 
     assert files_in(tmp_path) == written
     expected = sql_rows(awkward_folder, jobs.CUSTOMER_SEGMENT_HISTORY_SQL)
