@@ -28,9 +28,16 @@ def percent_text(fraction: ColumnOrName) -> Column:
     return F.concat(F.format_number(rounded * 100, PERCENT_PLACES - 2), F.lit("%"))
 
 
+def without(text: ColumnOrName, *parts: str) -> Column:
+    """The text with every occurrence of each literal part removed."""
+    for part in parts:
+        text = F.replace(text, F.lit(part))
+    return as_column(text)
+
+
 def percent_digits(text: ColumnOrName) -> Column:
     """Percent text without its percent sign and thousands separators."""
-    return F.translate(text, "%,", "")
+    return without(text, "%", ",")
 
 
 def parse_percent(text: ColumnOrName) -> Column:

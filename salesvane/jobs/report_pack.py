@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesvane.functions.numbers import Number, exact
 from salesvane.plans import allocation, reports
+from salesvane.plans.relations import sharing_sold_lines
 from salesvane.sources import folders
 from salesvane.sources.tables import SalesTables
 
@@ -20,6 +21,8 @@ logger = logging.getLogger(__name__)
 # Beside each report's Parquet files, this one records the settings it was written with.
 SETTINGS_FILE = "_settings.txt"
 
+_REPORTS_ON_LINES = {"product_growth_matrix", "cross_sell_priority", "territory_scorecard"}
+
 
 def write_report_pack(
     spark: SparkSession,
@@ -50,6 +53,8 @@ def write_report_pack(
         written_with = folders.read_text(spark, f"{output_folder}/{name}/{SETTINGS_FILE}")
         if written_with != settings:
             raise FileExistsError(f"{output_folder}/{name} was written with {written_with}")
+    if len(_REPORTS_ON_LINES - finished) > 1:
+        tables = sharing_sold_lines(tables)
 
     def deliver(name: str) -> DataFrame:
         path = f"{output_folder}/{name}"

@@ -5,14 +5,15 @@ A customer's categories are a short array, no longer than the category lookup ta
 the difference of two such arrays. Accounts are never joined against categories.
 """
 
+from decimal import Decimal
 from functools import cached_property
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesvane.functions import labels
-from salesvane.functions.numbers import Number, exact, ratio
+from salesvane.functions.numbers import Number, exact, ratio, whole_quotient
 from salesvane.operators.joins import with_scalars
 from salesvane.plans.customers import ACCOUNT
 from salesvane.plans.products import unit_margin
@@ -20,6 +21,7 @@ from salesvane.plans.relations import (
     categorised_lines,
     known_customers,
     known_territories,
+    sold_product_lines,
     with_catalogue,
     with_orders,
     with_territory,
@@ -41,13 +43,14 @@ def offered_categories(tables: SalesTables, min_margin: Number = MIN_MARGIN) ->
     travels with the lines through their shuffle.
     """
     sold = with_orders(tables.order_lines, tables).groupBy("product_id").count()
+    figures = {"margin_total": unit_margin() * F.col("count"), "line_count": F.col("count")}
+    return _above_margin(with_catalogue(sold, tables).withColumns(figures), min_margin)
+
+
+def _above_margin(sold: DataFrame, min_margin: Number) -> DataFrame:
     return (
-        with_catalogue(sold, tables)
-        .groupBy("category_id", "category_name")
-        .agg(
-            F.sum(unit_margin() * F.col("count")).alias("margin_total"),
-            F.sum("count").alias("line_count"),
-        )
+        sold.groupBy("category_id", "category_name")
+        .agg(*(F.sum(name).alias(name) for name in ("margin_total", "line_count")))
         .where(F.col("margin_total") > F.col("line_count") * exact(min_margin))
         .withColumn("avg_margin", ratio("margin_total", "line_count"))
     )
@@ -56,11 +59,26 @@ def offered_categories(tables: SalesTables, min_margin: Number = MIN_MARGIN) ->
 def categories_bought(tables: SalesTables) -> DataFrame:
     """The ascending categories ``bought`` under each customer id, in any known territory."""
     orders = known_territories(tables.sales_orders, tables)
-    return (
-        with_orders(categorised_lines(tables), tables, orders)
-        .groupBy("customer_id")
-        .agg(F.sort_array(F.collect_set("category_id")).alias("bought"))
-    )
+    return _per_customer(with_orders(categorised_lines(tables), tables, orders))
+
+
+def _per_customer(purchases: DataFrame) -> DataFrame:
+    bought = F.sort_array(F.collect_set("category_id")).alias("bought")
+    return purchases.groupBy("customer_id").agg(bought)
+
+
+def _total_gap_margin() -> Column:
+    """The sum of ``targets`` times the mean margin over a group's categories, with halves intact.
+
+    A mean such as a third has no exact decimal. So each term is split into whole ten-thousandths,
+    which add up exactly, and a fraction of one. Only the sum of the fractions is rounded.
+    """
+    wide, lines = "decimal(38,0)", F.col("line_count")
+    units, targets = (F.col("margin_total") * 10_000).cast(wide), F.col("targets").cast(wide)
+    left_over = units % lines * targets
+    whole = whole_quotient(units, lines) * targets + whole_quotient(left_over, lines)
+    fractions = F.sum((left_over % lines).cast("double") / lines).cast("decimal(20,12)")
+    return (F.sum(whole).cast("decimal(22,0)") + fractions) * Decimal("0.0001")
 
 
 def with_missing(df: DataFrame, offers: DataFrame) -> DataFrame:
@@ -99,29 +117,39 @@ class CrossSell:
         self.min_margin = min_margin
         self.multiplier = exact(multiplier)
 
+    @cached_property
+    def _purchases(self) -> DataFrame:
+        """All that the views need of the lines, from one pass: a row per customer and category."""
+        is_known = self.tables.territories.select("territory_id", F.lit(True).alias("is_known"))
+        return stage(
+            sold_product_lines(self.tables)
+            .join(self.tables.subcategories, "subcategory_id")
+            .join(is_known, "territory_id", "left")
+            .groupBy("customer_id", "category_id")
+            .agg(
+                F.sum(unit_margin()).alias("margin_total"),
+                F.count("*").alias("line_count"),
+                F.bool_or("is_known").alias("in_known_territory"),
+            )
+        )
+
     @cached_property
     def offers(self) -> DataFrame:
         """The offered categories, worked out once."""
-        return stage(offered_categories(self.tables, self.min_margin))
-
-    @property
-    def _offers_only(self) -> SalesTables:
-        """The tables without other categories, whose lines then drop out before the order join."""
-        return self.tables.replacing(categories=self.offers)
+        named = self._purchases.join(self.tables.categories, "category_id")
+        return stage(_above_margin(named, self.min_margin))
 
     def _accounts_missing(self, accounts: DataFrame | None = None) -> DataFrame:
         if accounts is None:
             ordering = with_territory(self.tables.sales_orders, self.tables).select(*ACCOUNT)
             accounts = known_customers(ordering.distinct(), self.tables)
-        holdings = accounts.join(categories_bought(self._offers_only), "customer_id", "left")
-        return with_missing(holdings, self.offers)
+        bought = _per_customer(self._purchases.where("in_known_territory"))
+        return with_missing(accounts.join(bought, "customer_id", "left"), self.offers)
 
     def offers_with_buyers(self) -> DataFrame:
         """The offered categories, each with its ``customer_count`` of distinct buyers."""
-        buyers = (
-            with_orders(categorised_lines(self._offers_only), self.tables)
-            .groupBy("category_id")
-            .agg(F.count_distinct("customer_id").alias("customer_count"))
+        buyers = self._purchases.groupBy("category_id").agg(
+            F.count("customer_id").alias("customer_count")
         )
         return buyers.join(self.offers, "category_id")
 
@@ -169,9 +197,6 @@ class CrossSell:
             )
         # The windows see one row per territory and category at most.
         threshold = F.percentile("targets", p).over(Window.partitionBy())
-        # These widths keep nine decimals of each product, so that the total is right to the cent.
-        margin = F.col("margin_total").cast("decimal(24,4)") / F.col("line_count")
-        gap_margins = margin.cast("decimal(33,18)") * F.col("targets").cast("decimal(13,0)")
         totals = (
             self.value()
             .withColumn("threshold", threshold)
@@ -179,7 +204,7 @@ class CrossSell:
             .agg(
                 F.sum("targets").alias("targets"),
                 F.size(F.collect_set("category_name")).cast("long").alias("opportunities"),
-                (F.sum(gap_margins).cast("decimal(30,9)") * self.multiplier).alias("revenue"),
+                (_total_gap_margin() * self.multiplier).alias("revenue"),
                 F.max("threshold").alias("threshold"),
             )
         )

@@ -19,7 +19,13 @@ from salesvane.functions.numbers import (
 from salesvane.functions.text import PERCENT_PLACES, parse_percent, percent_text
 from salesvane.operators.growth import growth_quadrants, growth_summary, growth_years
 from salesvane.operators.ranking import numbered
-from salesvane.plans.relations import known_territories, with_catalogue, with_category, with_orders
+from salesvane.plans.relations import (
+    known_territories,
+    sold_lines,
+    with_catalogue,
+    with_category,
+    with_orders,
+)
 from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
 
@@ -49,7 +55,7 @@ def printed_returns(tables: SalesTables) -> DataFrame:
 def product_annual_revenue(tables: SalesTables) -> DataFrame:
     """Lines and line revenue per categorised product and order year, with catalogue columns."""
     annual = (
-        with_orders(tables.order_lines, tables)
+        sold_lines(tables)
         .groupBy("product_id", calendar_year("order_date").alias("order_year"))
         .agg(F.count("*").alias("line_count"), money_sum("line_total").alias("annual_revenue"))
     )

@@ -8,15 +8,18 @@ the rows. Callers therefore aggregate before joining wherever they can. Where un
 orders must be joined, the functions for that salt the hot keys.
 """
 
+from threading import Lock
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
 from salesvane.functions.text import territory_label
 from salesvane.operators.joins import HotKeys, find_hot_keys, fits_broadcast, salted_join
+from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
 
 _hot_keys_of_lines: WeakKeyDictionary[DataFrame, dict[str, HotKeys]] = WeakKeyDictionary()
+_sampling = Lock()
 
 
 def known_territories(df: DataFrame, tables: SalesTables) -> DataFrame:
@@ -53,8 +56,9 @@ def join_lines(
     if fits_broadcast(dimension):
         return lines.join(dimension, key, how)
     source, keys = tables.order_lines, ["order_id", "product_id"]
-    if source not in _hot_keys_of_lines:
-        _hot_keys_of_lines[source] = find_hot_keys(source, keys)
+    with _sampling:
+        if source not in _hot_keys_of_lines:
+            _hot_keys_of_lines[source] = find_hot_keys(source, keys)
     return salted_join(lines, dimension, key, how, _hot_keys_of_lines[source][key], keys)
 
 
@@ -65,6 +69,25 @@ def with_orders(
     return join_lines(lines, tables, tables.sales_orders if orders is None else orders, "order_id")
 
 
+def sold_lines(tables: SalesTables) -> DataFrame:
+    """The lines whose order exists, with that order's columns."""
+    if tables.sold_lines is not None:
+        return tables.sold_lines
+    return with_orders(tables.order_lines, tables)
+
+
+def sold_product_lines(tables: SalesTables) -> DataFrame:
+    """The lines whose order and product exist, with the columns of both."""
+    return join_lines(sold_lines(tables), tables, tables.products, "product_id")
+
+
+def sharing_sold_lines(tables: SalesTables) -> SalesTables:
+    """The same tables, with the lines joined to their orders once for all analyses to come."""
+    shared = tables.replacing()
+    shared.sold_lines = stage(sold_lines(shared))
+    return shared
+
+
 def product_lines(tables: SalesTables) -> DataFrame:
     """The lines whose product exists, with or without a subcategory, and that product's columns."""
     return join_lines(tables.order_lines, tables, tables.products, "product_id")

@@ -15,6 +15,7 @@ from salesvane.functions import labels
 from salesvane.functions.dates import calendar_year, during, shift_months
 from salesvane.functions.numbers import Number, exact, growth, money, money_sum, or_zero, ratio
 from salesvane.functions.text import territory_label
+from salesvane.operators.joins import skew_safe_join
 from salesvane.operators.ranking import numbered, window_buckets, window_rank_scores
 from salesvane.operators.shares import weighted_score
 from salesvane.plans.relations import (
@@ -22,8 +23,10 @@ from salesvane.plans.relations import (
     known_customers,
     known_territories,
     product_lines,
+    sold_product_lines,
     with_orders,
 )
+from salesvane.sources.staging import already_stored, stage
 from salesvane.sources.tables import SalesTables
 
 RevenueGrain = Literal["line", "order"]
@@ -75,37 +78,39 @@ def territory_growth(tables: SalesTables) -> DataFrame:
     )
 
 
-def territory_metrics(tables: SalesTables, revenue_grain: RevenueGrain = "line") -> DataFrame:
+def territory_metrics(
+    tables: SalesTables, revenue_grain: RevenueGrain = "line", with_diversity: bool = True
+) -> DataFrame:
     """The six measures of every territory that sold a known product to a known customer.
 
     At the default ``"line"`` grain an order's amount is added once per line, so revenue is
-    weighted by basket size and is far above what was billed. ``"order"`` adds it once.
+    weighted by basket size and is far above what was billed. ``"order"`` adds it once. The sixth
+    measure, the number of products sold, costs as much as the other five and can be left out.
     """
     if revenue_grain not in ("line", "order"):
         raise ValueError(f"revenue_grain is 'line' or 'order', not {revenue_grain!r}")
-    lines = product_lines(tables)
-    basket_sizes = lines.groupBy("order_id").agg(F.count("*").alias("line_count"))
-    times_counted = F.col("line_count") if revenue_grain == "line" else F.lit(1)
-    per_customer = (
-        basket_sizes.join(tables.sales_orders, "order_id")
-        .groupBy("territory_id", "customer_id")
-        .agg(F.sum(F.col("total_due") * times_counted).alias("revenue"))
+    order = ["order_id", "territory_id", "customer_id", "total_due"]
+    lines = sold_product_lines(tables).select(*order, "product_id")
+    if with_diversity:
+        lines = stage(lines)
+    counted = lines if revenue_grain == "line" else lines.select(*order).distinct()
+    per_customer = counted.groupBy("territory_id", "customer_id").agg(
+        F.sum("total_due").alias("revenue")
     )
     sales = (
         known_customers(per_customer, tables)
         .groupBy("territory_id")
         .agg(F.count("*").alias("customer_count"), money_sum("revenue").alias("total_revenue"))
     )
-    # A branch of its own, outer-joined: Spark drops it whole for callers that ignore diversity.
-    diversity = (
-        with_orders(lines, tables, customer_orders(tables))
-        .groupBy("territory_id")
-        .agg(F.count_distinct("product_id").alias("product_diversity"))
-    )
-    return (
-        sales.join(diversity, "territory_id", "left")
-        .join(stored_figures(tables), "territory_id")
-        .withColumn("revenue_per_customer", ratio("total_revenue", "customer_count"))
+    if with_diversity:
+        diversity = (
+            skew_safe_join(lines, already_stored(tables.customers), ["customer_id"], "left_semi")
+            .groupBy("territory_id")
+            .agg(F.count_distinct("product_id").alias("product_diversity"))
+        )
+        sales = sales.join(diversity, "territory_id")
+    return sales.join(stored_figures(tables), "territory_id").withColumn(
+        "revenue_per_customer", ratio("total_revenue", "customer_count")
     )
 
 
@@ -113,11 +118,17 @@ def territory_scores(
     tables: SalesTables,
     weights: Mapping[str, Number] = SCORECARD_WEIGHTS,
     revenue_grain: RevenueGrain = "line",
+    with_diversity: bool = False,
 ) -> DataFrame:
-    """The measures, their 0 to 100 scores, the weighted composite and the recommended strategy."""
+    """The measures, their 0 to 100 scores, the weighted composite and the recommended strategy.
+
+    Product diversity is worked out only if it is asked for or has a weight.
+    """
     if unknown := set(weights) - set(SCORED_MEASURES):
         raise ValueError(f"no such scores: {sorted(unknown)}; there are {list(SCORED_MEASURES)}")
-    scores = window_rank_scores(territory_metrics(tables, revenue_grain), SCORED_MEASURES)
+    metrics = territory_metrics(tables, revenue_grain, with_diversity or "diversity_score" in weights)
+    measures = {score: name for score, name in SCORED_MEASURES.items() if name in metrics.columns}
+    scores = window_rank_scores(metrics, measures)
     strategy = labels.strategy(
         growth=F.col("growth_score"),
         profit=F.col("profit_score"),
@@ -148,13 +159,18 @@ def weight_sensitivity(
     )
 
 
-def _years_to_date(tables: SalesTables, as_of: date, *keys: str) -> DataFrame:
-    """Billed ``revenue_ytd`` up to ``as_of``, and ``revenue_prior`` for the same days last year."""
+def _periods(as_of: date) -> dict[str, Column]:
+    """Whether an order counts towards this year's revenue to date, and towards last year's."""
 
     def year_to(day: date) -> Column:
         return during("order_date", day.replace(month=1, day=1), day)
 
-    periods = {"revenue_ytd": year_to(as_of), "revenue_prior": year_to(shift_months(as_of, -12))}
+    return {"revenue_ytd": year_to(as_of), "revenue_prior": year_to(shift_months(as_of, -12))}
+
+
+def _years_to_date(tables: SalesTables, as_of: date, *keys: str) -> DataFrame:
+    """Billed ``revenue_ytd`` up to ``as_of``, and ``revenue_prior`` for the same days last year."""
+    periods = _periods(as_of)
     sums = (
         or_zero(F.sum(F.when(period, F.col("total_due")))).alias(name)
         for name, period in periods.items()
@@ -164,24 +180,35 @@ def _years_to_date(tables: SalesTables, as_of: date, *keys: str) -> DataFrame:
 
 
 def revenue_bridge(tables: SalesTables, as_of: date) -> DataFrame:
-    """From last year's revenue to date to this year's, by customers gained, lost, grown and shrunk.
+    """From last year's revenue to date to this year's, by what each customer did in the territory.
 
-    A customer without net revenue in a period counts as absent from it.
+    A customer who ordered in this period alone is ``gained`` if they had never ordered there before,
+    and has ``returned`` if they had. One who ordered only in the earlier period is ``lost``. Those
+    who ordered in both have ``grown`` or ``shrunk``. A credit note counts as an order.
     """
     now, before = F.col("revenue_ytd"), F.col("revenue_prior")
-    stayed = (now != 0) & (before != 0)
+    is_new = F.year("first_order_date") == as_of.year
     causes = {
-        "gained": before == 0,
-        "lost": now == 0,
-        "grown": stayed & (now > before),
-        "shrunk": stayed & (now < before),
+        "gained": before.isNull() & is_new,
+        "returned": before.isNull() & ~is_new,
+        "lost": now.isNull(),
+        "grown": now > before,
+        "shrunk": now < before,
     }
-    steps = (money_sum(F.when(c, now - before).otherwise(0)).alias(n) for n, c in causes.items())
+    change = or_zero(now) - or_zero(before)
+    steps = (money_sum(F.when(c, change).otherwise(0)).alias(n) for n, c in causes.items())
+    sums = (F.sum(F.when(p, F.col("total_due"))).alias(n) for n, p in _periods(as_of).items())
     return (
-        _years_to_date(tables, as_of, "territory_id", "customer_id")
-        .transform(known_territories, tables)
+        known_territories(tables.sales_orders, tables)
+        .groupBy("territory_id", "customer_id")
+        .agg(F.min("order_date").alias("first_order_date"), *sums)
+        .where(now.isNotNull() | before.isNotNull())
         .groupBy("territory_id")
-        .agg(money_sum(before).alias("revenue_prior"), *steps, money_sum(now).alias("revenue_ytd"))
+        .agg(
+            money_sum(or_zero(before)).alias("revenue_prior"),
+            *steps,
+            money_sum(or_zero(now)).alias("revenue_ytd"),
+        )
     )
 
 

@@ -119,7 +119,8 @@ FROM measures"""
 
 def percent_rank_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each territory's six measures on a common scale from 0 to 100."""
-    scores = territories.territory_scores(SalesTables.from_folder(spark, folder))
+    tables = SalesTables.from_folder(spark, folder)
+    scores = territories.territory_scores(tables, with_diversity=True)
     return scores.select("territory_id", *territories.SCORED_MEASURES)
 
 
@@ -209,22 +210,23 @@ FROM ranked GROUP BY ALL"""
 
 
 def territory_revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each territory's growth came from: customers gained, lost, grown and shrunk."""
+    """Where each territory's growth came from: customers gained, returned, lost, grown, shrunk."""
     return territories.revenue_bridge(SalesTables.from_folder(spark, folder), AS_OF)
 
 
 TERRITORY_REVENUE_BRIDGE_SQL = f"""
 WITH spending AS (
-    SELECT territory_id, customer_id, sum(if(year(order_date) = {AS_OF.year}, total_due, 0)) AS b,
-           sum(if(year(order_date) = {YEAR_BEFORE.year}, total_due, 0)) AS a
-    FROM sales_orders JOIN territories USING (territory_id)
-    WHERE year(order_date) IN ({YEAR_BEFORE.year}, {AS_OF.year})
-      AND strftime(order_date, '%m-%d') <= '{AS_OF:%m-%d}'
-    GROUP BY ALL)
-SELECT territory_id, sum(a) AS revenue_prior, sum(if(a = 0, b, 0)) AS gained,
-       sum(if(b = 0, -a, 0)) AS lost, sum(if(0 IN (a, b), 0, greatest(b - a, 0))) AS grown,
-       sum(if(0 IN (a, b), 0, least(b - a, 0))) AS shrunk, sum(b) AS revenue_ytd
-FROM spending GROUP BY ALL"""
+    SELECT territory_id, customer_id, min(year(order_date)) = {AS_OF.year} AS is_new,
+        sum(total_due) FILTER (order_date::DATE BETWEEN '{AS_OF.year}-01-01' AND '{AS_OF}') AS b,
+        sum(total_due) FILTER (
+            order_date::DATE BETWEEN '{YEAR_BEFORE.year}-01-01' AND '{YEAR_BEFORE}') AS a
+    FROM sales_orders JOIN territories USING (territory_id) GROUP BY territory_id, customer_id)
+SELECT territory_id, sum(coalesce(a, 0)) AS revenue_prior,
+       sum(if(a IS NULL AND is_new, b, 0)) AS gained,
+       sum(if(a IS NULL AND NOT is_new, b, 0)) AS returned, sum(if(b IS NULL, -a, 0)) AS lost,
+       sum(if(b > a, b - a, 0)) AS grown, sum(if(b < a, b - a, 0)) AS shrunk,
+       sum(coalesce(b, 0)) AS revenue_ytd
+FROM spending WHERE coalesce(a, b) IS NOT NULL GROUP BY ALL"""
 
 
 def territory_like_for_like_growth(spark: SparkSession, folder: str) -> DataFrame:

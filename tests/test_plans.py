@@ -6,6 +6,7 @@ from datetime import date
 from salesvane.jobs.bucketing import store_bucketed
 from salesvane.operators.ranking import quantile_buckets
 from salesvane.plans import allocation, cross_sell, products, reports, segments, territories
+from salesvane.plans.relations import sharing_sold_lines
 from salesvane.session import ROWS_PER_TASK_SETTING
 from salesvane.sources.tables import SalesTables
 from tests.support import assert_same_rows, physical_plan, rows
@@ -40,6 +41,17 @@ def test_the_scorecard_reads_the_lines_once(shop):
     assert columns_read(reports.territory_scorecard(shop)).count({"order_id", "product_id"}) == 1
 
 
+def test_cross_sell_reads_the_lines_for_its_one_aggregate_only(shop):
+    assert not any("order_id" in scan for scan in columns_read(reports.cross_sell_priority(shop)))
+
+
+def test_reports_that_share_a_join_do_not_go_back_to_the_lines(shop):
+    shared = sharing_sold_lines(shop)
+    shared.order_lines = shop.order_lines.limit(0)
+    on_lines = reports.product_growth_matrix, reports.cross_sell_priority, reports.territory_scorecard
+    assert all(rows(report(shared)) == rows(report(shop)) for report in on_lines)
+
+
 def test_the_win_back_list_is_cut_before_its_shuffle(shop):
     calls = segments.win_back_list(segments.account_segments(shop, date(2024, 1, 1)))
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(calls))

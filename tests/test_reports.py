@@ -87,6 +87,18 @@ def test_cross_sell_options(shop):
     assert reports.cross_sell_priority(shop, min_margin=1000).isEmpty()
 
 
+def test_potential_revenue_is_rounded_only_once(spark, shop):
+    # The mean margins are thirds, and 2.5 times their sum is exactly 757.505.
+    prices = {10: "101.0001", 20: "101.0001", 30: "101.0058"}
+    products = [(n + i, "P", n, p, 0) for n in prices for i, p in enumerate([prices[n], 101, 101])]
+    tables = shop.replacing(
+        products=frame(spark, "products", products),
+        order_lines=frame(spark, "order_lines", [(6, product[0], 1) for product in products]),
+    )
+    report = reports.cross_sell_priority(tables)
+    assert ("West CA", 3, "$757.51") in [(row[0], row[1], row[3]) for row in rows(report)]
+
+
 def test_a_purchase_in_another_territory_closes_a_gap(spark, shop):
     orders = frame(spark, "sales_orders", [*SHOP["sales_orders"], (9, 2, 2, "2023-07-01", 10)])
     report = reports.cross_sell_priority(shop.replacing(sales_orders=orders))
