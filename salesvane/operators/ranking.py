@@ -23,10 +23,10 @@ def window_buckets(
     df: DataFrame,
     metrics: Mapping[str, ColumnOrName],
     n: int,
-    tiebreak: Sequence[str],
+    tiebreak: Sequence[ColumnOrName],
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """``quantile_buckets`` for a table whose groups are known to be small."""
+    """``quantile_buckets`` for small groups. A metric may be a sort order, such as ``F.desc``."""
     group = Window.partitionBy(*by)
     return df.withColumns(
         {
@@ -42,11 +42,13 @@ def quantile_buckets(
     n: int,
     tiebreak: Sequence[str],
     by: Sequence[str] = (),
+    descending: bool = False,
 ) -> DataFrame:
     """Add a bucket from 1 to ``n`` for each metric, exactly as ``ntile`` would.
 
     Rows in ascending order fill the buckets equally, earlier buckets taking the extra rows.
     ``tiebreak`` must identify a row within its group, since equal values can straddle two buckets.
+    ``descending`` reverses that whole order, for metrics of any type, and so puts nulls last.
 
     A large table is never sorted or shuffled. Only the ``n - 1`` rows that open a bucket are
     looked up, and every row is then compared with those.
@@ -55,14 +57,18 @@ def quantile_buckets(
         raise ValueError(f"there must be at least one bucket, not {n}")
     sorter = RangeSorter(df, by)
     if sorter.fits_one_task:
-        return window_buckets(sorter.rows, metrics, n, tiebreak, by)
+        direction = F.desc if descending else F.asc
+        orders = {name: direction(metric) for name, metric in metrics.items()}
+        return window_buckets(sorter.rows, orders, n, [direction(key) for key in tiebreak], by)
 
     def opens_a_bucket(first: Column, last: Column, total: Column) -> Column:
         size, extra = whole_quotient(total, n), total % n
         starts = (size * filled + F.least(F.lit(filled), extra) for filled in range(1, n))
+        if descending:
+            first, last = total - 1 - last, total - 1 - first
         return reduce(operator.or_, (start.between(first, last) for start in starts), F.lit(False))
 
-    result = sorter.rows
+    result, reaches = sorter.rows, operator.le if descending else operator.ge
     for name, metric in metrics.items():
         key = sort_key([metric, *tiebreak])
         openers = sorter.pick([metric, *tiebreak], opens_a_bucket)
@@ -72,7 +78,7 @@ def quantile_buckets(
             result = result.withColumn("_group", sort_key(by)).join(per_group, "_group", "left")
         else:
             result = result.withColumn("_openers", openers.agg(listed).scalar())
-        passed = (or_zero((key >= F.get("_openers", i)).cast("long")) for i in range(n - 1))
+        passed = (or_zero(reaches(key, F.get("_openers", i)).cast("long")) for i in range(n - 1))
         bucket = sum(passed, F.lit(1).cast("long"))
         result = result.withColumn(name, bucket).drop("_group", "_openers")
     return result

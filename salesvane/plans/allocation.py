@@ -44,7 +44,7 @@ def opportunity_scores(economics: DataFrame, reward_low_cac: bool = False) -> Da
     """
     ranked = with_quartiles(
         economics,
-        cac_quartile=-F.col("cac"),
+        cac_quartile=F.desc("cac"),
         profit_quartile="profit_per_customer",
         roi_quartile="roi",
         revenue_quartile="sales_ytd",

@@ -56,6 +56,15 @@ def test_buckets_equal_ntile(tied, n, by):
     )
 
 
+@either_way
+def test_descending_buckets_work_on_text_and_put_nulls_last(tied):
+    from_the_top = Window.orderBy(F.desc_nulls_last("team"), F.desc("id"))
+    assert_same_rows(
+        rows(quantile_buckets(tied, {"bucket": "team"}, 4, ["id"], descending=True)),
+        rows(tied.withColumn("bucket", F.ntile(4).over(from_the_top))),
+    )
+
+
 @either_way
 @pytest.mark.parametrize(
     ("numbers", "n", "buckets"),
