@@ -91,7 +91,7 @@ def _expected_orders(orders: Mapping[int, int], months: np.ndarray) -> list[floa
         return np.bincount(season, weights * values) / np.bincount(season, weights)
 
     offsets = past - seasonal_means(past)[season]
-    slope = np.sum(weights * offsets * counts) / np.sum(weights * offsets**2) if len(past) > 12 else 0
+    slope = weights @ (offsets * counts) / (weights @ offsets**2) if len(past) > 12 else 0
     level = seasonal_means(counts - slope * past).mean()
 
     def trend(at: np.ndarray) -> np.ndarray:

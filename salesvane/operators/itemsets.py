@@ -1,8 +1,8 @@
 """Frequent sets of any size, over any number of baskets.
 
 Sets grow by one item per level, and every level stays a table. A *holder* is a set together with
-the higher items, its ``tail``, of a basket that contains it. Equal holders are one weighted row, and
-a tail keeps only the items that extended the set's parent frequently, so the holders soon dwindle.
+the higher items, its ``tail``, of a basket that contains it. Equal holders are one weighted row,
+and a tail keeps only the items that extended the set's parent frequently, so holders soon dwindle.
 MLlib's FP-growth would instead gather all the baskets of an item into one task's memory.
 """
 
@@ -49,7 +49,7 @@ def frequent_itemsets(baskets: DataFrame, min_baskets: int) -> DataFrame:
 def _holders_of_extensions(holders: DataFrame, level: DataFrame) -> DataFrame:
     """Move each frequent item of a tail into the set, leaving the frequent ones above it.
 
-    A rare item that shares a slot with a frequent one is carried along, and counted out in its turn.
+    A rare item that shares a slot with a frequent one is carried along, and counted out later.
     """
 
     def slot(item: Column) -> Column:

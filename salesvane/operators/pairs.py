@@ -5,8 +5,8 @@ and what is left of the baskets goes three ways:
 
 * An ordinary basket is a short array. Its pairs are counted in the task that holds it.
 * An item is *exempt* from pairing in the ``min_baskets - 1`` largest of its wide baskets. A pair
-  that reaches the minimum still meets in the smallest basket it shares, and the meetings that it was
-  spared are then looked up.
+  that reaches the minimum still meets in the smallest basket it shares, and the meetings that it
+  was spared are then looked up.
 * The items that remain in a wide basket are matched in tiles across tasks.
 """
 
@@ -91,7 +91,8 @@ def _add_one_sided_meetings(pairs: DataFrame, rest: DataFrame, min_baskets: int)
     """Count the baskets in which one item of a pair was exempt and the other is in ``rest``."""
 
     def to_look_up(exempt: str, item: str, has_rest: str) -> Column:
-        members = F.transform(exempt, lambda b: F.struct(b.alias("basket"), F.col(item).alias("held")))
+        held = F.col(item).alias("held")
+        members = F.transform(exempt, lambda basket: F.struct(basket.alias("basket"), held))
         return F.coalesce(F.when(F.col(has_rest), members), F.array())
 
     doubts = F.concat(

@@ -126,7 +126,8 @@ def territory_scores(
     """
     if unknown := set(weights) - set(SCORED_MEASURES):
         raise ValueError(f"no such scores: {sorted(unknown)}; there are {list(SCORED_MEASURES)}")
-    metrics = territory_metrics(tables, revenue_grain, with_diversity or "diversity_score" in weights)
+    with_diversity = with_diversity or "diversity_score" in weights
+    metrics = territory_metrics(tables, revenue_grain, with_diversity)
     measures = {score: name for score, name in SCORED_MEASURES.items() if name in metrics.columns}
     scores = window_rank_scores(metrics, measures)
     strategy = labels.strategy(
@@ -182,9 +183,9 @@ def _years_to_date(tables: SalesTables, as_of: date, *keys: str) -> DataFrame:
 def revenue_bridge(tables: SalesTables, as_of: date) -> DataFrame:
     """From last year's revenue to date to this year's, by what each customer did in the territory.
 
-    A customer who ordered in this period alone is ``gained`` if they had never ordered there before,
-    and has ``returned`` if they had. One who ordered only in the earlier period is ``lost``. Those
-    who ordered in both have ``grown`` or ``shrunk``. A credit note counts as an order.
+    A customer who ordered in this period alone is ``gained`` if they had never ordered there
+    before, and has ``returned`` if they had. One who ordered only in the earlier period is
+    ``lost``. Those who ordered in both have ``grown`` or ``shrunk``. A credit note is an order.
     """
     now, before = F.col("revenue_ytd"), F.col("revenue_prior")
     is_new = F.year("first_order_date") == as_of.year

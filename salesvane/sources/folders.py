@@ -87,7 +87,8 @@ def republish(spark: SparkSession, path: str) -> Iterator[str]:
     file_system, target = hadoop_path(spark, path)
     parent, name = posixpath.split(path.rstrip("/"))
     is_there = file_system.exists(target)
-    if is_there and len(file_system.listStatus(target)) and not exists(spark, f"{path}/{_BUILD_MARK}"):
+    has_content = is_there and len(file_system.listStatus(target))
+    if has_content and not exists(spark, f"{path}/{_BUILD_MARK}"):
         raise FileExistsError(f"{path} holds files that this job did not write")
     with publish(spark, path) as draft:
         yield draft

@@ -96,7 +96,7 @@ def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 @contextmanager
 def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, not at some later garbage collection."""
+    """Have Spark drop a query's shuffle files when it ends, not at a later garbage collection."""
     was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
     try:

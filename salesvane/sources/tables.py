@@ -17,7 +17,7 @@ _checked_tables: dict[str, tuple[tuple, StructType]] = {}
 
 
 def _read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open a table and check all its files. That costs Spark jobs, so it is redone only on change."""
+    """Open a table and check all its files. That costs jobs, so it is redone only on change."""
     path = f"{folder}/{name}.parquet"
     stamp = folders.stamp(spark, path)
     checked_at, schema = _checked_tables.get(path, (None, None))

@@ -47,8 +47,8 @@ def rows_scanned(df: DataFrame) -> int:
     fresh = df.select("*")
     fresh.collect()
     leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
-    scans = (leaves.apply(n) for n in range(leaves.size()))
-    return sum(s.metrics().apply("numOutputRows").value() for s in scans if "parquet" in s.nodeName())
+    scans = (s for s in map(leaves.apply, range(leaves.size())) if "parquet" in s.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -69,8 +69,10 @@ def test_revenue_concentration(shop):
 
 
 def test_the_revenue_bridge_tells_new_customers_from_returning_ones(shop_with):
-    last_year = [(1, "03", 100), (2, "09", 50), (3, "01", 40), (4, "11", 9), (6, "02", 10), (6, "03", -10)]
-    this_year = [(1, "01", 130), (2, "05", 20), (3, "10", 9), (4, "09", 70), (5, "02", 15), (6, "02", 5)]
+    last_year = [(1, "03", 100), (2, "09", 50), (3, "01", 40), (4, "11", 9)]
+    last_year += [(6, "02", 10), (6, "03", -10)]
+    this_year = [(1, "01", 130), (2, "05", 20), (3, "10", 9), (4, "09", 70)]
+    this_year += [(5, "02", 15), (6, "02", 5)]
     dated = [(2020, *order) for order in last_year] + [(2021, *order) for order in this_year]
     orders = [(n, who, 1, f"{y}-{m}-28", due) for n, (y, who, m, due) in enumerate(dated)]
     bridge = territories.revenue_bridge(shop_with(sales_orders=orders), date(2021, 9, 30))

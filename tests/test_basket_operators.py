@@ -62,7 +62,7 @@ def test_a_hot_key_of_any_type_is_spread_without_being_named(spark, settings):
     assert sum(loads.values()) == 90_000 and max(loads.values()) < 90_000 / 5
 
 
-def test_an_item_that_everybody_holds_is_spread_when_sets_are_compared(spark, settings, monkeypatch):
+def test_similar_sets_spreads_an_item_that_everybody_holds(spark, settings, monkeypatch):
     def watched(facts, dimension, keys, *others):
         joined = join_in_lanes(facts, dimension, keys, *others)
         if keys == ["item"]:

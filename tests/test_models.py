@@ -199,17 +199,20 @@ def test_three_hundred_product_lines_stay_apart(spark, shop, tmp_path):
         order_lines=frame(spark, "order_lines", [(n, p, 1) for n in baskets for p in baskets[n]]),
     )
     offers = fit_recommendations(tables, HOLDOUT_START, str(tmp_path)).predictions()
-    assert sorted(rows(offers.where("offer_rank = 1 AND customer_id > 3"))) == [(4, 1, 2), (5, 1, 300)]
+    best = offers.where("offer_rank = 1 AND customer_id > 3")
+    assert sorted(rows(best)) == [(4, 1, 2), (5, 1, 300)]
 
 
 def test_the_oldest_orders_move_the_forecast(tables, tmp_path):
     in_2020 = F.year("order_date") == 2020
     raised = F.when(in_2020, F.col("total_due") * 9).otherwise(F.col("total_due"))
     orders = tables.sales_orders.withColumn("total_due", raised.cast("decimal(19,4)"))
-    before, after = (
-        np.array(sorted(rows(fit_territory_forecast(t, NEW_YEAR, str(tmp_path)).predictions())))[:, -1]
-        for t in (tables, tables.replacing(sales_orders=orders))
-    )
+
+    def forecasts(source: SalesTables) -> np.ndarray:
+        predictions = fit_territory_forecast(source, NEW_YEAR, str(tmp_path)).predictions()
+        return np.array([row[-1] for row in sorted(rows(predictions))])
+
+    before, after = forecasts(tables), forecasts(tables.replacing(sales_orders=orders))
     assert np.mean(after > before * 1.001) > 0.5
 
 
@@ -280,8 +283,8 @@ def test_spend_response_recovers_a_known_curve_and_its_optimum(spark, shop):
 @pytest.mark.parametrize("budget", [1e7, 1e9])
 def test_no_transfer_between_territories_raises_the_expected_profit(tables, budget):
     plan = optimal_spend(tables, AS_OF, budget).join(tables.territories, "territory_id")
-    figures = rows(plan.where("elasticity > 0"), "sales_ytd", "cost_ytd", "elasticity", "allocation")
-    sales, cost, elasticity, allocation = np.array(figures, float).T
+    figures = plan.select("sales_ytd", "cost_ytd", "elasticity", "allocation").dropna()
+    sales, cost, elasticity, allocation = np.array(rows(figures), float).T
     assert allocation.sum() == pytest.approx(budget)
     for giver in np.flatnonzero(allocation):
         for share in (0.01, 1):

@@ -48,8 +48,9 @@ def test_cross_sell_reads_the_lines_for_its_one_aggregate_only(shop):
 def test_reports_that_share_a_join_do_not_go_back_to_the_lines(shop):
     shared = sharing_sold_lines(shop)
     shared.order_lines = shop.order_lines.limit(0)
-    on_lines = reports.product_growth_matrix, reports.cross_sell_priority, reports.territory_scorecard
-    assert all(rows(report(shared)) == rows(report(shop)) for report in on_lines)
+    for name in ("product_growth_matrix", "cross_sell_priority", "territory_scorecard"):
+        report = getattr(reports, name)
+        assert rows(report(shared)) == rows(report(shop))
 
 
 def test_the_win_back_list_is_cut_before_its_shuffle(shop):

@@ -57,7 +57,7 @@ def test_every_file_of_a_folder_is_checked(spark, tmp_path, second_file, problem
 def test_files_are_checked_on_a_file_system_that_only_spark_can_open(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./in", tmp_path.as_uri())
     add_file(tmp_path, "customers", [(1, None)])
-    pq.write_table(pa.table({"customer_id": [3]}), tmp_path / "customers.parquet" / "part-9.parquet")
+    pq.write_table(pa.table({"customer_id": [3]}), tmp_path / "customers.parquet/part-9.parquet")
     with pytest.raises(SchemaError, match="store_id is missing.*part-9"):
         SalesTables.from_folder(spark.newSession(), "viewfs://test/in").customers.count()
 
