@@ -45,7 +45,7 @@ _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
 _USER_NAMES = "user(?:_?name|_?id)?|login|account|client_?id"
 _VALUE = "[A-Za-z0-9+/_.=-]+"
-_BASE64 = "[A-Za-z0-9+/]"
+_BARE_KEY = "(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/])"
 _URL_USER, _URL_PASSWORD = r"[^\s:/@]", r"[^\s/@]"
 
 # Spans that start together are listed in this order.
@@ -62,7 +62,7 @@ SHAPES = (
         lambda value: F.length(value).between(4, 11),
     ),
     Shape("passphrase", SECRET, False, f"(?i:pwd|pass(?:phrase)?){_IS}", _VALUE),
-    Shape("bare_key", SECRET, False, f"(?<!{_BASE64})", f"{_BASE64}{{40}}(?!{_BASE64})", _looks_random),
+    Shape("bare_key", SECRET, False, "", _BARE_KEY, _looks_random),
     Shape("url_password", SECRET, False, f"://{_URL_USER}*+:", f"{_URL_PASSWORD}++(?=@)"),
     Shape("url_user", IDENTIFIER, False, "://", f"{_URL_USER}++(?=:{_URL_PASSWORD}++@)"),
     Shape("user", IDENTIFIER, False, f"(?i:{_USER_NAMES}){_IS}", r"[\w.@+-]{2,}"),
@@ -81,12 +81,12 @@ _SCOPE_END = Shape("scope_end", "none", False, "", r"\n[\x20\t\r]*+\n")
 
 
 def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
-    """Add ``spans``: the parts of credentials in each whole text, by start and then as in ``SHAPES``.
+    """Add ``spans``: the parts of credentials in each whole text, in the order of their start.
 
-    A span has its ``kind``, its ``start`` and exclusive ``end`` in code points from 0, its ``role``,
-    and whether it is ``linked`` to a complementary part. It covers the value alone, not the name
-    to which that is assigned. A secret and an identifier or endpoint complement each other, unless
-    one is all digits, which is more likely an order or card number.
+    A span has its ``kind``, its ``start`` and exclusive ``end`` in code points from 0, its
+    ``role``, and whether it is ``linked`` to a complementary part. It covers the value alone, not
+    the name to which that is assigned. A secret and an identifier or endpoint complement each
+    other, unless one is all digits, which is more likely an order or card number.
 
     A null or empty text has no spans. Null ids are allowed, and repeated rows each get the same
     spans. Other columns pass through, and an empty table gives an empty result.
@@ -105,12 +105,13 @@ def _reported_spans(docs: DataFrame, reach: int) -> DataFrame:
     linked = _with_a_complement(parts.where("linkable"), reach).select("key", *span, F.lit(True))
     in_order = F.sort_array(F.collect_list(F.struct(*span, "linked")))
     fields = ("kind", "start", "end", "role", "linked")
+    spans = F.transform(in_order, lambda span: F.struct(*(span[f].alias(f) for f in fields)))
     return (
         strong.union(linked)
         .groupBy("key", *span)
         .agg(F.max("linked").alias("linked"))
         .groupBy("key")
-        .agg(F.transform(in_order, lambda s: F.struct(*(s[f].alias(f) for f in fields))).alias("spans"))
+        .agg(spans.alias("spans"))
     )
 
 
@@ -170,8 +171,8 @@ def _matches(shape: Shape, number: int) -> Column:
 def _with_a_complement(parts: DataFrame, reach: int) -> DataFrame:
     """The parts within ``reach`` of a complementary one in their scope, possibly more than once.
 
-    The interval join is an equi-join on stretches of ``reach`` code points. Few parts fit in one, so
-    its cost stays linear even in a dump of a million keys.
+    The interval join is an equi-join on stretches of ``reach`` code points. Few parts fit in one,
+    so its cost stays linear even in a dump of a million keys.
     """
 
     def stretches(first: Column, last: Column) -> Column:

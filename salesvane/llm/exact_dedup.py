@@ -99,7 +99,7 @@ def _cut_blocks(texts: pa.Array, block_bytes: int) -> pa.Array:
 
 
 def _adjacent_pairs(named: DataFrame) -> DataFrame:
-    """The next level's values: each name at an even place, with the one after it if there is one."""
+    """The next level's values: each name at an even place, with the one after it, if any."""
     is_left = F.col("place") % 2 == 0
     left, right = (F.max(F.when(side, F.col("name"))) for side in (is_left, ~is_left))
     return named.groupBy(

@@ -124,7 +124,9 @@ def _log_probabilities(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 @self_contained
-def _count(docs: DataFrame, occurrences: Callable[[pa.Array], np.ndarray], at_least: int) -> DataFrame:
+def _count(
+    docs: DataFrame, occurrences: Callable[[pa.Array], np.ndarray], at_least: int
+) -> DataFrame:
     """Each ``key`` that ``occurrences`` finds in the texts often enough, with its ``count``."""
 
     def summed(held: list[np.ndarray]) -> list[pa.RecordBatch]:

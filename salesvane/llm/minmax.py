@@ -140,7 +140,8 @@ def plausible_pairs(tile: pa.Table, threshold: Fraction, only_spanning: bool) ->
             width, first = len(bitmaps[row]), row
             folded = np.stack([np.bitwise_xor.reduce(b.reshape(-1, width)) for b in bitmaps[row:]])
         later = slice(row + 1, reach[row])
-        meets = (components[later] != components[row]) & (one_block | (blocks[later] != blocks[row]))
+        meets = components[later] != components[row]
+        meets &= one_block | (blocks[later] != blocks[row])
         others = row + 1 + np.flatnonzero(meets)
         if len(others):
             flipped = np.bitwise_count(folded[others - first] ^ folded[row - first])

@@ -34,8 +34,8 @@ def near_duplicates(
     """Group the documents that a chain of near copies connects, by default 5-word shingles at 0.8.
 
     Adds ``n_shingles``, the size of the document's set; ``component_id``, the smallest id in its
-    group; and ``kept``, true for the document that has this id. A-Z are lower-cased, and a text with
-    too few words for a shingle is one shingle.
+    group; and ``kept``, true for the document that has this id. A-Z are lower-cased, and a text
+    with too few words for a shingle is one shingle.
 
     A null or wordless text has no shingles and is linked with nothing. A null id stands for its
     group only if that has no other. Rows equal in id and text are kept or dropped together. Other
@@ -142,7 +142,7 @@ def _candidate_texts(texts: DataFrame, nodes: DataFrame, hasher: MinMaxHasher) -
 
 @self_contained
 def _confirm(pairs: DataFrame, candidates: DataFrame, hasher: MinMaxHasher) -> DataFrame:
-    """Each pair of a ``node`` and a lower ``partner``, with whether their full sets are ``linked``."""
+    """Each pair of a ``node`` and a lower ``partner``, and whether their sets are ``linked``."""
     ours = stage(pairs.join(candidates.select("node", "text"), "node"))
     theirs = already_stored(candidates.select("node", "text").toDF("partner", "other"))
     linked = text_udf(hasher.confirm, "boolean")("text", "other")
@@ -199,7 +199,8 @@ def _without_loners(
     )
     staying = members.join(loners, (F.col("node") == F.col("loner")) & is_crowded, "left_anti")
     staying = stage(staying)
-    return _unsettled(staying.select("bucket", "node"), staying.select("node", "component").distinct())
+    components = staying.select("node", "component").distinct()
+    return _unsettled(staying.select("bucket", "node"), components)
 
 
 def _tile_pairs(
@@ -219,7 +220,8 @@ def _tile_pairs(
     core_blocks = F.when(is_large, F.ceil(F.col("inside") / block_rows)).otherwise(0)
     in_core = is_large & (F.col("component") == F.col("core"))
     lot = F.xxhash64("node")
-    block = F.when(in_core, outer_blocks + F.pmod(lot, core_blocks)).otherwise(F.pmod(lot, outer_blocks))
+    core_block = F.when(in_core, outer_blocks + F.pmod(lot, core_blocks))
+    block = F.coalesce(core_block, F.pmod(lot, outer_blocks))
     blocks_met = outer_blocks + F.when(in_core, 0).otherwise(core_blocks)
     threshold = hasher.threshold
 

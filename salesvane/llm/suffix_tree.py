@@ -102,8 +102,8 @@ class SuffixTree:
     def grow(self, keys: np.ndarray, counts: np.ndarray, min_divergence: float) -> None:
         """Add the frequent sequences that are one symbol longer, and test their contexts.
 
-        A context passes if its count times its Kullback-Leibler divergence from its suffix, which is
-        the log likelihood that it gains, reaches ``min_divergence`` for each successor it lists.
+        A context passes if its count times its Kullback-Leibler divergence from its suffix, which
+        is the log likelihood that it gains, reaches ``min_divergence`` for each successor it lists.
         """
         order, shorter = np.argsort(keys), self.levels[-1]
         level = Level(keys[order], counts[order], np.empty(0))

@@ -91,7 +91,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> TextCnn:
         return model
 
     # Pooling passes a gradient to only a few words of a text, so from a random start the telling
-    # ones would hardly be found. The first dimension is therefore set to each hash's log odds ratio.
+    # ones would hardly be found. The first dimension is therefore each hash's log odds ratio.
     # A text in training sees those ratios as they would be without it, as a new text will.
     base_rate = labels.mean()
     model.embeddings[:-1, 0] = _log_odds_ratios(counts, base_rate)
@@ -113,7 +113,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> TextCnn:
 def _learn_from(
     model: TextCnn, rows: np.ndarray, ratios: np.ndarray, label: int, slowing: float
 ) -> list[np.ndarray]:
-    """Move the embeddings of a text's pooled words, and return the gradients of all other weights."""
+    """Move the embeddings of a text's pooled words, and return all the other gradients."""
     vectors = sum(model.embeddings.take(column, axis=0) for column in rows.T)
     vectors[:, 0] = sum(ratios.take(column) for column in rows.T)
     probability, pooled, places = model.forward(vectors)
@@ -133,7 +133,7 @@ class _Adam:
     """The optimizer of Kingma and Ba (2015), changing its parameters in place."""
 
     def __init__(self, parameters: list[np.ndarray]):
-        self._state = [(values, np.zeros_like(values), np.zeros_like(values)) for values in parameters]
+        self._state = [(part, np.zeros_like(part), np.zeros_like(part)) for part in parameters]
         self._steps = 0
 
     def step(self, gradients: list[np.ndarray], slowing: float) -> None:
@@ -174,7 +174,7 @@ def _examples(texts: pa.Array, labels: np.ndarray) -> Iterator[tuple[tuple, tupl
 def _index_hashes(
     features: list[np.ndarray], labels: np.ndarray
 ) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """The hashes that get a vector, each padded text's rows among them, and their texts per label."""
+    """The hashes that get a vector, each padded text's rows among them, and counts per label."""
     held = [np.unique(hashes, return_counts=True)[0] for hashes in features]
     hashes, texts = np.unique(np.concatenate([np.empty(0, np.uint32), *held]), return_counts=True)
     hashes = hashes[texts >= MIN_TEXTS]
@@ -208,7 +208,7 @@ def _untrained(hashes: np.ndarray, random: np.random.Generator) -> TextCnn:
 
 
 def _taps_in_use() -> np.ndarray:
-    """All filters are stored at the widest width. This is 1 for the words that each really spans."""
+    """All filters are stored at the widest width. This marks the words that each spans."""
     widths = np.repeat(FILTER_WIDTHS, FILTERS_PER_WIDTH)
     return (np.arange(_SPAN) < widths[:, None])[:, :, None]
 

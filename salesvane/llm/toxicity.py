@@ -85,7 +85,8 @@ def fit_classifier(
     )
     chosen = []
     for label in (0, 1):
-        first = labelled.where(F.col("label") == label).orderBy("hash").limit(sample_texts).toArrow()
+        by_hash = labelled.where(F.col("label") == label).orderBy("hash")
+        first = by_hash.limit(sample_texts).toArrow()
         fitting = np.searchsorted(np.cumsum(first["bytes"].to_numpy()), sample_bytes, side="right")
         chosen.append(first.slice(0, fitting))
     wanted = docs.sparkSession.createDataFrame(pa.concat_tables(chosen))

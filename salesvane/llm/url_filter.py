@@ -12,7 +12,6 @@ period and the one in force when that began, however often its pattern has chang
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesvane.llm.documents import positions
 from salesvane.operators.joins import skew_safe_join, unused_name
 from salesvane.sources.staging import self_contained, stage
 
@@ -143,18 +142,22 @@ def _deciding_rules(captures: DataFrame, entries: DataFrame, period_days: int) -
 
 
 def _covering_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
-    """A row per capture and pattern that would cover it, as deep as any pattern of the list goes."""
+    """A row per capture and pattern that would cover it, as deep as the list goes."""
     depths = (F.coalesce(F.max(F.size(part)), F.lit(0)) for part in url_parts(F.col("pattern")))
     most_labels, most_segments = intervals.agg(*depths).first()
     host, path = F.col("host"), F.col("path")
     labels, segments = F.col("labels"), F.col("segments")
     pattern = _pattern(F.slice(host, -labels, labels), F.slice(path, 1, segments))
+
+    def every_depth(parts: Column, most: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.least(F.size(parts), F.lit(most))))
+
     return (
         captures.select("capture", *url_parts(F.col("capture.url")))
         .toDF("capture", "host", "path")
-        .withColumn("labels", F.explode(positions(F.least(F.size(host), F.lit(most_labels)) + 1)))
+        .withColumn("labels", every_depth(host, most_labels))
         .where(labels > 0)
-        .withColumn("segments", F.explode(positions(F.least(F.size(path), F.lit(most_segments)) + 1)))
+        .withColumn("segments", every_depth(path, most_segments))
         .select("capture", "labels", "segments", pattern.alias("pattern"))
     )
 

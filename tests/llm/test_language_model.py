@@ -42,7 +42,8 @@ class PlainTree:
             return (self.counts[word,] + 0.1) / (self.tokens + 0.1 * (len(self.words) + 1))
         by_suffix, listed = self.probability(context[1:], word), self.listed[context]
         if word in listed:
-            return (self.counts[*context, word] - 0.9 + 10 * by_suffix) / (self.counts[context] + 10)
+            smoothed = self.counts[*context, word] - 0.9 + 10 * by_suffix
+            return smoothed / (self.counts[context] + 10)
         own, suffix = (sum(self.probability(c, w) for w in listed) for c in (context, context[1:]))
         return by_suffix * (1 - own) / (1 - suffix)
 

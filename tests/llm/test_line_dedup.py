@@ -46,7 +46,8 @@ def test_exactly_the_later_runs_go(as_if_large, length):
 
 
 def test_a_run_is_found_although_its_lines_first_occur_apart(spark):
-    listed = [(1, "a\nx\nb\ny\nc"), (2, "a\nb\nc"), (3, f"new\na\n\nb\nc\n\n{PASSAGE}"), (4, PASSAGE)]
+    listed = [(1, "a\nx\nb\ny\nc"), (2, "a\nb\nc")]
+    listed += [(3, f"new\na\n\nb\nc\n\n{PASSAGE}"), (4, PASSAGE)]
     found = collected(remove_repeated_runs(documents(spark, listed)))
     texts = {row["doc_id"]: row["text"] for row in found}
     assert texts == {**dict(listed[:2]), 3: f"new\n\n{PASSAGE}", 4: ""}

@@ -34,7 +34,8 @@ def assert_meets_targets(found: list[dict]) -> None:
     for row in found:
         source = row["source"]
         epochs = targets[source] // max(sizes[source], 1)
-        assert (row["source_size"], row["target"]) == pytest.approx((sizes[source], targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
         assert row["copies"] in (epochs, min(epochs + 1, 2))
         assert row["taken"] == row["copies"] * row["size"]
         assert abs(taken[source] - targets[source]) <= longest[source] / 2 + 1e-6
@@ -54,11 +55,11 @@ def test_quality_raises_the_chance_and_partitions_do_not_matter(spark, settings)
     docs = spark.range(12_000).selectExpr(
         "id AS doc_id",
         "'' AS text",
-        "if(id < 9000, 'web', 'unweighted') AS source",
+        "if(id < 9000, 'web', 'unwanted') AS source",
         "1 AS size",
         "array(1, 3, null)[int(id % 3)] AS quality",
     )
-    weights = spark.sql("VALUES ('web', 1), ('absent', 9), ('unweighted', null) AS (source, weight)")
+    weights = spark.sql("VALUES ('web', 1), ('absent', 9), ('unwanted', null) AS (source, weight)")
 
     def sample(table):
         return sorted(rows(repeat_copies(mix_sources(table, weights, 0.05)), "doc_id", "quality"))

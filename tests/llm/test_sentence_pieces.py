@@ -53,13 +53,15 @@ def test_a_unigram_model_takes_the_likeliest_segmentation(spark):
         if word.startswith("é"):
             return [[0xC3, 0xA9, *rest] for rest in segmentations(word[1:])]
         heads = [(256 + n, piece) for n, piece in enumerate(pieces) if word.startswith(piece)]
-        return [[n, *rest] for n, head in heads for rest in segmentations(word[len(head) :])] or [[]]
+        found = [[n, *rest] for n, head in heads for rest in segmentations(word[len(head) :])]
+        return found or [[]]
 
     def score(ids: list[int]) -> float:
         return sum(scores.get(number, 0) for number in ids)
 
     words = {"".join(draw.choices("aaabbbé", k=draw.randint(1, 9))) for _ in range(200)}
-    for word, ids in rows(segment_words(spark.createDataFrame(pa.table({"word": [*words]})), model)):
+    table = spark.createDataFrame(pa.table({"word": sorted(words)}))
+    for word, ids in rows(segment_words(table, model)):
         assert ids in segmentations(word)
         assert score(ids) == pytest.approx(max(map(score, segmentations(word))))
 

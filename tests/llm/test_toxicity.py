@@ -24,7 +24,8 @@ def labels(spark, listed: list[tuple]):
 def test_unlabelled_and_odd_rows_are_judged_by_their_text(as_if_large):
     listed = [(n, with_phrase(n + 1, "" if n % 4 else "you Snarfwit!")) for n in range(240)]
     long_text = prose(1, 100_000, 300)
-    listed += [*ODD_ROWS, (None, "snarfwit"), (300, long_text), (301, f"{long_text} you “SNARFWITS”")]
+    listed += [*ODD_ROWS, (None, "snarfwit")]
+    listed += [(300, long_text), (301, f"{long_text} you “SNARFWITS”")]
     known = [(n, int(n % 4 == 0)) for n in range(160)] + [(0, 0), (None, 1), (1, None), (777, 1)]
     languages = [["en", "de", None][n % 3] for n in range(len(listed) - 1)] + ["unlabelled"]
     docs = documents(as_if_large, listed, lang=languages)
