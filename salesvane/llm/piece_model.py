@@ -19,8 +19,12 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 # Words end wherever no piece could go on, so only the likes of a ruler of hyphens get this long.
 LONGEST_WORD = 1024
 
-# A merge is one number: its rank times this, plus the place in the word at which it starts.
-_PLACES = 4 * LONGEST_WORD
+# A path through a word is a list of *steps*, each one number. Its high bits are the rank of a merge,
+# or for a finished token a rank above all merges. Then comes the place at which the step starts. The
+# low bits are a token's id or, after all ids, the code point of a character that is no piece.
+PLACE_UNIT = 2**24
+_RANK_UNIT = 2**36
+TOKEN_STEP = 2**62
 
 _SPACE_MARK = "▁"
 _TEXTS_AT_ONCE = 256
@@ -30,9 +34,9 @@ _TEXTS_AT_ONCE = 256
 class PieceModel:
     """A vocabulary with byte fallback that leaves texts as they are, but for a leading space.
 
-    ``pieces`` has each matchable ``piece`` with its ``id`` and its ``cost``. For a unigram model
-    the cost is a negative log probability; for a BPE model it is the list of merges that make the
-    piece. ``surfaces`` has the bytes that each id decodes to, and ``byte_ids`` the id of each byte.
+    ``pieces`` has each matchable ``piece`` with the ``steps`` that make it at the start of a word,
+    and in a unigram model its negative log probability as ``cost``. ``surfaces`` has the bytes that
+    each id decodes to, and ``byte_ids`` the id of each byte.
     """
 
     pieces: pa.Table
@@ -56,21 +60,20 @@ class PieceModel:
         if by_merges:
             order = {score: rank for rank, score in enumerate(sorted({*scores.values()})[::-1])}
             ranks = {piece: order[scores[number]] for piece, number in ids.items()}
-            costs = {piece: _merges_of(piece, ranks) for piece in ids}
+            merges = {piece: _merges_of(piece, ranks) for piece in ids}
         else:
-            costs = {piece: -scores[number] for piece, number in ids.items()}
-        cost_type = pa.list_(pa.int64()) if by_merges else pa.float64()
-        columns = {
-            "piece": pa.array(ids, pa.string()),
-            "id": pa.array(ids.values(), pa.int32()),
-            "cost": pa.array(costs.values(), cost_type),
-        }
-        return cls(pa.table(columns).drop_null(), pa.array(surfaces, pa.large_binary()), byte_ids)
+            merges = dict.fromkeys(ids, [])
+        ids = {piece: number for piece, number in ids.items() if merges[piece] is not None}
+        steps = [[*merges[piece], TOKEN_STEP + number] for piece, number in ids.items()]
+        columns = {"piece": list(ids), "steps": steps}
+        if not by_merges:
+            columns["cost"] = [-float(scores[number]) for number in ids.values()]
+        return cls(pa.table(columns), pa.array(surfaces, pa.large_binary()), byte_ids)
 
     @property
     def by_merges(self) -> bool:
         """Whether this is a BPE model."""
-        return pa.types.is_list(self.pieces["cost"].type)
+        return "cost" not in self.pieces.column_names
 
     @property
     def longest_piece(self) -> int:
@@ -160,7 +163,7 @@ def _merges_of(piece: str, ranks: dict[str, int]) -> list[int] | None:
     cuts, merges = list(range(len(piece) + 1)), []
     while len(cuts) > 2:
         possible = [
-            (ranks[piece[start:end]] * _PLACES + start, middle)
+            (ranks[piece[start:end]] * _RANK_UNIT + start * PLACE_UNIT, middle)
             for (start, middle), end in zip(pairwise(cuts), cuts[2:])
             if piece[start:end] in ranks
         ]

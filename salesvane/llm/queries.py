@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 from salesvane.llm import mixing
 from salesvane.llm.batches import text_udf
 from salesvane.llm.credentials import SHAPES, find_credentials
-from salesvane.llm.documents import read_table, text_or_empty
+from salesvane.llm.documents import read_table
 from salesvane.llm.exact_dedup import exact_duplicates
 from salesvane.llm.language_model import fit_language_model, score_texts
 from salesvane.llm.line_dedup import remove_repeated_runs
 from salesvane.llm.minmax import MinMaxHasher
 from salesvane.llm.near_dedup import near_duplicates
 from salesvane.llm.piece_model import PieceModel
-from salesvane.llm.sentence_pieces import decode, encode_texts
+from salesvane.llm.sentence_pieces import encode_texts
 from salesvane.llm.toxicity import classify_toxicity
 
 # The standard mix: these weights in turn, for half as many words again as the corpus has.
@@ -46,13 +46,9 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    model = PieceModel.load()
-    return encode_texts(read_table(spark, folder, "documents"), model).select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (decode(F.col("token_ids"), model) == text_or_empty()).alias("round_trip"),
-    )
+    encoded = encode_texts(read_table(spark, folder, "documents"), PieceModel.load(), verify=True)
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "token_ids", n_tokens, "round_trip")
 
 
 def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

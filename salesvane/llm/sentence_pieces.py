@@ -19,15 +19,16 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesvane.llm.batches import Words, lists, running_total, text_chunks, text_udf
-from salesvane.llm.documents import attach, document_key, positions
-from salesvane.llm.piece_model import PieceModel, WordSplitter, decode_batch
+from salesvane.llm.documents import attach, document_key
+from salesvane.llm.piece_model import PLACE_UNIT, TOKEN_STEP, PieceModel, WordSplitter, decode_batch
 from salesvane.operators.joins import skew_safe_join
 from salesvane.session import shuffle_partitions
-from salesvane.sources.staging import already_stored, self_contained, stage
+from salesvane.sources.staging import already_stored, discard, self_contained, stage
 
 # The words that travel with the tasks, and their ids, take up at most this many bytes.
 COMMON_WORD_BYTES = 24 << 20
@@ -37,10 +38,15 @@ WORDS_PER_TASK = 50_000
 
 
 def encode_texts(
-    docs: DataFrame, model: PieceModel, common_word_bytes: int = COMMON_WORD_BYTES
+    docs: DataFrame,
+    model: PieceModel,
+    common_word_bytes: int = COMMON_WORD_BYTES,
+    verify: bool = False,
 ) -> DataFrame:
     """Add the ``token_ids`` of each whole text, from which ``decode`` restores it exactly.
 
+    With ``verify`` they are decoded on the spot, and ``round_trip`` tells if that gave the text.
+
     A character that is no piece becomes its bytes. That goes for U+2581 too, which the library
     would turn into a space. Only in a word of over ``LONGEST_WORD`` characters can the ids differ
     from the library's otherwise.
@@ -51,14 +57,24 @@ def encode_texts(
     vocabulary = _segmented_vocabulary(docs, model)
     is_common = F.col("count") >= _least_common_count(vocabulary, common_word_bytes)
     common = vocabulary.where(is_common).select("word", "ids").toArrow()
-    lexicon = _Lexicon(
-        model.splitter,
-        common["word"].combine_chunks().cast(pa.large_binary()),
-        common["ids"].combine_chunks(),
-    )
+    lexicon = _Lexicon(model.splitter, docs.sparkSession.sparkContext.broadcast(_packed(common)))
     rare = _rare_word_ids(docs, already_stored(vocabulary.where(~is_common)), lexicon)
-    assemble = text_udf(lexicon.assemble, "array<int>")
-    return attach(docs, rare, lambda found: {"token_ids": assemble("text", found["ids"])})
+    discard(vocabulary)
+    surfaces = model.surfaces
+
+    def assemble(texts: pa.Array, missing_ids: pa.Array) -> pa.Array:
+        columns = {"token_ids": lexicon.assemble(texts, missing_ids)}
+        if verify:
+            columns["round_trip"] = pc.equal(decode_batch(surfaces, columns["token_ids"]), texts)
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+    def encoded(found: Column) -> dict[str, Column]:
+        types = {"token_ids": "array<int>"} | ({"round_trip": "boolean"} if verify else {})
+        fields = ", ".join(f"{name} {kind}" for name, kind in types.items())
+        result = text_udf(assemble, fields)("text", found["ids"])
+        return {name: result[name] for name in types}
+
+    return attach(docs, rare, encoded)
 
 
 def decode(token_ids: Column, model: PieceModel) -> Column:
@@ -77,63 +93,79 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces))
     end, start = F.col("end"), F.col("start")
     starts = F.sequence(F.greatest(end - model.longest_piece, F.lit(0)), end - 1)
-    edge = F.struct("end", "start", "id", "cost")
+    unknown = F.array(F.ascii("piece").cast("long") + (TOKEN_STEP + len(model.surfaces)))
+    edge = F.struct("end", "start", *model.pieces.column_names[1:])
+    best_path = _viterbi(F.length("word"), F.col("edges"), model)
     return (
         words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumn("start", F.explode(starts))
         .withColumn("piece", F.col("word").substr(start + 1, end - start))
         .join(pieces, "piece", "left")
-        .where(F.isnotnull("id") | (end - start == 1))
+        .where(F.isnotnull("steps") | (end - start == 1))
+        .withColumn("steps", F.coalesce("steps", unknown))
         .groupBy(*words.columns)
-        .agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-        .select(*words.columns, _viterbi(F.col("word"), F.col("edges"), model).alias("ids"))
+        .agg(F.collect_list(edge).alias("edges"))
+        .select(*words.columns, _token_ids(best_path, model).alias("ids"))
     )
 
 
-def _viterbi(word: Column, edges: Column, model: PieceModel) -> Column:
-    """Fold edges, sorted by their end, into the best path to each position; take the last one's ids.
+def _viterbi(length: Column, edges: Column, model: PieceModel) -> Column:
+    """The steps of the best path. The fold adds, place by place, the best path that ends there.
 
-    Every character has an edge, so every position is reached. An edge without an id is a character
-    that is no piece.
+    Every character has an edge, even one that is no piece, so every place is reached.
     """
+
+    def steps_after(steps: Column, edge: Column) -> Column:
+        offset = edge["start"].cast("long") * PLACE_UNIT
+        return F.concat(steps, F.transform(edge["steps"], lambda step: step + offset))
+
+    no_steps = F.array().cast("array<long>")
     if model.by_merges:
-        # The list ends in a number above all merges, so that one merge more sorts earlier.
-        no_cost = F.array(F.lit(2**62))
+        empty_path = no_steps
 
-        def add_cost(cost: Column, edge: Column) -> Column:
-            merges = F.transform(edge["cost"], lambda merge: merge + edge["start"])
-            is_merged = edge["end"] - edge["start"] > 1
-            return F.when(is_merged, F.sort_array(F.concat(cost, merges))).otherwise(cost)
+        def extended(path: Column, edge: Column) -> Column:
+            return F.sort_array(steps_after(path, edge))
 
     else:
-        no_cost, unknown_cost = F.lit(0.0), pc.max(model.pieces["cost"]).as_py() + 10
+        empty_path = F.struct(F.lit(0.0).alias("cost"), no_steps.alias("steps"))
+        unknown_cost = F.lit(pc.max(model.pieces["cost"]).as_py() + 10)
 
-        def add_cost(cost: Column, edge: Column) -> Column:
-            return cost + F.coalesce(edge["cost"], F.lit(unknown_cost))
+        def extended(path: Column, edge: Column) -> Column:
+            cost = path["cost"] + F.coalesce(edge["cost"], unknown_cost)
+            return F.struct(cost.alias("cost"), steps_after(path["steps"], edge).alias("steps"))
 
-    def path(cost: Column, ids: Column) -> Column:
-        return F.struct(cost.alias("cost"), ids.alias("ids"))
+    def advance(best: Column, end: Column) -> Column:
+        arriving = F.filter(edges, lambda edge: edge["end"] == end)
+        candidates = F.transform(arriving, lambda edge: extended(best[edge["start"]], edge))
+        return F.concat(best, F.array(F.array_min(candidates)))
 
-    def relax(best: Column, edge: Column) -> Column:
-        spelled_out = _byte_ids(word.substr(edge["end"], F.lit(1)), model)
-        ids = F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(spelled_out)
-        before = best[edge["start"]]
-        extended = path(add_cost(before["cost"], edge), F.concat(before["ids"], ids))
-        better = F.least(F.get(best, edge["end"]), extended)
-        return F.concat(F.slice(best, 1, edge["end"]), F.array(better))
+    best = F.element_at(F.aggregate(F.sequence(F.lit(1), length), F.array(empty_path), advance), -1)
+    return best if model.by_merges else best["steps"]
 
-    at_start = F.array(path(no_cost, F.array().cast("array<int>")))
-    return F.aggregate(edges, at_start, relax, lambda best: F.element_at(best, -1)["ids"])
 
+def _token_ids(steps: Column, model: PieceModel) -> Column:
+    """The ids of a path's tokens. A character that is no piece is spelled out in bytes."""
+    byte_ids, id_count = F.from_json(F.lit(str(model.byte_ids)), "array<int>"), len(model.surfaces)
 
-def _byte_ids(character: Column, model: PieceModel) -> Column:
-    byte_ids = F.from_json(F.lit(str(model.byte_ids)), "array<int>")
+    def ids(step: Column) -> Column:
+        number = (step % PLACE_UNIT).cast("int")
+        spelled_out = F.transform(_utf8_bytes(number - id_count), lambda byte: byte_ids[byte])
+        return F.when(number < id_count, F.array(number)).otherwise(spelled_out)
 
-    def byte_id(place: Column) -> Column:
-        digits = F.hex(character).substr(2 * place + 1, F.lit(2))
-        return byte_ids[F.conv(digits, 16, 10).cast("int")]
+    return F.flatten(F.transform(F.filter(steps, lambda step: step >= TOKEN_STEP), ids))
 
-    return F.transform(positions(F.octet_length(character)), byte_id)
+
+def _utf8_bytes(code_point: Column) -> Column:
+    def encoded(lead: int, following: int) -> Column:
+        rest = (0x80 + F.shiftright(code_point, 6 * n) % 64 for n in reversed(range(following)))
+        return F.array(lead + F.shiftright(code_point, 6 * following), *rest)
+
+    return (
+        F.when(code_point < 0x80, encoded(0, 0))
+        .when(code_point < 0x800, encoded(0xC0, 1))
+        .when(code_point < 0x10000, encoded(0xE0, 2))
+        .otherwise(encoded(0xF0, 3))
+    )
 
 
 @self_contained
@@ -177,13 +209,26 @@ def _rare_word_ids(docs: DataFrame, vocabulary: DataFrame, lexicon: "_Lexicon")
     )
 
 
+def _packed(common: pa.Table) -> bytes:
+    words, ids = common["word"].cast(pa.large_binary()), common["ids"]
+    batch = pa.record_batch({"word": words.combine_chunks(), "ids": ids.combine_chunks()})
+    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 @dataclass(frozen=True)
 class _Lexicon:
-    """The common ``words`` and their ``ids``, as a task holds them."""
+    """The common words and their ids. They are sent to each executor once, compressed."""
 
     splitter: WordSplitter
-    words: pa.Array
-    ids: pa.Array
+    packed: Broadcast
+
+    @functools.cached_property
+    def common(self) -> pa.RecordBatch:
+        """Each common ``word`` with its ``ids``."""
+        return pa.ipc.open_stream(self.packed.value).read_next_batch()
 
     def missing_words(self, texts: pa.Array) -> pa.Array:
         """Per text, its words that are not common."""
@@ -195,7 +240,7 @@ class _Lexicon:
         """Per text, the ids of all its words, given those of its ``missing_words``."""
         words, entries = self._look_up(texts)
         is_missing = entries < 0
-        found = self.ids.take(entries[~is_missing])
+        found = self.common["ids"].take(entries[~is_missing])
         both = pa.concat_arrays([found, missing_ids.flatten().cast(found.type)])
         turns = np.where(is_missing, len(found) + np.cumsum(is_missing), np.cumsum(~is_missing))
         by_word = both.take(turns - 1)
@@ -204,7 +249,7 @@ class _Lexicon:
     def _look_up(self, texts: pa.Array) -> tuple[Words, np.ndarray]:
         """The words of the texts, and the entry of each one here, or -1."""
         words = self.splitter.split(texts)
-        codes = pc.index_in(self.words, value_set=words.distinct).fill_null(-1).to_numpy()
+        codes = pc.index_in(self.common["word"], words.distinct).fill_null(-1).to_numpy()
         entries = np.full(len(words.distinct), -1)
         entries[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
         return words, entries[words.codes]
