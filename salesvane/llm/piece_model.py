@@ -19,9 +19,9 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 # Words end wherever no piece could go on, so only the likes of a ruler of hyphens get this long.
 LONGEST_WORD = 1024
 
-# A path through a word is a list of *steps*, each one number. Its high bits are the rank of a merge,
-# or for a finished token a rank above all merges. Then comes the place at which the step starts. The
-# low bits are a token's id or, after all ids, the code point of a character that is no piece.
+# A path through a word is a list of *steps*, each one number. Its high bits are the rank of a
+# merge, or for a finished token a rank above all merges. Then comes the place at which the step
+# starts. The low bits are a token's id or, after all ids, the code point of an unknown character.
 PLACE_UNIT = 2**24
 _RANK_UNIT = 2**36
 TOKEN_STEP = 2**62
@@ -45,7 +45,7 @@ class PieceModel:
 
     @classmethod
     def load(cls, path: str | None = None) -> Self:
-        """Read a ``.model`` file, by default ``DEFAULT_MODEL_FILE`` in the folder ``TOKENIZER_DIR``.
+        """Read a ``.model`` file, by default ``DEFAULT_MODEL_FILE`` in ``$TOKENIZER_DIR``.
 
         Only the machine that plans the job needs the file.
         """
@@ -103,7 +103,7 @@ class WordSplitter:
     parts: np.ndarray
 
     def split(self, texts: pa.Array) -> Words:
-        """The words of the texts. All but empty ones get the leading space that the model expects."""
+        """The words of the texts. All but empty ones get the leading space that models expect."""
         data, offsets = flat_bytes(texts)
         has_text = np.diff(offsets) > 0
         data = np.insert(data, offsets[:-1][has_text], ord(" "))
@@ -129,7 +129,8 @@ def decode_batch(surfaces: pa.Array, token_ids: pa.Array) -> pa.Array:
         ids = part.flatten().fill_null(-1).to_numpy()
         is_known = (ids >= 0) & (ids < len(surfaces))
         data, offsets = flat_bytes(surfaces.take(ids[is_known]))
-        bounds = running_total(is_known)[running_total(part.value_lengths().fill_null(0).to_numpy())]
+        lengths = part.value_lengths().fill_null(0).to_numpy()
+        bounds = running_total(is_known)[running_total(lengths)]
         encoded = byte_strings(data, offsets[bounds]).to_pylist()
         decoded = [text.removeprefix(b" ").decode(errors="replace") for text in encoded]
         texts.append(pa.array(decoded, pa.string()))

@@ -34,7 +34,7 @@ _LOWERED_SQL = (
 
 
 def is_held_out(folds: int) -> Column:
-    """Whether a row is in the one of ``folds`` folds that no model learns from. A null id is not."""
+    """Whether a row is in the fold, one of ``folds``, that is not learned from. No null id is."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
 
 
@@ -62,7 +62,8 @@ WITH lines AS (
     SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ), filled AS (
-    SELECT doc_id, number, regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS line,
+    SELECT doc_id, number,
+        regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g') AS line,
         len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS words,
         row_number() OVER (PARTITION BY doc_id ORDER BY number) AS place
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
@@ -87,7 +88,7 @@ FROM documents LEFT JOIN rewritten USING (doc_id)"""
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the standard mix takes of each document, beside its source's size and target."""
+    """How many words the standard mix takes of each document, beside its source's target."""
     mixed = standard_mix(read_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 

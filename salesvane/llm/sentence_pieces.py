@@ -1,8 +1,8 @@
 """SentencePiece encoding as a relational lattice, and decoding.
 
 Each distinct word of the corpus is segmented once. Its substrings are exploded and joined to the
-table of pieces, the matches are grouped by word as the edges of its lattice, and ``aggregate`` folds
-the Viterbi recursion over them.
+table of pieces, the matches are grouped by word as the edges of its lattice, and ``aggregate``
+folds the Viterbi recursion over them.
 
 A unigram model's best path has the lowest sum of costs. BPE is usually run greedily, but it too has
 a best path: always applying the earliest possible merge yields the segmentation whose sorted list
@@ -178,7 +178,9 @@ def _segmented_vocabulary(docs: DataFrame, model: PieceModel) -> DataFrame:
     return segment_words(words.repartition(tasks, "word").sortWithinPartitions("word"), model)
 
 
-def _count_words(splitter: WordSplitter, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(
+    splitter: WordSplitter, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for texts in text_chunks(batches):
         words = splitter.split(texts)
         counts = np.bincount(words.codes)
@@ -198,7 +200,7 @@ def _least_common_count(vocabulary: DataFrame, budget_bytes: int) -> int:
 
 @self_contained
 def _rare_word_ids(docs: DataFrame, vocabulary: DataFrame, lexicon: "_Lexicon") -> DataFrame:
-    """Per document ``key``, the ``ids`` of each word that the lexicon lacks, in the text's order."""
+    """Per document ``key``, the ``ids`` of each word that the lexicon lacks, in order."""
     rare_words = F.posexplode(text_udf(lexicon.missing_words, "array<string>")("text"))
     keyed = docs.select(document_key().alias("key"), "text")
     wanted = stage(keyed.select("key", rare_words.alias("turn", "word")))
