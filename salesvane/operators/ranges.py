@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from salesvane.functions.numbers import ColumnOrName, as_column, or_zero
-from salesvane.session import rows_per_task
+from salesvane.session import rows_per_task, shuffle_partitions
 from salesvane.sources.staging import stage
 
 # Ranges are hashed to tasks, which comes out even only if each task gets several.
@@ -38,9 +38,10 @@ class RangeSorter:
 
     Orders are ascending with nulls first; negate a number to count from the top. An order should
     end in columns that tell rows apart, so that a run of equal values can span several ranges.
+    A small table is sorted in one task, unless ``always_spread`` asks for ranges at any size.
     """
 
-    def __init__(self, df: DataFrame, by: Sequence[str] = ()):
+    def __init__(self, df: DataFrame, by: Sequence[str] = (), always_spread: bool = False):
         self.rows = stage(df)
         self.by = list(by)
         if self.by:
@@ -52,7 +53,10 @@ class RangeSorter:
             self.row_count = largest_group = self.rows.count()
         limit = rows_per_task(df.sparkSession)
         self.fits_one_task = largest_group <= limit
-        self._range_count = min(math.ceil(self.row_count / limit) * RANGES_PER_TASK, MAX_RANGES)
+        tasks = math.ceil(self.row_count / limit)
+        if always_spread and self.row_count:
+            self.fits_one_task, tasks = False, max(tasks, shuffle_partitions(df.sparkSession))
+        self._range_count = min(tasks * RANGES_PER_TASK, MAX_RANGES)
 
     def running_totals(
         self, order: Sequence[ColumnOrName], amounts: Mapping[str, Column]
