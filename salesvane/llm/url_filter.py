@@ -5,21 +5,21 @@ become validity intervals, each ending where the pattern's next begins, and ever
 by the intervals that hold its fetch time. So a site that turned to spam in June keeps its pages
 from May, and a crawl can be filtered again years later with the same outcome.
 
-The as-of join is an equi-join on pattern and period. A capture meets only the entries of its own
-period and the one in force when that began, however often its pattern has changed.
+The as-of join sorts intervals and captures together, by pattern and time, over many tasks. Counting
+the intervals that have begun tells each capture the one that may hold it, so it meets no other,
+however often its pattern has changed.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesvane.operators.joins import skew_safe_join, unused_name
-from salesvane.sources.staging import self_contained, stage
+from salesvane.operators.ranges import RangeSorter
+from salesvane.sources.staging import already_stored, self_contained, stage
 
 # What an entry can do. Of entries for one pattern and moment, the one later in this list wins.
 ACTIONS = ("remove", "allow", "block")
 
-PERIOD_DAYS = 7
-
 # The host and the path of a URL, whose scheme may be left out.
 _URL = (
     r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?+(?:[^/?#]*@)?+"
@@ -40,15 +40,14 @@ def url_parts(url: Column) -> list[Column]:
     return [pieces(F.lower(host), r"\.").alias("labels"), pieces(path, "/").alias("segments")]
 
 
-def validity_intervals(entries: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
+def validity_intervals(entries: DataFrame) -> DataFrame:
     """From entries of ``pattern``, ``action`` and ``effective_at``: when each one is in force.
 
     That is from ``valid_from`` until just before ``valid_to``, which is null for the latest.
-    Entries with a null, an unknown action or a pattern that names no host are ignored. A pattern's
-    history is sorted one period at a time, so a very long one is spread over many tasks.
+    Entries with a null, an unknown action or a pattern that names no host are ignored.
     """
     strictness = F.array_position(F.lit(list(ACTIONS)), F.col("action")).cast("int")
-    changes = stage(
+    changes = (
         entries.select(*url_parts(F.col("pattern")), "effective_at", strictness.alias("rank"))
         .where((F.size("labels") > 0) & F.isnotnull("effective_at") & (F.col("rank") > 0))
         .groupBy(
@@ -56,26 +55,14 @@ def validity_intervals(entries: DataFrame, period_days: int = PERIOD_DAYS) -> Da
             F.col("effective_at").alias("valid_from"),
         )
         .agg(F.element_at(F.lit(list(ACTIONS)), F.max("rank")).alias("action"))
-        .withColumn("period", _period(F.col("valid_from"), period_days))
-    )
-    next_opening = F.lead("opening").over(Window.partitionBy("pattern").orderBy("period"))
-    periods = (
-        changes.groupBy("pattern", "period")
-        .agg(F.min("valid_from").alias("opening"))
-        .select("pattern", "period", next_opening.alias("next_opening"))
-    )
-    within_period = Window.partitionBy("pattern", "period").orderBy("valid_from")
-    valid_to = F.coalesce(F.lead("valid_from").over(within_period), "next_opening")
-    return (
-        changes.join(periods, ["pattern", "period"])
-        .select("pattern", "action", "valid_from", valid_to.alias("valid_to"))
-        .where(F.col("action") != "remove")
     )
+    numbered = _count_in_order(changes, ["pattern", "valid_from"], F.lit(1))
+    successors = numbered.selectExpr("pattern", "turn - 1 AS turn", "valid_from AS valid_to")
+    listed = numbered.where(F.col("action") != "remove")
+    return listed.join(successors, ["pattern", "turn"], "left").drop("turn")
 
 
-def filter_captures(
-    captures: DataFrame, entries: DataFrame, period_days: int = PERIOD_DAYS
-) -> DataFrame:
+def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Judge each capture's ``url`` by the list ``entries`` as they stood at its ``fetched_at``.
 
     A pattern such as ``example.com/forum`` covers that host and its subdomains, and that path and
@@ -87,11 +74,9 @@ def filter_captures(
     kept. Repeated rows get the same verdict, and an empty list blocks nothing. Other columns pass
     through, and an empty table gives an empty result. Both tables' times should have one type.
     """
-    if period_days < 1:
-        raise ValueError("a period needs at least one day")
     capture_name, rule_name = unused_name("_capture", captures), unused_name("_rule", captures)
     capture = F.struct(F.col("url").alias("url"), F.col("fetched_at").alias("fetched_at"))
-    rules = _deciding_rules(captures.select(capture.alias("capture")), entries, period_days)
+    rules = _deciding_rules(captures.select(capture.alias("capture")), entries)
     judged = skew_safe_join(
         captures.withColumn(capture_name, capture),
         rules.toDF(capture_name, rule_name),
@@ -115,36 +100,41 @@ def filter_captures(
 
 
 @self_contained
-def _deciding_rules(captures: DataFrame, entries: DataFrame, period_days: int) -> DataFrame:
+def _deciding_rules(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Each distinct ``capture`` that some interval covers, with the most specific such ``rule``."""
-    intervals = stage(validity_intervals(entries, period_days))
-    fetched_at = F.col("capture.fetched_at")
-    probes = _covering_patterns(captures.where(fetched_at.isNotNull()), intervals)
-    probes = stage(probes.withColumn("period", _period(fetched_at, period_days)))
-
-    first = _period(F.col("valid_from"), period_days)
-    last = F.coalesce(_period(F.col("valid_to"), period_days), F.lit(2**62))
-    # At most one interval of a pattern leaves each period, so both sides of this join are short.
-    carried_over = (
-        probes.select("pattern", "period")
-        .distinct()
-        .join(intervals.where(first < last), "pattern")
-        .where((first < F.col("period")) & (F.col("period") <= last))
-    )
-    by_period = intervals.withColumn("period", first).unionByName(carried_over)
-    not_ended = F.isnull("valid_to") | (fetched_at < F.col("valid_to"))
-    return (
-        skew_safe_join(probes, by_period, ["pattern", "period"], spread_by=["capture"])
-        .where((F.col("valid_from") <= fetched_at) & not_ended)
-        .groupBy("capture")
-        .agg(F.max(F.struct("labels", "segments", "pattern", "action", "valid_from")).alias("rule"))
+    intervals = stage(validity_intervals(entries))
+    dated = captures.where(F.isnotnull("capture.fetched_at")).distinct()
+    listed = intervals.select("pattern").distinct()
+    probes = _covering_patterns(stage(dated), listed)
+    probes = skew_safe_join(probes, listed, ["pattern"], "left_semi", spread_by=["capture"])
+    rule = F.struct("labels", "segments", "pattern", "action", "valid_from")
+    return _join_as_of(probes, intervals).groupBy("capture").agg(F.max(rule).alias("rule"))
+
+
+def _join_as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Each probe with the interval of its pattern that holds its fetch time, if there is one."""
+    is_probe, moment = F.isnotnull("capture"), F.coalesce("capture.fetched_at", "valid_from")
+    timeline = _count_in_order(
+        intervals.unionByName(probes, allowMissingColumns=True),
+        ["pattern", moment, is_probe, F.xxhash64("capture")],
+        (~is_probe).cast("int"),
     )
+    placed = timeline.where(is_probe).select(*probes.columns, "turn")
+    begun = already_stored(timeline.where(~is_probe).select(*intervals.columns, "turn"))
+    not_ended = F.isnull("valid_to") | (F.col("capture.fetched_at") < F.col("valid_to"))
+    return skew_safe_join(placed, begun, ["pattern", "turn"], "inner", ["capture"]).where(not_ended)
+
+
+def _count_in_order(rows: DataFrame, order: list[Column | str], amount: Column) -> DataFrame:
+    """Add ``turn``: the sum of the amount over all rows up to this one."""
+    counted = RangeSorter(rows, always_spread=True).running_totals(order, {"turn": amount})
+    return stage(counted.drop("turn_total"))
 
 
-def _covering_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
+def _covering_patterns(captures: DataFrame, listed: DataFrame) -> DataFrame:
     """A row per capture and pattern that would cover it, as deep as the list goes."""
     depths = (F.coalesce(F.max(F.size(part)), F.lit(0)) for part in url_parts(F.col("pattern")))
-    most_labels, most_segments = intervals.agg(*depths).first()
+    most_labels, most_segments = listed.agg(*depths).first()
     host, path = F.col("host"), F.col("path")
     labels, segments = F.col("labels"), F.col("segments")
     pattern = _pattern(F.slice(host, -labels, labels), F.slice(path, 1, segments))
@@ -164,7 +154,3 @@ def _covering_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
 
 def _pattern(labels: Column, segments: Column) -> Column:
     return F.concat_ws("/", F.array_join(labels, "."), segments)
-
-
-def _period(moment: Column, period_days: int) -> Column:
-    return F.floor(F.unix_date(moment.cast("date")) / period_days)
