@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from salesvane.operators.joins import skew_safe_join
 from salesvane.session import rows_per_task
-from salesvane.sources.staging import stage
+from salesvane.sources.staging import self_contained, stage
 
 # How many Arrow batches of edges a task holds in memory at once.
 _BATCHES_AT_ONCE = 100
 
 
+@self_contained
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     """Each ``node`` that is linked to another, with the lowest node of its ``component``."""
     links = edges.where(F.col(left) != F.col(right)).select(

@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from salesvane.functions.numbers import Number, exact
 from salesvane.operators.joins import skew_safe_join, tiled_join
 from salesvane.operators.ranking import numbered
-from salesvane.sources.staging import stage
+from salesvane.sources.staging import self_contained, stage
 
 CHUNK_ITEMS = 4096
 
 _BITMAP = ["bits0", "bits1", "bits2", "bits3"]
 
 
+@self_contained
 def similar_sets(
     members: DataFrame, threshold: Number, min_size: int = 1, chunk_items: int = CHUNK_ITEMS
 ) -> DataFrame:

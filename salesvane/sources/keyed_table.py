@@ -46,17 +46,18 @@ class KeyedTable:
         ``matching`` holds the first key column or more, and limits the rows to those values. Only
         the key ranges that it touches are read, so a lookup of few keys costs little.
         """
-        in_reach = None if matching is None else near_keys(matching, self.key[0])
+        base = max(self._versions(self._snapshots, through=at), default=None)
+        since = self._versions(self._changes, after=base, through=at)
+        paths = [] if base is None else [folders.version_path(self._snapshots, base)]
+        is_lookup = matching is not None and bool(paths or since)
+        in_reach = near_keys(matching, self.key[0]) if is_lookup else None
 
         def wanted(rows: DataFrame) -> DataFrame:
-            if matching is None:
+            if not is_lookup:
                 return rows
             return rows.where(in_reach).join(matching, matching.columns, "left_semi")
 
-        base = max(self._versions(self._snapshots, through=at), default=None)
-        paths = [] if base is None else [folders.version_path(self._snapshots, base)]
         snapshot = wanted(self.spark.read.schema(self.schema).parquet(*paths))
-        since = self._versions(self._changes, after=base, through=at)
         if not since:
             return snapshot.select(*self.schema.names)
         changes = wanted(self._read_changes(since))

@@ -16,6 +16,8 @@ from salesvane.sources.folders import hadoop_path
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_RUN_ID = uuid.uuid4().hex
+
 _stored: WeakSet[DataFrame] = WeakSet()
 _staged_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -36,8 +38,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. What is put there goes when the application ends."""
+    run_folder = f"{shared_folder(spark)}/run-{_RUN_ID}"
+    file_system, location = hadoop_path(spark, run_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return f"{run_folder}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(df: DataFrame) -> DataFrame:
@@ -52,8 +58,6 @@ def stage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = fresh_folder(spark, "staged")
     df.write.parquet(path)
-    file_system, location = hadoop_path(spark, path)
-    file_system.deleteOnExit(location)
     _staged_by_step.get([]).append(path)
     staged = already_stored(spark.read.schema(df.schema).parquet(path))
     _staged_at[staged] = path
