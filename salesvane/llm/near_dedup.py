@@ -101,7 +101,7 @@ def _components(
 
     led = members.where("node != leader").select("node", F.col("leader").alias("partner"))
     tried = _confirm(led.distinct(), candidates, hasher)
-    components = stage(connected_components(tried.where("linked"), "node", "partner"))
+    components = connected_components(tried.where("linked"), "node", "partner")
 
     members = members.where("node != leader").select("bucket", "node")
     for only_spanning in (True, False):
@@ -115,7 +115,7 @@ def _components(
         if pairs.isEmpty():
             continue
         tried = tried.union(_confirm(pairs, candidates, hasher))
-        components = stage(connected_components(tried.where("linked"), "node", "partner"))
+        components = connected_components(tried.where("linked"), "node", "partner")
     return components
 
 
@@ -177,28 +177,33 @@ def _without_loners(
 ) -> DataFrame:
     """Take out of crowded buckets the members that provably have no near copy in them.
 
-    A passage that many short documents share puts them in one bucket without making them alike.
-    Counting shingles shows that in linear time: too many of theirs occur in no other member.
+    A shared passage, or a template edited too heavily, fills a bucket with texts that are not alike
+    enough. Counting shingles shows that in linear time: those that no other member has are in no
+    intersection, and come on top of even the smallest partner in a union.
     """
-    is_crowded = F.col("outside") > block_rows
-    crowd = members.where(is_crowded)
+    crowd = members.where(F.col("outside") > block_rows).select("bucket", "node")
     if crowd.isEmpty():
         return members
     shingles = F.explode(text_udf(hasher.list_shingles, "array<long>")("text"))
-    shared, threshold = F.col("size") - F.col("count"), hasher.threshold
-    loners = (
+    own_shingles = (
         candidates.join(crowd.select("node").distinct(), "node")
-        .select("node", "size", shingles.alias("shingle"))
+        .select("node", shingles.alias("shingle"))
         .groupBy("shingle")
-        .agg(F.min("node").alias("node"), F.min("size").alias("size"), F.count("*").alias("owners"))
+        .agg(F.min("node").alias("node"), F.count("*").alias("owners"))
         .where("owners = 1")
-        .groupBy("node", "size")
-        .count()
-        .where(shared * threshold.denominator < F.col("size") * threshold.numerator)
-        .select(F.col("node").alias("loner"))
+        .groupBy("node")
+        .agg(F.count("*").alias("own"))
+    )
+    crowd = stage(crowd.join(candidates.select("node", "size"), "node"))
+    smallest = crowd.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    most_shared, threshold = F.col("size") - F.col("own"), hasher.threshold
+    least_union = F.col("own") + F.greatest("smallest", most_shared)
+    loners = (
+        skew_safe_join(crowd, smallest, ["bucket"], spread_by=["node"])
+        .join(own_shingles, "node")
+        .where(most_shared * threshold.denominator < least_union * threshold.numerator)
     )
-    staying = members.join(loners, (F.col("node") == F.col("loner")) & is_crowded, "left_anti")
-    staying = stage(staying)
+    staying = stage(members.join(loners, ["bucket", "node"], "left_anti"))
     components = staying.select("node", "component").distinct()
     return _unsettled(staying.select("bucket", "node"), components)
 
