@@ -41,10 +41,11 @@ def attach(
     """Give each document the ``columns`` made from its row of ``results``, found by ``key``.
 
     The row is handed over as one struct, null if there is none, so no name in it can clash with a
-    column of the documents. Texts are shuffled only if the caller goes on to use them.
+    column of the documents. Texts are shuffled only if the caller goes on to use them. The results
+    are never broadcast: they grow with the corpus, and their lists are far larger than their files.
     """
     name = unused_name("_result", docs)
-    packed = results.select(F.struct("*").alias(name))
+    packed = results.select(F.struct("*").alias(name)).hint("merge")
     joined = docs.join(packed, document_key() == F.col(name)["key"], "left")
     return joined.withColumns(dict(columns(F.col(name)))).drop(name)
 
