@@ -18,14 +18,7 @@ from salesvane.functions.text import territory_label
 from salesvane.operators.joins import skew_safe_join
 from salesvane.operators.ranking import numbered, window_buckets, window_rank_scores
 from salesvane.operators.shares import weighted_score
-from salesvane.plans.relations import (
-    customer_orders,
-    known_customers,
-    known_territories,
-    product_lines,
-    sold_product_lines,
-    with_orders,
-)
+from salesvane.plans.relations import known_customers, known_territories, sold_product_lines
 from salesvane.sources.staging import already_stored, stage
 from salesvane.sources.tables import SalesTables
 
