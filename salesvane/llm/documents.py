@@ -44,10 +44,10 @@ def attach(
     column of the documents. Texts are shuffled only if the caller goes on to use them. The results
     are never broadcast: they grow with the corpus, and their lists are far larger than their files.
     """
-    name = unused_name("_result", docs)
-    packed = results.select(F.struct("*").alias(name)).hint("merge")
-    joined = docs.join(packed, document_key() == F.col(name)["key"], "left")
-    return joined.withColumns(dict(columns(F.col(name)))).drop(name)
+    key, result = unused_name("_key", docs), unused_name("_result", docs)
+    packed = results.select(F.col("key").alias(key), F.struct("*").alias(result)).hint("merge")
+    joined = docs.withColumn(key, document_key()).join(packed, key, "left")
+    return joined.withColumns(dict(columns(F.col(result)))).drop(key, result)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

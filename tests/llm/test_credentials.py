@@ -4,13 +4,13 @@ import hashlib
 import random
 import re
 
-import pyarrow.parquet as pq
 import pytest
 
 from salesvane.llm import queries
 from salesvane.llm.credentials import find_credentials
+from salesvane.llm.documents import read_table
 from tests.llm.corpus import ODD_ROWS, collected, documents
-from tests.support import sample_folder
+from tests.support import physical_plan, rows, sample_folder
 
 ACCESS, BARE_KEY, HEX = "AKIA" + "TEST" * 4, "Test/0" * 6 + "Test", "0123456789abcdef"
 
@@ -72,13 +72,20 @@ def test_weak_shapes_need_a_complement_nearby(scanned, text, expected):
         assert all(span["linked"] == (len(spans) > 1) for span in spans)
 
 
+def test_texts_are_not_shuffled_and_no_python_runs(spark):
+    docs = read_table(spark, sample_folder("sf0.001"), "documents")
+    plan = physical_plan(find_credentials(docs).select("doc_id", "spans"))
+    shuffles = re.findall(r"Exchange.*", plan)
+    assert shuffles and not any("text" in shuffle for shuffle in shuffles) and "Python" not in plan
+
+
 def test_an_empty_table(spark):
     assert collected(find_credentials(documents(spark, []))) == []
 
 
 def test_the_query_counts_and_digests_the_strong_spans(spark):
     folder = sample_folder("sf0.01")
-    texts = {r["doc_id"]: r["text"] for r in pq.read_table(f"{folder}/documents.parquet").to_pylist()}
+    texts = dict(rows(read_table(spark, folder, "documents"), "doc_id", "text"))
     found = queries.leaked_credentials(spark, folder).collect()
     assert len(found) == len(texts)
     for row in found:
