@@ -1,5 +1,7 @@
 """Working on Arrow batches of texts with NumPy, a bounded number of bytes at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 from itertools import pairwise, repeat
 from typing import NamedTuple
@@ -18,11 +20,21 @@ CHUNK_BYTES = 2 << 20
 NOT_WHITE_SPACE = np.array([not bytes([value]).isspace() for value in range(256)])
 
 
+def release_memory() -> None:
+    """Hand freed memory back. A process outlives its work, and would keep the most it ever used."""
+    pa.default_memory_pool().release_unused()
+    # NumPy's arrays come from the C library, and glibc returns their pages only when asked.
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into slices of about ``CHUNK_BYTES``. No text is ever cut."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // CHUNK_BYTES)) + 1
-    return (slice(start, end) for start, end in pairwise([0, *cuts.tolist(), len(texts)]))
+    for start, end in pairwise([0, *cuts.tolist(), len(texts)]):
+        yield slice(start, end)
+    release_memory()
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesvane.llm import text_cnn
-from salesvane.llm.batches import text_udf
+from salesvane.llm.batches import release_memory, text_udf
 from salesvane.llm.documents import document_key, text_or_empty
 from salesvane.operators.joins import fits_broadcast, skew_safe_join, unused_name
 from salesvane.sources.staging import stage
@@ -92,7 +92,13 @@ def fit_classifier(
     wanted = docs.sparkSession.createDataFrame(pa.concat_tables(chosen))
     wanted = wanted.select(F.struct("doc_id", "hash").alias("key"), "label")
     sample = texts.join(F.broadcast(wanted), "key").select("key.hash", "label", "text").distinct()
-    sample = sample.toArrow().sort_by([("hash", "ascending"), ("label", "ascending")])
+    model = _train(sample.toArrow())
+    release_memory()
+    return model
+
+
+def _train(sample: pa.Table) -> text_cnn.TextCnn:
+    sample = sample.sort_by([("hash", "ascending"), ("label", "ascending")])
     return text_cnn.train(sample["text"].combine_chunks(), sample["label"].to_numpy())
 
 
