@@ -15,15 +15,14 @@ from salesvane.llm.batches import Words, byte_strings, flat_bytes, running_total
 
 DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 
-# A word is cut after this many characters, as the cost of its lattice grows with their square.
-# Words end wherever no piece could go on, so only the likes of a ruler of hyphens get this long.
-LONGEST_WORD = 1024
+# In a unigram model, a character that is no piece costs this much more than the dearest piece.
+UNKNOWN_PENALTY = 10
 
 # A path through a word is a list of *steps*, each one number. Its high bits are the rank of a
 # merge, or for a finished token a rank above all merges. Then comes the place at which the step
 # starts. The low bits are a token's id or, after all ids, the code point of an unknown character.
 PLACE_UNIT = 2**24
-_RANK_UNIT = 2**36
+RANK_UNIT = 2**36
 TOKEN_STEP = 2**62
 
 _SPACE_MARK = "▁"
@@ -112,12 +111,6 @@ class WordSplitter:
         opens[1:] = self.parts.take(data[:-1].astype(np.uint16) << 8 | data[1:])
         opens[offsets[:-1][has_text]] = True
         starts = np.flatnonzero(opens)
-        ends = np.append(starts[1:], len(data))[: len(starts)]
-        if (too_long := ends - starts > LONGEST_WORD).any():
-            for start, end in zip(starts[too_long], ends[too_long]):
-                characters = start + np.flatnonzero(data[start:end] & 0xC0 != 0x80)
-                opens[characters[::LONGEST_WORD]] = True
-            starts = np.flatnonzero(opens)
         return words_at(data, starts, np.searchsorted(starts, offsets))
 
 
@@ -161,16 +154,19 @@ def _load(path: str) -> PieceModel:
 
 def _merges_of(piece: str, ranks: dict[str, int]) -> list[int] | None:
     """The merges by which BPE makes a piece of its characters; ``None`` if it never does."""
-    cuts, merges = list(range(len(piece) + 1)), []
-    while len(cuts) > 2:
-        possible = [
-            (ranks[piece[start:end]] * _RANK_UNIT + start * PLACE_UNIT, middle)
-            for (start, middle), end in zip(pairwise(cuts), cuts[2:])
-            if piece[start:end] in ranks
-        ]
-        if not possible:
-            return None
+    cuts, merges = apply_merges(piece, ranks)
+    return merges if len(cuts) <= 2 else None
+
+
+def apply_merges(text: str, ranks: dict[str, int]) -> tuple[list[int], list[int]]:
+    """Run BPE on a piece or two: the places between the pieces it ends with, and its steps."""
+    cuts, merges = list(range(len(text) + 1)), []
+    while possible := [
+        (ranks[text[start:end]] * RANK_UNIT + start * PLACE_UNIT, middle)
+        for (start, middle), end in zip(pairwise(cuts), cuts[2:])
+        if text[start:end] in ranks
+    ]:
         merge, middle = min(possible)
         merges.append(merge)
         cuts.remove(middle)
-    return merges
+    return cuts, merges

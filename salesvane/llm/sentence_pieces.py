@@ -25,7 +25,15 @@ from pyspark.sql import functions as F
 
 from salesvane.llm.batches import Words, lists, running_total, text_chunks, text_udf
 from salesvane.llm.documents import attach, document_key
-from salesvane.llm.piece_model import PLACE_UNIT, TOKEN_STEP, PieceModel, WordSplitter, decode_batch
+from salesvane.llm.long_words import LongWordSegmenter
+from salesvane.llm.piece_model import (
+    PLACE_UNIT,
+    TOKEN_STEP,
+    UNKNOWN_PENALTY,
+    PieceModel,
+    WordSplitter,
+    decode_batch,
+)
 from salesvane.operators.joins import skew_safe_join
 from salesvane.session import shuffle_partitions
 from salesvane.sources.staging import already_stored, discard, self_contained, stage
@@ -36,6 +44,10 @@ COMMON_WORD_BYTES = 24 << 20
 # A word makes some dozens of edges, so the lattices are dealt out by words and not by their bytes.
 WORDS_PER_TASK = 50_000
 
+# The fold costs the square of a word's length, so longer ones keep back pointers instead. That
+# never changes the ids. Words end wherever no piece could go on, so hardly any get this long.
+LONGEST_FOLDED_WORD = 1024
+
 
 def encode_texts(
     docs: DataFrame,
@@ -48,8 +60,7 @@ def encode_texts(
     With ``verify`` they are decoded on the spot, and ``round_trip`` tells if that gave the text.
 
     A character that is no piece becomes its bytes. That goes for U+2581 too, which the library
-    would turn into a space. Only in a word of over ``LONGEST_WORD`` characters can the ids differ
-    from the library's otherwise.
+    would turn into a space. Otherwise the ids are the library's, however long a word is.
 
     A null or empty text has no tokens. Null ids are allowed, and repeated rows each get the same
     tokens. Other columns pass through, and an empty table gives an empty result.
@@ -128,7 +139,7 @@ def _viterbi(length: Column, edges: Column, model: PieceModel) -> Column:
 
     else:
         empty_path = F.struct(F.lit(0.0).alias("cost"), no_steps.alias("steps"))
-        unknown_cost = F.lit(pc.max(model.pieces["cost"]).as_py() + 10)
+        unknown_cost = F.lit(pc.max(model.pieces["cost"]).as_py() + UNKNOWN_PENALTY)
 
         def extended(path: Column, edge: Column) -> Column:
             cost = path["cost"] + F.coalesce(edge["cost"], unknown_cost)
@@ -174,8 +185,16 @@ def _segmented_vocabulary(docs: DataFrame, model: PieceModel) -> DataFrame:
     count_in_task = functools.partial(_count_words, model.splitter)
     counts = docs.select("text").mapInArrow(count_in_task, "word string, count long")
     words = stage(counts.groupBy("word").agg(F.sum("count").alias("count")))
-    tasks = max(shuffle_partitions(docs.sparkSession), words.count() // WORDS_PER_TASK)
-    return segment_words(words.repartition(tasks, "word").sortWithinPartitions("word"), model)
+    is_long = F.length("word") > LONGEST_FOLDED_WORD
+    word_count, long_count = words.agg(F.count("*"), F.count_if(is_long)).first()
+    tasks = max(shuffle_partitions(docs.sparkSession), word_count // WORDS_PER_TASK)
+    ordinary = words.where(~is_long).repartition(tasks, "word").sortWithinPartitions("word")
+    segmented = segment_words(ordinary, model)
+    if not long_count:
+        return segmented
+    segment = text_udf(LongWordSegmenter(model.pieces, model.byte_ids).segment, "array<int>")
+    long_words = words.where(is_long).repartition(min(tasks, long_count), "word")
+    return segmented.unionByName(long_words.withColumn("ids", segment("word")))
 
 
 def _count_words(

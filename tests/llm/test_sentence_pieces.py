@@ -11,6 +11,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from salesvane.llm import queries
+from salesvane.llm.long_words import LongWordSegmenter
 from salesvane.llm.piece_model import DEFAULT_MODEL_FILE, PieceModel, decode_batch
 from salesvane.llm.sentence_pieces import decode, encode_texts, segment_words
 from tests.llm.corpus import ODD_ROWS, collected, documents, prose
@@ -31,7 +32,8 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(as_if_large, library, com
     texts += ["".join(draw.choices("aabes  -=.\n\r\t0é語\U0001f9ea", k=40)) for _ in range(100)]
     texts += ["no pieces: \x00 \u07ff \u0800 \uffff \U00010000 \U0010ffff"]
     texts += [f"x{run * count}y" for run in " -a" for count in range(1, 50)]
-    beyond_the_library = ["a literal ▁ mark", "ab" * 1_500]
+    texts += ["ab" * 1_500, "the" * 700, f"x{'-' * 30_001}y", " " * 5_003, "a" * 1_024]
+    beyond_the_library = ["a literal ▁ mark"]
     listed = [*enumerate([*texts, *beyond_the_library, prose(1, 100_000, 500)]), *ODD_ROWS]
     encoded = encode_texts(documents(as_if_large, listed), model, common_word_bytes)
     found = collected(encoded.withColumn("decoded", decode(F.col("token_ids"), model)))
@@ -42,6 +44,16 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(as_if_large, library, com
         assert text in beyond_the_library or row["token_ids"] == library.encode(text), text
 
 
+def test_back_pointers_give_the_librarys_ids(library):
+    model, draw = PieceModel.load(), random.Random(2)
+    pieces = model.pieces["piece"].to_pylist()
+    alphabets = ["ACGT", "ab", " -=", "etaoinshr", "é語 e\U0001f9ea", pieces]
+    texts = ["".join(draw.choices(letters, k=n)) for letters in alphabets for n in (1, 40, 5_000)]
+    words = pa.array([f" {text}" for text in texts])
+    found = LongWordSegmenter(model.pieces, model.byte_ids).segment(words)
+    assert found.to_pylist() == library.encode(texts)
+
+
 def test_a_unigram_model_takes_the_likeliest_segmentation(spark):
     draw = random.Random(1)
     pieces = ["".join(letters) for n in (1, 2, 3) for letters in itertools.product("ab", repeat=n)]
@@ -60,8 +72,10 @@ def test_a_unigram_model_takes_the_likeliest_segmentation(spark):
         return sum(scores.get(number, 0) for number in ids)
 
     words = {"".join(draw.choices("aaabbbé", k=draw.randint(1, 9))) for _ in range(200)}
-    table = spark.createDataFrame(pa.table({"word": sorted(words)}))
-    for word, ids in rows(segment_words(table, model)):
+    words = sorted(words)
+    folded = rows(segment_words(spark.createDataFrame(pa.table({"word": words})), model))
+    pointed = LongWordSegmenter(model.pieces, model.byte_ids).segment(pa.array(words))
+    for word, ids in [*folded, *zip(words, pointed.to_pylist())]:
         assert ids in segmentations(word)
         assert score(ids) == pytest.approx(max(map(score, segmentations(word))))
 
