@@ -19,7 +19,7 @@ from salesvane.llm.documents import document_key, positions, text_or_empty, word
 from salesvane.operators.joins import skew_safe_join, unused_name, with_scalars
 from salesvane.operators.ranges import RangeSorter
 from salesvane.session import shuffle_partitions
-from salesvane.sources.staging import self_contained, stage
+from salesvane.sources.staging import already_stored, self_contained, stage
 
 # Qualities are held to this range, so that every key is a finite number.
 _LOWEST_QUALITY, _HIGHEST_QUALITY = 1e-30, 1e30
@@ -55,6 +55,7 @@ def mix_sources(
     budget_share: float = 1.0,
     max_epochs: int = 2,
     seed: int = 0,
+    keep_text: bool = True,
 ) -> DataFrame:
     """Decide how often the mix takes each document, given its ``source``, ``size`` and ``quality``.
 
@@ -62,6 +63,7 @@ def mix_sources(
     ``weights``. No target exceeds ``max_epochs`` times its source; the excess goes to the others by
     weight. Adds ``source_size``, ``target``, ``copies`` and ``taken`` (copies times size). A
     source's words miss its target by at most half a document, and a rerun takes the same ones.
+    Without ``keep_text`` the result has no ``text``, and the texts are read once instead of twice.
 
     Null is a source like any other. A source without a positive weight is not taken, and of
     several weights the highest counts. A null or negative size counts as 0, and a document without
@@ -72,8 +74,15 @@ def mix_sources(
         raise ValueError("the budget must not be negative, and at least one epoch is needed")
     source = F.struct(F.col("source").alias("name"))
     size = F.greatest(F.col("size").cast("long"), F.lit(0))
-    draw = _draw(seed, shuffle_partitions(docs.sparkSession))
-    draws = docs.select(source.alias("source"), draw.alias("draw"), size.alias("size"))
+    draw_name = unused_name("_draw", docs)
+    drawn = docs.withColumn(draw_name, _draw(seed, shuffle_partitions(docs.sparkSession)))
+    draw = F.col(draw_name)
+    deciding = [source.alias("source"), draw.alias("draw"), size.alias("size")]
+    if keep_text:
+        draws = drawn.select(*deciding)
+    else:
+        drawn = stage(drawn.drop("text"))
+        draws = already_stored(drawn.select(*deciding))
     weights = (
         weights.where(F.nanvl("weight", F.lit(0.0)) > 0)
         .groupBy(source.alias("source"))
@@ -83,7 +92,7 @@ def mix_sources(
 
     join_name, plan_name = unused_name("_source", docs), unused_name("_plan", docs)
     planned = skew_safe_join(
-        docs.withColumn(join_name, source),
+        drawn.withColumn(join_name, source),
         plans.select(F.col("source").alias(join_name), F.struct("*").alias(plan_name)),
         [join_name],
         spread_by=["doc_id"],
@@ -92,7 +101,7 @@ def mix_sources(
     copies = plan["epochs"] + ((plan["rest"] > 0) & (draw <= plan["last_draw"])).cast("int")
     figures = {"source_size": plan["source_size"], "target": plan["target"], "copies": copies}
     mixed = planned.withColumns(figures).withColumn("taken", F.col("copies") * size)
-    return mixed.drop(join_name, plan_name)
+    return mixed.drop(draw_name, join_name, plan_name)
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
@@ -120,8 +129,8 @@ def _source_plans(
 ) -> DataFrame:
     """Per source: its target, as whole ``epochs`` and a ``rest`` that ends at ``last_draw``."""
     draws = stage(draws).select("source", "draw.*", "size")
-    cells = stage(draws.groupBy("source", "cell").agg(F.sum("size").alias("size")))
-    sources = cells.groupBy("source").agg(F.sum("size").alias("source_size"))
+    cells = draws.groupBy("source", "cell").agg(F.sum("size").alias("size"))
+    sources = draws.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = _targets(sources.join(weights, "source", "left"), budget_share, max_epochs)
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
     rest = F.col("target") - epochs * F.col("source_size")

@@ -38,10 +38,11 @@ def is_held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(0)
 
 
-def standard_mix(docs: DataFrame) -> DataFrame:
+def standard_mix(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     """The documents, each with its size and the number of times that the standard mix takes it."""
     weights = mixing.cycled_weights(docs, SOURCE_WEIGHTS)
-    return mixing.mix_sources(mixing.with_size_and_quality(docs), weights, BUDGET_SHARE, MAX_EPOCHS)
+    sized = mixing.with_size_and_quality(docs)
+    return mixing.mix_sources(sized, weights, BUDGET_SHARE, MAX_EPOCHS, keep_text=keep_text)
 
 
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +90,8 @@ FROM documents LEFT JOIN rewritten USING (doc_id)"""
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the standard mix takes of each document, beside its source's target."""
-    mixed = standard_mix(read_table(spark, folder, "documents"))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "source")
+    mixed = standard_mix(docs, keep_text=False)
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 

@@ -51,6 +51,14 @@ def test_odd_rows_and_a_hot_source(as_if_large):
     assert_meets_targets(found)
 
 
+def test_leaving_out_the_texts_changes_no_decision(spark):
+    listed = [(n, prose(n, 20 + n % 40)) for n in range(100)] + ODD_ROWS
+    docs = documents(spark, listed, source=[["a", "b", None][n % 3] for n in range(len(listed))])
+    with_texts = collected(queries.standard_mix(docs).drop("text"))
+    without = collected(queries.standard_mix(docs, keep_text=False))
+    assert sorted(map(repr, without)) == sorted(map(repr, with_texts))
+
+
 def test_quality_raises_the_chance_and_partitions_do_not_matter(spark, settings):
     docs = spark.range(12_000).selectExpr(
         "id AS doc_id",
@@ -72,8 +80,9 @@ def test_quality_raises_the_chance_and_partitions_do_not_matter(spark, settings)
         assert sample(docs.orderBy(F.desc("doc_id"))) == taken
 
 
-def test_an_empty_table(spark):
-    assert collected(repeat_copies(queries.standard_mix(documents(spark, [])))) == []
+@pytest.mark.parametrize("keep_text", [True, False])
+def test_an_empty_table(spark, keep_text):
+    assert collected(repeat_copies(queries.standard_mix(documents(spark, []), keep_text))) == []
 
 
 def test_the_query_meets_its_targets(spark):
