@@ -4,8 +4,12 @@ Each stage takes all that the one before it kept. Its result is written as Parqu
 ``spark.checkpoint.dir`` and read again, so a lost executor never costs more than one stage's work.
 All stages but the last return the columns that they were given, extra ones included, and all turn
 an empty table into an empty one.
+
+As a script it keeps every stage in an output folder, and so can go on after an interrupted run.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,9 @@ from salesvane.llm.piece_model import PieceModel
 from salesvane.llm.queries import standard_mix
 from salesvane.llm.sentence_pieces import encode_texts
 from salesvane.llm.toxicity import classify_toxicity
-from salesvane.sources.staging import self_contained
+from salesvane.session import build_session
+from salesvane.sources import folders
+from salesvane.sources.staging import discard, self_contained
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,13 +85,56 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in the folder."""
+    """Apply all stages to the folder's ``documents``, freeing each once the next is written."""
     docs = read_table(spark, sf_dir, "documents")
     for _, function in STAGES:
-        docs = _written(docs, function, sf_dir)
+        before, docs = docs, _written(docs, function, sf_dir)
+        discard(before)
+    return docs
+
+
+def build(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Like ``run``, but keep each stage in ``<output>/<number>-<name>``.
+
+    A rerun skips the stages that are complete. It raises ``ValueError`` if the input tables have
+    changed since, as those stages would no longer follow from them.
+    """
+    _bind_to_input(spark, folder, output)
+    docs = read_table(spark, folder, "documents")
+    for number, (name, function) in enumerate(STAGES, 1):
+        path = f"{output}/{number}-{name}"
+        if not folders.exists(spark, path):
+            with folders.publish(spark, path) as draft:
+                function(spark, docs, folder).write.parquet(draft)
+        docs = spark.read.parquet(path)
     return docs
 
 
+def main(arguments: list[str] | None = None) -> None:
+    """Build a training mix from the command line."""
+    parser = argparse.ArgumentParser(description="Turn documents into a tokenized training mix.")
+    parser.add_argument("folder", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="gets one Parquet folder per stage")
+    options = parser.parse_args(arguments)
+    mixed = build(build_session(), options.folder, options.output)
+    rows, tokens = mixed.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"{rows:,} documents, {tokens or 0:,} tokens")
+
+
+def _bind_to_input(spark: SparkSession, folder: str, output: str) -> None:
+    """Note the sizes and dates of the input tables in a new output, or check those noted before."""
+    paths = [f"{folder}/{name}.parquet" for name in ("documents", "labels")]
+    stamps = [folders.stamp(spark, path) for path in paths]
+    if None in stamps:
+        raise FileNotFoundError(paths[stamps.index(None)])
+    note = f"{output}/_input"
+    if not folders.exists(spark, note):
+        with folders.publish(spark, note) as draft:
+            folders.write_text(spark, draft, str(stamps))
+    elif folders.read_text(spark, note) != str(stamps):
+        raise ValueError(f"{output} was begun from other input; choose a new folder")
+
+
 @self_contained
 def _written(docs: DataFrame, function, sf_dir: str) -> DataFrame:
     return function(docs.sparkSession, docs, sf_dir)
@@ -94,3 +143,7 @@ def _written(docs: DataFrame, function, sf_dir: str) -> DataFrame:
 def _boxed(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's inputs beside the whole ``row``, which none of its results can overwrite."""
     return docs.select("doc_id", "text", *inputs, F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
