@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from salesvane.llm.piece_model import PieceModel
 from salesvane.llm.sentence_pieces import decode
+from salesvane.sources.folders import exists
 from tests.llm.corpus import ODD_ROWS, collected, documents, prose
 
 
@@ -23,19 +24,22 @@ def folder(spark, tmp_path_factory):
 
 
 def test_every_stage_takes_effect(spark, folder, monkeypatch):
-    inputs = {}
+    inputs, schemas, files = {}, set(), []
 
     def watched(name, function):
         def stage(spark, docs, sf_dir):
-            inputs[name] = docs
+            inputs[name] = collected(docs)
+            schemas.add(tuple(docs.dtypes))
+            files.append(docs.inputFiles()[0])
             return function(spark, docs, sf_dir)
 
         return name, stage
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
     result = corpus_pipeline.run(spark, folder)
-    assert len({tuple(docs.dtypes) for docs in inputs.values()}) == 1
-    raw, polite, trimmed, distinct, mixed = map(collected, inputs.values())
+    assert len(schemas) == 1
+    assert [exists(spark, file) for file in files] == [True, False, False, False, False]
+    raw, polite, trimmed, distinct, mixed = inputs.values()
 
     def ids(found: list[dict]) -> set:
         return {row["doc_id"] for row in found}
@@ -53,3 +57,36 @@ def test_every_stage_takes_effect(spark, folder, monkeypatch):
 def test_an_empty_corpus_passes_through_every_stage(spark, folder):
     for _, function in corpus_pipeline.STAGES:
         assert collected(function(spark, documents(spark, []), folder)) == []
+
+
+def test_an_interrupted_build_goes_on_where_it_stopped(spark, folder, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(name: str, condition: str):
+        def keep(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where(condition)
+
+        return name, keep
+
+    low, broken = stage("low", "doc_id BETWEEN 0 AND 5"), "isnull(raise_error('lost'))"
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [low, stage("odd", broken)])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.build(spark, folder, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [low, stage("odd", "doc_id % 2 = 1")])
+    result = corpus_pipeline.build(spark, folder, str(tmp_path))
+    assert calls == ["low", "odd", "odd"]
+    assert sorted(row["doc_id"] for row in collected(result)) == [1, 3, 5]
+
+
+def test_a_build_refuses_missing_or_changed_input(spark, tmp_path, monkeypatch):
+    source, output = str(tmp_path / "in"), str(tmp_path / "out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [])
+    documents(spark, [(1, "a")]).write.parquet(f"{source}/documents.parquet")
+    with pytest.raises(FileNotFoundError, match="labels"):
+        corpus_pipeline.build(spark, source, output)
+    spark.sql("SELECT 1 AS doc_id, 0 AS toxic").write.parquet(f"{source}/labels.parquet")
+    corpus_pipeline.build(spark, source, output)
+    documents(spark, [(2, "b")]).write.parquet(f"{source}/documents.parquet", mode="append")
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.build(spark, source, output)
