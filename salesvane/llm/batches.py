@@ -10,16 +10,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Working arrays are some tens of times as large as their texts, so texts are taken in chunks.
 CHUNK_BYTES = 2 << 20
 
+# A batch and its results are held several times over, in the JVM and in its Python worker.
+BATCH_BYTES = 8 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # For each byte value, whether it can be part of a word.
 NOT_WHITE_SPACE = np.array([not bytes([value]).isspace() for value in range(256)])
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send ``BATCH_BYTES`` to Python at a time, unless its user chose a size.
+
+    The setting stays, because the plans that it is meant for run later. It changes no result.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def release_memory() -> None:
     """Hand freed memory back. A process outlives its work, and would keep the most it ever used."""
     pa.default_memory_pool().release_unused()

@@ -23,7 +23,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesvane.llm.batches import Words, lists, running_total, text_chunks, text_udf
+from salesvane.llm.batches import (
+    Words,
+    lists,
+    prefer_small_batches,
+    release_memory,
+    running_total,
+    text_chunks,
+    text_udf,
+)
 from salesvane.llm.documents import attach, document_key
 from salesvane.llm.long_words import LongWordSegmenter
 from salesvane.llm.piece_model import (
@@ -65,10 +73,13 @@ def encode_texts(
     A null or empty text has no tokens. Null ids are allowed, and repeated rows each get the same
     tokens. Other columns pass through, and an empty table gives an empty result.
     """
+    spark = docs.sparkSession
+    prefer_small_batches(spark)
     vocabulary = _segmented_vocabulary(docs, model)
     is_common = F.col("count") >= _least_common_count(vocabulary, common_word_bytes)
-    common = vocabulary.where(is_common).select("word", "ids").toArrow()
-    lexicon = _Lexicon(model.splitter, docs.sparkSession.sparkContext.broadcast(_packed(common)))
+    common = _packed(vocabulary.where(is_common).select("word", "ids").toArrow())
+    release_memory()
+    lexicon = _Lexicon(model.splitter, spark.sparkContext.broadcast(common))
     rare = _rare_word_ids(docs, already_stored(vocabulary.where(~is_common)), lexicon)
     discard(vocabulary)
     surfaces = model.surfaces

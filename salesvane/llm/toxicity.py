@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesvane.llm import text_cnn
-from salesvane.llm.batches import release_memory, text_udf
+from salesvane.llm.batches import prefer_small_batches, release_memory, text_udf
 from salesvane.llm.documents import document_key, text_or_empty
 from salesvane.operators.joins import fits_broadcast, skew_safe_join, unused_name
 from salesvane.sources.staging import stage
@@ -104,6 +104,7 @@ def _train(sample: pa.Table) -> text_cnn.TextCnn:
 
 def with_scores(docs: DataFrame, model: text_cnn.TextCnn) -> DataFrame:
     """Add the ``score`` that a fitted network gives each whole text."""
+    prefer_small_batches(docs.sparkSession)
     return docs.withColumn("score", text_udf(model.score, "double")("text"))
 
 
