@@ -1,16 +1,16 @@
 """Scoring documents by their probability under a suffix tree learned from the corpus.
 
 Every count is exact and covers all training texts. The tree grows one level per pass over them: a
-sequence can be frequent only if its two shorter parts are, so only those are counted, and each task
-sums its own counts before they are shuffled.
+sequence can be frequent only if its two shorter parts are, so others need no counting, and each
+task sums its own counts before they are shuffled.
 
-The root knows every word of the corpus, and stays a table. The deeper levels hold only sequences
-with a share of at least ``min_share``, so each has at most ``1 / min_share`` entries whatever the
-corpus, and travels with the tasks. Texts are never shuffled; only their rare words are.
+Every level is a table that grows with the corpus. The commonest entries travel with the tasks and
+the rest are joined, to the same effect. Texts are never shuffled; only their rarer sequences are.
 """
 
+import functools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,52 +19,78 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesvane.functions.numbers import or_zero
-from salesvane.llm.batches import text_chunks, text_udf
+from salesvane.llm.batches import lists, release_memory, text_chunks, text_udf
 from salesvane.llm.documents import attach, document_key
-from salesvane.llm.suffix_tree import ROOT_SMOOTHING, SCORE_TYPE, START, SuffixTree, read_symbols
-from salesvane.operators.joins import skew_safe_join
-from salesvane.sources.staging import self_contained, stage
+from salesvane.llm.key_filter import KeyFilter
+from salesvane.llm.suffix_tree import (
+    DISCOUNT,
+    END,
+    ROOT_SMOOTHING,
+    SCORE_TYPE,
+    START,
+    SUFFIX_DRAWS,
+    SuffixTree,
+    candidates,
+    read_symbols,
+    sequence_keys,
+)
+from salesvane.operators.joins import find_hot_keys, salted_join, skew_safe_join
+from salesvane.session import shuffle_partitions
+from salesvane.sources.staging import already_stored, discard, self_contained, stage
 
-# A task gathers about this many occurrences before it sums them and hands them on.
-_OCCURRENCES_AT_ONCE = 4_000_000
+# At most this many entries, of 24 bytes each, travel with the tasks.
+COMMON_ENTRIES = 1_500_000
+
+# A task gathers about this many values before it sums them and hands them on.
+_VALUES_AT_ONCE = 2_000_000
 _ROWS_PER_BATCH = 1 << 16
 
+# Sequences are summed in buckets, one for so many tokens of the corpus.
+_TOKENS_PER_BUCKET = 500_000
+
+# Probabilities are summed as whole multiples of this, so the order of the rows changes nothing.
+_UNIT = 2.0**-58
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``count`` of every symbol (``key``) in the training texts, and the tree of contexts."""
+    """The ``tree`` that tasks hold, and the ``lift`` and ``gain`` of each ``key`` it lacks."""
 
-    symbol_counts: DataFrame
+    rare_entries: DataFrame
     tree: SuffixTree
 
 
 def fit_language_model(
     docs: DataFrame,
     max_context: int = 3,
-    min_share: float = 1e-6,
+    *,
     min_count: int = 4,
     min_divergence: float = 2.0,
+    common_entries: int = COMMON_ENTRIES,
 ) -> LanguageModel:
     """Learn from every whole text. The tokens are the words, with A-Z lower-cased, and one end.
 
-    A context has up to ``max_context`` words. It lists the successors with which it makes up
-    ``min_share`` of all tokens and occurs ``min_count`` times, and is retained if it gains
-    ``min_divergence`` nats for each. A null or empty text is just an end, and repeated rows all
-    count. With no text at all, every token has the probability 1.
+    A context has up to ``max_context`` words. It lists the successors with which it occurs
+    ``min_count`` times, however large the corpus, and is retained if it gains ``min_divergence``
+    nats for each. ``common_entries`` affects only speed and memory. A null or empty text is just an
+    end, and repeated rows all count. With no text at all, every token has the probability 1.
     """
-    if not 0 < min_share <= 1 or min_count < 1:
-        raise ValueError("the least share lies between 0 and 1, and the least count is positive")
-    symbol_counts = _count(docs, _tokens, at_least=1)
-    tree = SuffixTree(*symbol_counts.agg(or_zero(F.sum("count")), F.count("*")).first())
-    least = max(min_count, math.ceil(min_share * tree.tokens))
-    tree.add_symbols(*_arrays(symbol_counts.where(F.col("count") >= least)))
-    while len(tree.levels) <= max_context:
-        keys, counts = _arrays(_count(docs, tree.candidates, at_least=least))
-        if not len(keys):
-            break
-        tree.grow(keys, counts, min_divergence)
-    tree.prune()
-    return LanguageModel(symbol_counts, tree)
+    if min_count < 1:
+        raise ValueError("the least count is positive")
+    symbols = _count_symbols(docs)
+    tokens, vocabulary = symbols.agg(or_zero(F.sum("count")), F.count("*")).first()
+    # The root's smoothed counts have one share for all unseen words.
+    root_total = tokens + ROOT_SMOOTHING * (vocabulary + 1)
+    root = symbols.withColumn("probability", (F.col("count") + ROOT_SMOOTHING) / root_total)
+    entries = _entries(docs, root, tokens, max_context, min_count, min_divergence)
+    discard(symbols)
+
+    is_common = _among_commonest(entries, common_entries)
+    unseen = math.log10(ROOT_SMOOTHING / root_total)
+    common = _arrays(entries.where(is_common))
+    tree = SuffixTree(tokens, unseen, max_context, KeyFilter.of(entries), *common)
+    release_memory()
+    return LanguageModel(already_stored(entries.where(~is_common)), tree)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -92,7 +118,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 @self_contained
 def _log_probabilities(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The tree's figures per document, completed by the root's counts of its rare words."""
+    """The tree's figures per document, completed by the entries of its rare words and sequences."""
     walk = text_udf(model.tree.score, SCORE_TYPE)
     walked = stage(
         docs.select(document_key().alias("key"), walk("text").alias("walked"))
@@ -100,63 +126,201 @@ def _log_probabilities(docs: DataFrame, model: LanguageModel) -> DataFrame:
         .withColumn("row", F.monotonically_increasing_id())
     )
     rare = walked.select("row", F.explode("rare").alias("key"))
-    # Each is first priced as unseen. Decimals make the sum the same in whatever order it is taken.
-    lift = F.log10(F.col("count") / ROOT_SMOOTHING + 1).cast("decimal(18, 14)")
     seen = (
-        skew_safe_join(rare, model.symbol_counts, ["key"], spread_by=["row"])
+        skew_safe_join(rare, model.rare_entries, ["key"], spread_by=["row"])
         .groupBy("row")
-        .agg(F.count("*").alias("seen"), F.sum(lift).cast("double").alias("lift"))
+        .agg(
+            F.count("lift").alias("seen"),
+            F.sum("lift").cast("double").alias("lift"),
+            F.sum("gain").cast("double").alias("rare_gain"),
+        )
     )
-    as_unseen = F.size("rare") * math.log10(ROOT_SMOOTHING / model.tree.root_total)
     return (
-        walked.withColumn("root", F.col("root") + as_unseen)
-        .drop("rare")
+        walked.drop("rare")
         .join(seen, "row", "left")
         .select(
             "key",
             "tokens",
             (F.col("known") + or_zero(F.col("seen"))).alias("known"),
             (F.col("root") + or_zero(F.col("lift"))).alias("root"),
-            "gain",
+            (F.col("gain") + or_zero(F.col("rare_gain"))).alias("gain"),
         )
         .dropDuplicates(["key"])
     )
 
 
 @self_contained
-def _count(
-    docs: DataFrame, occurrences: Callable[[pa.Array], np.ndarray], at_least: int
+def _entries(
+    docs: DataFrame,
+    root: DataFrame,
+    tokens: int,
+    max_context: int,
+    min_count: int,
+    min_divergence: float,
+) -> DataFrame:
+    """The whole model: what each occurrence of a ``key`` adds to a text's log10 probability.
+
+    A word has a ``lift`` over an unseen one. A node's ``gain`` is its correction for a word that it
+    does not list, and a listed sequence's is what its own correction has over that. A key that is
+    both has the sum. Decimals make a text's total the same in whatever order it is taken.
+    """
+    buckets = max(4 * shuffle_partitions(docs.sparkSession), tokens // _TOKENS_PER_BUCKET)
+    # There are as many starts as ends.
+    starts = root.where(F.col("key") == END).withColumn("key", F.lit(START).cast("long"))
+    shorter = root.union(starts).where(F.col("count") >= min_count)
+    shorter, levels = shorter.withColumn("suffix", F.lit(None).cast("long")), []
+    for length in range(1, max_context + 1):
+        counts = _count_sequences(docs, KeyFilter.of(shorter), length, min_count, buckets)
+        hot = find_hot_keys(counts, ["context", "suffix"])
+        shorter = stage(_with_probabilities(counts, shorter, hot))
+        discard(counts)
+        levels.append((shorter, hot["context"]))
+
+    entries = root.select("key", "count", F.log10(F.col("count") / ROOT_SMOOTHING + 1), F.lit(0.0))
+    entries, parents = entries.toDF("key", "count", "lift", "gain"), None
+    for level, hot_contexts in reversed(levels):
+        nodes = stage(_nodes(level, parents, min_divergence))
+        parents = nodes.select(F.col("parent").alias("context")).distinct()
+        others = nodes.select("context", "other_gain")
+        listed = salted_join(level, others, "context", "inner", hot_contexts, ["key"])
+        entries = entries.union(
+            listed.select("key", "count", F.lit(None), _listed_gain() - F.col("other_gain"))
+        ).union(nodes.select("context", "context_count", F.lit(None), "other_gain"))
+    return entries.groupBy("key").agg(
+        F.max("count").alias("count"),
+        *(F.sum(name).cast("decimal(18, 14)").alias(name) for name in ("lift", "gain")),
+    )
+
+
+def _with_probabilities(counts: DataFrame, shorter: DataFrame, hot: dict) -> DataFrame:
+    """Add the ``probability`` of each sequence's last symbol, and that ``by_suffix``."""
+    suffixes = shorter.select("key", "probability").toDF("suffix", "by_suffix")
+    contexts = shorter.select("key", "count", "suffix").toDF("context", "context_count", "parent")
+    level = salted_join(counts, suffixes, "suffix", "inner", hot["suffix"], ["key"])
+    level = salted_join(level, contexts, "context", "inner", hot["context"], ["key"])
+    smoothed = F.col("count") - DISCOUNT + SUFFIX_DRAWS * F.col("by_suffix")
+    return level.withColumn("probability", smoothed / (F.col("context_count") + SUFFIX_DRAWS))
+
+
+def _nodes(level: DataFrame, parents: DataFrame | None, min_divergence: float) -> DataFrame:
+    """The contexts that pass or are ``parents`` of longer nodes, each with its ``other_gain``.
+
+    A context passes if its count times its Kullback-Leibler divergence from its suffix, which is
+    the log likelihood that it gains, exceeds ``min_divergence`` for each successor that it lists.
+    """
+
+    def total(value: Column) -> Column:
+        return F.sum(F.rint(value / _UNIT).cast("long")) * _UNIT
+
+    probability, count = F.col("probability"), F.max("context_count")
+    remaining = 1 - total(probability)
+    other_gain = F.log10(remaining / (1 - total(F.col("by_suffix"))))
+    divergence = math.log(10) * (total(probability * _listed_gain()) + remaining * other_gain)
+    tested = level.groupBy("context").agg(
+        count.alias("context_count"),
+        F.max("parent").alias("parent"),
+        other_gain.alias("other_gain"),
+        (count * divergence > min_divergence * F.count("*")).alias("passed"),
+    )
+    if parents is None:
+        return tested.where("passed")
+    needed = parents.withColumn("needed", F.lit(True))
+    return tested.join(needed, "context", "left").where("passed OR needed")
+
+
+def _listed_gain() -> Column:
+    return F.log10(F.col("probability") / F.col("by_suffix"))
+
+
+@self_contained
+def _count_symbols(docs: DataFrame) -> DataFrame:
+    """Each token of the texts as a ``key``, with its ``count``."""
+
+    def tokens(texts: pa.Array) -> tuple[np.ndarray]:
+        symbols = read_symbols(texts)
+        return (symbols.distinct[symbols.codes[symbols.codes != START]],)
+
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (found,) in _gathered(map(tokens, text_chunks(batches))):
+            keys, counts = np.unique(found, return_counts=True)
+            yield from pa.table({"key": keys, "count": counts}).to_batches(_ROWS_PER_BATCH)
+
+    counts = docs.select("text").mapInArrow(count_in_task, "key long, count long")
+    return counts.groupBy("key").agg(F.sum("count").alias("count"))
+
+
+@self_contained
+def _count_sequences(
+    docs: DataFrame, frequent: KeyFilter, length: int, min_count: int, buckets: int
 ) -> DataFrame:
-    """Each ``key`` that ``occurrences`` finds in the texts often enough, with its ``count``."""
+    """Each frequent sequence whose ``context`` and ``suffix`` have ``length`` symbols.
 
-    def summed(held: list[np.ndarray]) -> list[pa.RecordBatch]:
-        keys, counts = np.unique(np.concatenate(held), return_counts=True)
-        held.clear()
-        return pa.table({"key": keys, "count": counts}).to_batches(_ROWS_PER_BATCH)
+    Most sequences occur once, so they are shuffled as one list per range of keys and not as rows.
+    """
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
-        for texts in text_chunks(batches):
-            held.append(occurrences(texts))
-            if sum(map(len, held)) >= _OCCURRENCES_AT_ONCE:
-                yield from summed(held)
-        if held:
-            yield from summed(held)
+        found = map(functools.partial(candidates, frequent, length), text_chunks(batches))
+        firsts = np.arange(buckets, dtype=np.uint64) * np.uint64(2**64 // buckets)
+        for contexts, suffixes in _gathered(found):
+            summed = _summed(contexts, suffixes, np.ones(len(contexts), np.int64))
+            keys = summed.pop("key").view(np.uint64)
+            bounds = np.append(np.searchsorted(keys, firsts), len(keys))
+            packed = {name: lists(values, bounds) for name, values in summed.items()}
+            table = pa.table({"bucket": np.arange(buckets), **packed}).filter(np.diff(bounds) > 0)
+            yield from table.to_batches(1 + len(table) * _ROWS_PER_BATCH // (len(keys) + 1))
+
+    def count_bucket(parts: pa.Table) -> pa.Table:
+        columns = (parts[name].combine_chunks() for name in ("context", "suffix", "count"))
+        summed = _summed(*(column.flatten().to_numpy() for column in columns))
+        return pa.table(summed).filter(summed["count"] >= min_count)
 
+    in_lists = "bucket long, context array<long>, suffix array<long>, count array<long>"
     return (
         docs.select("text")
-        .mapInArrow(count_in_task, "key long, count long")
-        .groupBy("key")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") >= at_least)
+        .mapInArrow(count_in_task, in_lists)
+        .groupBy("bucket")
+        .applyInArrow(count_bucket, "key long, context long, suffix long, count long")
     )
 
 
-def _tokens(texts: pa.Array) -> np.ndarray:
-    symbols = read_symbols(texts)
-    return symbols.distinct[symbols.codes[symbols.codes != START]]
+def _gathered(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
+    """The parts' columns end to end, in lots of about ``_VALUES_AT_ONCE``."""
+    held = []
+    for part in parts:
+        held.append(part)
+        if sum(len(columns[0]) for columns in held) >= _VALUES_AT_ONCE:
+            lot, held = list(map(np.concatenate, zip(*held))), []
+            yield lot
+    if held:
+        yield list(map(np.concatenate, zip(*held)))
+
+
+def _summed(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> dict:
+    """The distinct sequences with their total counts, in the order of their unsigned keys."""
+    keys = sequence_keys(contexts, suffixes)
+    order = np.argsort(keys.view(np.uint64))
+    keys = keys[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return {
+        "key": keys[firsts],
+        "context": contexts[order[firsts]],
+        "suffix": suffixes[order[firsts]],
+        "count": np.add.reduceat(counts[order], firsts),
+    }
+
+
+def _among_commonest(entries: DataFrame, most: int) -> Column:
+    """A condition on the ``count`` that no more than ``most`` of the entries meet."""
+    band = F.floor(4 * F.log2("count"))
+    for number, size in sorted(entries.groupBy(band).count().collect(), reverse=True):
+        most -= size
+        if most < 0:
+            return band > number
+    return F.lit(True)
 
 
-def _arrays(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.toArrow()
-    return table["key"].to_numpy(), table["count"].to_numpy()
+def _arrays(entries: DataFrame) -> list[np.ndarray]:
+    """The keys in order, with their lifts and their gains."""
+    values = (or_zero(F.col(name).cast("double")).alias(name) for name in ("lift", "gain"))
+    table = entries.select("key", *values).toArrow().sort_by("key")
+    return [column.to_numpy() for column in table.columns]

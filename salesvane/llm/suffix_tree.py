@@ -1,4 +1,4 @@
-"""A probabilistic suffix tree over words, as arrays that a task can walk for a whole batch at once.
+"""The part of a probabilistic suffix tree over words that a task walks, a whole batch at once.
 
 The model is that of Ron, Singer and Tishby, "The Power of Amnesia" (1996). A node is a context: the
 words just read. It is retained only if what follows it diverges enough from what follows its
@@ -6,11 +6,12 @@ suffix, and a word is predicted by the longest suffix of the text so far that is
 
 Each node lists its frequent successors, and shares the remaining probability among all other words
 in the proportions of its suffix. So the logarithm of a word's probability is that under the root,
-plus one correction for each node on the way down to the longest suffix.
+plus one correction for each node on the way down to the longest suffix. Over a whole text that is a
+sum with one term for each sequence of words in it, and the terms can be looked up in any order.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,7 @@ from salesvane.llm.batches import (
     running_total,
     split_words,
 )
+from salesvane.llm.key_filter import KeyFilter
 
 # A symbol is the 64-bit hash of a word, or one of these two. The start is only ever a context.
 START, END = 0, 1
@@ -37,8 +39,6 @@ ROOT_SMOOTHING = 0.1
 DISCOUNT = 0.9
 SUFFIX_DRAWS = 10
 
-_ID_BITS = 32
-
 
 class Symbols(NamedTuple):
     """Texts as ``distinct[codes]``, each from a start to an end symbol, and their ``bounds``."""
@@ -57,130 +57,81 @@ def read_symbols(texts: pa.Array) -> Symbols:
     return Symbols(distinct, codes, words.bounds + 2 * np.arange(len(words.bounds)))
 
 
-@dataclass
-class Level:
-    """The frequent sequences of one length. A sequence's id is its place among the sorted ``keys``.
+def sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The 64-bit key of each sequence, from those of all but its last and all but its first symbol.
 
-    A single symbol is its own key. A longer sequence has the ids of its context and of its suffix,
-    both one symbol shorter, in the two halves of its key.
+    A single symbol is its own key.
     """
+    mixed = (contexts.view(np.uint64) + 1) * np.uint64(0x9E3779B97F4A7C15)
+    mixed += suffixes.view(np.uint64)
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed ^= mixed >> 30
+        mixed *= np.uint64(factor)
+    return (mixed ^ mixed >> 31).view(np.int64)
 
-    keys: np.ndarray
-    counts: np.ndarray
-    probabilities: np.ndarray
-    # The log10 correction for each sequence, and for any other word after each context.
-    listed_gain: np.ndarray | None = None
-    other_gain: np.ndarray | None = None
-    # Per context, whether it is a node of the tree.
-    retained: np.ndarray | None = None
 
-    def halves(self) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the contexts and of the suffixes."""
-        return np.divmod(self.keys, 2**_ID_BITS)
+def candidates(frequent: KeyFilter, length: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The context and suffix, each of ``length`` symbols, wherever both may be ``frequent``."""
+    symbols = read_symbols(texts)
+    *_, (keys, is_whole) = _sequences(symbols, length)
+    passes = is_whole & frequent.may_hold(keys)
+    places = np.flatnonzero(passes[:-1] & passes[1:] & (symbols.codes[1:] != START))
+    return keys[places], keys[places + 1]
 
 
-@dataclass
+@dataclass(frozen=True)
 class SuffixTree:
-    """The frequent part of the model. ``tokens`` and ``vocabulary`` count the whole corpus."""
+    """The commonest entries of the model, by sorted ``keys``, and a filter of all that it lists.
+
+    ``tokens`` counts the whole corpus, and ``unseen`` is the root's log10 probability of a new
+    word. A known word's lift is what it has over that; any other entry's lift is 0.
+    """
 
     tokens: int
-    vocabulary: int
-    levels: list[Level] = field(default_factory=list)
-
-    @property
-    def root_total(self) -> float:
-        """The sum of the root's smoothed counts, with one share for all unseen words."""
-        return self.tokens + ROOT_SMOOTHING * (self.vocabulary + 1)
-
-    def add_symbols(self, symbols: np.ndarray, counts: np.ndarray) -> None:
-        """Begin with the frequent symbols. There are as many starts as ends."""
-        symbols, counts = np.append(symbols, START), np.append(counts, counts[symbols == END].sum())
-        order = np.argsort(symbols)
-        probabilities = (counts[order] + ROOT_SMOOTHING) / self.root_total
-        self.levels.append(Level(symbols[order], counts[order], probabilities))
-
-    def grow(self, keys: np.ndarray, counts: np.ndarray, min_divergence: float) -> None:
-        """Add the frequent sequences that are one symbol longer, and test their contexts.
-
-        A context passes if its count times its Kullback-Leibler divergence from its suffix, which
-        is the log likelihood that it gains, reaches ``min_divergence`` for each successor it lists.
-        """
-        order, shorter = np.argsort(keys), self.levels[-1]
-        level = Level(keys[order], counts[order], np.empty(0))
-        context, suffix = level.halves()
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(context, values, minlength=len(shorter.keys))
-
-        by_suffix = shorter.probabilities[suffix]
-        smoothed = level.counts - DISCOUNT + SUFFIX_DRAWS * by_suffix
-        level.probabilities = smoothed / (shorter.counts[context] + SUFFIX_DRAWS)
-        remaining = 1 - per_context(level.probabilities)
-        level.listed_gain = np.log10(level.probabilities / by_suffix)
-        level.other_gain = np.log10(remaining / (1 - per_context(by_suffix)))
-        listed = per_context(level.probabilities * level.listed_gain)
-        divergence = np.log(10) * (listed + remaining * level.other_gain)
-        level.retained = shorter.counts * divergence > min_divergence * per_context(None)
-        self.levels.append(level)
-
-    def prune(self) -> None:
-        """Keep the contexts that passed and all their suffixes. The others correct nothing."""
-        for length in range(len(self.levels) - 1, 0, -1):
-            level, shorter = self.levels[length], self.levels[length - 1]
-            if length > 1:
-                shorter.retained[shorter.halves()[1][level.retained]] = True
-            level.other_gain[~level.retained] = 0
-            level.listed_gain[~level.retained[level.halves()[0]]] = 0
-
-    def walk(self, symbols: Symbols) -> Iterator[np.ndarray]:
-        """Level by level, the id of the sequence that ends at each position, or -1."""
-        ids = find_sorted(self.levels[0].keys, symbols.distinct)[symbols.codes]
-        yield ids
-        for level in self.levels[1:]:
-            places, keys = _extensions(ids, symbols)
-            order = np.argsort(keys)
-            ids = np.full(len(ids), -1)
-            ids[places[order]] = find_sorted(level.keys, keys[order])
-            yield ids
-
-    def candidates(self, texts: pa.Array) -> np.ndarray:
-        """The key of each occurrence of a longer sequence whose context and suffix are frequent."""
-        symbols = read_symbols(texts)
-        *_, longest = self.walk(symbols)
-        return _extensions(longest, symbols)[1]
+    unseen: float
+    max_context: int
+    listed: KeyFilter
+    keys: np.ndarray
+    lifts: np.ndarray
+    gains: np.ndarray
 
     def score(self, texts: pa.Array) -> pa.Array:
-        """Per text, all that the tree can tell without the counts of rare words.
+        """Per text, all that can be told without the rarer entries.
 
         That is its ``tokens``, how many are ``known`` here, their log10 probability under the
-        ``root``, the ``gain`` that contexts bring, and the ``rare`` symbols still to be looked up.
+        ``root`` if no others were, the ``gain`` that contexts bring, and the ``rare`` keys still
+        to be looked up.
         """
         symbols = read_symbols(texts)
-        is_token = symbols.codes != START
-        ids = list(self.walk(symbols))
-        gain = np.zeros(len(is_token))
-        for level, contexts, sequences in zip(self.levels[1:], ids, ids[1:]):
-            other = np.append(level.other_gain, 0)[np.roll(contexts, 1)]
-            gain += np.where(sequences >= 0, np.append(level.listed_gain, 0)[sequences], other)
-        is_rare = ids[0] < 0
-        root = np.log10(np.where(is_rare, 1, self.levels[0].probabilities[ids[0]]))
-
-        def per_text(values: np.ndarray) -> pa.Array:
-            return pa.array(np.add.reduceat(values * is_token, symbols.bounds[:-1]))
-
-        rare = symbols.distinct[symbols.codes[is_rare]]
+        levels = list(_sequences(symbols, self.max_context + 1))
+        passes = np.column_stack([whole & self.listed.may_hold(keys) for keys, whole in levels])
+        wanted = np.column_stack([keys for keys, _ in levels])[passes]
+        bounds = running_total(passes.ravel())[symbols.bounds * len(levels)]
+        distinct, codes = np.unique(wanted, return_inverse=True)
+        ids = find_sorted(self.keys, distinct)[codes]
+        is_rare, tokens = ids < 0, np.diff(symbols.bounds) - 1
+        owners = np.repeat(np.arange(len(texts)), np.diff(bounds))[~is_rare]
+        found = ids[~is_rare]
+        lifts = self.lifts[found]
+
+        def per_text(values: np.ndarray) -> np.ndarray:
+            return np.bincount(owners, values, minlength=len(texts)).astype(np.float64)
+
         columns = {
-            "tokens": pa.array(np.diff(symbols.bounds) - 1),
-            "known": per_text((~is_rare).astype(np.int64)),
-            "root": per_text(root),
-            "gain": per_text(gain),
-            "rare": lists(rare, running_total(is_rare)[symbols.bounds]),
+            "tokens": pa.array(tokens),
+            "known": pa.array(per_text(lifts > 0).astype(np.int64)),
+            "root": pa.array(tokens * self.unseen + per_text(lifts)),
+            "gain": pa.array(per_text(self.gains[found])),
+            "rare": lists(wanted[is_rare], running_total(is_rare)[bounds]),
         }
         return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
 
-def _extensions(ids: np.ndarray, symbols: Symbols) -> tuple[np.ndarray, np.ndarray]:
-    """The positions at which two listed sequences overlap within a text, and the key they make."""
-    is_listed = ids >= 0
-    places = np.flatnonzero(is_listed[:-1] & is_listed[1:] & (symbols.codes[1:] != START)) + 1
-    return places, ids[places - 1] << _ID_BITS | ids[places]
+def _sequences(symbols: Symbols, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per length, the key of the sequence that ends at each position, and if one text holds it."""
+    keys, is_whole = symbols.distinct[symbols.codes], np.ones(len(symbols.codes), bool)
+    yield keys, is_whole
+    for _ in range(longest - 1):
+        keys = sequence_keys(np.roll(keys, 1), keys)
+        is_whole = np.roll(is_whole, 1) & (symbols.codes != START)
+        yield keys, is_whole

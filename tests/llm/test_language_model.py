@@ -7,8 +7,8 @@ from collections import Counter
 
 import pytest
 
-from salesvane.llm import queries
-from salesvane.llm.language_model import fit_language_model, score_texts
+from salesvane.llm import key_filter, queries
+from salesvane.llm.language_model import COMMON_ENTRIES, fit_language_model, score_texts
 from tests.llm.corpus import ODD_ROWS, collected, documents, prose
 from tests.support import sample_folder
 
@@ -63,7 +63,13 @@ class PlainTree:
         return total
 
 
-def test_scores_equal_those_of_a_plain_tree(as_if_large):
+@pytest.mark.parametrize(
+    "common_entries, blocks",
+    [(COMMON_ENTRIES, key_filter.MOST_BLOCKS), (20, 1)],
+    ids=["all in the tasks", "mostly joined, past a full filter"],
+)
+def test_scores_equal_those_of_a_plain_tree(as_if_large, monkeypatch, common_entries, blocks):
+    monkeypatch.setattr(key_filter, "MOST_BLOCKS", blocks)
     draw = random.Random(1)
     phrases = ["New York City", "old york road", "a new day", "in new york state", "so", "the end"]
     texts = [" ".join([*draw.choices(phrases, k=9), prose(n, 6, 200)]) for n in range(90)]
@@ -73,7 +79,8 @@ def test_scores_equal_those_of_a_plain_tree(as_if_large):
     plain = PlainTree([text for _, text in training])
     assert max(map(len, plain.nodes)) == 3 and len(plain.nodes) < len(plain.listed)
 
-    model = fit_language_model(documents(as_if_large, training))
+    model = fit_language_model(documents(as_if_large, training), common_entries=common_entries)
+    assert 0 < len(model.tree.keys) <= common_entries
     found = collected(score_texts(documents(as_if_large, listed), model))
     assert len(found) == len(listed) and model.tree.tokens == plain.tokens
     for row in found:
@@ -84,6 +91,15 @@ def test_scores_equal_those_of_a_plain_tree(as_if_large):
         assert row["score"] == pytest.approx(plain.score(row["text"], 3), rel=1e-9)
 
 
+def test_a_phrase_seen_four_times_is_learned_among_millions_of_tokens(spark):
+    filler = spark.range(420).selectExpr("id AS doc_id", "repeat('x ', 10000) AS text")
+    phrase = spark.range(420, 424).selectExpr("id AS doc_id", "'over the old bridge' AS text")
+    model = fit_language_model(filler.union(phrase))
+    assert model.tree.tokens > 4_000_000
+    gains = [row.score - row.base_score for row in score_texts(phrase, model).collect()]
+    assert len(gains) == 4 and min(gains) > 20
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []))
     assert collected(score_texts(documents(spark, []), model)) == []
