@@ -70,8 +70,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its SentencePiece ids. A null or empty text has none."""
-    encoded = encode_texts(docs, PieceModel.load())
+    """Replace each row's text by its SentencePiece ids. A null or empty text has none.
+
+    The ids are decoded again, and ``round_trip`` tells whether that gave the text back.
+    """
+    encoded = encode_texts(docs, PieceModel.load(), verify=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 

@@ -54,6 +54,12 @@ def test_every_stage_takes_effect(spark, folder, monkeypatch):
     assert sorted(row["text"] for row in decoded) == sorted(row["text"] or "" for row in mixed)
 
 
+def test_tokenizing_decodes_every_row_again(spark, folder):
+    listed = [(1, prose(1, 40)), *ODD_ROWS]
+    found = collected(corpus_pipeline.tokenize(spark, documents(spark, listed), folder))
+    assert [row["round_trip"] for row in found] == [True] * len(listed)
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, folder):
     for _, function in corpus_pipeline.STAGES:
         assert collected(function(spark, documents(spark, []), folder)) == []
