@@ -84,9 +84,10 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """Add ``spans``: the parts of credentials in each whole text, in the order of their start.
 
     A span has its ``kind``, its ``start`` and exclusive ``end`` in code points from 0, its
-    ``role``, and whether it is ``linked`` to a complementary part. It covers the value alone, not
-    the name to which that is assigned. A secret and an identifier or endpoint complement each
-    other, unless one is all digits, which is more likely an order or card number.
+    ``role``, and whether it is ``linked`` to a complementary part. It covers the value alone; the
+    whole match, with the name to which the value is assigned, begins at ``match_start``. A secret
+    and an identifier or endpoint complement each other, unless one is all digits, which is more
+    likely an order or card number.
 
     A null or empty text has no spans. Null ids are allowed, and repeated rows each get the same
     spans. Other columns pass through, and an empty table gives an empty result.
@@ -100,11 +101,11 @@ def find_credentials(docs: DataFrame, reach: int = REACH) -> DataFrame:
 @self_contained
 def _reported_spans(docs: DataFrame, reach: int) -> DataFrame:
     parts = stage(_candidates(docs))
-    span = ["start", "shape", "kind", "end", "role"]
+    span = ["start", "shape", "kind", "end", "role", "match_start"]
     strong = parts.where("strong").select("key", *span, F.lit(False).alias("linked"))
     linked = _with_a_complement(parts.where("linkable"), reach).select("key", *span, F.lit(True))
     in_order = F.sort_array(F.collect_list(F.struct(*span, "linked")))
-    fields = ("kind", "start", "end", "role", "linked")
+    fields = ("kind", "start", "end", "role", "linked", "match_start")
     spans = F.transform(in_order, lambda span: F.struct(*(span[f].alias(f) for f in fields)))
     return (
         strong.union(linked)
@@ -132,9 +133,10 @@ def _candidates(docs: DataFrame) -> DataFrame:
         .repartition("key")
         .withColumn("end", end)
         .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("match_start", F.col("end") - F.col("match_length"))
         .withColumn("scope", scope)
         .where(F.col("accepted") & ~ends_scope)
-        .drop("turn", "advance", "length", "accepted")
+        .drop("turn", "advance", "length", "match_length", "accepted")
     )
 
 
@@ -146,26 +148,28 @@ def _matches(shape: Shape, number: int) -> Column:
     """
     pattern = f"{shape.before}({shape.value})"
     from_last_match = F.lit(rf"\G(?s:.*?){pattern}")
-    advances = F.transform(
-        F.regexp_extract_all("text", from_last_match, 0),
-        lambda stretch, turn: F.struct(turn.alias("turn"), F.length(stretch).alias("advance")),
+    steps = F.arrays_zip(
+        F.regexp_extract_all("text", from_last_match, 0).alias("stretch"),
+        F.regexp_extract_all("text", F.lit(pattern), 0).alias("whole"),
+        F.regexp_extract_all("text", F.lit(pattern), 1).alias("value"),
     )
 
-    def match(step: Column, value: Column) -> Column:
+    def match(step: Column, turn: Column) -> Column:
+        value = step["value"]
         return F.struct(
             F.lit(number).alias("shape"),
             F.lit(shape.kind).alias("kind"),
             F.lit(shape.role).alias("role"),
             F.lit(shape.strong).alias("strong"),
-            step["turn"].alias("turn"),
-            step["advance"].alias("advance"),
+            turn.alias("turn"),
+            F.length(step["stretch"]).alias("advance"),
+            F.length(step["whole"]).alias("match_length"),
             F.length(value).alias("length"),
             shape.accepts(value).alias("accepted"),
             value.rlike(r"\D").alias("linkable"),
         )
 
-    found = F.zip_with(advances, F.regexp_extract_all("text", from_last_match, 1), match)
-    return F.when(F.col("text").rlike(pattern), found).otherwise(F.array())
+    return F.when(F.col("text").rlike(pattern), F.transform(steps, match)).otherwise(F.array())
 
 
 def _with_a_complement(parts: DataFrame, reach: int) -> DataFrame:

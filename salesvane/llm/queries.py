@@ -178,9 +178,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def leaked_credentials(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's spans of credentials, with the counts and a digest of the strong ones."""
+    """Each document's spans of credentials, with the counts and a digest of the strong ones.
+
+    A strong span is listed as its whole match, so that of an assignment begins at the name.
+    """
     strong_kinds = [shape.kind for shape in SHAPES if shape.strong]
 
+    def as_listed(span: Column) -> Column:
+        kind = span["kind"]
+        start = F.when(kind.isin(*strong_kinds), span["match_start"]).otherwise(span["start"])
+        turn = F.array_position(F.lit([shape.kind for shape in SHAPES]), kind)
+        return F.struct(start.alias("start"), turn, kind.alias("kind"), span["end"].alias("end"))
+
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
@@ -188,7 +197,8 @@ def leaked_credentials(spark: SparkSession, folder: str) -> DataFrame:
         each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(each, ",")
 
-    return find_credentials(read_table(spark, folder, "documents")).select(
+    found = find_credentials(read_table(spark, folder, "documents"))
+    return found.withColumn("spans", F.sort_array(F.transform("spans", as_listed))).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in strong_kinds),
         F.sha2(listed(of_kinds(*strong_kinds)), 256).alias("base_sha256"),

@@ -33,11 +33,11 @@ LINKING = [
 ]
 
 
-def strong_spans(text: str | None) -> list[tuple]:
+def strong_spans(text: str | None, group: int = 1) -> list[tuple]:
     assign = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     shapes = [("assign", assign, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, pattern, least in shapes
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= least
@@ -89,7 +89,24 @@ def test_the_query_counts_and_digests_the_strong_spans(spark):
     found = queries.leaked_credentials(spark, folder).collect()
     assert len(found) == len(texts)
     for row in found:
-        spans = strong_spans(texts[row.doc_id])
+        spans = strong_spans(texts[row.doc_id], group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
+
+
+def test_whole_matches_are_found_at_their_code_points(scanned):
+    for row in scanned:
+        spans = [(span["kind"], span["match_start"], span["end"]) for span in row["spans"]]
+        strong = [span for span in spans if span[0] in ("assign", "access", "hex")]
+        assert sorted(strong) == sorted(strong_spans(row["text"], group=0))
+
+
+def test_the_query_lists_an_assignment_from_its_name(spark, tmp_path):
+    text = f"\U0001f600 user=demo Token = '{HEX}' {ACCESS}"
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    [row] = queries.leaked_credentials(spark, str(tmp_path)).collect()
+    strong = "assign:12:37,hex:21:37,access:39:59"
+    assert row.spans == f"user:7:11,{strong}"
+    assert row.base_sha256 == hashlib.sha256(strong.encode()).hexdigest()
+    assert (row.n_assign, row.n_access, row.n_hex) == (1, 1, 1)
