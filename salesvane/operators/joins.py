@@ -16,6 +16,9 @@ BLOCK_ROWS = 512
 HOT_KEY_SHARE = 0.005
 HOT_KEY_SAMPLE = 50_000
 
+# A task of a large join takes the facts of many keys: this many times what one key may bring.
+KEY_LOADS_PER_TASK = 5
+
 # The number of lanes into which each hot key is dealt.
 HotKeys = dict[int, int]
 
@@ -33,6 +36,24 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(str(size)) <= threshold
 
 
+def join_tasks(facts: DataFrame, dimension: DataFrame, key: str) -> int | None:
+    """How many tasks keep the facts of each one bounded; ``None`` if Spark's own choice will do.
+
+    Adaptive execution sizes tasks by compressed bytes, and narrow facts take over ten times those
+    in a sort. A join that needs no shuffle, by a broadcast or by buckets, is not given one.
+    """
+    if fits_broadcast(dimension.select(key)) or _is_bucketed(facts, key):
+        return None
+    spark = facts.sparkSession
+    tasks = math.ceil(facts.count() / (KEY_LOADS_PER_TASK * rows_per_task(spark)))
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None
+
+
+def _is_bucketed(df: DataFrame, key: str) -> bool:
+    layout = df._jdf.queryExecution().sparkPlan().outputPartitioning().toString()
+    return layout.startswith(f"hashpartitioning({key}#")
+
+
 def find_hot_keys(df: DataFrame, columns: Sequence[str]) -> dict[str, HotKeys]:
     """Per integer column, the values too common for one task, and how many tasks each needs."""
     hot = {column: {} for column in columns}
@@ -61,14 +82,17 @@ def salted_join(
     how: str,
     hot_keys: HotKeys,
     spread_by: Sequence[str],
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that deals each hot key's facts over several tasks.
 
     Only the dimension rows of the hot keys are copied. A fact's lane is a hash of its ``spread_by``
     columns and of the partition it comes from, which parts even exact copies. Neither depends on
     chance or on row order, so a retried task sends every row where it went before.
+
+    An inner or left join takes at least ``tasks`` tasks; see ``join_tasks``.
     """
-    return _join_in_lanes(facts, dimension, [key], how, F.col(key), hot_keys, spread_by)
+    return _join_in_lanes(facts, dimension, [key], how, F.col(key), hot_keys, spread_by, tasks)
 
 
 def skew_safe_join(
@@ -99,16 +123,24 @@ def _join_in_lanes(
     slot: Column,
     hot_slots: HotKeys,
     spread_by: Sequence[str],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join on the keys and a lane. ``slot`` is the integer under which a key's lanes are listed."""
+
+    def joined(left: DataFrame, right: DataFrame, *on: str) -> DataFrame:
+        # Spark would move a semi or anti join ahead of this shuffle, and so shuffle twice.
+        if tasks and not how.endswith(("semi", "anti")):
+            left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+        return left.join(right, list(on), how)
+
     if not hot_slots:
-        return facts.join(dimension, list(keys), how)
+        return joined(facts, dimension, *keys)
     lane = unused_name("_lane", facts, dimension)
     lanes_by_slot = F.map_from_arrays(F.lit(list(hot_slots)), F.lit(list(hot_slots.values())))
     lanes = F.coalesce(F.try_element_at(lanes_by_slot.cast("map<long,int>"), slot), F.lit(1))
     dealt = facts.withColumn(lane, F.pmod(F.hash(*spread_by, F.spark_partition_id()), lanes))
     copied = dimension.withColumn(lane, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(copied, [*keys, lane], how).drop(lane)
+    return joined(dealt, copied, *keys, lane).drop(lane)
 
 
 def unused_name(name: str, *tables: DataFrame) -> str:

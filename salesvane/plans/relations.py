@@ -14,7 +14,13 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame
 
 from salesvane.functions.text import territory_label
-from salesvane.operators.joins import HotKeys, find_hot_keys, fits_broadcast, salted_join
+from salesvane.operators.joins import (
+    HotKeys,
+    find_hot_keys,
+    fits_broadcast,
+    join_tasks,
+    salted_join,
+)
 from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
 
@@ -52,14 +58,15 @@ def with_catalogue(aggregates: DataFrame, tables: SalesTables) -> DataFrame:
 def join_lines(
     lines: DataFrame, tables: SalesTables, dimension: DataFrame, key: str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows of ``tables.order_lines`` on ``order_id`` or ``product_id``."""
+    """Join rows of ``tables.order_lines`` on ``order_id`` or ``product_id``, in bounded tasks."""
     if fits_broadcast(dimension):
         return lines.join(dimension, key, how)
     source, keys = tables.order_lines, ["order_id", "product_id"]
     with _sampling:
         if source not in _hot_keys_of_lines:
             _hot_keys_of_lines[source] = find_hot_keys(source, keys)
-    return salted_join(lines, dimension, key, how, _hot_keys_of_lines[source][key], keys)
+    tasks = join_tasks(source, dimension, key)
+    return salted_join(lines, dimension, key, how, _hot_keys_of_lines[source][key], keys, tasks)
 
 
 def with_orders(
@@ -78,7 +85,10 @@ def sold_lines(tables: SalesTables) -> DataFrame:
 
 def sold_product_lines(tables: SalesTables) -> DataFrame:
     """The lines whose order and product exist, with the columns of both."""
-    return join_lines(sold_lines(tables), tables, tables.products, "product_id")
+    if tables.sold_lines is not None:
+        return join_lines(tables.sold_lines, tables, tables.products, "product_id")
+    # Orders come last, which leaves the lines of each together for whatever is done per order.
+    return with_orders(product_lines(tables), tables)
 
 
 def sharing_sold_lines(tables: SalesTables) -> SalesTables:

@@ -4,6 +4,7 @@ import re
 from datetime import date
 
 from salesvane.jobs.bucketing import store_bucketed
+from salesvane.operators.joins import KEY_LOADS_PER_TASK, join_tasks
 from salesvane.operators.ranking import quantile_buckets
 from salesvane.plans import allocation, cross_sell, products, reports, segments, territories
 from salesvane.plans.relations import sharing_sold_lines
@@ -20,6 +21,17 @@ def columns_read(df) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
 
 
+def fixed_tasks(df, key: str) -> set[int]:
+    """The task counts of the shuffles by ``key`` that adaptive execution may not merge."""
+    shuffle = rf"hashpartitioning\({key}#[^)]*, (\d+)\), REPARTITION_BY_NUM"
+    return set(map(int, re.findall(shuffle, physical_plan(df))))
+
+
+def with_lines_repeated(tables: SalesTables, times: int) -> SalesTables:
+    copies = tables.order_lines.selectExpr("*", f"explode(sequence(1, {times}))")
+    return tables.replacing(order_lines=copies)
+
+
 def test_only_the_needed_columns_are_read(shop):
     assert {"customer_id", "territory_id"} in columns_read(allocation.unit_economics(shop))
 
@@ -41,6 +53,17 @@ def test_the_scorecard_reads_the_lines_once(shop):
     assert columns_read(reports.territory_scorecard(shop)).count({"order_id", "product_id"}) == 1
 
 
+def test_more_lines_meet_their_orders_in_more_tasks(spark, shop, settings):
+    expected = rows(reports.territory_scorecard(shop, revenue_grain="order"))
+    cores = spark.sparkContext.defaultParallelism
+    with settings({**NO_BROADCAST, ROWS_PER_TASK_SETTING: shop.order_lines.count()}):
+        for tasks in (2 * cores, 4 * cores):
+            tables = with_lines_repeated(shop, tasks * KEY_LOADS_PER_TASK)
+            report = reports.territory_scorecard(tables, revenue_grain="order")
+            assert fixed_tasks(report, "order_id") == fixed_tasks(report, "product_id") == {tasks}
+        assert rows(report) == expected
+
+
 def test_cross_sell_reads_the_lines_for_its_one_aggregate_only(shop):
     assert not any("order_id" in scan for scan in columns_read(reports.cross_sell_priority(shop)))
 
@@ -74,3 +97,11 @@ def test_bucketed_lines_meet_their_orders_without_a_shuffle(spark, shop, setting
         assert "hashpartitioning(order_id" in physical_plan(plain)
         assert "hashpartitioning(order_id" not in physical_plan(stored)
         assert_same_rows(rows(stored), rows(plain))
+
+
+def test_many_bucketed_facts_keep_their_buckets(spark, settings):
+    facts = spark.range(10_000, numPartitions=1)
+    facts.write.bucketBy(2, "id").saveAsTable("bucketed_facts")
+    with settings({**NO_BROADCAST, ROWS_PER_TASK_SETTING: 1}):
+        assert join_tasks(facts, facts, "id") == 10_000 // KEY_LOADS_PER_TASK
+        assert join_tasks(spark.table("bucketed_facts"), facts, "id") is None
