@@ -108,6 +108,15 @@ def categorised_lines(tables: SalesTables) -> DataFrame:
     return with_category(product_lines(tables), tables)
 
 
+def customer_lines(lines: DataFrame, tables: SalesTables) -> DataFrame:
+    """The sold lines whose customer exists. They may be counted and sampled, so stage them."""
+    key = "customer_id"
+    customers = tables.customers.select(key)
+    hot_keys = {} if fits_broadcast(customers) else find_hot_keys(lines, [key])[key]
+    tasks = join_tasks(lines, customers, key)
+    return salted_join(lines, customers, key, "inner", hot_keys, ["product_id"], tasks)
+
+
 def join_orders(
     orders: DataFrame, tables: SalesTables, customers: DataFrame, how: str = "inner"
 ) -> DataFrame:

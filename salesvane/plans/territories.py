@@ -15,11 +15,15 @@ from salesvane.functions import labels
 from salesvane.functions.dates import calendar_year, during, shift_months
 from salesvane.functions.numbers import Number, exact, growth, money, money_sum, or_zero, ratio
 from salesvane.functions.text import territory_label
-from salesvane.operators.joins import skew_safe_join
 from salesvane.operators.ranking import numbered, window_buckets, window_rank_scores
 from salesvane.operators.shares import weighted_score
-from salesvane.plans.relations import known_customers, known_territories, sold_product_lines
-from salesvane.sources.staging import already_stored, stage
+from salesvane.plans.relations import (
+    customer_lines,
+    known_customers,
+    known_territories,
+    sold_product_lines,
+)
+from salesvane.sources.staging import stage
 from salesvane.sources.tables import SalesTables
 
 RevenueGrain = Literal["line", "order"]
@@ -97,7 +101,7 @@ def territory_metrics(
     )
     if with_diversity:
         diversity = (
-            skew_safe_join(lines, already_stored(tables.customers), ["customer_id"], "left_semi")
+            customer_lines(lines, tables)
             .groupBy("territory_id")
             .agg(F.count_distinct("product_id").alias("product_diversity"))
         )

@@ -1,5 +1,6 @@
 """The plans read and shuffle no more than they must."""
 
+import math
 import re
 from datetime import date
 
@@ -7,7 +8,7 @@ from salesvane.jobs.bucketing import store_bucketed
 from salesvane.operators.joins import KEY_LOADS_PER_TASK, join_tasks
 from salesvane.operators.ranking import quantile_buckets
 from salesvane.plans import allocation, cross_sell, products, reports, segments, territories
-from salesvane.plans.relations import sharing_sold_lines
+from salesvane.plans.relations import sharing_sold_lines, sold_product_lines
 from salesvane.session import ROWS_PER_TASK_SETTING
 from salesvane.sources.tables import SalesTables
 from tests.support import assert_same_rows, physical_plan, rows
@@ -64,6 +65,17 @@ def test_more_lines_meet_their_orders_in_more_tasks(spark, shop, settings):
         assert rows(report) == expected
 
 
+def test_more_lines_meet_their_customers_in_more_tasks(spark, shop, settings):
+    expected = rows(territories.territory_metrics(shop, "order"))
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    with settings({**NO_BROADCAST, ROWS_PER_TASK_SETTING: shop.order_lines.count()}):
+        tables = with_lines_repeated(shop, tasks * KEY_LOADS_PER_TASK)
+        metrics = territories.territory_metrics(tables, "order")
+        sold_share = sold_product_lines(shop).count() / shop.order_lines.count()
+        assert fixed_tasks(metrics, "customer_id") == {math.ceil(tasks * sold_share)}
+        assert_same_rows(rows(metrics), expected)
+
+
 def test_cross_sell_reads_the_lines_for_its_one_aggregate_only(shop):
     assert not any("order_id" in scan for scan in columns_read(reports.cross_sell_priority(shop)))
 
