@@ -5,7 +5,7 @@ sequence can be frequent only if its two shorter parts are, so others need no co
 task sums its own counts before they are shuffled.
 
 Every level is a table that grows with the corpus. The commonest entries travel with the tasks and
-the rest are joined, to the same effect. Texts are never shuffled; only their rarer sequences are.
+the rest are looked up by a shuffle, to the same effect. Only the rarer sequences of a text move.
 """
 
 import functools
@@ -19,8 +19,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesvane.functions.numbers import or_zero
-from salesvane.llm.batches import lists, release_memory, text_chunks, text_udf
+from salesvane.llm.batches import prefer_small_batches, release_memory, text_chunks, text_udf
 from salesvane.llm.documents import attach, document_key
+from salesvane.llm.entry_lookup import (
+    ROWS_PER_BATCH,
+    BucketedEntries,
+    as_doubles,
+    bucket_lists,
+    bucket_of,
+    gathered,
+    in_buckets,
+    summed_entries,
+)
 from salesvane.llm.key_filter import KeyFilter
 from salesvane.llm.suffix_tree import (
     DISCOUNT,
@@ -34,7 +44,7 @@ from salesvane.llm.suffix_tree import (
     read_symbols,
     sequence_keys,
 )
-from salesvane.operators.joins import find_hot_keys, salted_join, skew_safe_join
+from salesvane.operators.joins import find_hot_keys, salted_join
 from salesvane.session import shuffle_partitions
 from salesvane.sources.staging import already_stored, discard, self_contained, stage
 
@@ -43,11 +53,13 @@ COMMON_ENTRIES = 1_500_000
 
 # A task gathers about this many values before it sums them and hands them on.
 _VALUES_AT_ONCE = 2_000_000
-_ROWS_PER_BATCH = 1 << 16
 
 # Sequences are summed in buckets, one for so many tokens of the corpus.
 _TOKENS_PER_BUCKET = 500_000
 
+# A context that would fill more than this share of a bucket is spread over all of them.
+_CROWDED_SHARE = 0.25
+
 # Probabilities are summed as whole multiples of this, so the order of the rows changes nothing.
 _UNIT = 2.0**-58
 
@@ -118,26 +130,38 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 @self_contained
 def _log_probabilities(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The figures of each document, by its ``key``.
+
+    A token may need a rare entry for each length of sequence. So the documents are taken in as many
+    shares, one after the other, and the disk holds about one key per token at most.
+    """
+    spark, shares = docs.sparkSession, model.tree.max_context + 1
+    prefer_small_batches(spark)
+    tree = spark.sparkContext.broadcast(model.tree)
+    walk = text_udf(lambda texts: tree.value.score(texts), SCORE_TYPE)
+    keyed = docs.select(document_key().alias("key"), "text")
+
+    def walked(part: DataFrame) -> DataFrame:
+        return part.select("key", walk("text").alias("walked")).select("key", "walked.*")
+
+    if model.rare_entries.isEmpty():
+        return walked(keyed).drop("rare").dropDuplicates(["key"])
+    tasks = max(2 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // shares)
+    entries = in_buckets(model.rare_entries, tasks)
+    share = F.pmod(F.xxhash64("key"), F.lit(shares))
+    parts = (keyed.where(share == number).coalesce(tasks) for number in range(shares))
+    completed = (_with_rare_entries(walked(part), entries) for part in parts)
+    return functools.reduce(DataFrame.union, completed).dropDuplicates(["key"])
+
+
+@self_contained
+def _with_rare_entries(walked: DataFrame, entries: BucketedEntries) -> DataFrame:
     """The tree's figures per document, completed by the entries of its rare words and sequences."""
-    walk = text_udf(model.tree.score, SCORE_TYPE)
-    walked = stage(
-        docs.select(document_key().alias("key"), walk("text").alias("walked"))
-        .select("key", "walked.*")
-        .withColumn("row", F.monotonically_increasing_id())
-    )
-    rare = walked.select("row", F.explode("rare").alias("key"))
-    seen = (
-        skew_safe_join(rare, model.rare_entries, ["key"], spread_by=["row"])
-        .groupBy("row")
-        .agg(
-            F.count("lift").alias("seen"),
-            F.sum("lift").cast("double").alias("lift"),
-            F.sum("gain").cast("double").alias("rare_gain"),
-        )
-    )
+    walked = stage(walked.withColumn("row", F.monotonically_increasing_id()))
+    rare = summed_entries(walked.select("row", "rare"), entries)
     return (
         walked.drop("rare")
-        .join(seen, "row", "left")
+        .join(rare.withColumnRenamed("gain", "rare_gain"), "row", "left")
         .select(
             "key",
             "tokens",
@@ -145,7 +169,6 @@ def _log_probabilities(docs: DataFrame, model: LanguageModel) -> DataFrame:
             (F.col("root") + or_zero(F.col("lift"))).alias("root"),
             (F.col("gain") + or_zero(F.col("rare_gain"))).alias("gain"),
         )
-        .dropDuplicates(["key"])
     )
 
 
@@ -170,7 +193,8 @@ def _entries(
     shorter = root.union(starts).where(F.col("count") >= min_count)
     shorter, levels = shorter.withColumn("suffix", F.lit(None).cast("long")), []
     for length in range(1, max_context + 1):
-        counts = _count_sequences(docs, KeyFilter.of(shorter), length, min_count, buckets)
+        crowded = KeyFilter.of(shorter.where(F.col("count") > _CROWDED_SHARE * tokens / buckets))
+        counts = _count_sequences(docs, KeyFilter.of(shorter), crowded, length, min_count, buckets)
         hot = find_hot_keys(counts, ["context", "suffix"])
         shorter = stage(_with_probabilities(counts, shorter, hot))
         discard(counts)
@@ -183,9 +207,11 @@ def _entries(
         parents = nodes.select(F.col("parent").alias("context")).distinct()
         others = nodes.select("context", "other_gain")
         listed = salted_join(level, others, "context", "inner", hot_contexts, ["key"])
-        entries = entries.union(
-            listed.select("key", "count", F.lit(None), _listed_gain() - F.col("other_gain"))
-        ).union(nodes.select("context", "context_count", F.lit(None), "other_gain"))
+        gain = (_listed_gain() - F.col("other_gain")).alias("gain")
+        listed = stage(listed.select("key", "count", gain))
+        discard(level)
+        entries = entries.union(listed.select("key", "count", F.lit(None), "gain"))
+        entries = entries.union(nodes.select("context", "context_count", F.lit(None), "other_gain"))
     return entries.groupBy("key").agg(
         F.max("count").alias("count"),
         *(F.sum(name).cast("decimal(18, 14)").alias(name) for name in ("lift", "gain")),
@@ -237,13 +263,13 @@ def _count_symbols(docs: DataFrame) -> DataFrame:
     """Each token of the texts as a ``key``, with its ``count``."""
 
     def tokens(texts: pa.Array) -> tuple[np.ndarray]:
-        symbols = read_symbols(texts)
-        return (symbols.distinct[symbols.codes[symbols.codes != START]],)
+        keys = read_symbols(texts).keys
+        return (keys[keys != START],)
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (found,) in _gathered(map(tokens, text_chunks(batches))):
+        for (found,) in gathered(map(tokens, text_chunks(batches)), _VALUES_AT_ONCE):
             keys, counts = np.unique(found, return_counts=True)
-            yield from pa.table({"key": keys, "count": counts}).to_batches(_ROWS_PER_BATCH)
+            yield from pa.table({"key": keys, "count": counts}).to_batches(ROWS_PER_BATCH)
 
     counts = docs.select("text").mapInArrow(count_in_task, "key long, count long")
     return counts.groupBy("key").agg(F.sum("count").alias("count"))
@@ -251,30 +277,45 @@ def _count_symbols(docs: DataFrame) -> DataFrame:
 
 @self_contained
 def _count_sequences(
-    docs: DataFrame, frequent: KeyFilter, length: int, min_count: int, buckets: int
+    docs: DataFrame,
+    frequent: KeyFilter,
+    crowded: KeyFilter,
+    length: int,
+    min_count: int,
+    buckets: int,
 ) -> DataFrame:
     """Each frequent sequence whose ``context`` and ``suffix`` have ``length`` symbols.
 
-    Most sequences occur once, so they are shuffled as one list per range of keys and not as rows.
+    Most sequences occur once, so they are shuffled as one list per bucket and not as rows. Those of
+    one context lie side by side, where compression stores it once. They also share their bucket,
+    unless the context is ``crowded``.
     """
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = map(functools.partial(candidates, frequent, length), text_chunks(batches))
-        firsts = np.arange(buckets, dtype=np.uint64) * np.uint64(2**64 // buckets)
-        for contexts, suffixes in _gathered(found):
-            summed = _summed(contexts, suffixes, np.ones(len(contexts), np.int64))
-            keys = summed.pop("key").view(np.uint64)
-            bounds = np.append(np.searchsorted(keys, firsts), len(keys))
-            packed = {name: lists(values, bounds) for name, values in summed.items()}
-            table = pa.table({"bucket": np.arange(buckets), **packed}).filter(np.diff(bounds) > 0)
-            yield from table.to_batches(1 + len(table) * _ROWS_PER_BATCH // (len(keys) + 1))
+        for contexts, suffixes in gathered(found, _VALUES_AT_ONCE):
+            yield from dealt(contexts, suffixes)
+
+    def dealt(contexts: np.ndarray, suffixes: np.ndarray) -> list[pa.RecordBatch]:
+        bucket = bucket_of(contexts + suffixes * crowded.may_hold(contexts), buckets)
+        # Sorting by a few bits of each may leave equal sequences apart. Their bucket sums those.
+        order = np.argsort(bucket << 36 | (contexts & 0x3FFFF) << 18 | suffixes & 0x3FFFF)
+        contexts, suffixes = contexts[order], suffixes[order]
+        changes = np.diff(contexts, prepend=~contexts[:1]) | np.diff(suffixes, prepend=0)
+        firsts = np.flatnonzero(changes)
+        return bucket_lists(
+            bucket[order[firsts]],
+            context=contexts[firsts],
+            suffix=suffixes[firsts],
+            count=np.diff(firsts, append=len(order)),
+        )
 
     def count_bucket(parts: pa.Table) -> pa.Table:
         columns = (parts[name].combine_chunks() for name in ("context", "suffix", "count"))
         summed = _summed(*(column.flatten().to_numpy() for column in columns))
         return pa.table(summed).filter(summed["count"] >= min_count)
 
-    in_lists = "bucket long, context array<long>, suffix array<long>, count array<long>"
+    in_lists = "bucket int, context array<long>, suffix array<long>, count array<long>"
     return (
         docs.select("text")
         .mapInArrow(count_in_task, in_lists)
@@ -283,18 +324,6 @@ def _count_sequences(
     )
 
 
-def _gathered(parts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[list[np.ndarray]]:
-    """The parts' columns end to end, in lots of about ``_VALUES_AT_ONCE``."""
-    held = []
-    for part in parts:
-        held.append(part)
-        if sum(len(columns[0]) for columns in held) >= _VALUES_AT_ONCE:
-            lot, held = list(map(np.concatenate, zip(*held))), []
-            yield lot
-    if held:
-        yield list(map(np.concatenate, zip(*held)))
-
-
 def _summed(contexts: np.ndarray, suffixes: np.ndarray, counts: np.ndarray) -> dict:
     """The distinct sequences with their total counts, in the order of their unsigned keys."""
     keys = sequence_keys(contexts, suffixes)
@@ -321,6 +350,5 @@ def _among_commonest(entries: DataFrame, most: int) -> Column:
 
 def _arrays(entries: DataFrame) -> list[np.ndarray]:
     """The keys in order, with their lifts and their gains."""
-    values = (or_zero(F.col(name).cast("double")).alias(name) for name in ("lift", "gain"))
-    table = entries.select("key", *values).toArrow().sort_by("key")
+    table = as_doubles(entries).toArrow().sort_by("key")
     return [column.to_numpy() for column in table.columns]

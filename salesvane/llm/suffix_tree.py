@@ -17,14 +17,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
-from salesvane.llm.batches import (
-    find_sorted,
-    hash_strings,
-    lists,
-    running_total,
-    split_words,
-)
+from salesvane.llm.batches import find_sorted, flat_bytes, lists, running_total
 from salesvane.llm.key_filter import KeyFilter
 
 # A symbol is the 64-bit hash of a word, or one of these two. The start is only ever a context.
@@ -39,22 +34,54 @@ ROOT_SMOOTHING = 0.1
 DISCOUNT = 0.9
 SUFFIX_DRAWS = 10
 
+# Words of up to this many bytes are hashed all at once, and longer ones one by one.
+_SHORT_WORD_BYTES = 64
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Symbols(NamedTuple):
-    """Texts as ``distinct[codes]``, each from a start to an end symbol, and their ``bounds``."""
+    """The ``keys`` of some texts, each from a start to an end symbol, and their ``bounds``."""
 
-    distinct: np.ndarray
-    codes: np.ndarray
+    keys: np.ndarray
     bounds: np.ndarray
 
 
 def read_symbols(texts: pa.Array) -> Symbols:
     """The lower-cased words of the texts, as symbols."""
-    words = split_words(pc.ascii_lower(texts))
-    distinct = np.append([START, END], hash_strings(words.distinct).view(np.int64))
-    places = np.repeat(words.bounds, 2)[1:-1]
-    codes = np.insert(words.codes + 2, places, np.tile([START, END], len(texts)))
-    return Symbols(distinct, codes, words.bounds + 2 * np.arange(len(words.bounds)))
+    data, offsets = flat_bytes(pc.binary_replace_slice(pc.ascii_lower(texts), 0, 0, " "))
+    data = np.append(data, np.full(8, ord(" "), np.uint8))
+    is_space = (data == ord(" ")) | (data >= ord("\t")) & (data <= ord("\r"))
+    changes = np.flatnonzero(is_space[1:] != is_space[:-1])
+    starts, ends = changes[::2] + 1, changes[1::2] + 1
+    words, bounds = _hash_words(data, starts, ends - starts), np.searchsorted(starts, offsets)
+    keys = np.insert(words, np.repeat(bounds, 2)[1:-1], np.tile([START, END], len(texts)))
+    return Symbols(keys, bounds + 2 * np.arange(len(bounds)))
+
+
+def _hash_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word, read eight bytes at a time. As many must follow the last word."""
+    blocks = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+
+    def block(words: np.ndarray | slice, done: int) -> np.ndarray:
+        excess_bits = 8 * np.maximum(done + 8 - lengths[words], 0)
+        return blocks[starts[words] + done] << excess_bits.view(np.uint64)
+
+    hashes, longer = _mixed(block(slice(None), 0) + _ODD_FACTOR), np.flatnonzero(lengths > 8)
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        hashes[longer] = _mixed(hashes[longer] + block(longer, done))
+        longer = longer[lengths[longer] > done + 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] :][: lengths[word]])
+    return hashes.view(np.int64) + lengths
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned values in place, so that each bit depends on all of them."""
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        values ^= values >> 30
+        values *= np.uint64(factor)
+    values ^= values >> 31
+    return values
 
 
 def sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
@@ -62,12 +89,8 @@ def sequence_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
 
     A single symbol is its own key.
     """
-    mixed = (contexts.view(np.uint64) + 1) * np.uint64(0x9E3779B97F4A7C15)
-    mixed += suffixes.view(np.uint64)
-    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
-        mixed ^= mixed >> 30
-        mixed *= np.uint64(factor)
-    return (mixed ^ mixed >> 31).view(np.int64)
+    both = (contexts.view(np.uint64) + 1) * _ODD_FACTOR + suffixes.view(np.uint64)
+    return _mixed(both).view(np.int64)
 
 
 def candidates(frequent: KeyFilter, length: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +98,7 @@ def candidates(frequent: KeyFilter, length: int, texts: pa.Array) -> tuple[np.nd
     symbols = read_symbols(texts)
     *_, (keys, is_whole) = _sequences(symbols, length)
     passes = is_whole & frequent.may_hold(keys)
-    places = np.flatnonzero(passes[:-1] & passes[1:] & (symbols.codes[1:] != START))
+    places = np.flatnonzero(passes[:-1] & passes[1:] & (symbols.keys[1:] != START))
     return keys[places], keys[places + 1]
 
 
@@ -129,9 +152,9 @@ class SuffixTree:
 
 def _sequences(symbols: Symbols, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per length, the key of the sequence that ends at each position, and if one text holds it."""
-    keys, is_whole = symbols.distinct[symbols.codes], np.ones(len(symbols.codes), bool)
+    keys, is_whole = symbols.keys, np.ones(len(symbols.keys), bool)
     yield keys, is_whole
     for _ in range(longest - 1):
         keys = sequence_keys(np.roll(keys, 1), keys)
-        is_whole = np.roll(is_whole, 1) & (symbols.codes != START)
+        is_whole = np.roll(is_whole, 1) & (symbols.keys != START)
         yield keys, is_whole

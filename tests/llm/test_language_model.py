@@ -5,10 +5,12 @@ import math
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
-from salesvane.llm import key_filter, queries
+from salesvane.llm import entry_lookup, key_filter, language_model, queries
 from salesvane.llm.language_model import COMMON_ENTRIES, fit_language_model, score_texts
+from salesvane.llm.suffix_tree import read_symbols
 from tests.llm.corpus import ODD_ROWS, collected, documents, prose
 from tests.support import sample_folder
 
@@ -100,6 +102,33 @@ def test_a_phrase_seen_four_times_is_learned_among_millions_of_tokens(spark):
     assert len(gains) == 4 and min(gains) > 20
 
 
+def test_a_key_is_shuffled_once_per_document_however_often_it_occurs(spark, monkeypatch):
+    model = fit_language_model(documents(spark, [(1, "a rare word")]), 1, common_entries=0)
+    staged, asked = [], []
+
+    def recorded(wanted, *others):
+        staged.append(wanted.count())
+        lists = entry_lookup._ask(3, iter(wanted.toArrow().to_batches()))
+        asked.extend(times for part in lists for times in part["times"].flatten().to_pylist())
+        return entry_lookup.summed_entries(wanted, *others)
+
+    monkeypatch.setattr(language_model, "summed_entries", recorded)
+    docs = documents(spark, [(number, "rare " * 20_000) for number in range(40)])
+    found = collected(score_texts(docs, model))
+    assert [row["n_known"] for row in found] == [20_001] * 40
+    assert [row["score"] for row in found] == pytest.approx([20_001 * math.log10(1.1 / 4.5)] * 40)
+    assert sum(staged) == 40 and max(staged) < 30
+    assert asked.count(20_000) == 40 and len(asked) <= 6 * 40
+
+
+def test_words_of_any_length_have_equal_keys_only_if_they_are_equal():
+    words = [stem * n + last for stem in "a\x00é" for n in range(80) for last in "aAb\x00\x1c"]
+    texts = ["", *words, " \t\n\x0b\x0c\r".join(words), " "]
+    keys = read_symbols(pa.array(texts)).keys.tolist()
+    pairs = set(zip([symbol for text in texts for symbol in symbols(text)], keys, strict=True))
+    assert len(pairs) == len(dict(pairs)) == len(set(keys))
+
+
 def test_empty_tables(spark):
     model = fit_language_model(documents(spark, []))
     assert collected(score_texts(documents(spark, []), model)) == []
