@@ -79,6 +79,54 @@ class PieceModel:
         """The most characters in one piece."""
         return pc.max(pc.utf8_length(self.pieces["piece"])).as_py()
 
+    @property
+    def unknown_step(self) -> int:
+        """The step of a character that is no piece, less its code point."""
+        return TOKEN_STEP + len(self.surfaces)
+
+    @property
+    def unknown_cost(self) -> float:
+        """What a character that is no piece costs in a unigram model."""
+        return pc.max(self.pieces["cost"]).as_py() + UNKNOWN_PENALTY
+
+    @functools.cached_property
+    def tails(self) -> pa.Table:
+        """Each ``tail`` in which some piece ends, with the ``longest`` piece in which it ends.
+
+        That is given as a length, which is 1 if there is no such piece.
+        """
+        pieces = set(self.pieces["piece"].to_pylist())
+        longest = {}
+        for piece in sorted(pieces):
+            for length in range(2, len(piece) + 1):
+                tail = piece[-length:]
+                longest[tail] = length if tail in pieces else longest.get(tail[1:], 1)
+        schema = pa.schema([("tail", pa.string()), ("longest", pa.int32())])
+        return pa.table({"tail": list(longest), "longest": list(longest.values())}, schema=schema)
+
+    @functools.cached_property
+    def endings(self) -> pa.Table:
+        """Each ``piece`` with all that matches wherever it does, and ends at the same place.
+
+        That is the ``step`` of its last character and, as ``edges``, every longer ending that is a
+        piece, with its ``length`` and ``steps``. In a unigram model both have their ``cost``.
+        """
+        rows = {row["piece"]: row for row in self.pieces.to_pylist()}
+        lasts = [
+            rows.get(piece[-1]) or {"steps": [self.unknown_step + ord(piece[-1])]} for piece in rows
+        ]
+        tails = ([piece[cut:] for cut in range(len(piece) - 1)] for piece in rows)
+        edges = [[rows[t] | {"length": len(t)} for t in some if t in rows] for some in tails]
+        edge_type = pa.struct([("length", pa.int32()), *list(self.pieces.schema)[1:]])
+        columns = {
+            "piece": self.pieces["piece"],
+            "step": [last["steps"][0] for last in lasts],
+            "edges": pa.array(edges, pa.list_(edge_type)),
+        }
+        if not self.by_merges:
+            columns["cost"] = pa.array([last.get("cost") for last in lasts], pa.float64())
+        return pa.table(columns)
+
     @functools.cached_property
     def splitter(self) -> "WordSplitter":
         """What cuts texts into words for this vocabulary."""

@@ -1,8 +1,9 @@
 """SentencePiece encoding as a relational lattice, and decoding.
 
-Each distinct word of the corpus is segmented once. Its substrings are exploded and joined to the
-table of pieces, the matches are grouped by word as the edges of its lattice, and ``aggregate``
-folds the Viterbi recursion over them.
+Each distinct word of the corpus is segmented once. Its places are exploded and their substrings
+joined to the table of pieces, the matches are grouped by word as the edges of its lattice, and
+``aggregate`` folds the Viterbi recursion over them. The pieces that end at one place are all
+endings of the longest of them, so only that is searched for, and they are gathered as one row.
 
 A unigram model's best path has the lowest sum of costs. BPE is usually run greedily, but it too has
 a best path: always applying the earliest possible merge yields the segmentation whose sorted list
@@ -34,14 +35,7 @@ from salesvane.llm.batches import (
 )
 from salesvane.llm.documents import attach, document_key
 from salesvane.llm.long_words import LongWordSegmenter
-from salesvane.llm.piece_model import (
-    PLACE_UNIT,
-    TOKEN_STEP,
-    UNKNOWN_PENALTY,
-    PieceModel,
-    WordSplitter,
-    decode_batch,
-)
+from salesvane.llm.piece_model import PLACE_UNIT, TOKEN_STEP, PieceModel, WordSplitter, decode_batch
 from salesvane.operators.joins import skew_safe_join
 from salesvane.session import shuffle_partitions
 from salesvane.sources.staging import already_stored, discard, self_contained, stage
@@ -111,57 +105,91 @@ def decode(token_ids: Column, model: PieceModel) -> Column:
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """Add to distinct rows the ``ids`` on the best path through the lattice of their ``word``."""
-    # The size of the piece table is that of the model file, whatever the corpus.
-    pieces = F.broadcast(words.sparkSession.createDataFrame(model.pieces))
-    end, start = F.col("end"), F.col("start")
-    starts = F.sequence(F.greatest(end - model.longest_piece, F.lit(0)), end - 1)
-    unknown = F.array(F.ascii("piece").cast("long") + (TOKEN_STEP + len(model.surfaces)))
-    edge = F.struct("end", "start", *model.pieces.column_names[1:])
-    best_path = _viterbi(F.length("word"), F.col("edges"), model)
+    # The size of the piece tables is that of the model file, whatever the corpus.
+    endings = F.broadcast(words.sparkSession.createDataFrame(model.endings))
+    end = F.col("end")
+    step = F.coalesce("step", F.ascii("piece").cast("long") + model.unknown_step)
+    place = ["end", (step + (end - 1).cast("long") * PLACE_UNIT).alias("step"), "edges"]
+    if not model.by_merges:
+        place.append(F.coalesce("cost", F.lit(model.unknown_cost)).alias("cost"))
+    best_path = _viterbi(F.sort_array("places"), model)
     return (
-        words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
-        .withColumn("start", F.explode(starts))
-        .withColumn("piece", F.col("word").substr(start + 1, end - start))
-        .join(pieces, "piece", "left")
-        .where(F.isnotnull("steps") | (end - start == 1))
-        .withColumn("steps", F.coalesce("steps", unknown))
+        _longest_pieces(words, model)
+        .join(endings, "piece", "left")
         .groupBy(*words.columns)
-        .agg(F.collect_list(edge).alias("edges"))
+        .agg(F.collect_list(F.struct(*place)).alias("places"))
         .select(*words.columns, _token_ids(best_path, model).alias("ids"))
     )
 
 
-def _viterbi(length: Column, edges: Column, model: PieceModel) -> Column:
+def _longest_pieces(words: DataFrame, model: PieceModel) -> DataFrame:
+    """For each ``end`` in a word, the longest ``piece`` that ends there, or else one character.
+
+    A tail of a piece's tail is one too, so the longest is found by bisection, one join per step.
+    """
+    tails = F.broadcast(words.sparkSession.createDataFrame(model.tails))
+    end = F.col("end")
+
+    def last(length: Column) -> Column:
+        return F.when(length <= end, F.col("word").substr(end - length + 1, length))
+
+    places = words.withColumn("end", F.explode(F.sequence(F.lit(1), F.length("word"))))
+    places = places.withColumns({"matched": F.lit(1), "length": F.lit(1)})
+    for power in reversed(range((model.longest_piece - 1).bit_length())):
+        tried = F.col("matched") + 2**power
+        places = places.join(tails, last(tried) == F.col("tail"), "left").select(
+            *words.columns,
+            "end",
+            F.nvl2("longest", tried, "matched").alias("matched"),
+            F.coalesce("longest", "length").alias("length"),
+        )
+    return places.select(*words.columns, "end", last(F.col("length")).alias("piece"))
+
+
+def _viterbi(places: Column, model: PieceModel) -> Column:
     """The steps of the best path. The fold adds, place by place, the best path that ends there.
 
-    Every character has an edge, even one that is no piece, so every place is reached.
+    Every character has a step, even one that is no piece, so every place is reached. That step
+    sorts after all before it, so it is just appended.
     """
 
-    def steps_after(steps: Column, edge: Column) -> Column:
-        offset = edge["start"].cast("long") * PLACE_UNIT
-        return F.concat(steps, F.transform(edge["steps"], lambda step: step + offset))
+    def steps_after(steps: Column, edge: Column, start: Column) -> Column:
+        offset = start.cast("long") * PLACE_UNIT
+        return F.flatten(F.array(steps, F.transform(edge["steps"], lambda step: step + offset)))
 
     no_steps = F.array().cast("array<long>")
     if model.by_merges:
         empty_path = no_steps
 
-        def extended(path: Column, edge: Column) -> Column:
-            return F.sort_array(steps_after(path, edge))
+        def by_character(path: Column, place: Column) -> Column:
+            return F.array_append(path, place["step"])
+
+        def by_edge(path: Column, edge: Column, start: Column) -> Column:
+            return F.sort_array(steps_after(path, edge, start))
 
     else:
-        empty_path = F.struct(F.lit(0.0).alias("cost"), no_steps.alias("steps"))
-        unknown_cost = F.lit(pc.max(model.pieces["cost"]).as_py() + UNKNOWN_PENALTY)
 
-        def extended(path: Column, edge: Column) -> Column:
-            cost = path["cost"] + F.coalesce(edge["cost"], unknown_cost)
-            return F.struct(cost.alias("cost"), steps_after(path["steps"], edge).alias("steps"))
+        def costed(cost: Column, steps: Column) -> Column:
+            return F.struct(cost.alias("cost"), steps.alias("steps"))
+
+        empty_path = costed(F.lit(0.0), no_steps)
+
+        def by_character(path: Column, place: Column) -> Column:
+            steps = F.array_append(path["steps"], place["step"])
+            return costed(path["cost"] + place["cost"], steps)
+
+        def by_edge(path: Column, edge: Column, start: Column) -> Column:
+            return costed(path["cost"] + edge["cost"], steps_after(path["steps"], edge, start))
+
+    def advance(best: Column, place: Column) -> Column:
+        def candidate(edge: Column) -> Column:
+            start = place["end"] - edge["length"]
+            return by_edge(best[start], edge, start)
 
-    def advance(best: Column, end: Column) -> Column:
-        arriving = F.filter(edges, lambda edge: edge["end"] == end)
-        candidates = F.transform(arriving, lambda edge: extended(best[edge["start"]], edge))
-        return F.concat(best, F.array(F.array_min(candidates)))
+        by_longer = F.array_min(F.transform(place["edges"], candidate))
+        return F.array_append(best, F.least(by_character(F.element_at(best, -1), place), by_longer))
 
-    best = F.element_at(F.aggregate(F.sequence(F.lit(1), length), F.array(empty_path), advance), -1)
+    best = F.element_at(F.aggregate(places, F.array(empty_path), advance), -1)
     return best if model.by_merges else best["steps"]
 
 

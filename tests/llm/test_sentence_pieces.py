@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from salesvane.llm import queries
+from salesvane.llm import queries, sentence_pieces
 from salesvane.llm.long_words import LongWordSegmenter
 from salesvane.llm.piece_model import DEFAULT_MODEL_FILE, PieceModel, decode_batch
 from salesvane.llm.sentence_pieces import decode, encode_texts, segment_words
@@ -80,6 +80,22 @@ def test_a_unigram_model_takes_the_likeliest_segmentation(spark):
         assert score(ids) == pytest.approx(max(map(score, segmentations(word))))
 
 
+def test_the_fold_gets_one_row_per_character_however_many_pieces_match(spark, monkeypatch):
+    monkeypatch.setattr(sentence_pieces, "_viterbi", lambda *arguments: F.size(arguments[-2]))
+    monkeypatch.setattr(sentence_pieces, "_token_ids", lambda gathered, _: gathered)
+    words = spark.createDataFrame(pa.table({"word": [" international", "-" * 40]}))
+    assert sorted(rows(segment_words(words, PieceModel.load()), "ids")) == [(14,), (40,)]
+
+
+@pytest.mark.parametrize("by_merges", [True, False])
+def test_a_piece_may_end_in_a_character_that_is_none(spark, by_merges):
+    surfaces = [bytes([value]) for value in range(256)] + [b"aa", b"ax", b"a"]
+    scores = {256: -1, 257: -30, 258: -40}
+    model = PieceModel.from_scores(surfaces, scores, list(range(256)), by_merges)
+    words = spark.createDataFrame(pa.table({"word": ["ax", "aax", "x"]}))
+    assert dict(rows(segment_words(words, model))) == {"ax": [257], "aax": [256, 120], "x": [120]}
+
+
 def test_decoding_odd_ids(library):
     hello, stray_byte = library.encode("hello"), library.piece_to_id("<0xC3>")
     lists = pa.array([None, [], [1, *hello, 2], [None, -5, *hello, 10**6], [stray_byte]])
