product_pair_affinity: size the pairing tasks by the pairs they form

Symptom: On large inputs, counting product pairs spilled to disk.
Evidence: On 54 million order lines, the event log put all 193 MB of spill in the stage that sorts baskets and counts their pairs, whose 34 tasks were sized without regard to the pairs formed.
Fix: Count the pairs from the basket sizes, and deal baskets and tiles into enough tasks to bound each; a task sorts its baskets once and still combines equal pairs before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1098 -> 1064 s, shuffle 2.70 -> 2.85 GB, spill 0.35 -> 0.00 GB, read 2.14 -> 2.15 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 772 -> 604 MB; at 6 GB of input CPU 6930 -> 6034 s, shuffle 23.81 -> 25.16 GB, spill 15.54 -> 6.23 GB, read 12.07 -> 12.13 GB, longest task 47 -> 42 s, peak JVM execution memory of a task 1913 -> 1913 MB; with hot keys, at 1 GB of input CPU 988 -> 946 s, shuffle 1.92 -> 2.00 GB, spill 0.04 -> 0.00 GB, read 2.12 -> 2.13 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -152,7 +152,7 @@ def unused_name(name: str, *tables: DataFrame) -> str:
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, block_rows: int = BLOCK_ROWS
+    left: DataFrame, right: DataFrame, key: str, block_rows: int = BLOCK_ROWS, min_tasks: int = 1
 ) -> DataFrame:
     """An inner join for keys that are frequent on both sides. Each side is read twice.
 
@@ -173,7 +173,7 @@ def tiled_join(
     )
     tile = [key, "_left", "_right"]
     # A fixed count keeps adaptive execution from merging small inputs that have a large output.
-    partitions = shuffle_partitions(left.sparkSession)
+    partitions = max(min_tasks, shuffle_partitions(left.sparkSession))
 
     def block_count(side: str) -> Column:
         return F.greatest(f"{side}_blocks", F.lit(1))

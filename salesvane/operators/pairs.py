@@ -8,13 +8,24 @@ and what is left of the baskets goes three ways:
   that reaches the minimum still meets in the smallest basket it shares, and the meetings that it
   was spared are then looked up.
 * The items that remain in a wide basket are matched in tiles across tasks.
+
+A task holds a count for every pair it forms, so the number of tasks follows the number of pairs.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesvane.functions.numbers import or_zero
-from salesvane.operators.joins import find_hot_keys, salted_join, skew_safe_join, tiled_join
+from salesvane.operators.joins import (
+    KEY_LOADS_PER_TASK,
+    find_hot_keys,
+    salted_join,
+    skew_safe_join,
+    tiled_join,
+)
+from salesvane.session import rows_per_task
 from salesvane.sources.staging import self_contained, stage
 
 MAX_ORDINARY_BASKET = 256
@@ -39,17 +50,20 @@ def frequent_pairs(
     items = stage(counts.where(F.col("baskets") >= min_baskets))
     members = stage(skew_safe_join(members, items, ["item"], "left_semi", spread_by=["basket"]))
 
-    wide = stage(members.groupBy("basket").count().where(F.col("count") > max_ordinary))
+    sizes = stage(members.groupBy("basket").count())
+    is_wide = F.col("count") > max_ordinary
+    wide = stage(sizes.where(is_wide))
     ordinary = skew_safe_join(members, wide, ["basket"], "left_anti", spread_by=["item"])
     in_wide = stage(skew_safe_join(members, wide, ["basket"], spread_by=["item"]))
     turn = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("count"), "basket"))
     exempt = stage(in_wide.withColumn("turn", turn).where(F.col("turn") < min_baskets))
     rest = stage(in_wide.drop("count").join(exempt, ["basket", "item"], "left_anti"))
 
-    meetings = _pairs_within_baskets(ordinary)
+    meetings = _pairs_within_baskets(ordinary, _pairing_tasks(sizes.where(~is_wide)))
     if has_rest := not rest.isEmpty():
         others = rest.withColumnRenamed("item", "other_item")
-        tiles = tiled_join(rest, others, "basket", max_ordinary)
+        tasks = _pairing_tasks(rest.groupBy("basket").count())
+        tiles = tiled_join(rest, others, "basket", max_ordinary, tasks)
         meetings = meetings.unionByName(tiles.where("item < other_item").drop("basket"))
 
     spared = exempt.groupBy("item").agg(F.collect_list("basket").alias("exempt"))
@@ -77,13 +91,24 @@ def frequent_pairs(
     )
 
 
-def _pairs_within_baskets(members: DataFrame) -> DataFrame:
-    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
+def _pairing_tasks(sizes: DataFrame) -> int:
+    """How many tasks keep the items and pairs of each bounded, given each basket's ``count``.
+
+    Adaptive execution sizes a task by the items it reads, and cannot see the pairs they become.
+    """
+    spark, size = sizes.sparkSession, F.col("count")
+    items_and_pairs = sizes.agg(or_zero(F.sum(size * (size + 1) / 2))).first()[0]
+    tasks = math.ceil(items_and_pairs / (KEY_LOADS_PER_TASK * rows_per_task(spark)))
+    return max(tasks, spark.sparkContext.defaultParallelism)
+
+
+def _pairs_within_baskets(members: DataFrame, tasks: int) -> DataFrame:
+    # A window sorts the task's rows once. A grouped collect_list would sort and hold them twice.
     return (
-        members.groupBy("basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-        .select("items", F.posexplode("items").alias("place", "item"))
-        .select("item", F.explode(later_items).alias("other_item"))
+        members.repartition(tasks, "basket")
+        .withColumn("items", F.collect_list("item").over(Window.partitionBy("basket")))
+        .select("item", F.explode("items").alias("other_item"))
+        .where("item < other_item")
     )
 
 

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -16,7 +17,8 @@ from salesvane.operators.joins import find_hot_keys, salted_join, skew_safe_join
 from salesvane.operators.pairs import frequent_pairs
 from salesvane.operators.similarity import similar_sets
 from salesvane.session import ROWS_PER_TASK_SETTING
-from tests.support import assert_same_rows, rows
+from salesvane.sources.staging import stage
+from tests.support import assert_same_rows, physical_plan, rows
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
 
@@ -104,6 +106,32 @@ def test_frequent_pairs(spark, min_baskets, max_ordinary):
     assert_same_rows(rows(found), expected)
 
 
+@pytest.mark.parametrize("max_ordinary", [256, 5], ids=["ordinary baskets", "wide baskets"])
+def test_more_pairs_are_formed_in_more_tasks(spark, settings, monkeypatch, max_ordinary):
+    def watched(df):
+        by_basket = r"hashpartitioning\(basket#[^)]*, (\d+)\), REPARTITION_BY_NUM"
+        tasks.extend(map(int, re.findall(by_basket, physical_plan(df))))
+        return stage(df)
+
+    tasks, cores = [], spark.sparkContext.defaultParallelism
+    for module in ("operators.pairs", "sources.staging"):
+        monkeypatch.setattr(f"salesvane.{module}.stage", watched)
+    # Nine items and their 36 pairs fill one task.
+    with settings({ROWS_PER_TASK_SETTING: 45 // joins.KEY_LOADS_PER_TASK}):
+        for count in (cores + 10, cores + 20):
+            found = frequent_pairs(members(spark, [range(9)] * count, "basket"), 1, max_ordinary)
+            assert rows(found, "together") == [(count,)] * 36
+            assert max(tasks, default=0) == count
+
+
+def test_frequent_pairs_with_nulls_repeats_and_no_rows(spark):
+    # The rows without a basket form one. A null item pairs with nothing, but its basket counts.
+    listed = [(1, 7), (1, 8), (1, 8), (1, None), (None, 7), (None, 8), (2, None), (3, 7)]
+    baskets = two_columns(spark, listed, "basket", "item")
+    assert rows(frequent_pairs(baskets, 2)) == [(7, 8, 2, 3, 2, 4)]
+    assert frequent_pairs(baskets.limit(0), 2).isEmpty()
+
+
 def test_a_basket_holding_the_whole_catalogue_counts_without_being_paired(spark):
     # Pairing its 200,000 items would take twenty billion rows.
     items = spark.range(200_000).select(F.col("id").alias("item"))
