@@ -117,14 +117,17 @@ def already_stored(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
+def cached(df: DataFrame, eager: bool = True) -> Iterator[DataFrame]:
     """Compute ``df`` once for the length of a block, such as a micro-batch or a model fit.
 
     Its lineage is kept, so a lost executor costs only a recomputation, and nothing is left behind.
+    Without ``eager``, the block's first query fills the cache, which saves a pass over it. That
+    query should scan ``df`` just once.
     """
     df.persist()
     try:
-        df.count()
+        if eager:
+            df.count()
         yield df
     finally:
         df.unpersist()

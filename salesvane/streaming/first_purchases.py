@@ -25,6 +25,7 @@ class FirstPurchaseStream(StreamJob):
         "first_order_id long, first_order_date timestamp_ntz, territory_id long"
     )
     key = ["customer_id", "category_id"]
+    cache_batches = False
 
     @cached_property
     def orders_seen(self) -> KeyedTable:
@@ -44,6 +45,12 @@ class FirstPurchaseStream(StreamJob):
         return orders.unionByName(lines, allowMissingColumns=True)
 
     def write(self, batch: DataFrame, version: int) -> None:
+        # This job has no Spark state to save, so its caches need no pass of their own to fill them.
+        with cached(batch, eager=False):
+            self._match(batch, version)
+
+    def _match(self, batch: DataFrame, version: int) -> None:
+        """Record the lines whose order has arrived, and keep the others waiting."""
         new_orders, new_lines = batch.where("is_order"), batch.where(~F.col("is_order"))
         tables = self.tables_touched_by(new_lines, products="product_id")
         self.orders_seen.upsert(new_orders, version)
@@ -60,7 +67,8 @@ class FirstPurchaseStream(StreamJob):
         )
         orders = earlier_orders.union(new_orders.select(*earlier_orders.columns))
         has_order = F.isnotnull("found")
-        with cached(due.join(orders.withColumn("found", F.lit(True)), "order_id", "left")) as lines:
+        matched = due.join(orders.withColumn("found", F.lit(True)), "order_id", "left")
+        with cached(matched, eager=False) as lines:
             starts_or_stops_waiting = lines.where(has_order == F.col("was_waiting"))
             self.waiting.upsert(starts_or_stops_waiting.withColumn(REMOVED, has_order), version)
             self._record(lines.where(has_order), version)
@@ -75,7 +83,7 @@ class FirstPurchaseStream(StreamJob):
             .groupBy(*self.key)
             .agg(F.min(purchase).alias("purchase"))
         )
-        with cached(known_customers(earliest, tables)) as candidates:
+        with cached(known_customers(earliest, tables), eager=False) as candidates:
             stored = self.table.read(version - 1, matching=candidates.select(*self.key))
             on_record = stored.select(*self.key, purchase.alias("on_record"))
             earlier = candidates.join(on_record, self.key, "left").where(

@@ -102,6 +102,40 @@ def test_a_line_waits_for_its_order_and_no_longer(spark, tmp_path):
     assert job.waiting.read().isEmpty()
 
 
+def test_first_purchases_read_a_batch_once_and_count_no_cache(spark, tmp_path, monkeypatch):
+    def watched(df):
+        if df.is_cached:
+            counted.append(df.columns)
+        return count(df)
+
+    frame_type, counted = type(spark.range(0)), []
+    count = frame_type.count
+    monkeypatch.setattr(frame_type, "count", watched)
+    source = write_tables(tmp_path / "in", SHOP)
+    job = FirstPurchaseStream(spark, source, f"{tmp_path}/out")
+    query = job.start()
+    query.awaitTermination()
+
+    rows_read = sum(batch["numInputRows"] for batch in query.recentProgress)
+    assert rows_read == len(SHOP["sales_orders"]) + len(SHOP["order_lines"])
+    assert counted == []
+    assert_matches_sql(job.result(), source, streams.STREAM_FIRST_CATEGORY_PURCHASE_SQL)
+
+
+def test_first_purchases_with_nulls_repeats_and_an_empty_batch(spark, tmp_path):
+    source = static_part(tmp_path / "in", SHOP, ["sales_orders", "order_lines"])
+    job = FirstPurchaseStream(spark, source, f"{tmp_path}/out")
+    add_file(source, "order_lines", [])
+    assert job.catch_up().result().isEmpty()
+
+    orders = [(1, 3, None, "2020-01-01", 5), (2, None, 1, "2020-01-01", 5)]
+    lines = [(1, 100, 5), (2, 100, 5), (3, 100, None), (3, None, 5), (None, 200, 5)]
+    add_file(source, "sales_orders", [*orders, (3, 3, 2, "2021-01-01", None)] * 2)
+    add_file(source, "order_lines", lines * 2)
+    assert rows(job.catch_up().result()) == [(3, 1, 3, datetime(2021, 1, 1), 2)]
+    assert rows(job.waiting.read()) == [(None, 2)]
+
+
 def test_invalid_changes_are_quarantined_once(spark, tmp_path):
     source = static_part(tmp_path / "in", {}, ["order_changes"])
     for _ in range(2):
