@@ -8,11 +8,14 @@ the rows. Callers therefore aggregate before joining wherever they can. Where un
 orders must be joined, the functions for that salt the hot keys.
 """
 
+from functools import cache
 from threading import Lock
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from salesvane.functions.numbers import or_zero
 from salesvane.functions.text import territory_label
 from salesvane.operators.joins import (
     HotKeys,
@@ -27,6 +30,9 @@ from salesvane.sources.tables import SalesTables
 _hot_keys_of_lines: WeakKeyDictionary[DataFrame, dict[str, HotKeys]] = WeakKeyDictionary()
 _sampling = Lock()
 
+# In shared lines, which row of its product a line has met: from 1, or null if the product has none.
+_LISTING = "_listing"
+
 
 def known_territories(df: DataFrame, tables: SalesTables) -> DataFrame:
     """The rows whose territory exists."""
@@ -79,25 +85,49 @@ def with_orders(
 def sold_lines(tables: SalesTables) -> DataFrame:
     """The lines whose order exists, with that order's columns."""
     if tables.sold_lines is not None:
-        return tables.sold_lines
+        # A product that is listed twice must not double its lines here.
+        return tables.sold_lines.where(or_zero(_LISTING) <= 1).drop(_LISTING)
     return with_orders(tables.order_lines, tables)
 
 
 def sold_product_lines(tables: SalesTables) -> DataFrame:
     """The lines whose order and product exist, with the columns of both."""
     if tables.sold_lines is not None:
-        return join_lines(tables.sold_lines, tables, tables.products, "product_id")
+        return tables.sold_lines.where(F.isnotnull(_LISTING)).drop(_LISTING)
     # Orders come last, which leaves the lines of each together for whatever is done per order.
     return with_orders(product_lines(tables), tables)
 
 
 def sharing_sold_lines(tables: SalesTables) -> SalesTables:
-    """The same tables, with the lines joined to their orders once for all analyses to come."""
-    shared = tables.replacing()
-    shared.sold_lines = stage(sold_lines(shared))
+    """The same tables, with the lines joined to orders and products once for all analyses to come.
+
+    The shared lines leave out the product's name, which analyses add after aggregating.
+    """
+    shared = tables.replacing(order_lines=_counted_once(tables.order_lines))
+    products = tables.products.drop("product_name")
+    listings = Window.partitionBy("product_id").orderBy(*products.columns)
+    products = products.withColumn(_LISTING, F.row_number().over(listings))
+
+    def with_products(lines: DataFrame) -> DataFrame:
+        return join_lines(lines, shared, products, "product_id", "left")
+
+    # Broadcast products come last, so that their columns are never shuffled. Otherwise orders do,
+    # which leaves the lines of each together for the totals per customer.
+    if fits_broadcast(products):
+        joined = with_products(sold_lines(shared))
+    else:
+        joined = with_orders(with_products(shared.order_lines), shared)
+    shared.sold_lines = stage(joined)
     return shared
 
 
+def _counted_once(df: DataFrame) -> DataFrame:
+    """A copy of ``df`` that keeps its row count, which sampling and every sized join ask for."""
+    copy = df.select("*")
+    copy.count = cache(df.count)
+    return copy
+
+
 def product_lines(tables: SalesTables) -> DataFrame:
     """The lines whose product exists, with or without a subcategory, and that product's columns."""
     return join_lines(tables.order_lines, tables, tables.products, "product_id")

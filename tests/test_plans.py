@@ -4,13 +4,16 @@ import math
 import re
 from datetime import date
 
+import pytest
+
 from salesvane.jobs.bucketing import store_bucketed
 from salesvane.operators.joins import KEY_LOADS_PER_TASK, join_tasks
 from salesvane.operators.ranking import quantile_buckets
 from salesvane.plans import allocation, cross_sell, products, reports, segments, territories
-from salesvane.plans.relations import sharing_sold_lines, sold_product_lines
+from salesvane.plans.relations import sharing_sold_lines, sold_lines, sold_product_lines
 from salesvane.session import ROWS_PER_TASK_SETTING
 from salesvane.sources.tables import SalesTables
+from tests.small_tables import SHOP, frame
 from tests.support import assert_same_rows, physical_plan, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -88,6 +91,36 @@ def test_reports_that_share_a_join_do_not_go_back_to_the_lines(shop):
         assert rows(report(shared)) == rows(report(shop))
 
 
+def test_shared_lines_are_counted_once_and_not_joined_again(shop, settings, monkeypatch):
+    def watched(df):
+        counted.append(df.columns)
+        return count(df)
+
+    frame_type, counted = type(shop.order_lines), []
+    count = frame_type.count
+    monkeypatch.setattr(frame_type, "count", watched)
+    with settings(NO_BROADCAST):
+        assert "Join" not in physical_plan(sold_product_lines(sharing_sold_lines(shop)))
+    assert counted == [shop.order_lines.columns]
+
+
+@pytest.mark.parametrize("joins", [{}, NO_BROADCAST], ids=["broadcast", "shuffled"])
+def test_sharing_keeps_lines_with_null_unknown_and_repeated_keys(spark, shop, settings, joins):
+    extra = {
+        "products": [SHOP["products"][0], (200, "Frame", 30, None, 1), (None, "Gift", 10, 1, 1)],
+        "order_lines": [(1, None, 1), (None, 100, 2), (1, 999, 3), (99, 100, 4), (1, 100, None)],
+        "sales_orders": [SHOP["sales_orders"][0], (2, None, None, None, None)],
+    }
+    tables = shop.replacing(**{n: frame(spark, n, SHOP[n] + odd) for n, odd in extra.items()})
+    with settings(joins):
+        shared = sharing_sold_lines(tables)
+        for lines in (sold_lines, sold_product_lines):
+            expected = lines(tables).drop("product_name")
+            assert_same_rows(rows(lines(shared), *expected.columns), rows(expected))
+        no_lines = tables.replacing(order_lines=shop.order_lines.limit(0))
+        assert sold_product_lines(sharing_sold_lines(no_lines)).isEmpty()
+
+
 def test_the_win_back_list_is_cut_before_its_shuffle(shop):
     calls = segments.win_back_list(segments.account_segments(shop, date(2024, 1, 1)))
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(calls))
